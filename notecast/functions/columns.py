@@ -70,7 +70,7 @@ def pretty_date(c: Column) -> Column:
 
 def anchor_link(url: Column, anchor: Column) -> Column:
     """Page URL stripped of surrounding white space, then ``#`` and the anchor."""
-    stripped = F.regexp_replace(url, r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(url, r"(?U)^\s+|\s+$", "")
     return F.concat(stripped, F.lit("#"), anchor)
 
 
@@ -81,3 +81,26 @@ def is_blank(c: Column) -> Column:
 
 def day_of(ts: Column) -> Column:
     return F.to_date(ts)
+
+
+# English month names, in calendar order, as a heading date spells them.
+MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august",
+               "september", "october", "november", "december"]
+
+# Full month name in any case, a one- or two-digit day, a comma and a four-digit
+# year; every space may be any run of Unicode white space; nothing around it.
+HEADING_DATE_PATTERN = (r"(?iU)^(" + "|".join(MONTH_NAMES) +
+                        r")\s+([0-9]{1,2}),\s+([0-9]{4})$")
+
+
+def parse_heading_date(text: Column) -> Column:
+    """Heading text such as ``March 10, 2021`` to a date; null unless a real day."""
+    month_no = F.create_map(*[x for i, m in enumerate(MONTH_NAMES)
+                              for x in (F.lit(m), F.lit(i + 1))])
+    ok = F.regexp_like(text, F.lit(HEADING_DATE_PATTERN))
+    month = F.try_element_at(month_no, F.lower(F.regexp_extract(text, HEADING_DATE_PATTERN, 1)))
+    day = F.regexp_extract(text, HEADING_DATE_PATTERN, 2)
+    year = F.regexp_extract(text, HEADING_DATE_PATTERN, 3)
+    iso = F.concat_ws("-", year, month.cast("string"), day)
+    parsed = F.try_to_date(iso, "yyyy-M-d")
+    return F.when(ok & (year.cast("int") >= 1), parsed)
