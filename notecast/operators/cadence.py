@@ -214,3 +214,44 @@ SELECT date_trunc('month', date)::DATE AS month, count(*)::BIGINT AS notes,
        count(DISTINCT product)::BIGINT AS products
 FROM release_notes GROUP BY date_trunc('month', date)
 """
+
+
+def _median_of(arr):
+    s = F.array_sort(arr)
+    n = F.size(s)
+    lo = F.element_at(s, (F.floor((n - 1) / 2) + 1).cast("int"))
+    hi = F.element_at(s, (F.floor(n / 2) + 1).cast("int"))
+    return (lo + hi) / 2
+
+
+def clean_spikes(grid: DataFrame, k: int = 3, t: float = 3.0) -> DataFrame:
+    """Hampel filter over each product's daily series, in the JVM.
+
+    For each day the window holds the values from k days before to k days
+    after (shorter at the series ends); med and mad are medians computed on
+    that small array, and a spike is a value further than t * 1.4826 * mad
+    from med, replaced by med.
+    """
+    w = Window.partitionBy("product").orderBy("date").rowsBetween(-k, k)
+    with_med = grid.select("product", "date", "value",
+                           F.collect_list("value").over(w).alias("_win"))
+    with_med = with_med.withColumn("_med", _median_of(F.col("_win")))
+    mad = _median_of(F.transform("_win", lambda x: F.abs(x - F.col("_med"))))
+    spike = F.abs(F.col("value") - F.col("_med")) > F.lit(t * 1.4826) * mad
+    return with_med.select("product", "date", "value",
+                           F.when(spike, F.col("_med")).otherwise(F.col("value")).alias("cleaned"),
+                           spike.alias("spike"))
+
+
+CLEAN_GAP_SPIKES_SQL = f"""
+WITH g AS ({REGULARIZE_GAP_SERIES_SQL}),
+w AS (SELECT product, date, value,
+             list(value) OVER (PARTITION BY product ORDER BY date
+                               ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS l FROM g),
+m AS (SELECT *, list_aggregate(l, 'median') AS med FROM w),
+x AS (SELECT *, list_aggregate(list_transform(l, lambda v: abs(v - med)), 'median') AS mad FROM m)
+SELECT product, date, value,
+       CASE WHEN abs(value - med) > 3 * 1.4826 * mad THEN med ELSE value END AS cleaned,
+       abs(value - med) > 3 * 1.4826 * mad AS spike
+FROM x
+"""
