@@ -94,7 +94,9 @@ def kpss_statistic(y: np.ndarray) -> float:
     n = len(y)
     e = y - y.mean()
     s = np.cumsum(e)
-    lags = int(math.trunc(4 * (n / 100.0) ** 0.25))
+    # Long truncation lag: gap series are strongly autocorrelated, and a short
+    # lag makes the test reject stationary series too often.
+    lags = int(math.trunc(12 * (n / 100.0) ** 0.25))
     lags = min(lags, n - 1)
     lr = float(e @ e) / n
     for lag in range(1, lags + 1):
@@ -252,8 +254,13 @@ class ArmaFit:
     resid: np.ndarray = field(repr=False)
 
 
-def fit_arma(x: np.ndarray, p: int, q: int, constant: bool) -> ArmaFit | None:
-    """Fit one ARMA(p, q) to an already differenced series; None when it fails."""
+def fit_arma(x: np.ndarray, p: int, q: int, constant: bool,
+             n_eval: int | None = None) -> ArmaFit | None:
+    """Fit one ARMA(p, q) to an already differenced series; None when it fails.
+
+    The likelihood is evaluated on the last ``n_eval`` residuals, so that
+    candidates of different orders are scored on the same observations.
+    """
     if len(x) < p + q + 4:
         return None
     init = hannan_rissanen(x, p, q, constant)
@@ -266,10 +273,11 @@ def fit_arma(x: np.ndarray, p: int, q: int, constant: bool) -> ArmaFit | None:
         if not (_stationary(phi) and _invertible(theta)):
             return None
     phi, theta, c, r = conditional_least_squares(x, phi, theta, c, constant)
-    m = len(r)
+    scored = r if n_eval is None else r[-n_eval:]
+    m = len(scored)
     if m <= 0:
         return None
-    sigma2 = float(r @ r) / m
+    sigma2 = float(scored @ scored) / m
     k = p + q + (1 if constant else 0) + 1
     if sigma2 <= 1e-300:
         loglik = 1e12
@@ -286,10 +294,13 @@ def stepwise_search(x: np.ndarray, constant: bool, max_order: int = 5):
     Returns (best fit or None, list of (p, q, aicc) for every candidate tried).
     """
     tried: dict[tuple[int, int], ArmaFit | None] = {}
+    # Score every candidate on the same trailing observations; the first
+    # residuals of a conditional fit depend on zero start values.
+    n_eval = max(len(x) - (2 * max_order + 10), min(len(x), 3))
 
     def score(p, q):
         if (p, q) not in tried:
-            tried[(p, q)] = fit_arma(x, p, q, constant)
+            tried[(p, q)] = fit_arma(x, p, q, constant, n_eval)
         f = tried[(p, q)]
         return math.inf if f is None else f.aicc
 
