@@ -255,7 +255,7 @@ class ArmaFit:
 
 
 def fit_arma(x: np.ndarray, p: int, q: int, constant: bool,
-             n_eval: int | None = None) -> ArmaFit | None:
+             n_eval: int | None = None, refine: bool = True) -> ArmaFit | None:
     """Fit one ARMA(p, q) to an already differenced series; None when it fails.
 
     The likelihood is evaluated on the last ``n_eval`` residuals, so that
@@ -272,7 +272,10 @@ def fit_arma(x: np.ndarray, p: int, q: int, constant: bool,
         phi, theta = phi * 0.5, theta * 0.5
         if not (_stationary(phi) and _invertible(theta)):
             return None
-    phi, theta, c, r = conditional_least_squares(x, phi, theta, c, constant)
+    if refine:
+        phi, theta, c, r = conditional_least_squares(x, phi, theta, c, constant)
+    else:
+        r = residuals(x.copy(), phi, theta, c)
     scored = r if n_eval is None else r[-n_eval:]
     m = len(scored)
     if m <= 0:
@@ -291,6 +294,9 @@ def fit_arma(x: np.ndarray, p: int, q: int, constant: bool,
 def stepwise_search(x: np.ndarray, constant: bool, max_order: int = 5):
     """Stepwise AICc search over (p, q) with p + q <= max_order.
 
+    Candidates are scored with their Hannan-Rissanen estimates (two least
+    squares regressions each); only the chosen order is then refined by
+    conditional least squares, as approximate searches on long series do.
     Returns (best fit or None, list of (p, q, aicc) for every candidate tried).
     """
     tried: dict[tuple[int, int], ArmaFit | None] = {}
@@ -300,7 +306,7 @@ def stepwise_search(x: np.ndarray, constant: bool, max_order: int = 5):
 
     def score(p, q):
         if (p, q) not in tried:
-            tried[(p, q)] = fit_arma(x, p, q, constant, n_eval)
+            tried[(p, q)] = fit_arma(x, p, q, constant, n_eval, refine=False)
         f = tried[(p, q)]
         return math.inf if f is None else f.aicc
 
@@ -318,7 +324,10 @@ def stepwise_search(x: np.ndarray, constant: bool, max_order: int = 5):
         else:
             break
     log = [(p, q, (math.inf if f is None else f.aicc)) for (p, q), f in tried.items()]
-    return tried.get(best), log
+    if tried.get(best) is None:
+        return None, log
+    final = fit_arma(x, best[0], best[1], constant, n_eval, refine=True)
+    return (final or tried[best]), log
 
 
 # ----------------------------------------------------------------- forecast

@@ -26,14 +26,20 @@ FROM release_notes GROUP BY product, date
 """
 
 
-def release_gaps(notes: DataFrame) -> DataFrame:
+def release_gaps(notes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per product and release day: entry count and days to the next release day.
 
     The gap is null on a product's latest day. The window is partitioned by
     product over the already aggregated days, so it stays small per key.
+    ``partitions`` fixes how many partitions the per-product stage uses (for
+    compute-heavy per-product work downstream); by default adaptive
+    execution sizes it.
     """
     by_product = Window.partitionBy("product").orderBy("date")
-    return (daily_counts(notes)
+    daily = daily_counts(notes)
+    if partitions:
+        daily = daily.repartition(partitions, "product")
+    return (daily
             .withColumn("days_until_next_release",
                         days_between(F.lead("date").over(by_product), F.col("date")))
             .select("product", "date", "releases", "days_until_next_release"))

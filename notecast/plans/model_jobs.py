@@ -19,8 +19,19 @@ from notecast.sources.tables import read_table, table_path
 
 
 def daily_grid(notes: DataFrame) -> DataFrame:
-    """The interpolated daily gap series every model trains on."""
-    return cadence.regularize_series(cadence.training_series(cadence.release_gaps(notes)))
+    """The interpolated daily gap series every model trains on.
+
+    The per-product stage gets a fixed partition count of four per task
+    slot (so uneven series lengths balance out): model fitting is Python-bound and small in bytes, so letting
+    adaptive execution coalesce it by size would put every product into one
+    task. Days are counted (partially aggregated) before that shuffle, so a
+    hot product's raw rows never meet in one task.
+    """
+    spark = notes.sparkSession
+    parts = max(4 * spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cadence.regularize_series(cadence.training_series(
+        cadence.release_gaps(notes, partitions=parts)))
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
