@@ -160,15 +160,23 @@ def extract_entries(pages: DataFrame, mapping: dict[str, str] | None = None) ->
 
 
 def quarantine(annotated: DataFrame) -> DataFrame:
-    """Rejected blocks with their first failing rule, plus pages without a section."""
-    bad_blocks = annotated.where(F.col("is_block") & F.col("reason").isNotNull()).select(
-        "snapshot_id", "page_id", "reason",
-        F.when(F.col("reason") != "no_heading", F.col("heading")).alias("heading"),
-        "element_index")
-    no_section = annotated.where((F.col("seq") == MARKER_SEQ) & ~F.col("in_scope")).select(
-        "snapshot_id", "page_id", F.lit("no_section").alias("reason"),
-        F.lit(None).cast("string").alias("heading"), F.lit(None).cast("int").alias("element_index"))
-    return bad_blocks.unionByName(no_section)
+    """Rejected blocks with their first failing rule, plus pages without a section.
+
+    One filter over the annotated rows (a single pass, no union of two scans).
+    """
+    no_section = (F.col("seq") == MARKER_SEQ) & ~F.col("in_scope")
+    reason = F.when(no_section, F.lit("no_section")).otherwise(F.col("reason"))
+    rejected = annotated.where((F.col("is_block") & F.col("reason").isNotNull()) | no_section)
+    return rejected.select(
+        "snapshot_id", "page_id", reason.alias("reason"),
+        F.when(F.col("is_block") & (F.col("reason") != "no_heading"), F.col("heading"))
+        .alias("heading"),
+        F.when(F.col("is_block"), F.col("element_index")).cast("int").alias("element_index"))
+
+
+def blocks_and_markers(annotated: DataFrame) -> DataFrame:
+    """Only the rows entries, quarantine and health reports need."""
+    return annotated.where(F.col("is_block") | (F.col("seq") == MARKER_SEQ))
 
 
 def page_faults(annotated: DataFrame) -> DataFrame:

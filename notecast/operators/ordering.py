@@ -32,28 +32,37 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond, "inner").drop(*[f"_rk_{k}" for k in keys])
 
 
-def level_offsets(keys: DataFrame, levels: list[tuple[str, bool]], weight: str) -> DataFrame:
+def level_offsets(keys: DataFrame, levels: list, weight: str) -> DataFrame:
     """Offset of every distinct key: total weight of all keys ordered before it.
 
-    ``keys`` has one row per distinct full key with a ``weight`` column;
-    ``levels`` lists (column, descending) from the most significant column.
-    Nulls sort last at every level. Returns the key columns plus ``offset``.
+    ``keys`` has one row per distinct full key with a ``weight`` column.
+    ``levels`` lists the order columns from the most significant, grouped
+    into levels: each entry is a (column, descending) pair or a list of
+    them. A level's offset is a running sum over its siblings within the
+    levels above it. Nulls sort last. Returns the key columns plus ``offset``.
     """
-    names = [n for n, _ in levels]
+    groups = [lvl if isinstance(lvl, list) else [lvl] for lvl in levels]
     result = None
-    for i, (name, desc) in enumerate(levels):
-        prefix = names[:i]
-        here = names[:i + 1]
+    prefix: list[str] = []
+    for i, group in enumerate(groups):
+        names = [n for n, _ in group]
+        here = prefix + names
         agg = keys.groupBy(*here).agg(F.sum(weight).alias("_w"))
         w = Window.partitionBy(*prefix) if prefix else Window.partitionBy()
-        w = w.orderBy(_order(name, desc)).rowsBetween(Window.unboundedPreceding, -1)
+        w = w.orderBy(*[_order(n, d) for n, d in group]).rowsBetween(
+            Window.unboundedPreceding, -1)
         lvl = agg.withColumn(f"_o{i}", F.coalesce(F.sum("_w").over(w), F.lit(0))).drop("_w")
         result = lvl if result is None else _null_safe_join(lvl, result, prefix)
-    total = reduce(lambda a, b: a + b, [F.col(f"_o{i}") for i in range(len(levels))])
-    return result.select(*names, total.cast("long").alias("offset"))
+        prefix = here
+    total = reduce(lambda a, b: a + b, [F.col(f"_o{i}") for i in range(len(groups))])
+    return result.select(*prefix, total.cast("long").alias("offset"))
 
 
-NEWEST_FIRST = [("date", True), ("product", False), ("page_id", False), ("pos", False)]
+# Newest-first order in three levels: the day (bounded by the calendar), the
+# product within the day, and the page position within the product-day
+# (bounded by how many entries a page lists).
+NEWEST_FIRST = [("date", True), ("product", False), [("page_id", False), ("pos", False)]]
+NEWEST_FIRST_COLUMNS = ["date", "product", "page_id", "pos"]
 
 
 def newest_first(notes: DataFrame) -> DataFrame:
@@ -62,7 +71,7 @@ def newest_first(notes: DataFrame) -> DataFrame:
     Order: date descending, then product, page_id and pos ascending, nulls
     last. Rows equal in all four share a rank (1, 1, 3).
     """
-    names = [n for n, _ in NEWEST_FIRST]
+    names = NEWEST_FIRST_COLUMNS
     keys = notes.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
     offsets = level_offsets(keys, NEWEST_FIRST, "_n").withColumn(
         "rank", F.col("offset") + 1).drop("offset")
@@ -92,7 +101,7 @@ def first_appearance_order(notes: DataFrame, column: str) -> DataFrame:
     flat = first.select(column, F.col("k.nd").alias("_nd"), F.col("k.p").alias("_p"),
                         F.col("k.g").alias("_g"), F.col("k.s").alias("_s"),
                         F.lit(1).alias("_one"))
-    levels = [("_nd", False), ("_p", False), ("_g", False), ("_s", False), (column, False)]
+    levels = [("_nd", False), ("_p", False), [("_g", False), ("_s", False), (column, False)]]
     if column == "product":
         # A product's own code is the second order column, so the day and the
         # code alone decide between products.

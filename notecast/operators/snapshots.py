@@ -44,27 +44,45 @@ def scan_latest(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     return chosen.select("page_id", "product", "url", "snapshot_id", "fetched_at", "html")
 
 
-def snapshot_predecessors(pages: DataFrame) -> DataFrame:
-    """Each distinct snapshot with the previous snapshot of its page (null for the first)."""
+def snapshot_successors(pages: DataFrame) -> DataFrame:
+    """Each distinct snapshot with the next snapshot of its page (null for the latest).
+
+    Order within a page: fetched_at, then snapshot_id. Runs on key columns
+    only; a page's partition holds one row per fetch of that page.
+    """
     snaps = pages.select("snapshot_id", "page_id", "fetched_at").dropDuplicates(["snapshot_id"])
     order = Window.partitionBy("page_id").orderBy("fetched_at", "snapshot_id")
-    return snaps.withColumn("prev_snapshot_id", F.lag("snapshot_id").over(order))
+    return snaps.withColumn("next_snapshot_id", F.lead("snapshot_id").over(order))
 
 
 ENTRY_KEY = ["date", "release_type", "description", "hyperlink"]
 
 
-def new_entries(entries: DataFrame, predecessors: DataFrame) -> DataFrame:
-    """Entries of each snapshot that its page's previous snapshot did not show."""
-    cur = (entries.select("snapshot_id", "page_id", "product", *ENTRY_KEY)
-           .dropDuplicates(["snapshot_id", *ENTRY_KEY])
-           .join(predecessors.select("snapshot_id", "fetched_at", "prev_snapshot_id"),
-                 "snapshot_id", "inner"))
-    prev = entries.select(F.col("snapshot_id").alias("prev_snapshot_id"), *ENTRY_KEY).distinct()
-    cond = [cur["prev_snapshot_id"] == prev["prev_snapshot_id"]] + [
-        cur[c].eqNullSafe(prev[c]) for c in ENTRY_KEY]
-    fresh = cur.join(prev, cond, "left_anti")
-    return fresh.select("snapshot_id", "page_id", "product", "fetched_at", *ENTRY_KEY)
+def new_entries(entries: DataFrame, successors: DataFrame) -> DataFrame:
+    """Entries of each snapshot that its page's previous snapshot did not show.
+
+    Each entry is read once: it is emitted for its own snapshot and, as a
+    "seen before" mark, for its page's next snapshot; grouping by snapshot
+    and entry then keeps entries that have no mark. No entry table is joined
+    to itself.
+    """
+    tagged = (entries.select("snapshot_id", "product", *ENTRY_KEY)
+              .join(successors, "snapshot_id", "inner"))
+    own = F.struct(F.col("snapshot_id").alias("sid"), F.lit(False).alias("seen"),
+                   F.col("page_id").alias("pid"), F.col("fetched_at").alias("ts"),
+                   F.col("product").alias("prod"))
+    mark = F.struct(F.col("next_snapshot_id").alias("sid"), F.lit(True).alias("seen"),
+                    F.lit(None).cast("long").alias("pid"),
+                    F.lit(None).cast("timestamp_ntz").alias("ts"),
+                    F.lit(None).cast("string").alias("prod"))
+    both = tagged.select(*ENTRY_KEY, F.explode(F.array(own, mark)).alias("e")).where(
+        F.col("e.sid").isNotNull())
+    grouped = both.groupBy(F.col("e.sid").alias("snapshot_id"), *ENTRY_KEY).agg(
+        F.max(F.col("e.seen").cast("int")).alias("seen"),
+        F.max("e.pid").alias("page_id"), F.max("e.ts").alias("fetched_at"),
+        F.max("e.prod").alias("product"))
+    return (grouped.where(F.col("seen") == 0)
+            .select("snapshot_id", "page_id", "product", "fetched_at", *ENTRY_KEY))
 
 
 def entries_as_notes(found: DataFrame) -> DataFrame:

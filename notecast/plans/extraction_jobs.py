@@ -55,13 +55,14 @@ def new_entries_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir)
     found = extract.entries(extract.annotate_blocks(extract.distinct_nodes(
         extract.parse_pages(pages))))
-    return snapshots.new_entries(found, snapshots.snapshot_predecessors(pages))
+    return snapshots.new_entries(found, snapshots.snapshot_successors(pages))
 
 
 def latest_page_entries(manifest: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(notes rows, annotated elements) extracted from each listed page's newest snapshot."""
     newest = snapshots.newest_snapshot_pages(manifest, pages)
-    annotated = extract.annotate_blocks(extract.distinct_nodes(extract.parse_pages(newest)))
+    annotated = extract.blocks_and_markers(
+        extract.annotate_blocks(extract.distinct_nodes(extract.parse_pages(newest))))
     return snapshots.entries_as_notes(extract.entries(annotated)), annotated
 
 

@@ -13,7 +13,6 @@ from notecast.sources.tables import read_table, table_path
 
 TIMELINE_POINTS_DDL = ("date date, release string, tip string, url string, product string, "
                        "productname string, colors string, date_pretty string")
-QUARANTINE_DDL = "snapshot_id long, page_id long, reason string, heading string, element_index int"
 
 
 def write_notes_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -72,12 +71,18 @@ def refresh_timeline(manifest: DataFrame, pages: DataFrame, catalog: DataFrame,
     for the forecast job) runs only after the table write has committed.
     """
     notes, annotated = latest_page_entries(manifest, pages)
-    extract.quarantine(annotated).write.mode("overwrite").parquet(quarantine_dir)
-    store.write_notes(notes, table, warehouse)
+    # Both the quarantine and the table are cut from the same parsed blocks;
+    # keep them for the second write instead of parsing every page twice.
+    annotated.persist()
+    try:
+        extract.quarantine(annotated).write.mode("overwrite").parquet(quarantine_dir)
+        store.write_notes(notes, table, warehouse)
+    finally:
+        annotated.unpersist()
     if on_written is not None:
         on_written(table)
     stored = store.read_notes(manifest.sparkSession, table)
-    store.export_by_product(timeline.timeline_points(stored, catalog), export_dir)
+    export_timeline(stored, catalog, export_dir, f"{quarantine_dir}_unknown_products")
 
 
 def release_timeline_refresh(spark: SparkSession, data_dir: str,

@@ -46,6 +46,8 @@ def new_entries_sink(root: str):
                           batch_id)
         found = extract.entries(extract.annotate_blocks(extract.distinct_nodes(
             extract.parse_pages(batch))))
+        # Entries of this batch are parsed once, written, and read back from
+        # the committed folder below with all earlier batches.
         state.write_batch(found.select(*ENTRY_COLUMNS), entries_root, batch_id)
         touched = batch.select("page_id").distinct()
         all_snaps = state.read_batches(spark, snaps_root, SNAPSHOT_DDL, batch_id)
@@ -53,7 +55,7 @@ def new_entries_sink(root: str):
                        .dropDuplicates(["snapshot_id", "seq"]))
         page_snaps = all_snaps.join(touched, "page_id", "left_semi")
         page_entries = all_entries.join(touched, "page_id", "left_semi")
-        fresh = snapshots.new_entries(page_entries, snapshots.snapshot_predecessors(page_snaps))
+        fresh = snapshots.new_entries(page_entries, snapshots.snapshot_successors(page_snaps))
         prev = state.read_latest(spark, out_root, NEW_ENTRY_DDL, before=batch_id)
         kept = prev.join(touched, "page_id", "left_anti")
         state.write_batch(kept.unionByName(fresh.select(*kept.columns)), out_root, batch_id)
@@ -96,13 +98,15 @@ def page_refresh_sink(root: str, manifest: DataFrame, on_written=None):
         pages = (batch.select("snapshot_id", "html")
                  .join(winners.select("snapshot_id", "page_id", "fetched_at", "product", "url"),
                        "snapshot_id", "inner").select(*extract.PAGE_COLUMNS))
-        annotated = extract.annotate_blocks(extract.distinct_nodes(extract.parse_pages(pages)))
+        annotated = extract.blocks_and_markers(
+            extract.annotate_blocks(extract.distinct_nodes(extract.parse_pages(pages)))).persist()
         state.write_batch(extract.quarantine(annotated), quarantine_root, batch_id)
         found = extract.entries(annotated)
         rows = found.select("date", "release_type", "description", "hyperlink", "product",
                             F.col("seq").cast("int").alias("pos"), "snapshot_id", "page_id")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("page_id").parquet(notes_root))
+        annotated.unpersist()
         batch.unpersist()
         if on_written is not None:
             on_written(batch_id)
