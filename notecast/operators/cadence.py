@@ -261,3 +261,61 @@ SELECT product, date, value,
        abs(value - med) > 3 * 1.4826 * mad AS spike
 FROM x
 """
+
+
+def release_streaks(notes: DataFrame) -> DataFrame:
+    """Runs of consecutive release days per product (gaps and islands).
+
+    Days on which a product released are numbered in order; day minus its
+    number is constant along a run of consecutive days, so grouping by it
+    gives one row per run. Works on the per-day aggregate, so a product's
+    window holds one row per release day.
+    """
+    w = Window.partitionBy("product").orderBy("date")
+    days = daily_counts(notes).withColumn(
+        "_island", F.date_sub(F.col("date"), F.row_number().over(w).cast("int")))
+    return (days.groupBy("product", "_island")
+            .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                 F.count(F.lit(1)).alias("days"), F.sum("releases").cast("long").alias("notes"))
+            .drop("_island"))
+
+
+RELEASE_STREAKS_SQL = """
+WITH d AS (SELECT product, date, count(*) AS n FROM release_notes GROUP BY product, date),
+i AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY product ORDER BY date) AS INTEGER)
+        AS island FROM d)
+SELECT product, min(date) AS first_date, max(date) AS last_date, count(*)::BIGINT AS days,
+       sum(n)::BIGINT AS notes
+FROM i GROUP BY product, island
+"""
+
+
+def product_activity(notes: DataFrame, as_of=None, factor: float = 3.0) -> DataFrame:
+    """Whether each product still releases at its usual pace on ``as_of``.
+
+    A product is 'stale' when the days since its latest release on or
+    before ``as_of`` exceed ``factor`` times its median gap, 'active'
+    otherwise, and 'single' when it has one release day (no gap to compare).
+    """
+    day = as_date(as_of)
+    summary = cadence_summary(notes.where(F.col("date") <= day))
+    since = days_between(day, F.col("last_date"))
+    status = (F.when(F.col("median_gap").isNull(), F.lit("single"))
+              .when(since > F.lit(factor) * F.col("median_gap"), F.lit("stale"))
+              .otherwise(F.lit("active")))
+    return summary.select("product", F.col("last_date").alias("last_release"),
+                          since.alias("days_since"), "median_gap", status.alias("status"))
+
+
+PRODUCT_ACTIVITY_SQL = """
+WITH d AS (SELECT product, date FROM release_notes WHERE date <= current_date GROUP BY ALL),
+g AS (SELECT product, date, lead(date) OVER (PARTITION BY product ORDER BY date) - date AS gap
+      FROM d),
+s AS (SELECT product, max(date) AS last_release, quantile_cont(gap, 0.5)::DOUBLE AS median_gap
+      FROM g GROUP BY product)
+SELECT product, last_release, (current_date - last_release)::BIGINT AS days_since, median_gap,
+       CASE WHEN median_gap IS NULL THEN 'single'
+            WHEN (current_date - last_release) > 3.0 * median_gap THEN 'stale'
+            ELSE 'active' END AS status
+FROM s
+"""

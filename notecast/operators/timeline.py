@@ -77,6 +77,3 @@ UNION ALL
 SELECT 'model_forecasts', product, count(*)::BIGINT FROM model_forecasts
 WHERE product NOT IN (SELECT product FROM product_catalog) GROUP BY product
 """
-
-
-PRODUCT_SLICE_SQL = "SELECT * FROM release_notes WHERE product = 'quarrydb'"

@@ -117,6 +117,9 @@ def product_slice(spark: SparkSession, data_dir: str,
     return timeline.product_slice(_notes(spark, data_dir), product)
 
 
+PRODUCT_SLICE_SQL = f"SELECT * FROM release_notes WHERE product = '{DEFAULT_SLICE_PRODUCT}'"
+
+
 def timeline_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """History timeline dataset for catalogued products."""
     return timeline.timeline_points(_notes(spark, data_dir), _catalog(spark, data_dir))
@@ -133,3 +136,13 @@ def unknown_product_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.unknown_products(_notes(spark, data_dir),
                                      read_table(spark, data_dir, "model_forecasts"),
                                      _catalog(spark, data_dir))
+
+
+def release_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive release days per product."""
+    return cadence.release_streaks(_notes(spark, data_dir))
+
+
+def product_activity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Active, stale or single-release status of each product on ``as_of``."""
+    return cadence.product_activity(_notes(spark, data_dir), as_of)

@@ -25,7 +25,7 @@ CASES = [
     (notes_jobs.release_type_order, ordering.RELEASE_TYPE_ORDER_SQL),
     (notes_jobs.product_order, ordering.PRODUCT_ORDER_SQL),
     (notes_jobs.timeline_viewport, ordering.TIMELINE_VIEWPORT_SQL),
-    (notes_jobs.product_slice, timeline.PRODUCT_SLICE_SQL),
+    (notes_jobs.product_slice, notes_jobs.PRODUCT_SLICE_SQL),
     (notes_jobs.timeline_points, timeline.TIMELINE_POINTS_SQL),
     (notes_jobs.point_labels, timeline.POINT_LABELS_SQL),
     (notes_jobs.unknown_product_quarantine, timeline.UNKNOWN_PRODUCT_QUARANTINE_SQL),
@@ -44,6 +44,8 @@ CASES = [
      forecast_sql("mean", grid_sql=cadence.REGULARIZE_GAP_SERIES_SQL)),
     (model_jobs.naive_gap_forecast, model_jobs.NAIVE_GAP_FORECAST_SQL),
     (model_jobs.clean_gap_spikes, cadence.CLEAN_GAP_SPIKES_SQL),
+    (notes_jobs.release_streaks, cadence.RELEASE_STREAKS_SQL),
+    (notes_jobs.product_activity, cadence.PRODUCT_ACTIVITY_SQL),
 ]
 
 
