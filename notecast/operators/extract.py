@@ -72,15 +72,24 @@ def _walk_batches(batches, container_tag: str, container_class: str, rows_per_ba
         yield flush()
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a scan with fewer splits than task slots across all slots.
+SMALL_INPUT_BYTES = 1 << 30
 
-    A large corpus arrives in many splits and is left alone; a small one
-    (a single row group, say) would otherwise be parsed by one worker.
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_small_input(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> DataFrame:
+    """Round-robin a small input of pages across all task slots.
+
+    Parsing is Python-bound. A large corpus arrives in many splits and is
+    parsed where it lies; a small one (a single row group, say) would
+    otherwise be parsed by one worker, and moving it is cheap. The decision
+    uses the optimizer's size estimate, so nothing is executed to make it.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    if estimated_bytes(df) <= limit:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 

@@ -10,6 +10,16 @@ from notecast.functions.columns import RELEASE_TYPE_LABELS, as_date, is_blank, r
 NOTE_COLUMNS = ["date", "release_type", "description", "hyperlink", "product", "page_id", "pos"]
 
 
+def union_notes(*frames: DataFrame) -> DataFrame:
+    """Concatenate notes tables by column name, keeping every row (a bag union)."""
+    if not frames:
+        raise ValueError("union_notes needs at least one DataFrame")
+    out = frames[0].select(*NOTE_COLUMNS)
+    for f in frames[1:]:
+        out = out.unionByName(f.select(*NOTE_COLUMNS))
+    return out
+
+
 def recode_types(notes: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """Replace mapped class codes by their labels; every other value stays."""
     return notes.withColumn("release_type", recode_type(F.col("release_type"), mapping))

@@ -134,3 +134,18 @@ SELECT product, count(*)::BIGINT AS scored, avg(abs(err)) AS mae, avg(err) AS bi
        avg(covered::INT::DOUBLE) AS coverage
 FROM s GROUP BY product
 """
+
+
+def forecast_point_labels(spark: SparkSession, data_dir: str, as_of=None, days: int = 7) -> DataFrame:
+    """Label lines of every forecast chart point (target, product, note, both bounds)."""
+    points = forecast_chart_points(spark, data_dir, as_of, days)
+    return fs.forecast_point_labels(points)
+
+
+FORECAST_POINT_LABELS_SQL = f"""
+SELECT product, target, 'Forecast: ' || date_pretty_target AS headline,
+       'Product: ' || productnameF AS product_line, 'Note: ' || tipF AS detail,
+       'Lower prediction (80%): ' || date_pretty_targetL AS lower_line,
+       'Upper prediction (80%): ' || date_pretty_targetU AS upper_line
+FROM ({fs.FORECAST_CHART_POINTS_SQL}) p
+"""

@@ -86,6 +86,23 @@ def run_forecast(spark: SparkSession, notes: DataFrame, model_dir: str, fit,
     return gm.forecast_from_models(models, horizon, level)
 
 
+def refresh_forecast(notes: DataFrame, catalog: DataFrame, model_dir: str, export_dir: str,
+                     fit=gm.fit_models, as_of=None, days: int = 7,
+                     horizon: int = gm.FORECAST_HORIZON, level: float = gm.CONFIDENCE_LEVEL,
+                     trained_horizon: int = gm.TRAINED_HORIZON,
+                     help_link: str = fs.DEFAULT_HELP_LINK) -> DataFrame:
+    """Models -> forecast -> next release -> chart export, from any notes DataFrame.
+
+    Replaces the stored model set and the per-product forecast export; returns
+    the selected next-release rows (read from the stored models).
+    """
+    forecasts = run_forecast(notes.sparkSession, notes, model_dir, fit, trained_horizon,
+                             horizon, level)
+    selected = fs.select_next(forecasts, as_of, days)
+    store.export_by_product(fs.forecast_points(selected, catalog, help_link), export_dir)
+    return selected
+
+
 def next_release_plan(spark: SparkSession, data_dir: str, fit, kind: str, as_of=None,
                       days: int = 7, horizon: int = gm.FORECAST_HORIZON,
                       level: float = gm.CONFIDENCE_LEVEL,
@@ -107,12 +124,10 @@ def next_release_plan(spark: SparkSession, data_dir: str, fit, kind: str, as_of=
                          store.NOTES)
     notes = store.read_notes(spark, table)
     store.create_gap_view(spark, table, f"{ns}.release_gaps")
-    forecasts = run_forecast(spark, notes, state_dir(spark, data_dir, f"models_{kind}", root),
-                             fit, trained_horizon, horizon, level)
-    selected = fs.select_next(forecasts, as_of, days)
     export_dir = state_dir(spark, data_dir, f"forecast_points_{kind}", root)
-    catalog = read_table(spark, data_dir, "product_catalog")
-    store.export_by_product(fs.forecast_points(selected, catalog, help_link), export_dir)
+    selected = refresh_forecast(notes, read_table(spark, data_dir, "product_catalog"),
+                                state_dir(spark, data_dir, f"models_{kind}", root), export_dir,
+                                fit, as_of, days, horizon, level, trained_horizon, help_link)
     if on_written is not None:
         on_written(export_dir)
     return selected

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notecast.plans.model_jobs import state_dir
+from notecast.plans.model_jobs import refresh_forecast, state_dir
 from notecast.sources.tables import read_table
 from notecast.streaming import gap_stream, snapshot_streams
 
@@ -34,3 +34,24 @@ def page_arrival_refresh(spark: SparkSession, data_dir: str, root: str | None =
     return snapshot_streams.run_page_refresh(
         spark, data_dir, read_table(spark, data_dir, "page_manifest"),
         state_dir(spark, data_dir, "page_refresh_stream", root), glob="note_pages.parquet")
+
+
+def refresh_on_arrival(spark: SparkSession, source_dir: str, manifest: DataFrame,
+                       catalog: DataFrame, work_dir: str, glob: str | None = None,
+                       files_per_trigger: int | None = None, as_of=None) -> DataFrame:
+    """Arriving snapshots -> notes table -> forecast refresh, batch after batch.
+
+    After each micro-batch has committed its notes, the forecast is refitted
+    on the stored table and its chart points exported; returns the selected
+    next-release rows of the last refresh (None if no batch ran).
+    """
+    last = {}
+
+    def on_written(batch_id: int) -> None:
+        notes = snapshot_streams.stored_notes(spark, f"{work_dir}/pages")
+        last["selected"] = refresh_forecast(notes, catalog, f"{work_dir}/models",
+                                            f"{work_dir}/forecast_points", as_of=as_of)
+
+    snapshot_streams.run_page_refresh(spark, source_dir, manifest, f"{work_dir}/pages", glob,
+                                      files_per_trigger, on_written)
+    return last.get("selected")

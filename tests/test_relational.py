@@ -46,6 +46,7 @@ CASES = [
     (model_jobs.clean_gap_spikes, cadence.CLEAN_GAP_SPIKES_SQL),
     (notes_jobs.release_streaks, cadence.RELEASE_STREAKS_SQL),
     (notes_jobs.product_activity, cadence.PRODUCT_ACTIVITY_SQL),
+    (forecast_jobs.forecast_point_labels, forecast_jobs.FORECAST_POINT_LABELS_SQL),
 ]
 
 

@@ -58,3 +58,16 @@ def test_page_streams_match_batch(spark, sf001, scratch_dir):
     expected = extraction_jobs.new_entries_per_snapshot(spark, sf001)
     assert bag(fresh, expected.columns) == bag(expected, expected.columns)
     assert fresh.where(F.col("snapshot_id").isNull()).count() == 0
+
+
+def test_refresh_on_arrival_chains_forecast(spark, sf001, scratch_dir):
+    from notecast.plans.streaming_jobs import refresh_on_arrival
+    src = f"{scratch_dir}/src"
+    write_chunks(f"{sf001}/note_pages.parquet", src, 2)
+    manifest = spark.read.parquet(f"{sf001}/page_manifest.parquet")
+    catalog = spark.read.parquet(f"{sf001}/product_catalog.parquet")
+    selected = refresh_on_arrival(spark, src, manifest, catalog, f"{scratch_dir}/work",
+                                  files_per_trigger=1, as_of="2026-12-01")
+    assert selected is not None and selected.count() > 0
+    exported = spark.read.json(f"{scratch_dir}/work/forecast_points")
+    assert exported.count() > 0
