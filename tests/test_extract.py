@@ -129,3 +129,22 @@ def test_newest_snapshot_wins_ties_by_id(spark):
     manifest = spark.createDataFrame([(7, "a", " u ")], "page_id long, product string, url string")
     got = snapshots.scan_latest(manifest, pages).collect()
     assert [(r.page_id, r.snapshot_id, r.url) for r in got] == [(7, 2, " u ")]
+
+
+def test_page_files_source(spark, scratch_dir):
+    import os
+
+    from notecast.sources.page_files import read_page_files
+    for page, name in [(10, "first.html"), (10, "second.html"), (11, "only.html")]:
+        os.makedirs(f"{scratch_dir}/{page}", exist_ok=True)
+        with open(f"{scratch_dir}/{page}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(EDGE_PAGE)
+    manifest = spark.createDataFrame([(10, "a", " https://example.com/a "),
+                                      (11, "b", "https://example.com/b")],
+                                     "page_id long, product string, url string")
+    pages = read_page_files(spark, scratch_dir, manifest)
+    assert sorted(r.page_id for r in pages.collect()) == [10, 10, 11]
+    assert pages.select("snapshot_id").distinct().count() == 3
+    found = extract.extract_entries(pages)
+    assert found.count() == 18
+    assert found.where("product = 'b'").first().hyperlink.startswith("https://example.com/b#")
