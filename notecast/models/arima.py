@@ -176,17 +176,38 @@ def _lagged(x: np.ndarray, lags: int, start: int) -> np.ndarray:
         np.zeros((n - start, 0))
 
 
-def hannan_rissanen(x: np.ndarray, p: int, q: int, constant: bool):
-    """Initial (phi, theta, c) from a long autoregression and one regression."""
+def least_squares(design: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Least-squares coefficients via the (small) normal equations."""
+    gram = design.T @ design
+    rhs = design.T @ target
+    try:
+        return np.linalg.solve(gram, rhs)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(gram, rhs, rcond=None)[0]
+
+
+def long_ar_residuals(x: np.ndarray, constant: bool) -> tuple[np.ndarray, int]:
+    """Residuals of a long autoregression (the first Hannan-Rissanen step).
+
+    The order depends only on the series length, so one fit serves every
+    candidate (p, q) of a search.
+    """
     n = len(x)
+    long_p = min(max(10, int(np.log(max(n, 2)) ** 1.5)), max(1, n // 4))
     e = np.zeros(n)
+    xa = _lagged(x, long_p, long_p)
+    design = np.column_stack([np.ones(len(xa)), xa]) if constant else xa
+    e[long_p:] = x[long_p:] - design @ least_squares(design, x[long_p:])
+    return e, long_p
+
+
+def hannan_rissanen(x: np.ndarray, p: int, q: int, constant: bool, long_ar=None):
+    """Initial (phi, theta, c) from a long autoregression and one regression."""
+    n = len(x)
     start = max(p, q)
+    e = None
     if q:
-        long_p = min(max(p + q + 5, int(np.log(n) ** 1.5)), max(1, n // 4))
-        xa = _lagged(x, long_p, long_p)
-        design = np.column_stack([np.ones(len(xa)), xa]) if constant else xa
-        coef, *_ = np.linalg.lstsq(design, x[long_p:], rcond=None)
-        e[long_p:] = x[long_p:] - design @ coef
+        e, long_p = long_ar if long_ar is not None else long_ar_residuals(x, constant)
         start = max(start, long_p + q)
     if n - start < p + q + 3:
         return None
@@ -196,8 +217,7 @@ def hannan_rissanen(x: np.ndarray, p: int, q: int, constant: bool):
     design = np.column_stack(cols) if cols else np.zeros((n - start, 0))
     if constant:
         design = np.column_stack([np.ones(n - start), design])
-    coef, *_ = np.linalg.lstsq(design, x[start:], rcond=None) if design.shape[1] else (
-        np.zeros(0), None)
+    coef = least_squares(design, x[start:]) if design.shape[1] else np.zeros(0)
     c = float(coef[0]) if constant else 0.0
     rest = coef[1:] if constant else coef
     return np.array(rest[:p], dtype=float), np.array(rest[p:p + q], dtype=float), c
@@ -225,7 +245,7 @@ def conditional_least_squares(x, phi, theta, c, constant: bool, steps: int = 3):
             v = params.copy()
             v[i] += h
             jac[:, i] = (sse_res(v) - r) / h
-        delta, *_ = np.linalg.lstsq(jac, -r, rcond=None)
+        delta = least_squares(jac, -r)
         improved = False
         for scale in (1.0, 0.5, 0.25):
             cand = params + scale * delta
@@ -255,7 +275,7 @@ class ArmaFit:
 
 
 def fit_arma(x: np.ndarray, p: int, q: int, constant: bool,
-             n_eval: int | None = None, refine: bool = True) -> ArmaFit | None:
+             n_eval: int | None = None, refine: bool = True, long_ar=None) -> ArmaFit | None:
     """Fit one ARMA(p, q) to an already differenced series; None when it fails.
 
     The likelihood is evaluated on the last ``n_eval`` residuals, so that
@@ -263,7 +283,7 @@ def fit_arma(x: np.ndarray, p: int, q: int, constant: bool,
     """
     if len(x) < p + q + 4:
         return None
-    init = hannan_rissanen(x, p, q, constant)
+    init = hannan_rissanen(x, p, q, constant, long_ar)
     if init is None:
         return None
     phi, theta, c = init
@@ -303,10 +323,11 @@ def stepwise_search(x: np.ndarray, constant: bool, max_order: int = 5):
     # Score every candidate on the same trailing observations; the first
     # residuals of a conditional fit depend on zero start values.
     n_eval = max(len(x) - (2 * max_order + 10), min(len(x), 3))
+    long_ar = long_ar_residuals(x, constant) if len(x) > 8 else None
 
     def score(p, q):
         if (p, q) not in tried:
-            tried[(p, q)] = fit_arma(x, p, q, constant, n_eval, refine=False)
+            tried[(p, q)] = fit_arma(x, p, q, constant, n_eval, refine=False, long_ar=long_ar)
         f = tried[(p, q)]
         return math.inf if f is None else f.aicc
 
@@ -326,7 +347,7 @@ def stepwise_search(x: np.ndarray, constant: bool, max_order: int = 5):
     log = [(p, q, (math.inf if f is None else f.aicc)) for (p, q), f in tried.items()]
     if tried.get(best) is None:
         return None, log
-    final = fit_arma(x, best[0], best[1], constant, n_eval, refine=True)
+    final = fit_arma(x, best[0], best[1], constant, n_eval, refine=True, long_ar=long_ar)
     return (final or tried[best]), log
 
 

@@ -147,16 +147,20 @@ def by_product(grid: DataFrame) -> DataFrame:
     """The daily grid hash-partitioned by product across every task slot.
 
     Model fitting is Python-bound, so the per-product groups are spread over
-    at least as many partitions as there are slots; a fixed partition count
+    four partitions per task slot (uneven series lengths balance out); a fixed
+    partition count
     also stops adaptive execution from coalescing the small (in bytes) but
     compute-heavy groups into a single task. The following ``groupBy`` reuses
     this partitioning without another exchange.
     """
-    spark = grid.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return grid.select("product", "date", "value", "observed").repartition(
-        max(slots, shuffle), "product")
+        model_partitions(grid.sparkSession), "product")
+
+
+def model_partitions(spark) -> int:
+    """Partitions for Python-bound per-product stages: four per task slot."""
+    return max(4 * spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _series_arrays(pdf: pd.DataFrame):

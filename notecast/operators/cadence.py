@@ -75,9 +75,10 @@ def regularize_series(series: DataFrame, key: str = "product", time: str = "date
     observed point with ``explode(sequence(...))``; the last point of a key
     generates only itself. Work per point is bounded by its gap in days.
     """
-    w = Window.partitionBy("key").orderBy("t0")
-    seg = (series.select(F.col(key).alias("key"), F.col(time).alias("t0"),
-                         F.col(value).cast("double").alias("v0"))
+    # The key column keeps its identity, so the per-key partitioning of the
+    # gap window carries through to whatever groups by key next.
+    w = Window.partitionBy(key).orderBy("t0")
+    seg = (series.select(key, F.col(time).alias("t0"), F.col(value).cast("double").alias("v0"))
            .withColumn("t1", F.lead("t0").over(w))
            .withColumn("v1", F.lead("v0").over(w)))
     end = F.coalesce(F.date_sub(F.col("t1"), 1), F.col("t0"))
@@ -86,8 +87,8 @@ def regularize_series(series: DataFrame, key: str = "product", time: str = "date
     span = F.datediff(F.col("t1"), F.col("t0"))
     interp = F.when(offset == 0, F.col("v0")).otherwise(
         F.col("v0") + (F.col("v1") - F.col("v0")) * offset / span)
-    return grid.select(F.col("key").alias(key), F.col("day").alias(time),
-                       interp.alias("value"), (offset == 0).alias("observed"))
+    return grid.select(key, F.col("day").alias(time), interp.alias("value"),
+                       (offset == 0).alias("observed"))
 
 
 REGULARIZE_GAP_SERIES_SQL = f"""

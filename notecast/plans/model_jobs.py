@@ -27,11 +27,8 @@ def daily_grid(notes: DataFrame) -> DataFrame:
     task. Days are counted (partially aggregated) before that shuffle, so a
     hot product's raw rows never meet in one task.
     """
-    spark = notes.sparkSession
-    parts = max(4 * spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
     return cadence.regularize_series(cadence.training_series(
-        cadence.release_gaps(notes, partitions=parts)))
+        cadence.release_gaps(notes, partitions=gm.model_partitions(notes.sparkSession))))
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
