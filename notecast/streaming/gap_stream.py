@@ -2,11 +2,13 @@
 
 The stream counts entries per (product, day) with Spark's stateful streaming
 aggregation (state kept in the checkpoint) and emits, in update mode, only
-the (product, day) counts a micro-batch changed. The sink folds those into a
-stored daily-count table, written as a new committed version per batch, so
-notes are never re-read. Gaps are the ``lead`` over each product's stored
-days, computed when the table is read; a late day splits its neighbour's
-gap, a day past the end turns the old null gap into a number.
+the (product, day) counts a micro-batch changed, as absolute totals. The sink
+appends exactly those rows, tagged with the batch id, to a committed folder
+per batch, so a batch costs what it changed and notes are never re-read. The
+current daily table is, per (product, day), the count from the latest batch
+that touched it; gaps are the ``lead`` over each product's days, computed
+when the table is read: a late day splits its neighbour's gap, a day past the
+end turns the old null gap into a number.
 """
 
 from __future__ import annotations
@@ -18,20 +20,25 @@ from notecast.operators.cadence import days_between
 from notecast.schemas import NOTES
 from notecast.streaming import state
 
-DAILY_DDL = "product string, date date, releases long"
+DAILY_DDL = "product string, date date, releases long, batch long"
 
 
 def daily_sink(daily_root: str):
-    """foreachBatch function folding updated (product, day) counts into the stored table."""
+    """foreachBatch function appending this batch's updated (product, day) totals."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = state.read_latest(spark, daily_root, DAILY_DDL, before=batch_id)
-        updates = batch.select("product", "date", F.col("count").alias("releases"))
-        kept = prev.join(updates.select("product", "date"), ["product", "date"], "left_anti")
-        state.write_batch(kept.unionByName(updates), daily_root, batch_id)
+        updates = batch.select("product", "date", F.col("count").alias("releases"),
+                               F.lit(batch_id).cast("long").alias("batch"))
+        state.write_batch(updates, daily_root, batch_id)
     return sink
 
 
+def current_daily(spark: SparkSession, daily_root: str) -> DataFrame:
+    """Per (product, day), the total from the latest committed batch that changed it."""
+    log = state.read_batches(spark, daily_root, DAILY_DDL)
+    return log.groupBy("product", "date").agg(
+        F.max_by("releases", "batch").alias("releases"))
+
+
 def start_gap_stream(notes_stream: DataFrame, daily_root: str, checkpoint: str):
     """A stream writer: notes -> per-day counts (stateful) -> stored daily table."""
     counts = notes_stream.groupBy("product", "date").count()
@@ -42,7 +49,7 @@ def start_gap_stream(notes_stream: DataFrame, daily_root: str, checkpoint: str):
 
 def current_gaps(spark: SparkSession, daily_root: str) -> DataFrame:
     """Gap series over the latest committed daily table."""
-    daily = state.read_latest(spark, daily_root, DAILY_DDL)
+    daily = current_daily(spark, daily_root)
     w = Window.partitionBy("product").orderBy("date")
     return daily.select("product", "date", "releases",
                         days_between(F.lead("date").over(w), F.col("date"))

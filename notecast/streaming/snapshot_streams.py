@@ -6,8 +6,9 @@ committed per-batch folders:
 
 * ``new_entries`` stores every snapshot's key and extracted entries, then
   recomputes the new-entry rows of the pages the batch touched -- a late
-  snapshot can change which snapshot precedes another -- and commits a new
-  version of the alert table in which untouched pages keep their rows.
+  snapshot can change which snapshot precedes another. It appends those
+  pages' rows and a "page rewritten in batch N" mark; a page's current rows
+  are those of the latest batch that marked it.
 * ``page_refresh`` keeps, per page, the newest snapshot seen so far. Pages
   whose newest snapshot changed are re-extracted and only their partitions
   of the notes table (partitioned by page) are overwritten; readers keep the
@@ -32,12 +33,17 @@ ENTRY_COLUMNS = ["snapshot_id", "page_id", "product", "seq", "date", "release_ty
                  "description", "hyperlink"]
 NEW_ENTRY_DDL = ("snapshot_id long, page_id long, product string, fetched_at timestamp_ntz, "
                  "date date, release_type string, description string, hyperlink string")
+NEW_ENTRY_COLUMNS = ["snapshot_id", "page_id", "product", "fetched_at", "date", "release_type",
+                     "description", "hyperlink"]
+NEW_ENTRY_LOG_DDL = NEW_ENTRY_DDL + ", batch long"
+MARK_DDL = "page_id long, batch long"
 
 
 # ------------------------------------------------------------- new entries
 def new_entries_sink(root: str):
     snaps_root, entries_root, out_root = (f"{root}/snapshots", f"{root}/entries",
                                           f"{root}/new_entries")
+    marks_root = f"{root}/rewritten_pages"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -56,9 +62,10 @@ def new_entries_sink(root: str):
         page_snaps = all_snaps.join(touched, "page_id", "left_semi")
         page_entries = all_entries.join(touched, "page_id", "left_semi")
         fresh = snapshots.new_entries(page_entries, snapshots.snapshot_successors(page_snaps))
-        prev = state.read_latest(spark, out_root, NEW_ENTRY_DDL, before=batch_id)
-        kept = prev.join(touched, "page_id", "left_anti")
-        state.write_batch(kept.unionByName(fresh.select(*kept.columns)), out_root, batch_id)
+        state.write_batch(fresh.withColumn("batch", F.lit(batch_id).cast("long")), out_root,
+                          batch_id)
+        state.write_batch(touched.withColumn("batch", F.lit(batch_id).cast("long")), marks_root,
+                          batch_id)
         batch.unpersist()
     return sink
 
@@ -70,7 +77,16 @@ def run_new_entries(spark: SparkSession, source_dir: str, work_dir: str,
     writer = (stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
               .foreachBatch(new_entries_sink(work_dir)))
     state.run_available(writer)
-    return state.read_latest(spark, f"{work_dir}/new_entries", NEW_ENTRY_DDL)
+    return current_new_entries(spark, work_dir)
+
+
+def current_new_entries(spark: SparkSession, root: str) -> DataFrame:
+    """New-entry rows of every page as of the latest batch that rewrote the page."""
+    marks = state.read_batches(spark, f"{root}/rewritten_pages", MARK_DDL)
+    latest = marks.groupBy("page_id").agg(F.max("batch").alias("batch"))
+    rows = state.read_batches(spark, f"{root}/new_entries", NEW_ENTRY_LOG_DDL)
+    current = rows.join(latest, ["page_id", "batch"], "left_semi")
+    return current.select(*NEW_ENTRY_COLUMNS)
 
 
 # ------------------------------------------------------------ page refresh
