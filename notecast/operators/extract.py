@@ -153,19 +153,36 @@ def annotate_blocks(nodes: DataFrame, mapping: dict[str, str] | None = None) ->
         F.when(F.col("is_block"), reason).alias("reason"))
 
 
-def entries(annotated: DataFrame) -> DataFrame:
-    """Blocks that emit an entry, with their page metadata and element position."""
-    return annotated.where(F.col("is_block") & F.col("reason").isNull())
+def entries(annotated: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Blocks that emit an entry, with their page metadata and element position.
+
+    ``on_error='quarantine'`` (the default) leaves rejected blocks to
+    ``quarantine``; ``on_error='raise'`` makes the query fail when it meets
+    the first rejected block or section-less page, naming the snapshot and
+    the reason (checked row by row in the JVM, no extra pass).
+    """
+    if on_error == "quarantine":
+        return annotated.where(F.col("is_block") & F.col("reason").isNull())
+    if on_error != "raise":
+        raise ValueError("on_error must be 'quarantine' or 'raise'")
+    no_section = (F.col("seq") == MARKER_SEQ) & ~F.col("in_scope")
+    bad = (F.col("is_block") & F.col("reason").isNotNull()) | no_section
+    message = F.concat(F.lit("snapshot "), F.col("snapshot_id").cast("string"), F.lit(": "),
+                       F.coalesce(F.col("reason"), F.lit("no_section")))
+    checked = annotated.withColumn("_fail", F.when(bad, F.raise_error(message)))
+    return (checked.where(F.col("_fail").isNull() & F.col("is_block") & F.col("reason").isNull())
+            .drop("_fail"))
 
 
 ENTRY_COLUMNS = ["snapshot_id", "page_id", "product", "date", "release_type", "description",
                  "hyperlink"]
 
 
-def extract_entries(pages: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+def extract_entries(pages: DataFrame, mapping: dict[str, str] | None = None,
+                    on_error: str = "quarantine") -> DataFrame:
     """Dated, typed entries of every distinct snapshot."""
     annotated = annotate_blocks(distinct_nodes(parse_pages(pages)), mapping)
-    return entries(annotated).select(*ENTRY_COLUMNS)
+    return entries(annotated, on_error).select(*ENTRY_COLUMNS)
 
 
 def quarantine(annotated: DataFrame) -> DataFrame:

@@ -148,3 +148,16 @@ def test_page_files_source(spark, scratch_dir):
     found = extract.extract_entries(pages)
     assert found.count() == 18
     assert found.where("product = 'b'").first().hyperlink.startswith("https://example.com/b#")
+
+
+def test_raise_mode_names_the_bad_snapshot(spark):
+    import pytest
+    pages = pages_df(spark, [(1, 10, "a", "https://example.com/a", EDGE_PAGE),
+                             (2, 11, "a", "https://example.com/a", FAULTS["bad_date"])])
+    with pytest.raises(Exception, match="snapshot 2: bad_date"):
+        extract.extract_entries(pages, on_error="raise").collect()
+    ok = pages_df(spark, [(1, 10, "a", "https://example.com/a",
+                           EDGE_PAGE.replace("Not a date", "Not a date").replace(
+                               '<div class="release-issue"></div>',
+                               '<div class="release-issue"><p>p</p></div>'))])
+    assert extract.extract_entries(ok, on_error="raise").count() == 6
