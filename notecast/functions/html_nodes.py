@@ -53,10 +53,13 @@ class _Element:
 
 
 class _Walker(HTMLParser):
-    def __init__(self, container_tag: str, container_class: str):
+    def __init__(self, container_tag: str, container_class: str | None,
+                 selected: frozenset[str], after_tag: str):
         super().__init__(convert_charrefs=True)
+        self.after_tag = after_tag
         self.container_tag = container_tag
         self.container_class = container_class
+        self.selected = selected
         self.stack: list[_Element] = []
         self.chunks: list[str] = []
         self.recorded: list[_Element] = []
@@ -98,8 +101,8 @@ class _Walker(HTMLParser):
 
     def _push(self, tag: str, attrs: list) -> None:
         row = None
-        if tag in SELECTED:
-            if self._inside_section() or (self.section_closed and tag == "p"):
+        if tag in self.selected:
+            if self._inside_section() or (self.section_closed and tag == self.after_tag):
                 first = {}
                 for k, v in attrs:
                     first.setdefault(k, v)
@@ -109,15 +112,19 @@ class _Walker(HTMLParser):
         el = _Element(tag, len(self.chunks), row)
         if row is not None:
             self.recorded.append(el)
-        if tag == self.container_tag and self.section is None:
-            for k, v in attrs:
-                if k == "class":
-                    if v is not None and self.container_class in ASCII_SPACE.split(v):
-                        self.section = el
-                        self.section_seen = True
-                    break
+        if tag == self.container_tag and self.section is None and self._is_container(attrs):
+            self.section = el
+            self.section_seen = True
         self.stack.append(el)
 
+    def _is_container(self, attrs: list) -> bool:
+        if self.container_class is None:
+            return True
+        for k, v in attrs:
+            if k == "class":
+                return v is not None and self.container_class in ASCII_SPACE.split(v)
+        return False
+
     # -- tokenizer callbacks -------------------------------------------
     def handle_starttag(self, tag, attrs):
         if tag in IGNORED:
@@ -201,11 +208,17 @@ class _Walker(HTMLParser):
 
 
 def page_nodes(html: str | None, container_tag: str = "section",
-               container_class: str = "releases") -> tuple[bool, list[tuple]]:
-    """(has_section, rows) for one page; rows are (seq, in_scope, tag, id, classes, text)."""
+               container_class: str | None = "releases",
+               selected=SELECTED, after_tag: str = "p") -> tuple[bool, list[tuple]]:
+    """(has_section, rows) for one page; rows are (seq, in_scope, tag, id, classes, text).
+
+    ``container_class=None`` takes the first ``container_tag`` element
+    whatever its classes; ``selected`` names the tags listed inside it and
+    ``after_tag`` the tag also listed after it closes.
+    """
     if not html:
         return False, []
-    walker = _Walker(container_tag, container_class)
+    walker = _Walker(container_tag, container_class, frozenset(selected), after_tag)
     walker.feed(html)
     walker.finish()
     chunks = walker.chunks

@@ -22,6 +22,8 @@ pages are tens of kilobytes.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,31 @@ from notecast.functions.html_nodes import page_nodes
 
 MARKER_SEQ = -1
 
+
+@dataclass(frozen=True)
+class Rules:
+    """Where entries live on a page and which elements make them up.
+
+    The defaults describe changelog pages: the first ``section`` whose class
+    tokens include ``releases``; ``h2`` headings carrying the date and the
+    anchor id; ``div`` entry blocks whose first class is the type code; the
+    next ``p`` as the description; ``ul`` lists are listed but not used.
+    ``container_class=None`` accepts the first container element as is.
+    """
+    container_tag: str = "section"
+    container_class: str | None = "releases"
+    heading_tag: str = "h2"
+    block_tag: str = "div"
+    text_tag: str = "p"
+    list_tag: str = "ul"
+
+    @property
+    def selected(self) -> tuple[str, ...]:
+        return (self.heading_tag, self.block_tag, self.text_tag, self.list_tag)
+
+
+DEFAULT_RULES = Rules()
+
 NODE_FIELDS = [
     ("snapshot_id", pa.int64()), ("page_id", pa.int64()), ("product", pa.string()),
     ("url", pa.string()), ("fetched_at", pa.timestamp("us")), ("seq", pa.int32()),
@@ -47,7 +74,7 @@ PAGE_COLUMNS = ["snapshot_id", "page_id", "product", "url", "fetched_at", "html"
 REASONS = ["no_class", "no_heading", "no_heading_id", "bad_date", "no_paragraph"]
 
 
-def _walk_batches(batches, container_tag: str, container_class: str, rows_per_batch: int):
+def _walk_batches(batches, rules: Rules, rows_per_batch: int):
     out = {name: [] for name, _ in NODE_FIELDS}
 
     def flush():
@@ -61,7 +88,9 @@ def _walk_batches(batches, container_tag: str, container_class: str, rows_per_ba
         for i in range(batch.num_rows):
             meta = (cols["snapshot_id"][i], cols["page_id"][i], cols["product"][i],
                     cols["url"][i], cols["fetched_at"][i])
-            has_section, rows = page_nodes(cols["html"][i], container_tag, container_class)
+            has_section, rows = page_nodes(cols["html"][i], rules.container_tag,
+                                           rules.container_class, rules.selected,
+                                           rules.text_tag)
             rows = [(MARKER_SEQ, has_section, "#page", None, None, None)] + rows
             for row in rows:
                 for (name, _), value in zip(NODE_FIELDS, meta + row):
@@ -93,13 +122,13 @@ def spread_small_input(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> DataFra
     return df
 
 
-def parse_pages(pages: DataFrame, container_tag: str = "section",
-                container_class: str = "releases", rows_per_batch: int = 20000) -> DataFrame:
+def parse_pages(pages: DataFrame, rules: Rules = DEFAULT_RULES,
+                rows_per_batch: int = 20000) -> DataFrame:
     """Element rows of every page row (copies included) plus one marker row per page."""
     src = spread_small_input(pages.select(*PAGE_COLUMNS))
 
     def walk(batches):
-        return _walk_batches(batches, container_tag, container_class, rows_per_batch)
+        return _walk_batches(batches, rules, rows_per_batch)
 
     return src.mapInArrow(walk, NODE_DDL)
 
@@ -115,7 +144,8 @@ def select_nodes(nodes: DataFrame) -> DataFrame:
             .select("snapshot_id", "page_id", "seq", "in_scope", "tag", "id", "classes", "text"))
 
 
-def annotate_blocks(nodes: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+def annotate_blocks(nodes: DataFrame, mapping: dict[str, str] | None = None,
+                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every element row with, on entry blocks, the derived entry and its reject reason.
 
     Adds ``is_block`` (a ``div`` inside the section), ``element_index`` (the
@@ -127,11 +157,11 @@ def annotate_blocks(nodes: DataFrame, mapping: dict[str, str] | None = None) ->
     running = forward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     backward = (Window.partitionBy("snapshot_id").orderBy(F.col("seq").desc())
                 .rowsBetween(Window.unboundedPreceding, -1))
-    is_heading = (F.col("tag") == "h2") & F.col("in_scope") & (F.col("seq") >= 0)
-    is_block = (F.col("tag") == "div") & F.col("in_scope") & (F.col("seq") >= 0)
+    is_heading = (F.col("tag") == rules.heading_tag) & F.col("in_scope") & (F.col("seq") >= 0)
+    is_block = (F.col("tag") == rules.block_tag) & F.col("in_scope") & (F.col("seq") >= 0)
     head = F.last(F.when(is_heading, F.struct(F.col("text").alias("t"), F.col("id").alias("i"))),
                   ignorenulls=True).over(running)
-    next_p = F.last(F.when((F.col("tag") == "p") & (F.col("seq") >= 0), F.col("text")),
+    next_p = F.last(F.when((F.col("tag") == rules.text_tag) & (F.col("seq") >= 0), F.col("text")),
                     ignorenulls=True).over(backward)
     blocks_so_far = F.sum(is_block.cast("int")).over(running)
     df = nodes.select("*", is_block.alias("is_block"), head.alias("_h"),
@@ -179,9 +209,9 @@ ENTRY_COLUMNS = ["snapshot_id", "page_id", "product", "date", "release_type", "d
 
 
 def extract_entries(pages: DataFrame, mapping: dict[str, str] | None = None,
-                    on_error: str = "quarantine") -> DataFrame:
+                    on_error: str = "quarantine", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Dated, typed entries of every distinct snapshot."""
-    annotated = annotate_blocks(distinct_nodes(parse_pages(pages)), mapping)
+    annotated = annotate_blocks(distinct_nodes(parse_pages(pages, rules)), mapping, rules)
     return entries(annotated, on_error).select(*ENTRY_COLUMNS)
 
 
@@ -223,9 +253,10 @@ def page_faults(annotated: DataFrame) -> DataFrame:
                       "entries", (F.col("blocks") - F.col("entries")).alias("rejected"))
 
 
-def heading_dates(nodes: DataFrame) -> DataFrame:
+def heading_dates(nodes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct heading texts of release sections with their parsed day and count."""
-    heads = nodes.where((F.col("tag") == "h2") & F.col("in_scope") & (F.col("seq") >= 0))
+    heads = nodes.where((F.col("tag") == rules.heading_tag) & F.col("in_scope") &
+                        (F.col("seq") >= 0))
     return (heads.groupBy(F.col("text").alias("heading"))
             .agg(F.count(F.lit(1)).alias("headings"))
             .select("heading", parse_heading_date(F.col("heading")).alias("date"), "headings"))

@@ -161,3 +161,24 @@ def test_raise_mode_names_the_bad_snapshot(spark):
                                '<div class="release-issue"></div>',
                                '<div class="release-issue"><p>p</p></div>'))])
     assert extract.extract_entries(ok, on_error="raise").count() == 6
+
+
+def test_other_selectors_on_messy_pages(spark):
+    """Generic web pages have no release section; an article/h1 rule still walks them."""
+    import os
+    data = f"{os.environ['TEST_DATA_DIR']}/sf0.01/pages.parquet"
+    raw = spark.read.parquet(data)
+    pages = raw.select(F.col("page_id").alias("snapshot_id"), "page_id",
+                       F.lit("web").alias("product"), "url", "html",
+                       F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("fetched_at"))
+    annotated = extract.annotate_blocks(extract.distinct_nodes(extract.parse_pages(pages)))
+    reasons = {r.reason for r in extract.quarantine(annotated).collect()}
+    assert reasons == {"no_section"}
+    rules = extract.Rules(container_tag="article", container_class=None, heading_tag="h1")
+    nodes = extract.select_nodes(extract.distinct_nodes(extract.parse_pages(pages, rules)))
+    per_page = nodes.where("in_scope").groupBy("snapshot_id").agg(
+        F.sum((F.col("tag") == "h1").cast("int")).alias("h1"),
+        F.sum((F.col("tag") == "p").cast("int")).alias("p"))
+    assert per_page.count() == raw.count()
+    assert per_page.where("h1 < 1 or p < 1").count() == 0
+    assert nodes.where(F.col("text").contains("</p>")).count() == 0
