@@ -1,4 +1,4 @@
-"""Relational jobs against their reference SQL, on the regular and the odd tables."""
+"""Relational jobs against SQL that states their results, on the regular and the odd tables."""
 
 import pytest
 from conftest import assert_same_rows, duck
@@ -52,7 +52,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
 
