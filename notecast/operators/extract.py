@@ -101,24 +101,16 @@ def _walk_batches(batches, rules: Rules, rows_per_batch: int):
         yield flush()
 
 
-SMALL_INPUT_BYTES = 1 << 30
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin pages read from fewer files than task slots across all slots.
 
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a plan (no job is run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread_small_input(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> DataFrame:
-    """Round-robin a small input of pages across all task slots.
-
-    Parsing is Python-bound. A large corpus arrives in many splits and is
-    parsed where it lies; a small one (a single row group, say) would
-    otherwise be parsed by one worker, and moving it is cheap. The decision
-    uses the optimizer's size estimate, so nothing is executed to make it.
+    Parsing is Python-bound. A large corpus arrives in many files and is
+    parsed where it lies; a small one (a single file, say) would otherwise be
+    parsed by one worker, and moving it is cheap.
     """
-    if estimated_bytes(df) <= limit:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < slots:
+        return df.repartition(slots)
     return df
 
 

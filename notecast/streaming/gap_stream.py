@@ -20,14 +20,13 @@ from notecast.operators.cadence import days_between
 from notecast.schemas import NOTES
 from notecast.streaming import state
 
-DAILY_DDL = "product string, date date, releases long, batch long"
+DAILY_DDL = "product string, date date, releases long"
 
 
 def daily_sink(daily_root: str):
     """foreachBatch function appending this batch's updated (product, day) totals."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select("product", "date", F.col("count").alias("releases"),
-                               F.lit(batch_id).cast("long").alias("batch"))
+        updates = batch.select("product", "date", F.col("count").alias("releases"))
         state.write_batch(updates, daily_root, batch_id)
     return sink
 
@@ -36,7 +35,7 @@ def current_daily(spark: SparkSession, daily_root: str) -> DataFrame:
     """Per (product, day), the total from the latest committed batch that changed it."""
     log = state.read_batches(spark, daily_root, DAILY_DDL)
     return log.groupBy("product", "date").agg(
-        F.max_by("releases", "batch").alias("releases"))
+        F.max_by("releases", state.BATCH).alias("releases"))
 
 
 def start_gap_stream(notes_stream: DataFrame, daily_root: str, checkpoint: str):

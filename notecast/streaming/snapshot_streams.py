@@ -35,8 +35,7 @@ NEW_ENTRY_DDL = ("snapshot_id long, page_id long, product string, fetched_at tim
                  "date date, release_type string, description string, hyperlink string")
 NEW_ENTRY_COLUMNS = ["snapshot_id", "page_id", "product", "fetched_at", "date", "release_type",
                      "description", "hyperlink"]
-NEW_ENTRY_LOG_DDL = NEW_ENTRY_DDL + ", batch long"
-MARK_DDL = "page_id long, batch long"
+MARK_DDL = "page_id long"
 
 
 # ------------------------------------------------------------- new entries
@@ -56,16 +55,14 @@ def new_entries_sink(root: str):
         # the committed folder below with all earlier batches.
         state.write_batch(found.select(*ENTRY_COLUMNS), entries_root, batch_id)
         touched = batch.select("page_id").distinct()
-        all_snaps = state.read_batches(spark, snaps_root, SNAPSHOT_DDL, batch_id)
+        all_snaps = state.read_batches(spark, snaps_root, SNAPSHOT_DDL, batch_id).drop(state.BATCH)
         all_entries = (state.read_batches(spark, entries_root, ENTRY_DDL, batch_id)
-                       .dropDuplicates(["snapshot_id", "seq"]))
+                       .drop(state.BATCH).dropDuplicates(["snapshot_id", "seq"]))
         page_snaps = all_snaps.join(touched, "page_id", "left_semi")
         page_entries = all_entries.join(touched, "page_id", "left_semi")
         fresh = snapshots.new_entries(page_entries, snapshots.snapshot_successors(page_snaps))
-        state.write_batch(fresh.withColumn("batch", F.lit(batch_id).cast("long")), out_root,
-                          batch_id)
-        state.write_batch(touched.withColumn("batch", F.lit(batch_id).cast("long")), marks_root,
-                          batch_id)
+        state.write_batch(fresh.select(*NEW_ENTRY_COLUMNS), out_root, batch_id)
+        state.write_batch(touched, marks_root, batch_id)
         batch.unpersist()
     return sink
 
@@ -83,9 +80,9 @@ def run_new_entries(spark: SparkSession, source_dir: str, work_dir: str,
 def current_new_entries(spark: SparkSession, root: str) -> DataFrame:
     """New-entry rows of every page as of the latest batch that rewrote the page."""
     marks = state.read_batches(spark, f"{root}/rewritten_pages", MARK_DDL)
-    latest = marks.groupBy("page_id").agg(F.max("batch").alias("batch"))
-    rows = state.read_batches(spark, f"{root}/new_entries", NEW_ENTRY_LOG_DDL)
-    current = rows.join(latest, ["page_id", "batch"], "left_semi")
+    latest = marks.groupBy("page_id").agg(F.max(state.BATCH).alias(state.BATCH))
+    rows = state.read_batches(spark, f"{root}/new_entries", NEW_ENTRY_DDL)
+    current = rows.join(latest, ["page_id", state.BATCH], "left_semi")
     return current.select(*NEW_ENTRY_COLUMNS)
 
 
@@ -101,7 +98,7 @@ def page_refresh_sink(root: str, manifest: DataFrame, on_written=None):
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        seen = state.read_batches(spark, newest_root, SNAPSHOT_DDL, batch_id - 1)
+        seen = state.read_batches(spark, newest_root, SNAPSHOT_DDL, batch_id - 1).drop(state.BATCH)
         before = snapshots.newest_snapshot_keys(seen)
         in_batch = snapshots.newest_snapshot_keys(batch)
         newer = (in_batch.join(before.select("page_id", F.struct("fetched_at", "snapshot_id")
@@ -132,10 +129,8 @@ def page_refresh_sink(root: str, manifest: DataFrame, on_written=None):
 def stored_notes(spark: SparkSession, root: str) -> DataFrame:
     """The notes table: each page's rows from its newest snapshot seen so far."""
     newest = snapshots.newest_snapshot_keys(
-        state.read_batches(spark, f"{root}/newest", SNAPSHOT_DDL))
-    if not state.exists(spark, f"{root}/notes"):
-        return spark.createDataFrame([], NOTES)
-    files = spark.read.schema(STORED_NOTES_DDL).parquet(f"{root}/notes")
+        state.read_batches(spark, f"{root}/newest", SNAPSHOT_DDL).drop(state.BATCH))
+    files = state.read_folder(spark, f"{root}/notes", STORED_NOTES_DDL)
     current = files.join(newest.select("page_id", "snapshot_id"), ["page_id", "snapshot_id"],
                          "left_semi")
     return store.conform(current, NOTES)

@@ -1,52 +1,25 @@
 """Durable per-batch state for ``foreachBatch`` sinks.
 
-Each micro-batch writes its output under a folder named after its batch id
-and only then counts as committed (Spark's ``_SUCCESS`` marker). A batch that
-is replayed after a failure overwrites its own folder with the same rows, so
-sinks are idempotent; readers only see folders that carry the marker. Paths
-go through the Hadoop file-system API, so the folders can live on any shared
-store the cluster uses.
+Each micro-batch writes its rows to its own folder ``batch_id=<id>`` below a
+state root. Reading the root back is ordinary Parquet partition discovery,
+so the batch id comes back as a column and filters on it prune folders. A
+batch replayed after a failure overwrites its own folder with the same rows,
+which makes every sink idempotent; Spark's write protocol only moves a
+task's files into place when it commits, and staging folders (names starting
+with ``_``) are never read.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-PREFIX = "batch="
+BATCH = "batch_id"
 
 
 def batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{PREFIX}{batch_id:015d}"
-
-
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jvm = _fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
-
-
-def committed_batches(spark: SparkSession, root: str, upto: int | None = None) -> list[int]:
-    """Batch ids with a committed folder under ``root`` (at most ``upto``)."""
-    fs, jvm = _fs(spark, root)
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    if not fs.exists(base):
-        return []
-    ids = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if not name.startswith(PREFIX):
-            continue
-        bid = int(name[len(PREFIX):])
-        if upto is not None and bid > upto:
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(bid)
-    return sorted(ids)
+    return f"{root.rstrip('/')}/{BATCH}={batch_id}"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -55,19 +28,21 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, root: str, ddl: str, upto: int | None = None) -> DataFrame:
-    """Union of all committed batch folders up to ``upto``."""
-    ids = committed_batches(spark, root, upto)
-    if not ids:
-        return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(*[batch_path(root, i) for i in ids])
-
-
-def read_latest(spark: SparkSession, root: str, ddl: str, before: int | None = None) -> DataFrame:
-    """The newest committed version strictly before batch ``before`` (or the newest)."""
-    ids = committed_batches(spark, root, None if before is None else before - 1)
-    if not ids:
+    """All batch folders under ``root`` (ids at most ``upto``), with a ``batch_id`` column."""
+    full = f"{ddl}, {BATCH} long"
+    try:
+        df = spark.read.schema(full).parquet(root)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+    return df if upto is None else df.where(F.col(BATCH) <= upto)
+
+
+def read_folder(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A Parquet folder, or no rows when nothing has been written there yet."""
+    try:
+        return spark.read.schema(ddl).parquet(path)
+    except AnalysisException:
         return spark.createDataFrame([], ddl)
-    return spark.read.schema(ddl).parquet(batch_path(root, ids[-1]))
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
