@@ -218,6 +218,10 @@ def page_nodes(html: str | None, container_tag: str = "section",
     """
     if not html:
         return False, []
+    if "\r" in html or "\x00" in html:
+        # HTML input preprocessing: CR and CRLF become LF; NUL characters in
+        # text are dropped by the tree builder.
+        html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", "")
     walker = _Walker(container_tag, container_class, frozenset(selected), after_tag)
     walker.feed(html)
     walker.finish()

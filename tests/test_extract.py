@@ -182,3 +182,31 @@ def test_other_selectors_on_messy_pages(spark):
     assert per_page.count() == raw.count()
     assert per_page.where("h1 < 1 or p < 1").count() == 0
     assert nodes.where(F.col("text").contains("</p>")).count() == 0
+
+
+def test_merge_replaces_only_fetched_pages_and_is_idempotent(spark):
+    from notecast.plans.extraction_jobs import latest_page_entries
+    from notecast.schemas import NOTES
+    d = dt.date(2020, 1, 1)
+    stored = spark.createDataFrame([
+        (d, "Fix", "old a", "u#1", "a", 10, 1),   # page 10 is refetched: replaced
+        (d, "Fix", "legacy", "u#1", "a", None, None),   # no page: kept
+        (d, "Fix", "legacy", "u#1", "a", None, None),   # its copy: kept
+        (d, "Fix", "b stays", "u#1", "b", 12, 3),   # page 12 never fetched: kept
+        (d, "Fix", "c goes", "u#1", "c", 11, 2),   # page 11 refetched with no entries
+    ], NOTES)
+    manifest = spark.createDataFrame([(10, "a", "https://example.com/a"),
+                                      (11, "c", "https://example.com/c"),
+                                      (12, "b", "https://example.com/b")],
+                                     "page_id long, product string, url string")
+    pages = pages_df(spark, [(1, 10, "a", "https://example.com/a", EDGE_PAGE),
+                             (2, 11, "c", "https://example.com/c", FAULTS["no_section"])])
+    fresh, _ = latest_page_entries(manifest, pages)
+    replaced = snapshots.newest_snapshot_keys(pages)
+    merged = snapshots.merge_notes(stored, fresh, replaced)
+    rows = merged.collect()
+    assert sorted(r.description for r in rows if r.page_id != 10) == ["b stays", "legacy",
+                                                                      "legacy"]
+    assert len([r for r in rows if r.page_id == 10]) == 6
+    again = snapshots.merge_notes(merged, fresh, replaced)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)
