@@ -75,13 +75,14 @@ REASONS = ["no_class", "no_heading", "no_heading_id", "bad_date", "no_paragraph"
 
 
 def _walk_batches(batches, rules: Rules, rows_per_batch: int):
-    out = {name: [] for name, _ in NODE_FIELDS}
+    types = [t for _, t in NODE_FIELDS]
+    pending: list[tuple] = []
 
     def flush():
-        batch = pa.RecordBatch.from_pydict(out, schema=NODE_ARROW_SCHEMA)
-        for values in out.values():
-            values.clear()
-        return batch
+        columns = list(zip(*pending))
+        pending.clear()
+        arrays = [pa.array(list(col), type=t) for col, t in zip(columns, types)]
+        return pa.RecordBatch.from_arrays(arrays, schema=NODE_ARROW_SCHEMA)
 
     for batch in batches:
         cols = batch.to_pydict()
@@ -91,26 +92,25 @@ def _walk_batches(batches, rules: Rules, rows_per_batch: int):
             has_section, rows = page_nodes(cols["html"][i], rules.container_tag,
                                            rules.container_class, rules.selected,
                                            rules.text_tag)
-            rows = [(MARKER_SEQ, has_section, "#page", None, None, None)] + rows
-            for row in rows:
-                for (name, _), value in zip(NODE_FIELDS, meta + row):
-                    out[name].append(value)
-            if len(out["seq"]) >= rows_per_batch:
+            pending.append(meta + (MARKER_SEQ, has_section, "#page", None, None, None))
+            pending.extend(meta + row for row in rows)
+            if len(pending) >= rows_per_batch:
                 yield flush()
-    if out["seq"]:
+    if pending:
         yield flush()
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin pages read from fewer files than task slots across all slots.
+def spread_small_input(df: DataFrame, files_per_slot: int = 4) -> DataFrame:
+    """Round-robin pages read from few files across twice the task slots.
 
     Parsing is Python-bound. A large corpus arrives in many files and is
-    parsed where it lies; a small one (a single file, say) would otherwise be
-    parsed by one worker, and moving it is cheap.
+    parsed where it lies (no shuffle of HTML); a small one (a handful of
+    files, which the scan packs into even fewer splits) would otherwise be
+    parsed by a few workers, and moving it is cheap.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < slots:
-        return df.repartition(slots)
+    if len(df.inputFiles()) < files_per_slot * slots:
+        return df.repartition(2 * slots)
     return df
 
 
@@ -156,6 +156,13 @@ def annotate_blocks(nodes: DataFrame, mapping: dict[str, str] | None = None,
     next_p = F.last(F.when((F.col("tag") == rules.text_tag) & (F.col("seq") >= 0), F.col("text")),
                     ignorenulls=True).over(backward)
     blocks_so_far = F.sum(is_block.cast("int")).over(running)
+    # Only heading and paragraph texts and block classes are used; dropping
+    # the rest (block and list texts repeat their paragraphs) before the two
+    # window sorts keeps the sorted rows small.
+    nodes = nodes.withColumns({
+        "text": F.when(F.col("tag").isin(rules.heading_tag, rules.text_tag), F.col("text")),
+        "classes": F.when(F.col("tag") == rules.block_tag, F.col("classes")),
+    })
     df = nodes.select("*", is_block.alias("is_block"), head.alias("_h"),
                       next_p.alias("description"),
                       (blocks_so_far - 1).cast("int").alias("element_index"))
