@@ -12,50 +12,81 @@ page-day of keys, however skewed the table is.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 
+def _zero(dtype):
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.DateType):
+        return F.lit("1970-01-01").cast("date")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, T.NumericType):
+        return F.lit(0).cast(dtype)
+    raise TypeError(f"cannot order by a column of type {dtype.simpleString()}")
 
-def _order(name: str, descending: bool) -> Column:
-    c = F.col(name)
-    return c.desc_nulls_last() if descending else c.asc_nulls_last()
 
+def with_sort_keys(df: DataFrame, names: list[str]) -> DataFrame:
+    """Add, per column, a null flag and a null-free value (``c__n``, ``c__v``).
+
+    Equality on the pair is null-safe equality on the column, and ordering by
+    (flag, value) puts nulls last; both are non-null, so joins on them are
+    plain equi-joins whose hash partitioning later windows can reuse.
+    """
+    return df.withColumns({
+        **{f"{n}__n": F.col(n).isNull() for n in names},
+        **{f"{n}__v": F.coalesce(F.col(n), _zero(df.schema[n].dataType)) for n in names},
+    })
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where null equals null; right key columns are dropped."""
-    renamed = right.select([F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c)
-                            for c in right.columns])
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys]) if keys else F.lit(True)
-    return left.join(renamed, cond, "inner").drop(*[f"_rk_{k}" for k in keys])
 
+def _sort_key_names(names: list[str]) -> list[str]:
+    return [c for n in names for c in (f"{n}__n", f"{n}__v")]
 
-def level_offsets(keys: DataFrame, levels: list, weight: str) -> DataFrame:
-    """Offset of every distinct key: total weight of all keys ordered before it.
 
-    ``keys`` has one row per distinct full key with a ``weight`` column.
-    ``levels`` lists the order columns from the most significant, grouped
-    into levels: each entry is a (column, descending) pair or a list of
-    them. A level's offset is a running sum over its siblings within the
-    levels above it. Nulls sort last. Returns the key columns plus ``offset``.
+def level_offsets(rows: DataFrame, levels: list, weight: str) -> DataFrame:
+    """Offset of every distinct key: total weight of all rows ordered before it.
+
+    ``rows`` carries the order columns and a ``weight`` column (rows need
+    not be distinct). ``levels`` lists the order columns from the most
+    significant, grouped into levels: each entry is a (column, descending)
+    pair or a list of them. Nulls sort last. Each level aggregates the rows
+    to its prefix (partially, before its shuffle, so only one row per prefix
+    and task moves), receives the offset of its parent level through an
+    equi-join on the parent prefix, and adds a running sum over its siblings
+    in a window partitioned by that same prefix (so the window reuses the
+    join's partitioning). Returns the sort-key columns of ``with_sort_keys``
+    for every order column, plus ``offset``.
     """
     groups = [lvl if isinstance(lvl, list) else [lvl] for lvl in levels]
-    result = None
+    all_names = [n for g in groups for n, _ in g]
+    sk = with_sort_keys(rows, all_names).select(*_sort_key_names(all_names),
+                                                F.col(weight).alias("_w"))
+    acc = None
     prefix: list[str] = []
     for i, group in enumerate(groups):
-        names = [n for n, _ in group]
-        here = prefix + names
-        agg = keys.groupBy(*here).agg(F.sum(weight).alias("_w"))
-        w = Window.partitionBy(*prefix) if prefix else Window.partitionBy()
-        w = w.orderBy(*[_order(n, d) for n, d in group]).rowsBetween(
-            Window.unboundedPreceding, -1)
-        lvl = agg.withColumn(f"_o{i}", F.coalesce(F.sum("_w").over(w), F.lit(0))).drop("_w")
-        result = lvl if result is None else _null_safe_join(lvl, result, prefix)
+        here = prefix + _sort_key_names([n for n, _ in group])
+        lvl = sk.groupBy(*here).agg(F.sum("_w").alias("_w"))
+        lvl = lvl.join(acc, prefix, "inner") if acc is not None else lvl.withColumn(
+            "_base", F.lit(0).cast("long"))
+        order = []
+        for n, desc in group:
+            order.append(F.col(f"{n}__n").asc())
+            order.append(F.col(f"{n}__v").desc() if desc else F.col(f"{n}__v").asc())
+        w = (Window.partitionBy(*prefix) if prefix else Window.partitionBy()).orderBy(*order)
+        before = F.sum("_w").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        acc = lvl.select(*here, (F.col("_base") + F.coalesce(before, F.lit(0))).cast("long")
+                         .alias("_base"))
         prefix = here
-    total = reduce(lambda a, b: a + b, [F.col(f"_o{i}") for i in range(len(groups))])
-    return result.select(*prefix, total.cast("long").alias("offset"))
+    return acc.withColumnRenamed("_base", "offset")
+
+
+def restore(df: DataFrame, names: list[str]) -> DataFrame:
+    """Rebuild the original columns from their sort keys and drop the keys."""
+    return df.withColumns({n: F.when(~F.col(f"{n}__n"), F.col(f"{n}__v")) for n in names}) \
+        .drop(*_sort_key_names(names))
 
 
 # Newest-first order in three levels: the day (bounded by the calendar), the
@@ -72,10 +103,10 @@ def newest_first(notes: DataFrame) -> DataFrame:
     last. Rows equal in all four share a rank (1, 1, 3).
     """
     names = NEWEST_FIRST_COLUMNS
-    keys = notes.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = level_offsets(keys, NEWEST_FIRST, "_n").withColumn(
-        "rank", F.col("offset") + 1).drop("offset")
-    return _null_safe_join(notes, offsets, names)
+    offsets = level_offsets(notes.select(*names, F.lit(1).alias("_n")), NEWEST_FIRST, "_n")
+    ranked = with_sort_keys(notes, names).join(offsets, _sort_key_names(names), "inner")
+    return (ranked.withColumn("rank", F.col("offset") + 1)
+            .select(*notes.columns, "rank"))
 
 
 NEWEST_FIRST_NOTES_SQL = """
@@ -106,7 +137,7 @@ def first_appearance_order(notes: DataFrame, column: str) -> DataFrame:
         # A product's own code is the second order column, so the day and the
         # code alone decide between products.
         levels = [("_nd", False), (column, False)]
-    off = level_offsets(flat, levels, "_one")
+    off = restore(level_offsets(flat, levels, "_one"), [column])
     return off.select(column, (F.col("offset") + 1).alias("position"))
 
 
