@@ -37,8 +37,8 @@ def brute_rank(rows):
 @given(rows=note_rows)
 def test_rank_and_order_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, NOTES)
-    got = sorted((tuple(r[:7]), r.rank) for r in ordering.newest_first(df).collect())
-    want = sorted(zip([tuple(r) for r in rows], brute_rank(rows)))
+    got = sorted(((tuple(r[:7]), r.rank) for r in ordering.newest_first(df).collect()), key=repr)
+    want = sorted(zip([tuple(r) for r in rows], brute_rank(rows)), key=repr)
     assert got == want
     order = {r.release_type: r.position
              for r in ordering.first_appearance_order(df, "release_type").collect()}
