@@ -34,7 +34,7 @@ MODEL_DDL = ("product string, status string, p int, d int, q int, ar array<doubl
              "ma array<double>, constant double, sigma2 double, aicc double, "
              "seasonal_periods array<int>, seasonal_strengths array<double>, last_date date, "
              "step_days int, n_points long, n_observed long, horizon int, mean array<double>, "
-             "se array<double>")
+             "se array<double>, seasonal array<double>")
 
 FORECAST_COLUMNS = ["product", "time_series_timestamp", "time_series_type", "time_series_data",
                     "standard_error", "prediction_interval_lower_bound",
@@ -64,7 +64,8 @@ def _fixed_model_rows(stats: DataFrame, status: str, p: int, d: int, q: int,
         F.array().cast("array<double>").alias("seasonal_strengths"),
         "last_date", F.lit(1).alias("step_days"), "n_points", "n_observed",
         F.lit(horizon).alias("horizon"), mean.cast("array<double>").alias("mean"),
-        se.cast("array<double>").alias("se"))
+        se.cast("array<double>").alias("se"),
+        F.array_repeat(F.lit(0.0), horizon).alias("seasonal"))
 
 
 def mean_models(grid: DataFrame, horizon: int = TRAINED_HORIZON) -> DataFrame:
@@ -183,7 +184,7 @@ def decompose(y: np.ndarray, first_day: int, clean: bool = True, seasonal: bool
         for period in arima.seasonal_periods_for(len(y)):
             index, strength = arima.seasonal_component(adjusted, period, first_day % period)
             keep = strength >= threshold
-            tested.append((period, strength, keep, float(np.ptp(index))))
+            tested.append((period, strength, keep, float(np.ptp(index)), index))
             if keep:
                 phase = (np.arange(len(y)) + first_day) % period
                 season += index[phase]
@@ -203,7 +204,8 @@ def fit_one(y: np.ndarray, first_day: int, horizon: int, clean: bool = True,
         mean = float(y.mean())
         sigma = float(y.std())
         return dict(base, status="constant" if n >= 3 else "too_short", d=0,
-                    sigma2=sigma * sigma, mean=[mean] * horizon, se=[sigma] * horizon)
+                    sigma2=sigma * sigma, mean=[mean] * horizon, se=[sigma] * horizon,
+                    seasonal=[0.0] * horizon)
     parts = decompose(y, first_day, clean, seasonal)
     adjusted = parts["adjusted"]
     d, _ = arima.choose_d(adjusted)
@@ -213,16 +215,19 @@ def fit_one(y: np.ndarray, first_day: int, horizon: int, clean: bool = True,
         mean = float(y.mean())
         sigma = float(y.std())
         return dict(base, status="fallback_mean", d=0, sigma2=sigma * sigma,
-                    mean=[mean] * horizon, se=[sigma] * horizon)
+                    mean=[mean] * horizon, se=[sigma] * horizon, seasonal=[0.0] * horizon)
     mean, se = arima.forecast_arima(adjusted, d, fit, horizon)
     last_day = first_day + n - 1
+    seasonal_path = np.zeros(horizon)
     for period, _, index in parts["kept"]:
-        mean = mean + index[(last_day + 1 + np.arange(horizon)) % period]
+        seasonal_path = seasonal_path + index[(last_day + 1 + np.arange(horizon)) % period]
+    mean = mean + seasonal_path
     return dict(base, status="ok", p=fit.p, d=d, q=fit.q, ar=fit.phi.tolist(),
                 ma=fit.theta.tolist(), constant=fit.c, sigma2=fit.sigma2, aicc=fit.aicc,
                 seasonal_periods=[int(p) for p, _, _ in parts["kept"]],
                 seasonal_strengths=[float(s) for _, s, _ in parts["kept"]],
-                mean=[float(v) for v in mean], se=[float(v) for v in se])
+                mean=[float(v) for v in mean], se=[float(v) for v in se],
+                seasonal=[float(v) for v in seasonal_path])
 
 
 def _fit_group(horizon: int, clean: bool, seasonal: bool, max_order: int):
@@ -286,26 +291,41 @@ def explain_history(grid: DataFrame, clean: bool = True, seasonal: bool = True)
 
 def explain_forecast(models: DataFrame, grid: DataFrame, horizon: int = FORECAST_HORIZON,
                      level: float = CONFIDENCE_LEVEL) -> DataFrame:
-    """History rows with components plus forecast rows, one table tagged by row type."""
-    fc = forecast_from_models(models, horizon, level).select(
-        *FORECAST_COLUMNS, F.col("time_series_data").alias("trend"),
-        F.lit(0.0).alias("seasonal"), F.lit(0.0).alias("spike"), F.lit(0.0).alias("residual"))
+    """History rows with components plus forecast rows, one table tagged by row type.
+
+    On forecast rows the seasonal part is the stored seasonal path and the
+    trend is the rest of the predicted value; spike and residual are zero.
+    """
+    season = models.select("product", "last_date", F.posexplode(
+        F.slice("seasonal", 1, horizon)).alias("_i", "seasonal"))
+    season = season.select("product", F.timestamp_add(
+        "DAY", F.col("_i") + 1, F.col("last_date").cast("timestamp_ntz"))
+        .alias("time_series_timestamp"), "seasonal")
+    fc = (forecast_from_models(models, horizon, level)
+          .join(season, ["product", "time_series_timestamp"], "left")
+          .select(*FORECAST_COLUMNS,
+                  (F.col("time_series_data") - F.coalesce("seasonal", F.lit(0.0))).alias("trend"),
+                  F.coalesce("seasonal", F.lit(0.0)).alias("seasonal"),
+                  F.lit(0.0).alias("spike"), F.lit(0.0).alias("residual")))
     return explain_history(grid).unionByName(fc)
 
 
 # -------------------------------------------------------------- diagnostics
 SEASONALITY_DDL = ("product string, period int, strength double, kept boolean, "
-                   "amplitude double, n_points long")
+                   "amplitude double, pattern array<double>, n_points long")
 
 
 def _season_group(threshold: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf, y, _, days = _series_arrays(pdf)
         parts = decompose(y, int(days[0]), clean=True, seasonal=True, threshold=threshold)
+        # pattern[i] is the seasonal effect on days whose day number (days
+        # since 1970-01-01) modulo the period is i.
         rows = [dict(product=pdf["product"].iloc[0], period=p, strength=s, kept=bool(k),
-                     amplitude=a, n_points=len(y)) for p, s, k, a in parts["tested"]]
+                     amplitude=a, pattern=[float(v) for v in idx], n_points=len(y))
+                for p, s, k, a, idx in parts["tested"]]
         return pd.DataFrame(rows, columns=["product", "period", "strength", "kept", "amplitude",
-                                           "n_points"])
+                                           "pattern", "n_points"])
     return run
 
 

@@ -87,7 +87,7 @@ def test_weekly_pattern_and_spike_are_separated(spark):
     y = 10 + pattern[np.arange(n) % 7] + rng.normal(scale=0.2, size=n)
     y[70] += 40
     parts = gm.decompose(y, first_day=0)
-    assert [p for p, _, keep, _ in parts["tested"] if keep] == [7]
+    assert [t[0] for t in parts["tested"] if t[2]] == [7]
     assert parts["spike"][70] and parts["spike"].sum() <= 3
     grid = grid_df(spark, {"s": list(y)})
     hist = gm.explain_history(grid).collect()
@@ -138,3 +138,18 @@ def test_gap_spike_cleaning_flags_isolated_jump(spark):
     assert got[11].spike and got[11].cleaned == 5.0
     assert sum(r.spike for r in got.values()) == 1
     assert F is not None
+
+
+def test_forecast_parts_add_up_with_seasonality(spark):
+    rng = np.random.default_rng(5)
+    n = 140
+    pattern = np.array([0, 3, 1, -2, 4, -3, -3], dtype=float)
+    y = 10 + pattern[np.arange(n) % 7] + rng.normal(scale=0.2, size=n)
+    grid = grid_df(spark, {"s": list(y)})
+    models = gm.fit_models(grid)
+    assert models.first().seasonal_periods == [7]
+    rows = gm.explain_forecast(models, grid).where("time_series_type = 'forecast'").collect()
+    assert len(rows) == 10
+    assert any(abs(r.seasonal) > 0.5 for r in rows)
+    for r in rows:
+        assert r.trend + r.seasonal == pytest.approx(r.time_series_data)
