@@ -5,10 +5,9 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
-
 from notecast.models import arima
 from notecast.models import gap_models as gm
+from notecast.operators import cadence
 from notecast.operators import forecast_select as fs
 
 GRID_DDL = "product string, date date, value double, observed boolean"
@@ -132,12 +131,9 @@ def test_selection_fixture(spark):
 
 def test_gap_spike_cleaning_flags_isolated_jump(spark):
     vals = [5.0] * 10 + [50.0] + [5.0] * 10
-    got = {r.date.day: r for r in
-           __import__("notecast.operators.cadence", fromlist=["x"]).clean_spikes(
-               grid_df(spark, {"p": vals})).collect()}
+    got = {r.date.day: r for r in cadence.clean_spikes(grid_df(spark, {"p": vals})).collect()}
     assert got[11].spike and got[11].cleaned == 5.0
     assert sum(r.spike for r in got.values()) == 1
-    assert F is not None
 
 
 def test_forecast_parts_add_up_with_seasonality(spark):
