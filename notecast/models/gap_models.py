@@ -195,8 +195,15 @@ def decompose(y: np.ndarray, first_day: int, clean: bool = True, seasonal: bool
 
 
 def fit_one(y: np.ndarray, first_day: int, horizon: int, clean: bool = True,
-            seasonal: bool = True, max_order: int = 5):
-    """Fit the automatic model to one daily series; returns a dict for the model row."""
+            seasonal: bool = True, max_order: int = 5, observed: np.ndarray | None = None):
+    """Fit the automatic model to one daily series; returns a dict for the model row.
+
+    With ``observed`` (true on real release days, false on interpolated
+    ones), the innovation variance behind the intervals is taken as the
+    larger of the fit's and the mean squared one-step error on observed
+    days only: interpolated days are smooth and would otherwise make the
+    intervals too narrow at the days that matter.
+    """
     n = len(y)
     base = {"ar": [], "ma": [], "constant": None, "aicc": None, "seasonal_periods": [],
             "seasonal_strengths": [], "p": 0, "q": 0}
@@ -217,13 +224,20 @@ def fit_one(y: np.ndarray, first_day: int, horizon: int, clean: bool = True,
         return dict(base, status="fallback_mean", d=0, sigma2=sigma * sigma,
                     mean=[mean] * horizon, se=[sigma] * horizon, seasonal=[0.0] * horizon)
     mean, se = arima.forecast_arima(adjusted, d, fit, horizon)
+    sigma2 = fit.sigma2
+    if observed is not None and fit.sigma2 > 0:
+        r = fit.resid
+        at_obs = r[np.asarray(observed, dtype=bool)[n - len(r):]]
+        if len(at_obs) >= 3:
+            sigma2 = max(sigma2, float(at_obs @ at_obs) / len(at_obs))
+            se = se * np.sqrt(sigma2 / fit.sigma2)
     last_day = first_day + n - 1
     seasonal_path = np.zeros(horizon)
     for period, _, index in parts["kept"]:
         seasonal_path = seasonal_path + index[(last_day + 1 + np.arange(horizon)) % period]
     mean = mean + seasonal_path
     return dict(base, status="ok", p=fit.p, d=d, q=fit.q, ar=fit.phi.tolist(),
-                ma=fit.theta.tolist(), constant=fit.c, sigma2=fit.sigma2, aicc=fit.aicc,
+                ma=fit.theta.tolist(), constant=fit.c, sigma2=sigma2, aicc=fit.aicc,
                 seasonal_periods=[int(p) for p, _, _ in parts["kept"]],
                 seasonal_strengths=[float(s) for _, s, _ in parts["kept"]],
                 mean=[float(v) for v in mean], se=[float(v) for v in se],
@@ -233,7 +247,7 @@ def fit_one(y: np.ndarray, first_day: int, horizon: int, clean: bool = True,
 def _fit_group(horizon: int, clean: bool, seasonal: bool, max_order: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf, y, observed, days = _series_arrays(pdf)
-        res = fit_one(y, int(days[0]), horizon, clean, seasonal, max_order)
+        res = fit_one(y, int(days[0]), horizon, clean, seasonal, max_order, observed)
         row = dict(product=pdf["product"].iloc[0], last_date=pdf["date"].iloc[-1], step_days=1,
                    n_points=len(y), n_observed=int(observed.sum()), horizon=horizon, **res)
         return pd.DataFrame([row])
@@ -397,7 +411,7 @@ def _backtest_group(holdout: int, level: float):
         train = y[:cut]
         targets = obs_idx[-holdout:]
         steps = targets - (cut - 1)
-        res = fit_one(train, int(days[0]), int(steps.max()))
+        res = fit_one(train, int(days[0]), int(steps.max()), observed=observed[:cut])
         mean = np.asarray(res["mean"])[steps - 1]
         se = np.asarray(res["se"])[steps - 1]
         actual = y[targets]
