@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecast.operators import cadence, forecast_select as fs, ordering, timeline
+from notecast.plans.folders import quarantine_unknown_products, state_dir
+from notecast.sources import store
 from notecast.sources.tables import read_table
 
 
@@ -37,10 +39,17 @@ def forecast_target_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_chart_points(spark: SparkSession, data_dir: str, as_of=None, days: int = 7,
-                          help_link: str = fs.DEFAULT_HELP_LINK) -> DataFrame:
-    """Forecast chart dataset with display names, colours and formatted dates."""
+                          help_link: str = fs.DEFAULT_HELP_LINK,
+                          root: str | None = None) -> DataFrame:
+    """Forecast chart dataset with display names, colours and formatted dates.
+
+    Selected forecasts of products the catalog lacks go to a quarantine folder.
+    """
     selected = fs.select_next(_forecasts(spark, data_dir), as_of, days)
-    return fs.forecast_points(selected, read_table(spark, data_dir, "product_catalog"), help_link)
+    catalog = read_table(spark, data_dir, "product_catalog")
+    quarantine_unknown_products(selected, catalog, state_dir(
+        spark, data_dir, "forecast_points_quarantine", root))
+    return fs.forecast_points(selected, catalog, help_link)
 
 
 def forecast_extent(spark: SparkSession, data_dir: str, as_of=None, days: int = 7) -> DataFrame:
@@ -77,8 +86,14 @@ def forecast_viewport(spark: SparkSession, data_dir: str, n: int = 101, as_of=No
 
 
 def forecast_chart_dataset(spark: SparkSession, data_dir: str, as_of=None, days: int = 7,
-                           help_link: str = fs.DEFAULT_HELP_LINK) -> DataFrame:
-    """History points plus selected forecast range points, for catalogued products."""
+                           help_link: str = fs.DEFAULT_HELP_LINK,
+                           root: str | None = None) -> DataFrame:
+    """History points plus selected forecast range points, for catalogued products.
+
+    The dataset is exported as JSON lines per product (replacing the previous
+    export) and returned as read back; rows of products the catalog lacks go
+    to a quarantine folder.
+    """
     catalog = read_table(spark, data_dir, "product_catalog")
     notes = read_table(spark, data_dir, "release_notes")
     history = notes.select(
@@ -93,10 +108,20 @@ def forecast_chart_dataset(spark: SparkSession, data_dir: str, as_of=None, days:
         F.col("targetL").alias("at_lower"), F.col("targetU").alias("at_upper"),
         F.col("release_type").alias("release"), F.col("description").alias("tip"),
         F.lit(help_link).alias("url"), "product")
-    rows = timeline.in_catalog(history.unionByName(future), catalog)
-    return rows.select("kind", "at", "at_lower", "at_upper", "release", "tip", "url", "product",
-                       "productname", "colors",
-                       F.date_format("at", "MM/dd/yyyy").alias("date_pretty"))
+    points = history.unionByName(future)
+    quarantine_unknown_products(points, catalog, state_dir(
+        spark, data_dir, "forecast_chart_quarantine", root))
+    rows = timeline.in_catalog(points, catalog).select(
+        "kind", "at", "at_lower", "at_upper", "release", "tip", "url", "product", "productname",
+        "colors", F.date_format("at", "MM/dd/yyyy").alias("date_pretty"))
+    out = state_dir(spark, data_dir, "forecast_chart_dataset", root)
+    store.export_by_product(rows, out)
+    return store.read_export(spark, out, spark.createDataFrame([], CHART_DATASET_DDL).schema)
+
+
+CHART_DATASET_DDL = ("kind string, at timestamp_ntz, at_lower timestamp_ntz, "
+                     "at_upper timestamp_ntz, release string, tip string, url string, "
+                     "product string, productname string, colors string, date_pretty string")
 
 
 FORECAST_VIEWPORT_SQL = f"""

@@ -7,13 +7,11 @@ passed in.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from notecast.models import gap_models as gm
 from notecast.operators import cadence, forecast_select as fs
-from notecast.session import checkpoint_root
+from notecast.plans.folders import namespace_for, state_dir
 from notecast.sources import store
 from notecast.sources.tables import read_table, table_path
 
@@ -35,17 +33,6 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_grid(read_table(spark, data_dir, "release_notes"))
 
 
-def state_dir(spark: SparkSession, data_dir: str, kind: str, root: str | None = None) -> str:
-    """A folder for one job's stored state, distinct per input folder."""
-    base = root or checkpoint_root(spark)
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{base}/{kind}/{tag}"
-
-
-def namespace_for(data_dir: str, prefix: str = "cadence") -> str:
-    return f"{prefix}_{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:10]}"
-
-
 # ------------------------------------------------------------ fixed orders
 def mean_gap_forecast(spark: SparkSession, data_dir: str, horizon: int = gm.FORECAST_HORIZON,
                       level: float = gm.CONFIDENCE_LEVEL) -> DataFrame:
@@ -149,7 +136,7 @@ def release_forecast_refresh(spark: SparkSession, data_dir: str, as_of=None,
                              days: int = 7) -> DataFrame:
     """Scheduled forecast refresh; returns the exported forecast chart points."""
     next_release_plan(spark, data_dir, gm.fit_models, "refresh", as_of, days)
-    return spark.read.schema(FORECAST_POINTS_DDL).json(
+    return spark.read.schema(FORECAST_POINTS_DDL).options(**store.TIME_FORMATS).json(
         state_dir(spark, data_dir, "forecast_points_refresh"))
 
 

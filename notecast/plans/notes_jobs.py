@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notecast.operators import cadence, ordering, quality, timeline
+from notecast.plans.folders import quarantine_unknown_products, state_dir
 from notecast.sources.tables import read_table
 
 
@@ -120,9 +121,17 @@ def product_slice(spark: SparkSession, data_dir: str,
 PRODUCT_SLICE_SQL = f"SELECT * FROM release_notes WHERE product = '{DEFAULT_SLICE_PRODUCT}'"
 
 
-def timeline_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History timeline dataset for catalogued products."""
-    return timeline.timeline_points(_notes(spark, data_dir), _catalog(spark, data_dir))
+def timeline_points(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """History timeline dataset for catalogued products.
+
+    Notes of products the catalog lacks are written to a quarantine folder
+    (below the checkpoint folder, or ``root``) instead of being dropped
+    silently.
+    """
+    notes, catalog = _notes(spark, data_dir), _catalog(spark, data_dir)
+    quarantine_unknown_products(notes, catalog,
+                                state_dir(spark, data_dir, "timeline_points_quarantine", root))
+    return timeline.timeline_points(notes, catalog)
 
 
 def point_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notecast.operators import extract, timeline
 from notecast.plans.extraction_jobs import latest_page_entries
-from notecast.plans.model_jobs import namespace_for, state_dir
+from notecast.plans.folders import namespace_for, state_dir
 from notecast.schemas import NOTES
 from notecast.sources import store
 from notecast.sources.tables import read_table, table_path

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notecast.plans.model_jobs import refresh_forecast, state_dir
+from notecast.plans.folders import state_dir
+from notecast.plans.model_jobs import refresh_forecast
 from notecast.sources.tables import read_table
 from notecast.streaming import gap_stream, snapshot_streams
 

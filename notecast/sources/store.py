@@ -119,11 +119,17 @@ def load_models(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path)
 
 
+# Times are written with microseconds (the JSON default keeps milliseconds).
+TIME_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def export_by_product(points: DataFrame, path: str) -> None:
     """Write JSON lines, one sub-folder per product, replacing any earlier export."""
-    points.write.mode("overwrite").partitionBy("product").json(path)
+    points.write.mode("overwrite").options(**TIME_FORMATS).partitionBy("product").json(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back; product is restored from the folder names."""
-    return spark.read.schema(schema).json(path).select(*schema.fieldNames())
+    return (spark.read.schema(schema).options(**TIME_FORMATS).json(path)
+            .select(*schema.fieldNames()))

@@ -63,3 +63,14 @@ def test_timeline_refresh_is_idempotent(spark, sf001, scratch_dir):
     a = storage_jobs.release_timeline_refresh(spark, sf001, root=scratch_dir).count()
     b = storage_jobs.release_timeline_refresh(spark, sf001, root=scratch_dir).count()
     assert a == b > 0
+
+
+def test_export_keeps_odd_product_codes(spark, scratch_dir):
+    import datetime as dt
+    # Product codes made up for the test: spaces, a slash, non-Latin text.
+    codes = ["plain", " padded ", "a/b", "Ωmega", "x=y%z"]
+    rows = [(dt.datetime(2021, 1, 1, 0, 0, 0, 123456), c) for c in codes]
+    df = spark.createDataFrame(rows, "at timestamp_ntz, product string")
+    store.export_by_product(df, f"{scratch_dir}/out")
+    back = store.read_export(spark, f"{scratch_dir}/out", df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
