@@ -5,8 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notecast.operators import extract, snapshots
+from notecast.plans.folders import namespace_for, state_dir
+from notecast.sources import store
 from notecast.sources.tables import read_table
 
+BLOCKS_DDL = ("snapshot_id long, page_id long, product string, url string, "
+              "fetched_at timestamp_ntz, seq int, in_scope boolean, tag string, id string, "
+              "classes array<string>, text string, is_block boolean, element_index int, "
+              "heading string, heading_id string, date date, release_type string, "
+              "description string, hyperlink string, reason string")
+
+
+def staged_blocks(annotated: DataFrame, folder: str) -> DataFrame:
+    """Write the parsed entry blocks once and read them back.
+
+    Entries and the quarantine are both cut from these rows; staging them in
+    the shared state folder parses every page once and cuts the lineage, so
+    a lost executor later recomputes from the staged rows, not from HTML.
+    """
+    extract.blocks_and_markers(annotated).write.mode("overwrite").parquet(folder)
+    return annotated.sparkSession.read.schema(BLOCKS_DDL).parquet(folder)
+
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "note_pages")
@@ -23,9 +42,18 @@ def select_page_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
         _pages(spark, data_dir))))
 
 
-def extract_release_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated, typed entries of every distinct snapshot."""
-    return extract.entries(_annotated(spark, data_dir)).select(*extract.ENTRY_COLUMNS)
+def extract_release_notes(spark: SparkSession, data_dir: str,
+                          root: str | None = None) -> DataFrame:
+    """Dated, typed entries of every distinct snapshot.
+
+    Rejected blocks and section-less snapshots are written, with their
+    reason, to a quarantine folder below the state folder (or ``root``).
+    """
+    blocks = staged_blocks(_annotated(spark, data_dir),
+                           state_dir(spark, data_dir, "extraction_blocks", root))
+    extract.quarantine(blocks).write.mode("overwrite").parquet(
+        state_dir(spark, data_dir, "extraction_quarantine_all", root))
+    return extract.entries(blocks).select(*extract.ENTRY_COLUMNS)
 
 
 def extraction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +94,29 @@ def latest_page_entries(manifest: DataFrame, pages: DataFrame) -> tuple[DataFram
     return snapshots.entries_as_notes(extract.entries(annotated)), annotated
 
 
-def merge_snapshot_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored notes with each fetched page's rows replaced by its newest snapshot's entries."""
+def merge_snapshot_notes(spark: SparkSession, data_dir: str,
+                         root: str | None = None) -> DataFrame:
+    """Stored notes with each fetched page's rows replaced by its newest snapshot's entries.
+
+    The merged table is written completely to a staging folder first, and
+    only then replaces the stored notes table (a catalog table below the
+    state folder); rejected blocks go to a quarantine folder. Merging again
+    from the same input gives the same table.
+    """
     manifest = read_table(spark, data_dir, "page_manifest")
     pages = _pages(spark, data_dir)
-    fresh, _ = latest_page_entries(manifest, pages)
+    newest = snapshots.newest_snapshot_pages(manifest, pages)
+    blocks = staged_blocks(extract.annotate_blocks(extract.distinct_nodes(
+        extract.parse_pages(newest))), state_dir(spark, data_dir, "merge_blocks", root))
+    extract.quarantine(blocks).write.mode("overwrite").parquet(
+        state_dir(spark, data_dir, "merge_quarantine", root))
+    fresh = snapshots.entries_as_notes(extract.entries(blocks))
     replaced = snapshots.newest_snapshot_keys(pages).join(
         manifest.select("page_id"), "page_id", "inner")
-    return snapshots.merge_notes(read_table(spark, data_dir, "release_notes"), fresh, replaced)
+    merged = snapshots.merge_notes(read_table(spark, data_dir, "release_notes"), fresh, replaced)
+    staging = state_dir(spark, data_dir, "merge_staging", root)
+    store.conform(merged, store.NOTES).write.mode("overwrite").parquet(staging)
+    table = f"{namespace_for(data_dir, 'merged')}.release_notes"
+    store.write_notes(spark.read.schema(store.NOTES).parquet(staging), table,
+                      state_dir(spark, data_dir, "warehouse", root))
+    return store.read_notes(spark, table)
