@@ -16,35 +16,38 @@ from notecast.sources import store
 from notecast.sources.tables import read_table, table_path
 
 
-def daily_grid(notes: DataFrame) -> DataFrame:
+def daily_grid(notes: DataFrame, python_bound: bool = True) -> DataFrame:
     """The interpolated daily gap series every model trains on.
 
-    The per-product stage gets a fixed partition count of four per task
-    slot (so uneven series lengths balance out): model fitting is Python-bound and small in bytes, so letting
-    adaptive execution coalesce it by size would put every product into one
-    task. Days are counted (partially aggregated) before that shuffle, so a
-    hot product's raw rows never meet in one task.
+    For Python-bound model fitting the per-product stage gets a fixed
+    partition count of four per task slot (so uneven series lengths balance
+    out): the groups are small in bytes, and letting adaptive execution
+    coalesce them by size would put every product into one task. JVM-only
+    consumers (fixed-order models, spike cleaning) leave the count to
+    adaptive execution. Days are counted (partially aggregated) before that
+    shuffle, so a hot product's raw rows never meet in one task.
     """
+    parts = gm.model_partitions(notes.sparkSession) if python_bound else None
     return cadence.regularize_series(cadence.training_series(
-        cadence.release_gaps(notes, partitions=gm.model_partitions(notes.sparkSession))))
+        cadence.release_gaps(notes, partitions=parts)))
 
 
-def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_grid(read_table(spark, data_dir, "release_notes"))
+def _grid(spark: SparkSession, data_dir: str, python_bound: bool = True) -> DataFrame:
+    return daily_grid(read_table(spark, data_dir, "release_notes"), python_bound)
 
 
 # ------------------------------------------------------------ fixed orders
 def mean_gap_forecast(spark: SparkSession, data_dir: str, horizon: int = gm.FORECAST_HORIZON,
                       level: float = gm.CONFIDENCE_LEVEL) -> DataFrame:
     """Order (0,0,0) forecast: series mean with a constant interval."""
-    models = gm.mean_models(_grid(spark, data_dir), max(horizon, gm.TRAINED_HORIZON))
+    models = gm.mean_models(_grid(spark, data_dir, False), max(horizon, gm.TRAINED_HORIZON))
     return gm.forecast_from_models(models, horizon, level).select(*gm.FORECAST_COLUMNS)
 
 
 def naive_gap_forecast(spark: SparkSession, data_dir: str, horizon: int = gm.FORECAST_HORIZON,
                        level: float = gm.CONFIDENCE_LEVEL) -> DataFrame:
     """Order (0,1,0) forecast: last value with an interval widening as sqrt(h)."""
-    models = gm.naive_models(_grid(spark, data_dir), max(horizon, gm.TRAINED_HORIZON))
+    models = gm.naive_models(_grid(spark, data_dir, False), max(horizon, gm.TRAINED_HORIZON))
     return gm.forecast_from_models(models, horizon, level).select(*gm.FORECAST_COLUMNS)
 
 
@@ -55,7 +58,7 @@ NAIVE_NEXT_RELEASE_SQL = fs.select_next_sql(f"({NAIVE_GAP_FORECAST_SQL})")
 
 def clean_gap_spikes(spark: SparkSession, data_dir: str, k: int = 3, t: float = 3.0) -> DataFrame:
     """Spikes of each product's daily gap series, flagged and replaced by the local median."""
-    return cadence.clean_spikes(_grid(spark, data_dir), k, t)
+    return cadence.clean_spikes(_grid(spark, data_dir, False), k, t)
 
 
 # --------------------------------------------------------------- pipeline
@@ -65,7 +68,8 @@ def run_forecast(spark: SparkSession, notes: DataFrame, model_dir: str, fit,
     if horizon > trained_horizon:
         raise ValueError(f"forecast horizon {horizon} exceeds the trained horizon "
                          f"{trained_horizon}")
-    store.save_models(fit(daily_grid(notes), trained_horizon), model_dir)
+    grid = daily_grid(notes, python_bound=fit is gm.fit_models)
+    store.save_models(fit(grid, trained_horizon), model_dir)
     models = store.load_models(spark, model_dir, gm.MODEL_DDL)
     return gm.forecast_from_models(models, horizon, level)
 
