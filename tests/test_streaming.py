@@ -71,3 +71,27 @@ def test_refresh_on_arrival_chains_forecast(spark, sf001, scratch_dir):
     assert selected is not None and selected.count() > 0
     exported = spark.read.json(f"{scratch_dir}/work/forecast_points")
     assert exported.count() > 0
+
+
+def test_page_refresh_replays_a_failed_batch(spark, sf001, scratch_dir):
+    """A batch that dies after writing part of its state is replayed without double effects."""
+    import pytest
+    src, work = f"{scratch_dir}/src", f"{scratch_dir}/work"
+    write_chunks(f"{sf001}/note_pages.parquet", src, 3)
+    manifest = spark.read.parquet(f"{sf001}/page_manifest.parquet")
+    calls = []
+
+    def fail_once(batch_id):
+        calls.append(batch_id)
+        if batch_id == 1 and calls.count(1) == 1:
+            raise RuntimeError("simulated loss after the write")
+
+    with pytest.raises(Exception):
+        snapshot_streams.run_page_refresh(spark, src, manifest, work, files_per_trigger=1,
+                                          on_written=fail_once)
+    notes = snapshot_streams.run_page_refresh(spark, src, manifest, work, files_per_trigger=1,
+                                              on_written=fail_once)
+    assert calls.count(1) == 2
+    batch = storage_jobs.release_timeline_refresh(spark, sf001, root=f"{scratch_dir}/batch")
+    cols = ["date", "release_type", "description", "hyperlink", "product", "page_id"]
+    assert bag(notes, cols) == bag(batch, cols)
