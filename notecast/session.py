@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -40,17 +42,13 @@ def build_session(master: str = "local[*]", app_name: str = "notecast",
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the package importable in Python workers started elsewhere."""
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(pkg_dir)
-    conf = spark.sparkContext.getConf()
-    if conf.get("spark.master", "").startswith("local"):
-        # Local workers inherit the driver's sys.path through PYTHONPATH.
-        existing = os.environ.get("PYTHONPATH", "")
-        if parent not in existing.split(os.pathsep):
-            os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (parent, existing) if p)
-        return
-    spark.sparkContext.addPyFile(pkg_dir)
+    """Make the package importable in Python workers, wherever they run."""
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="notecast-")) / "notecast.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -58,15 +56,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that keep state (stream checkpoints, stored tables written between
     stages) put it below this folder so that a lost executor or a restarted
-    driver finds it again. It is read from ``spark.checkpoint.dir``; a
-    session without it is refused rather than silently using a machine-local
-    folder.
+    driver finds it again. It is read from ``spark.checkpoint.dir``, which stays
+    the same from one session to the next; the session's own checkpoint folder,
+    which does not, serves where that setting is missing. A session with
+    neither is refused rather than silently using a machine-local folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
