@@ -42,10 +42,13 @@ class ChunkTable(dict):
             chunks = self.chunks(block)
             if len(self) > MAX_CHUNKS:
                 self.clear()
-            new = [c for c in dict.fromkeys(chunks) if c not in self]
-            if new:
-                self.segment(new)
-            parts.append(b"".join(map(self.__getitem__, chunks)))
+            found = list(map(self.get, chunks))
+            if None in found:
+                missing = [i for i, ids in enumerate(found) if ids is None]
+                self.segment(list({chunks[i] for i in missing}))
+                for i in missing:
+                    found[i] = self[chunks[i]]
+            parts += found
         return np.frombuffer(b"".join(parts), np.int32)
 
 
@@ -94,7 +97,7 @@ class WordTable(ChunkTable):
     """A ``tokenizers`` model that lower-cases and drops white space between words.
 
     The tokenizer spends most of its time on composing and lower-casing
-    characters. Words of lower-case characters below U+0300, where combining
+    characters. Lower-case words of characters below U+0300, where combining
     marks begin, come out of that step as they went in, so they skip it.
     """
 
@@ -122,7 +125,7 @@ class WordTable(ChunkTable):
         # A comma or full stop after a plain letter or digit is a word of its own.
         ended = [c for c in chunks if len(c) > 1 and c[-1] in ".," and c[-2].isalnum() and c[-2] < "\u0100"]
         words = [c for c in {c[:-1] for c in ended}.union(chunks, ".,").difference(ended) if c not in self]
-        plain = [c for c in words if c.isalpha() and c.islower() and not self.COMPOSED.search(c)]
+        plain = [c for c in words if c == c.lower() and not self.COMPOSED.search(c)]
         for chunk in set(words).difference(plain):
             self[chunk] = packed(self.encode(chunk))
         if plain:  # one call for all: a special token, which no word holds, parts them
