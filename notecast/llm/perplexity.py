@@ -143,7 +143,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, spreads: float = SPREADS) ->
     ``docs`` has ``doc_id``, ``lang`` and ``text``. Without trusted documents
     there is no limit.
     """
-    trusted = trusted_ids(labels)
+    # Labels grow with the documents, so they are never sent to every task.
+    trusted = trusted_ids(labels).hint("merge")
     counts = gram_counts(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")).toArrow()
     costs = character_model(counts.column("gram").to_numpy(), counts.column("count").to_numpy())
     known = staged(text_surprise(docs, costs, ["doc_id", "lang"]).join(trusted, "doc_id", "left_semi"))
