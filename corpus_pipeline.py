@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecast.llm import language, perplexity, simhash, window_packing
-from notecast.llm.batches import staged
+from notecast.llm.batches import on_rows, staged
 from notecast.llm.queries import digest_pieces
 from notecast.sources.tables import table_path
 
@@ -22,15 +22,14 @@ from notecast.sources.tables import table_path
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write each document's recognized language to ``lang``; documents without one go."""
     model = language.fit_languages(language.language_samples(docs))
-    found = language.identify_languages(docs, model, docs.columns)
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(
-        *docs.columns)
+    return on_rows(docs, lambda rows: language.identify_languages(rows, model, rows.columns).where(
+        F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a language model of trusted text finds too surprising for their language."""
     model = perplexity.fit_quality(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return perplexity.judge_quality(docs, model, docs.columns).where("kept").select(*docs.columns)
+    return on_rows(docs, lambda rows: perplexity.judge_quality(rows, model, rows.columns).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

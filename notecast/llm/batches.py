@@ -74,6 +74,16 @@ def with_results(docs: DataFrame, compute: Callable[[pa.RecordBatch], Sequence[p
     return read.mapInArrow(run, StructType([*(docs.schema[name] for name in carry), *added]))
 
 
+def on_rows(docs: DataFrame, change: Callable[[DataFrame], DataFrame],
+            read: Sequence[str] = ("doc_id", "text", "lang")) -> DataFrame:
+    """Filter or change rows of ``docs`` while columns that ``change`` does not read are out of its way.
+
+    Their names may equal those of its results; they come back as they were.
+    """
+    names = [name if name in read else f"carried_{i}" for i, name in enumerate(docs.columns)]
+    return change(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's shared checkpoint folder and read it back.
 

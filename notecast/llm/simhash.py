@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notecast.llm.batches import staged, with_results
+from notecast.llm.batches import on_rows, staged, with_results
 from notecast.llm.components import component_roots
 
 SHINGLE_WORDS = 4
@@ -138,11 +138,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component one row with its smallest doc_id stays."""
-    marked = staged(fingerprints(docs, shingle_words, docs.columns))
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id_key")
-    # The document's id is part of the key, so that many copies do not meet in one task.
-    kept = fingerprint_groups(marked, max_bits).groupBy("root").agg(
-        F.min(F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")).alias("first")).select(
-        "first.fingerprint", F.coalesce(F.col("first.first_id").cast("string"), F.lit("")).alias("id_key"))
-    return marked.select("*", key).join(kept, ["fingerprint", "id_key"], "left_semi").dropDuplicates(
-        ["fingerprint", "id_key"]).select(*docs.columns)
+    def firsts(rows: DataFrame) -> DataFrame:
+        marked = staged(fingerprints(rows, shingle_words, rows.columns))
+        # The document's id is part of the key, so that many copies do not meet in one task.
+        kept = fingerprint_groups(marked, max_bits).groupBy("root").agg(
+            F.min(F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")).alias("first")).select(
+            "first.fingerprint", id_key("first.first_id"))
+        keys = ["fingerprint", "id_key"]
+        return marked.select("*", id_key("doc_id")).join(kept, keys, "left_semi").dropDuplicates(keys)
+
+    return on_rows(docs, firsts)
+
+
+def id_key(doc_id: str) -> Column:
+    return F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("id_key")
