@@ -90,7 +90,7 @@ MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "
 # Full month name in any case, a one- or two-digit day, a comma and a four-digit
 # year; every space may be any run of Unicode white space; nothing around it.
 HEADING_DATE_PATTERN = (r"(?iU)^(" + "|".join(MONTH_NAMES) +
-                        r")\s+([0-9]{1,2}),\s+([0-9]{4})$")
+                        r")\s+([0-9]{1,2}),\s+([0-9]{4})\z")
 
 
 def parse_heading_date(text: Column) -> Column:

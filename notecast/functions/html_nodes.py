@@ -105,7 +105,7 @@ class _Walker(HTMLParser):
             if self._inside_section() or (self.section_closed and tag == self.after_tag):
                 first = {}
                 for k, v in attrs:
-                    first.setdefault(k, v)
+                    first.setdefault(k, v or "")
                 cls = first.get("class")
                 classes = None if cls is None else [t for t in ASCII_SPACE.split(cls) if t]
                 row = [not self.section_closed, tag, first.get("id"), classes]

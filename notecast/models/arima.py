@@ -14,7 +14,7 @@ Method (published building blocks):
   (Wang, Smith and Hyndman, 2006);
 * differencing: KPSS level-stationarity test, up to two differences
   (Kwiatkowski, Phillips, Schmidt and Shin, 1992);
-* order: stepwise search on the corrected AIC over p + q <= 5
+* order: exhaustive search on the corrected AIC over p + q <= 5
   (Hyndman and Khandakar, 2008);
 * estimation: Hannan-Rissanen regression (1982) refined by conditional
   least squares with Gauss-Newton steps; non-stationary or non-invertible
@@ -223,8 +223,8 @@ def hannan_rissanen(x: np.ndarray, p: int, q: int, constant: bool, long_ar=None)
     return np.array(rest[:p], dtype=float), np.array(rest[p:p + q], dtype=float), c
 
 
-def conditional_least_squares(x, phi, theta, c, constant: bool, steps: int = 3):
-    """A few Gauss-Newton steps on the conditional sum of squares."""
+def conditional_least_squares(x, phi, theta, c, constant: bool, tolerance: float = 1e-6):
+    """Gauss-Newton steps on the conditional sum of squares until one gains less than ``tolerance`` of it."""
     p, q = len(phi), len(theta)
     params = np.concatenate([phi, theta, [c] if constant else []])
 
@@ -236,9 +236,7 @@ def conditional_least_squares(x, phi, theta, c, constant: bool, steps: int = 3):
 
     r = sse_res(params)
     best = float(r @ r)
-    for _ in range(steps):
-        if len(params) == 0:
-            break
+    while len(params):
         jac = np.empty((len(r), len(params)))
         for i in range(len(params)):
             h = 1e-6 * max(1.0, abs(params[i]))
@@ -246,7 +244,7 @@ def conditional_least_squares(x, phi, theta, c, constant: bool, steps: int = 3):
             v[i] += h
             jac[:, i] = (sse_res(v) - r) / h
         delta = least_squares(jac, -r)
-        improved = False
+        before = best
         for scale in (1.0, 0.5, 0.25):
             cand = params + scale * delta
             cp, cq, _ = unpack(cand)
@@ -255,9 +253,9 @@ def conditional_least_squares(x, phi, theta, c, constant: bool, steps: int = 3):
             rc = sse_res(cand)
             val = float(rc @ rc)
             if np.isfinite(val) and val < best:
-                params, r, best, improved = cand, rc, val, True
+                params, r, best = cand, rc, val
                 break
-        if not improved:
+        if before - best <= tolerance * before:
             break
     return (*unpack(params), r)
 
@@ -311,44 +309,25 @@ def fit_arma(x: np.ndarray, p: int, q: int, constant: bool,
                    float(aicc), r)
 
 
-def stepwise_search(x: np.ndarray, constant: bool, max_order: int = 5):
-    """Stepwise AICc search over (p, q) with p + q <= max_order.
+def order_search(x: np.ndarray, constant: bool, max_order: int = 5):
+    """The order (p, q) with the lowest AICc of all with p + q <= max_order.
 
     Candidates are scored with their Hannan-Rissanen estimates (two least
     squares regressions each); only the chosen order is then refined by
-    conditional least squares, as approximate searches on long series do.
-    Returns (best fit or None, list of (p, q, aicc) for every candidate tried).
+    conditional least squares. Returns (best fit or None, list of
+    (p, q, aicc) of every candidate).
     """
-    tried: dict[tuple[int, int], ArmaFit | None] = {}
     # Score every candidate on the same trailing observations; the first
     # residuals of a conditional fit depend on zero start values.
     n_eval = max(len(x) - (2 * max_order + 10), min(len(x), 3))
     long_ar = long_ar_residuals(x, constant) if len(x) > 8 else None
-
-    def score(p, q):
-        if (p, q) not in tried:
-            tried[(p, q)] = fit_arma(x, p, q, constant, n_eval, refine=False, long_ar=long_ar)
-        f = tried[(p, q)]
-        return math.inf if f is None else f.aicc
-
-    start = [(2, 2), (0, 0), (1, 0), (0, 1)]
-    start = [(p, q) for p, q in start if p + q <= max_order]
-    best = min(start, key=lambda pq: score(*pq))
-    while True:
-        p, q = best
-        moves = [(p + a, q + b) for a, b in ((1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1),
-                                             (1, -1), (-1, 1))]
-        moves = [(a, b) for a, b in moves if a >= 0 and b >= 0 and a + b <= max_order]
-        nxt = min(moves, key=lambda pq: score(*pq)) if moves else best
-        if score(*nxt) < score(*best) - 1e-9:
-            best = nxt
-        else:
-            break
-    log = [(p, q, (math.inf if f is None else f.aicc)) for (p, q), f in tried.items()]
-    if tried.get(best) is None:
-        return None, log
-    final = fit_arma(x, best[0], best[1], constant, n_eval, refine=True, long_ar=long_ar)
-    return (final or tried[best]), log
+    fits = {(p, q): fit_arma(x, p, q, constant, n_eval, refine=False, long_ar=long_ar)
+            for p in range(max_order + 1) for q in range(max_order + 1 - p)}
+    log = [(p, q, math.inf if fit is None else fit.aicc) for (p, q), fit in fits.items()]
+    p, q, aicc = min(log, key=lambda row: row[2])
+    if math.isinf(aicc):
+        return fits[p, q], log
+    return fit_arma(x, p, q, constant, n_eval, refine=True, long_ar=long_ar) or fits[p, q], log
 
 
 # ----------------------------------------------------------------- forecast

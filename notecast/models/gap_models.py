@@ -217,7 +217,7 @@ def fit_one(y: np.ndarray, first_day: int, horizon: int, clean: bool = True,
     adjusted = parts["adjusted"]
     d, _ = arima.choose_d(adjusted)
     x = np.diff(adjusted, n=d) if d else adjusted
-    fit, _ = arima.stepwise_search(x, constant=d <= 1, max_order=max_order)
+    fit, _ = arima.order_search(x, constant=d <= 1, max_order=max_order)
     if fit is None:
         mean = float(y.mean())
         sigma = float(y.std())
@@ -281,7 +281,7 @@ def _explain_group(clean: bool, seasonal: bool):
             adjusted = parts["adjusted"]
             d, _ = arima.choose_d(adjusted)
             x = np.diff(adjusted, n=d) if d else adjusted
-            fit, _ = arima.stepwise_search(x, constant=d <= 1)
+            fit, _ = arima.order_search(x, constant=d <= 1)
             fitted = arima.one_step_fitted(adjusted, d, fit) if fit else np.full(n, np.nan)
             trend = np.where(np.isnan(fitted), adjusted, fitted)
             season = parts["season"]
@@ -377,7 +377,7 @@ def _order_group(max_order: int):
         adjusted = decompose(y, int(days[0]))["adjusted"]
         d, _ = arima.choose_d(adjusted)
         x = np.diff(adjusted, n=d) if d else adjusted
-        best, log = arima.stepwise_search(x, constant=d <= 1, max_order=max_order)
+        best, log = arima.order_search(x, constant=d <= 1, max_order=max_order)
         rows = [dict(product=product, d=d, p=p, q=q,
                      aicc=(None if not math.isfinite(a) else a),
                      chosen=bool(best is not None and (p, q) == (best.p, best.q)))
@@ -387,7 +387,7 @@ def _order_group(max_order: int):
 
 
 def order_search(grid: DataFrame, max_order: int = 5) -> DataFrame:
-    """Every (p, q) candidate the stepwise AICc search tried per product, best flagged."""
+    """Every (p, q) candidate the AICc search scored per product, best flagged."""
     return (by_product(grid).groupBy("product")
             .applyInPandas(_order_group(max_order), ORDER_DDL))
 
@@ -407,7 +407,9 @@ def _backtest_group(holdout: int, level: float):
             return pd.DataFrame([dict(product=product, train_end=None, holdout=0,
                                       mae_model=None, mae_naive=None, coverage=None,
                                       skill=None, status="too_short")])
-        cut = obs_idx[-holdout]
+        # The days between two releases are interpolated, so those that lead to
+        # the first held-out gap already lean towards it: end before them.
+        cut = obs_idx[-holdout - 1] + 1
         train = y[:cut]
         targets = obs_idx[-holdout:]
         steps = targets - (cut - 1)

@@ -100,24 +100,12 @@ def _walk_batches(batches, rules: Rules, rows_per_batch: int):
         yield flush()
 
 
-def spread_small_input(df: DataFrame, files_per_slot: int = 4) -> DataFrame:
-    """Round-robin pages read from few files across twice the task slots.
-
-    Parsing is Python-bound. A large corpus arrives in many files and is
-    parsed where it lies (no shuffle of HTML); a small one (a handful of
-    files, which the scan packs into even fewer splits) would otherwise be
-    parsed by a few workers, and moving it is cheap.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < files_per_slot * slots:
-        return df.repartition(2 * slots)
-    return df
-
-
 def parse_pages(pages: DataFrame, rules: Rules = DEFAULT_RULES,
                 rows_per_batch: int = 20000) -> DataFrame:
     """Element rows of every page row (copies included) plus one marker row per page."""
-    src = spread_small_input(pages.select(*PAGE_COLUMNS))
+    # Parsing takes far longer than moving a page, so pages are dealt evenly first.
+    slots = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    src = pages.select(*PAGE_COLUMNS).repartition(slots, "snapshot_id")
 
     def walk(batches):
         return _walk_batches(batches, rules, rows_per_batch)
@@ -130,6 +118,18 @@ def distinct_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.repartition("snapshot_id").dropDuplicates(["snapshot_id", "seq"])
 
 
+def entry_nodes(pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One copy of each snapshot's element rows with only what entries are made of.
+
+    Headings and paragraphs keep their text and blocks their classes. The rest
+    repeats its paragraphs and is dropped before the shuffle.
+    """
+    return distinct_nodes(parse_pages(pages, rules).withColumns({
+        "text": F.when(F.col("tag").isin(rules.heading_tag, rules.text_tag), F.col("text")),
+        "classes": F.when(F.col("tag") == rules.block_tag, F.col("classes")),
+    }))
+
+
 def select_nodes(nodes: DataFrame) -> DataFrame:
     """The public element rows (without page markers)."""
     return (nodes.where(F.col("seq") >= 0)
@@ -156,13 +156,6 @@ def annotate_blocks(nodes: DataFrame, mapping: dict[str, str] | None = None,
     next_p = F.last(F.when((F.col("tag") == rules.text_tag) & (F.col("seq") >= 0), F.col("text")),
                     ignorenulls=True).over(backward)
     blocks_so_far = F.sum(is_block.cast("int")).over(running)
-    # Only heading and paragraph texts and block classes are used; dropping
-    # the rest (block and list texts repeat their paragraphs) before the two
-    # window sorts keeps the sorted rows small.
-    nodes = nodes.withColumns({
-        "text": F.when(F.col("tag").isin(rules.heading_tag, rules.text_tag), F.col("text")),
-        "classes": F.when(F.col("tag") == rules.block_tag, F.col("classes")),
-    })
     df = nodes.select("*", is_block.alias("is_block"), head.alias("_h"),
                       next_p.alias("description"),
                       (blocks_so_far - 1).cast("int").alias("element_index"))
@@ -210,7 +203,7 @@ ENTRY_COLUMNS = ["snapshot_id", "page_id", "product", "date", "release_type", "d
 def extract_entries(pages: DataFrame, mapping: dict[str, str] | None = None,
                     on_error: str = "quarantine", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Dated, typed entries of every distinct snapshot."""
-    annotated = annotate_blocks(distinct_nodes(parse_pages(pages, rules)), mapping, rules)
+    annotated = annotate_blocks(entry_nodes(pages, rules), mapping, rules)
     return entries(annotated, on_error).select(*ENTRY_COLUMNS)
 
 

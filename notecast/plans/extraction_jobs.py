@@ -32,8 +32,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _annotated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.annotate_blocks(extract.distinct_nodes(extract.parse_pages(
-        _pages(spark, data_dir))))
+    return extract.annotate_blocks(extract.entry_nodes(_pages(spark, data_dir)))
 
 
 def select_page_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +67,7 @@ def page_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heading_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct release-section heading texts with their parsed day (null if invalid)."""
-    return extract.heading_dates(extract.distinct_nodes(extract.parse_pages(
-        _pages(spark, data_dir))))
+    return extract.heading_dates(extract.entry_nodes(_pages(spark, data_dir)))
 
 
 def scan_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +79,7 @@ def scan_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_entries_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries each snapshot shows that its page's previous snapshot did not."""
     pages = _pages(spark, data_dir)
-    found = extract.entries(extract.annotate_blocks(extract.distinct_nodes(
-        extract.parse_pages(pages))))
+    found = extract.entries(extract.annotate_blocks(extract.entry_nodes(pages)))
     return snapshots.new_entries(found, snapshots.snapshot_successors(pages))
 
 
@@ -90,7 +87,7 @@ def latest_page_entries(manifest: DataFrame, pages: DataFrame) -> tuple[DataFram
     """(notes rows, annotated elements) extracted from each listed page's newest snapshot."""
     newest = snapshots.newest_snapshot_pages(manifest, pages)
     annotated = extract.blocks_and_markers(
-        extract.annotate_blocks(extract.distinct_nodes(extract.parse_pages(newest))))
+        extract.annotate_blocks(extract.entry_nodes(newest)))
     return snapshots.entries_as_notes(extract.entries(annotated)), annotated
 
 
@@ -106,8 +103,7 @@ def merge_snapshot_notes(spark: SparkSession, data_dir: str,
     manifest = read_table(spark, data_dir, "page_manifest")
     pages = _pages(spark, data_dir)
     newest = snapshots.newest_snapshot_pages(manifest, pages)
-    blocks = staged_blocks(extract.annotate_blocks(extract.distinct_nodes(
-        extract.parse_pages(newest))), state_dir(spark, data_dir, "merge_blocks", root))
+    blocks = staged_blocks(extract.annotate_blocks(extract.entry_nodes(newest)), state_dir(spark, data_dir, "merge_blocks", root))
     extract.quarantine(blocks).write.mode("overwrite").parquet(
         state_dir(spark, data_dir, "merge_quarantine", root))
     fresh = snapshots.entries_as_notes(extract.entries(blocks))

@@ -168,9 +168,9 @@ def forecast_point_labels(spark: SparkSession, data_dir: str, as_of=None, days:
 
 
 FORECAST_POINT_LABELS_SQL = f"""
-SELECT product, target, 'Forecast: ' || date_pretty_target AS headline,
-       'Product: ' || productnameF AS product_line, 'Note: ' || tipF AS detail,
-       'Lower prediction (80%): ' || date_pretty_targetL AS lower_line,
-       'Upper prediction (80%): ' || date_pretty_targetU AS upper_line
+SELECT product, target, 'Next release expected ' || date_pretty_target AS headline,
+       productnameF AS product_line, tipF AS detail,
+       'Hardly before ' || date_pretty_targetL AS lower_line,
+       'Hardly after ' || date_pretty_targetU AS upper_line
 FROM ({fs.FORECAST_CHART_POINTS_SQL}) p
 """

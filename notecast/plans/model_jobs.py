@@ -190,7 +190,7 @@ def choose_differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All (p, q) candidates of the stepwise AICc search per product."""
+    """All (p, q) candidates of the AICc search per product."""
     return gm.order_search(_grid(spark, data_dir))
 
 

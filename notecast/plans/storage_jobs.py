@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notecast.operators import extract, timeline
 from notecast.plans.extraction_jobs import latest_page_entries
-from notecast.plans.folders import namespace_for, state_dir
+from notecast.plans.folders import forecast_requests, namespace_for, state_dir
 from notecast.schemas import NOTES
 from notecast.sources import store
 from notecast.sources.tables import read_table, table_path
@@ -86,13 +86,18 @@ def refresh_timeline(manifest: DataFrame, pages: DataFrame, catalog: DataFrame,
 
 
 def release_timeline_refresh(spark: SparkSession, data_dir: str,
-                             root: str | None = None) -> DataFrame:
-    """Scheduled timeline refresh; returns the stored notes table as written."""
+                             root: str | None = None, on_written=None) -> DataFrame:
+    """Scheduled timeline refresh; returns the stored notes table as written.
+
+    ``on_written`` is called with the table's name once it is complete; by
+    default it leaves a request for the forecast job.
+    """
     table = f"{namespace_for(data_dir, 'timeline')}.release_notes"
     refresh_timeline(read_table(spark, data_dir, "page_manifest"),
                      read_table(spark, data_dir, "note_pages"),
                      read_table(spark, data_dir, "product_catalog"), table,
                      state_dir(spark, data_dir, "warehouse", root),
                      state_dir(spark, data_dir, "timeline_export", root),
-                     state_dir(spark, data_dir, "extraction_quarantine", root))
+                     state_dir(spark, data_dir, "extraction_quarantine", root),
+                     on_written or forecast_requests(spark, state_dir(spark, data_dir, "forecast_requests", root)))
     return store.read_notes(spark, table)

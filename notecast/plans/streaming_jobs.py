@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of tables, run as scheduled (available-now) triggers.
 
-The stream reads the named table file of the folder as its source; new files
-dropped next to it would be picked up by the next run. State and
-checkpoints live below the session's shared checkpoint folder, so a rerun
+Each stream reads one table of the folder, whether that is a single file or a
+folder of part files; files added to it are picked up by the next run. State
+and checkpoints live below the session's shared checkpoint folder, so a rerun
 resumes where the previous one stopped and adds nothing twice.
 """
 
@@ -10,49 +10,60 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notecast.plans.folders import state_dir
+from notecast.plans.folders import forecast_requests, state_dir
 from notecast.plans.model_jobs import refresh_forecast
-from notecast.sources.tables import read_table
-from notecast.streaming import gap_stream, snapshot_streams
+from notecast.sources.tables import read_table, table_path
+from notecast.streaming import gap_stream, snapshot_streams, state
+
+SELECTED_DDL = ("product string, match_date date, time_series_timestamp timestamp_ntz, time_series_data double, "
+                "prediction_interval_lower_bound double, prediction_interval_upper_bound double, "
+                "target timestamp_ntz, targetL timestamp_ntz, targetU timestamp_ntz, release_type string, "
+                "description string")
 
 
 def streaming_gap_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Gap series kept current from appended notes."""
-    return gap_stream.run_gap_update(spark, data_dir, state_dir(spark, data_dir, "gap_stream", root),
-                                     glob="release_notes.parquet")
+    return gap_stream.run_gap_update(spark, table_path(data_dir, "release_notes"),
+                                     state_dir(spark, data_dir, "gap_stream", root))
 
 
 def streaming_new_entries(spark: SparkSession, data_dir: str,
                           root: str | None = None) -> DataFrame:
     """New release-note entries of arriving snapshots."""
     return snapshot_streams.run_new_entries(
-        spark, data_dir, state_dir(spark, data_dir, "new_entry_stream", root),
-        glob="note_pages.parquet")
+        spark, table_path(data_dir, "note_pages"), state_dir(spark, data_dir, "new_entry_stream", root))
+
 
+def page_arrival_refresh(spark: SparkSession, data_dir: str, root: str | None = None,
+                         on_written=None) -> DataFrame:
+    """Notes table kept equal to extraction over each page's newest snapshot.
 
-def page_arrival_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Notes table kept equal to extraction over each page's newest snapshot."""
+    ``on_written`` is called with the batch number after each completed write;
+    by default it leaves a request for the forecast job.
+    """
+    work_dir = state_dir(spark, data_dir, "page_refresh_stream", root)
     return snapshot_streams.run_page_refresh(
-        spark, data_dir, read_table(spark, data_dir, "page_manifest"),
-        state_dir(spark, data_dir, "page_refresh_stream", root), glob="note_pages.parquet")
+        spark, table_path(data_dir, "note_pages"), read_table(spark, data_dir, "page_manifest"), work_dir,
+        on_written=on_written or forecast_requests(spark, f"{work_dir}/forecast_requests"))
 
 
-def refresh_on_arrival(spark: SparkSession, source_dir: str, manifest: DataFrame,
-                       catalog: DataFrame, work_dir: str, glob: str | None = None,
+def refresh_on_arrival(spark: SparkSession, data_dir: str, root: str | None = None,
                        files_per_trigger: int | None = None, as_of=None) -> DataFrame:
     """Arriving snapshots -> notes table -> forecast refresh, batch after batch.
 
-    After each micro-batch has committed its notes, the forecast is refitted
-    on the stored table and its chart points exported; returns the selected
-    next-release rows of the last refresh (None if no batch ran).
+    After each micro-batch has committed its notes, the models are refitted on
+    the stored table and the chart points exported. Returns the next-release
+    rows of the last refresh, which may be that of an earlier run.
     """
-    last = {}
+    work_dir = state_dir(spark, data_dir, "arrival_forecast", root)
+    catalog = read_table(spark, data_dir, "product_catalog")
 
     def on_written(batch_id: int) -> None:
         notes = snapshot_streams.stored_notes(spark, f"{work_dir}/pages")
-        last["selected"] = refresh_forecast(notes, catalog, f"{work_dir}/models",
-                                            f"{work_dir}/forecast_points", as_of=as_of)
+        selected = refresh_forecast(notes, catalog, f"{work_dir}/models", f"{work_dir}/forecast_points", as_of=as_of)
+        selected.write.mode("overwrite").parquet(f"{work_dir}/selected")
 
-    snapshot_streams.run_page_refresh(spark, source_dir, manifest, f"{work_dir}/pages", glob,
-                                      files_per_trigger, on_written)
-    return last.get("selected")
+    snapshot_streams.run_page_refresh(
+        spark, table_path(data_dir, "note_pages"), read_table(spark, data_dir, "page_manifest"),
+        f"{work_dir}/pages", files_per_trigger, on_written)
+    return state.read_folder(spark, f"{work_dir}/selected", SELECTED_DDL)

@@ -126,7 +126,8 @@ TIME_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 
 def export_by_product(points: DataFrame, path: str) -> None:
     """Write JSON lines, one sub-folder per product, replacing any earlier export."""
-    points.write.mode("overwrite").options(**TIME_FORMATS).partitionBy("product").json(path)
+    # One task per product writes its files; adaptive execution splits a large product.
+    points.hint("rebalance", "product").write.mode("overwrite").options(**TIME_FORMATS).partitionBy("product").json(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -55,9 +55,9 @@ def current_gaps(spark: SparkSession, daily_root: str) -> DataFrame:
                         .alias("days_until_next_release"))
 
 
-def run_gap_update(spark: SparkSession, source_dir: str, work_dir: str, glob: str | None = None,
+def run_gap_update(spark: SparkSession, source: str, work_dir: str,
                    files_per_trigger: int | None = None) -> DataFrame:
     """Process the notes files available now and return the current gap series."""
-    stream = state.file_stream(spark, source_dir, NOTES, glob, files_per_trigger)
+    stream = state.file_stream(spark, source, NOTES, files_per_trigger)
     state.run_available(start_gap_stream(stream, f"{work_dir}/daily", f"{work_dir}/checkpoint"))
     return current_gaps(spark, f"{work_dir}/daily")

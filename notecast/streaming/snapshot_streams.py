@@ -49,8 +49,7 @@ def new_entries_sink(root: str):
         batch = batch.persist()
         state.write_batch(batch.select("snapshot_id", "page_id", "fetched_at"), snaps_root,
                           batch_id)
-        found = extract.entries(extract.annotate_blocks(extract.distinct_nodes(
-            extract.parse_pages(batch))))
+        found = extract.entries(extract.annotate_blocks(extract.entry_nodes(batch)))
         # Entries of this batch are parsed once, written, and read back from
         # the committed folder below with all earlier batches.
         state.write_batch(found.select(*ENTRY_COLUMNS), entries_root, batch_id)
@@ -67,10 +66,10 @@ def new_entries_sink(root: str):
     return sink
 
 
-def run_new_entries(spark: SparkSession, source_dir: str, work_dir: str,
-                    glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+def run_new_entries(spark: SparkSession, source: str, work_dir: str,
+                    files_per_trigger: int | None = None) -> DataFrame:
     """Process the snapshots available now; return the new-entry table so far."""
-    stream = state.file_stream(spark, source_dir, NOTE_PAGES, glob, files_per_trigger)
+    stream = state.file_stream(spark, source, NOTE_PAGES, files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
               .foreachBatch(new_entries_sink(work_dir)))
     state.run_available(writer)
@@ -112,7 +111,7 @@ def page_refresh_sink(root: str, manifest: DataFrame, on_written=None):
                  .join(winners.select("snapshot_id", "page_id", "fetched_at", "product", "url"),
                        "snapshot_id", "inner").select(*extract.PAGE_COLUMNS))
         annotated = extract.blocks_and_markers(
-            extract.annotate_blocks(extract.distinct_nodes(extract.parse_pages(pages)))).persist()
+            extract.annotate_blocks(extract.entry_nodes(pages))).persist()
         state.write_batch(extract.quarantine(annotated), quarantine_root, batch_id)
         found = extract.entries(annotated)
         rows = found.select("date", "release_type", "description", "hyperlink", "product",
@@ -136,11 +135,11 @@ def stored_notes(spark: SparkSession, root: str) -> DataFrame:
     return store.conform(current, NOTES)
 
 
-def run_page_refresh(spark: SparkSession, source_dir: str, manifest: DataFrame, work_dir: str,
-                     glob: str | None = None, files_per_trigger: int | None = None,
+def run_page_refresh(spark: SparkSession, source: str, manifest: DataFrame, work_dir: str,
+                     files_per_trigger: int | None = None,
                      on_written=None) -> DataFrame:
     """Process the snapshots available now; return the stored notes table."""
-    stream = state.file_stream(spark, source_dir, NOTE_PAGES, glob, files_per_trigger)
+    stream = state.file_stream(spark, source, NOTE_PAGES, files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
               .foreachBatch(page_refresh_sink(work_dir, manifest, on_written)))
     state.run_available(writer)

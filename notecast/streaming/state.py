@@ -29,11 +29,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, ddl: str, upto: int | None = None) -> DataFrame:
     """All batch folders under ``root`` (ids at most ``upto``), with a ``batch_id`` column."""
-    full = f"{ddl}, {BATCH} long"
-    try:
-        df = spark.read.schema(full).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    df = read_folder(spark, root, f"{ddl}, {BATCH} long")
     return df if upto is None else df.where(F.col(BATCH) <= upto)
 
 
@@ -41,19 +37,19 @@ def read_folder(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """A Parquet folder, or no rows when nothing has been written there yet."""
     try:
         return spark.read.schema(ddl).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], ddl)
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema, glob: str | None = None,
-                files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of Parquet files arriving in ``source_dir`` as a stream."""
+def file_stream(spark: SparkSession, table: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """Rows of a Parquet table as a stream: one file, or a folder to which files are added."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source_dir)
+    # A plain path must be a folder; a pattern, here one that only the table matches, may name a file.
+    return reader.parquet(f"{table[:-1]}[{table[-1]}]")
 
 
 def run_available(stream_writer) -> None:

@@ -210,3 +210,17 @@ def test_merge_replaces_only_fetched_pages_and_is_idempotent(spark):
     assert len([r for r in rows if r.page_id == 10]) == 6
     again = snapshots.merge_notes(merged, fresh, replaced)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)
+
+
+def test_attributes_without_a_value_are_empty():
+    page = '<section class="releases"><h2 id>March 1, 2021</h2><div class><p>x</p></div></section>'
+    _, rows = page_nodes(page, "section", "releases", {"h2", "div", "p"}, "p")
+    assert [(row[2], row[3], row[4]) for row in rows][:2] == [("h2", "", None), ("div", None, [])]
+
+
+def test_heading_date_allows_nothing_around_it(spark):
+    from notecast.functions.columns import parse_heading_date
+
+    texts = ["March 10, 2021", "March 10, 2021\n", "\nMarch 10, 2021", "March 10, 2021\r\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(parse_heading_date(F.col("text"))).collect()
+    assert [row[0] for row in rows] == [dt.date(2021, 3, 10), None, None, None]

@@ -71,7 +71,7 @@ def test_interval_coverage_near_level():
         for t in range(1, 400):
             x[t] = 0.5 * x[t - 1] + e[t]
         train, test = x[:390], x[390:]
-        fit, _ = arima.stepwise_search(train, constant=True)
+        fit, _ = arima.order_search(train, constant=True)
         mean, se = arima.forecast_arima(train, 0, fit, 10)
         z = 1.2815515655446004
         hits += int(np.sum((mean - z * se <= test) & (test <= mean + z * se)))
@@ -149,3 +149,13 @@ def test_forecast_parts_add_up_with_seasonality(spark):
     assert any(abs(r.seasonal) > 0.5 for r in rows)
     for r in rows:
         assert r.trend + r.seasonal == pytest.approx(r.time_series_data)
+
+
+def test_chosen_order_has_the_lowest_score_of_all():
+    rng = np.random.default_rng(4)
+    for _ in range(5):
+        noise = rng.normal(size=300)
+        x = np.convolve(noise, [1, 0.6, -0.3])[:300]
+        fit, log = arima.order_search(x, constant=True)
+        assert len(log) == 21
+        assert (fit.p, fit.q) == min(log, key=lambda row: row[2])[:2]

@@ -4,10 +4,11 @@ import os
 import time
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from notecast.operators import cadence
-from notecast.plans import extraction_jobs, storage_jobs
+from notecast.plans import extraction_jobs, notes_jobs, storage_jobs, streaming_jobs
 from notecast.schemas import NOTES
 from notecast.streaming import gap_stream, snapshot_streams
 
@@ -61,21 +62,50 @@ def test_page_streams_match_batch(spark, sf001, scratch_dir):
 
 
 def test_refresh_on_arrival_chains_forecast(spark, sf001, scratch_dir):
-    from notecast.plans.streaming_jobs import refresh_on_arrival
-    src = f"{scratch_dir}/src"
-    write_chunks(f"{sf001}/note_pages.parquet", src, 2)
-    manifest = spark.read.parquet(f"{sf001}/page_manifest.parquet")
-    catalog = spark.read.parquet(f"{sf001}/product_catalog.parquet")
-    selected = refresh_on_arrival(spark, src, manifest, catalog, f"{scratch_dir}/work",
-                                  files_per_trigger=1, as_of="2026-12-01")
-    assert selected is not None and selected.count() > 0
-    exported = spark.read.json(f"{scratch_dir}/work/forecast_points")
-    assert exported.count() > 0
+    tables = f"{scratch_dir}/tables"
+    for name in ("page_manifest", "product_catalog"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    write_chunks(f"{sf001}/note_pages.parquet", f"{tables}/note_pages.parquet", 2)
+    root = f"{scratch_dir}/state"
+    first = streaming_jobs.refresh_on_arrival(spark, tables, root, files_per_trigger=1, as_of="2026-12-01").collect()
+    assert first
+    again = streaming_jobs.refresh_on_arrival(spark, tables, root, as_of="2026-12-01")
+    assert sorted(again.collect()) == sorted(first)
+
+
+STREAMS = {
+    "streaming_gap_update": (notes_jobs.release_gaps, "release_notes"),
+    "streaming_new_entries": (extraction_jobs.new_entries_per_snapshot, "note_pages"),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_read_whole_tables(spark, sf001, scratch_dir, name):
+    """One file, a folder of part files, and part files added later all give the batch result."""
+    batch, table = STREAMS[name]
+    stream = getattr(streaming_jobs, name)
+    expected = batch(spark, sf001)
+    assert bag(stream(spark, sf001, f"{scratch_dir}/one"), expected.columns) == bag(expected, expected.columns)
+    parts = f"{scratch_dir}/tables/{table}.parquet"
+    write_chunks(f"{sf001}/{table}.parquet", parts, 4, 0, 2)
+    assert stream(spark, f"{scratch_dir}/tables", f"{scratch_dir}/many").count() > 0
+    write_chunks(f"{sf001}/{table}.parquet", parts, 4, 2, 4)
+    found = stream(spark, f"{scratch_dir}/tables", f"{scratch_dir}/many")
+    assert bag(found, expected.columns) == bag(expected, expected.columns)
+
+
+def test_refreshes_leave_a_request_after_each_write(spark, sf001, scratch_dir):
+    calls = []
+    streaming_jobs.page_arrival_refresh(spark, sf001, f"{scratch_dir}/a", calls.append)
+    storage_jobs.release_timeline_refresh(spark, sf001, f"{scratch_dir}/a", calls.append)
+    assert len(calls) == 2
+    storage_jobs.release_timeline_refresh(spark, sf001, f"{scratch_dir}/b")
+    requests = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch_dir}/b/forecast_requests")
+    assert requests.count() == 1
 
 
 def test_page_refresh_replays_a_failed_batch(spark, sf001, scratch_dir):
     """A batch that dies after writing part of its state is replayed without double effects."""
-    import pytest
     src, work = f"{scratch_dir}/src", f"{scratch_dir}/work"
     write_chunks(f"{sf001}/note_pages.parquet", src, 3)
     manifest = spark.read.parquet(f"{sf001}/page_manifest.parquet")
