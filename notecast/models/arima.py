@@ -223,7 +223,7 @@ def hannan_rissanen(x: np.ndarray, p: int, q: int, constant: bool, long_ar=None)
     return np.array(rest[:p], dtype=float), np.array(rest[p:p + q], dtype=float), c
 
 
-def conditional_least_squares(x, phi, theta, c, constant: bool, tolerance: float = 1e-6):
+def conditional_least_squares(x, phi, theta, c, constant: bool, tolerance: float = 1e-4):
     """Gauss-Newton steps on the conditional sum of squares until one gains less than ``tolerance`` of it."""
     p, q = len(phi), len(theta)
     params = np.concatenate([phi, theta, [c] if constant else []])

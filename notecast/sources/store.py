@@ -124,10 +124,15 @@ TIME_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                 "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def export_by_product(points: DataFrame, path: str) -> None:
-    """Write JSON lines, one sub-folder per product, replacing any earlier export."""
-    # One task per product writes its files; adaptive execution splits a large product.
-    points.hint("rebalance", "product").write.mode("overwrite").options(**TIME_FORMATS).partitionBy("product").json(path)
+def export_by_product(points: DataFrame, path: str, parts: int = 4) -> None:
+    """Write JSON lines, one sub-folder per product, replacing any earlier export.
+
+    A product's rows are dealt over at most ``parts`` tasks, which bounds its
+    files and shares out a large product.
+    """
+    slots = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64(*points.columns), F.lit(parts))
+    points.repartition(slots, "product", part).write.mode("overwrite").options(**TIME_FORMATS).partitionBy("product").json(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
