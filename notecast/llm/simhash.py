@@ -110,12 +110,12 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return met.mapInArrow(link, "a long, b long")
 
 
-def fingerprint_groups(marked: DataFrame, max_bits: int) -> DataFrame:
-    """``fingerprint``, its least ``first_id`` and its component's ``root`` for the fingerprints of ``marked``."""
-    distinct = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+def fingerprint_groups(marked: DataFrame, max_bits: int, first: Column) -> DataFrame:
+    """``fingerprint``, ``first`` (an aggregate of its rows) and its component's ``root`` for those of ``marked``."""
+    distinct = staged(marked.groupBy("fingerprint").agg(first.alias("first")))
     roots = component_roots(fingerprint_links(distinct, max_bits))
     return distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -130,8 +130,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     over the texts moves only fingerprints.
     """
     marked = staged(fingerprints(docs, shingle_words))
-    groups = fingerprint_groups(marked, max_bits)
-    smallest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = fingerprint_groups(marked, max_bits, F.min("doc_id"))
+    smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     named = groups.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -139,16 +139,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component one row with its smallest doc_id stays."""
     def firsts(rows: DataFrame) -> DataFrame:
-        marked = staged(fingerprints(rows, shingle_words, rows.columns))
-        # The document's id is part of the key, so that many copies do not meet in one task.
-        kept = fingerprint_groups(marked, max_bits).groupBy("root").agg(
-            F.min(F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")).alias("first")).select(
-            "first.fingerprint", id_key("first.first_id"))
-        keys = ["fingerprint", "id_key"]
-        return marked.select("*", id_key("doc_id")).join(kept, keys, "left_semi").dropDuplicates(keys)
+        marked = staged(fingerprints(rows, shingle_words, rows.columns)
+                        .withColumn("row_number", F.monotonically_increasing_id()))
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
+        kept = fingerprint_groups(marked, max_bits, first).groupBy("root").agg(
+            F.min("first").alias("first")).select("first.row_number")
+        # Row numbers are tiny beside texts, so a hash of them spares sorting the texts.
+        return marked.join(kept.hint("shuffle_hash"), "row_number", "left_semi")
 
     return on_rows(docs, firsts)
-
-
-def id_key(doc_id: str) -> Column:
-    return F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("id_key")
