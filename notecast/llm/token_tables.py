@@ -2,25 +2,26 @@
 
 A text is cut where no token can span the border, each distinct chunk is
 segmented once per worker process, and the ids are joined back by position.
-The result is the tokenizer's own, for a fraction of its work. A table that
-reaches ``MAX_CHUNKS`` entries is emptied and filled again, which bounds its
-memory without changing any result.
+The result is the tokenizer's own, for a fraction of its work. A table beyond
+``MAX_CHUNKS`` entries forgets all but the ``KEPT_CHUNKS`` that it met first,
+among them the frequent ones. That bounds its memory and changes no result.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import json
 import re
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 from notecast.llm.batches import word_blocks
 
-MAX_CHUNKS = 1_000_000
+MAX_CHUNKS = 400_000
+KEPT_CHUNKS = 200_000
 MARK = "▁"
 # White space in the Unicode sense, which is what tokenizer patterns mean by \s.
 SPACE = "\t\n\v\f\r \x85\xa0  -     　"
@@ -41,7 +42,8 @@ class ChunkTable(dict):
         for block in word_blocks(text):
             chunks = self.chunks(block)
             if len(self) > MAX_CHUNKS:
-                self.clear()
+                for chunk in list(islice(self, KEPT_CHUNKS, None)):
+                    del self[chunk]
             found = list(map(self.get, chunks))
             if None in found:
                 missing = [i for i, ids in enumerate(found) if ids is None]
@@ -108,9 +110,12 @@ class WordTable(ChunkTable):
         import tokenizers
 
         self.model = tokenizers.Tokenizer.from_str(model.decode())
-        self.plain = tokenizers.Tokenizer.from_str(json.dumps(json.loads(model) | {"normalizer": None}))
-        self.border_id, token = min(self.model.get_added_tokens_decoder().items())
-        self.border = token.content
+        special = sorted(self.model.get_added_tokens_decoder().items())
+        self.border_id, self.border = special[0][0], special[0][1].content
+        # The same vocabulary in memory, without the normalizer.
+        self.plain = tokenizers.Tokenizer(self.model.model)
+        self.plain.pre_tokenizer = self.model.pre_tokenizer
+        self.plain.add_special_tokens([token for _, token in special])
 
     def encode(self, text: str) -> list[int]:
         return self.model.encode(text, add_special_tokens=False).ids
