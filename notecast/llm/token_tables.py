@@ -20,8 +20,8 @@ import numpy as np
 
 from notecast.llm.batches import word_blocks
 
-MAX_CHUNKS = 400_000
-KEPT_CHUNKS = 200_000
+MAX_CHUNKS = 600_000
+KEPT_CHUNKS = 400_000
 MARK = "▁"
 # White space in the Unicode sense, which is what tokenizer patterns mean by \s.
 SPACE = "\t\n\v\f\r \x85\xa0  -     　"
