@@ -68,10 +68,14 @@ def pretty_date(c: Column) -> Column:
     return F.date_format(c, "MM/dd/yyyy")
 
 
+def strip_space(text: Column) -> Column:
+    """The text without white space, of any Unicode kind, at its ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def anchor_link(url: Column, anchor: Column) -> Column:
     """Page URL stripped of surrounding white space, then ``#`` and the anchor."""
-    stripped = F.regexp_replace(url, r"(?U)^\s+|\s+$", "")
-    return F.concat(stripped, F.lit("#"), anchor)
+    return F.concat(strip_space(url), F.lit("#"), anchor)
 
 
 def is_blank(c: Column) -> Column:

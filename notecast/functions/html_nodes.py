@@ -232,3 +232,45 @@ def page_nodes(html: str | None, container_tag: str = "section",
         end = el.end if el.end >= 0 else len(chunks)
         rows.append((seq, in_scope, tag, el_id, classes, "".join(chunks[el.start:end])))
     return walker.section_seen, rows
+
+
+# Elements whose content is text only, besides script and style.
+TEXT_ONLY = {"title", "textarea", "xmp", "iframe", "noembed", "noframes", "plaintext"}
+TABLE_PARTS = {"caption", "col", "colgroup", "tbody", "td", "tfoot", "th", "thead", "tr"}
+
+
+class _IdCollector(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.ids: set[str] = set()
+        self.text_only: str | None = None
+        self.tables = 0
+
+    def handle_starttag(self, tag, attrs):
+        # A table's parts are dropped by the tree builder where no table is open.
+        if self.text_only or (tag in TABLE_PARTS and not self.tables):
+            return
+        if tag in TEXT_ONLY:
+            self.text_only = tag
+        self.tables += tag == "table"
+        value = next((v for name, v in attrs if name == "id"), None)
+        if value:
+            self.ids.add(value)
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag):
+        if self.text_only:
+            if tag == self.text_only != "plaintext":
+                self.text_only = None
+        elif tag == "table" and self.tables:
+            self.tables -= 1
+
+
+def element_ids(html: str | None) -> list[str]:
+    """The distinct non-empty ids of all elements of a page, entities decoded."""
+    collector = _IdCollector()
+    collector.feed((html or "").replace("\r\n", "\n").replace("\r", "\n"))
+    collector.close()
+    return sorted(collector.ids)

@@ -320,3 +320,59 @@ SELECT product, last_release, (current_date - last_release)::BIGINT AS days_sinc
             ELSE 'active' END AS status
 FROM s
 """
+
+
+def cadence_shifts(notes: DataFrame) -> DataFrame:
+    """The day each product's release rhythm changed most, and how likely that is by chance.
+
+    Pettitt's change-point test on the product's gaps: for every cut, ``U``
+    counts the pairs whose earlier gap is longer minus those whose earlier gap
+    is shorter. Pairs on one side of the cut cancel out, so U is the running
+    sum, in date order, of how many of all gaps are shorter than each gap minus
+    how many are longer. Both counts come from the gap's rank, without pairing
+    anything. The earliest cut with the greatest ``|U|`` is reported; products
+    with fewer than two gaps are absent.
+    """
+    gap = F.col("days_until_next_release")
+    product = Window.partitionBy("product")
+    up_to = product.orderBy(gap).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    in_time = product.orderBy("date")
+    ranked = training_series(release_gaps(notes)).select(
+        "product", "date", gap, F.count(F.lit(1)).over(product).alias("n"),
+        (F.rank().over(product.orderBy(gap)) - 1).alias("shorter"),
+        F.count(F.lit(1)).over(up_to).alias("not_longer"))
+    cuts = ranked.where(F.col("n") >= 2).withColumns({
+        "u": F.sum(F.col("shorter") + F.col("not_longer") - F.col("n")).over(
+            in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "next_day": F.lead("date").over(in_time)})
+    cut = F.when(F.col("next_day").isNotNull(), F.struct(
+        F.abs("u").alias("statistic"), (-F.unix_date("date")).alias("earliest"), F.col("next_day").alias("day")))
+    found = cuts.withColumn("cut", F.max(cut).over(product)).groupBy("product").agg(
+        F.count(F.lit(1)).alias("gaps"), F.max("cut").alias("cut"),
+        F.median(F.when(F.col("date") < F.col("cut.day"), gap)).alias("before"),
+        F.median(F.when(F.col("date") >= F.col("cut.day"), gap)).alias("after"))
+    statistic, n = F.col("cut.statistic"), F.col("gaps").cast("double")
+    return found.select(
+        "product", "gaps", F.when(statistic > 0, F.col("cut.day")).alias("changed_on"),
+        F.when(statistic > 0, F.col("before")).cast("double").alias("gap_before"),
+        F.when(statistic > 0, F.col("after")).cast("double").alias("gap_after"),
+        statistic.cast("long").alias("statistic"),
+        F.least(F.lit(1.0), 2 * F.exp(-6 * F.pow(statistic, F.lit(2)) / (n * n * n + n * n))).alias("p_value"))
+
+
+CADENCE_SHIFTS_SQL = f"""
+WITH s AS ({TRAINING_SERIES_SQL}),
+d AS (SELECT a.product, a.date, a.days_until_next_release AS gap,
+             sum(sign(a.days_until_next_release - b.days_until_next_release)) AS net, count(*) AS n
+      FROM s a JOIN s b ON a.product = b.product GROUP BY ALL),
+c AS (SELECT *, abs(sum(net) OVER w) AS u, lead(date) OVER w AS next_day FROM d WHERE n >= 2
+      WINDOW w AS (PARTITION BY product ORDER BY date)),
+k AS (SELECT product, n, u, next_day FROM c WHERE next_day IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY product ORDER BY u DESC, date) = 1)
+SELECT k.product, k.n::BIGINT AS gaps, CASE WHEN k.u > 0 THEN k.next_day END AS changed_on,
+       CASE WHEN k.u > 0 THEN median(gap) FILTER (d.date < k.next_day) END::DOUBLE AS gap_before,
+       CASE WHEN k.u > 0 THEN median(gap) FILTER (d.date >= k.next_day) END::DOUBLE AS gap_after,
+       k.u::BIGINT AS statistic,
+       least(1.0, 2 * exp(-6 * k.u::DOUBLE ** 2 / (k.n::DOUBLE ** 3 + k.n::DOUBLE ** 2))) AS p_value
+FROM k JOIN d ON k.product = d.product GROUP BY k.product, k.n, k.u, k.next_day
+"""

@@ -98,3 +98,19 @@ def merge_notes(stored: DataFrame, fresh_notes: DataFrame, replaced_pages: DataF
     """
     kept = stored.join(replaced_pages.select("page_id").distinct(), "page_id", "left_anti")
     return kept.select(*NOTES.fieldNames()).unionByName(fresh_notes.select(*NOTES.fieldNames()))
+
+
+def entry_archive(found: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every entry any snapshot ever showed, with its first and last fetch.
+
+    ``found`` holds the extracted entries of all snapshots, ``pages`` their
+    page rows. ``listed`` tells whether the page's newest snapshot still
+    shows the entry; a newest snapshot without entries lists none.
+    """
+    shown = found.select("snapshot_id", "page_id", "product", "fetched_at", *ENTRY_KEY).distinct()
+    newest = newest_snapshot_keys(pages).select("page_id", F.col("snapshot_id").alias("newest_id"))
+    return (shown.join(newest, "page_id", "inner").groupBy("page_id", "product", *ENTRY_KEY)
+            .agg(F.min(F.struct("fetched_at", "snapshot_id")).alias("first"), F.max("fetched_at").alias("last_seen"),
+                 F.count(F.lit(1)).alias("snapshots"), F.bool_or(F.col("snapshot_id") == F.col("newest_id")).alias("listed"))
+            .select("page_id", "product", *ENTRY_KEY, F.col("first.fetched_at").alias("first_seen"), "last_seen",
+                    F.col("first.snapshot_id").alias("first_snapshot_id"), "snapshots", "listed"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notecast.operators import extract, snapshots
+from notecast.operators import extract, links, snapshots
 from notecast.plans.folders import namespace_for, state_dir
 from notecast.sources import store
+from notecast.sources.page_files import read_archive
 from notecast.sources.tables import read_table
 
 BLOCKS_DDL = ("snapshot_id long, page_id long, product string, url string, "
@@ -116,3 +117,30 @@ def merge_snapshot_notes(spark: SparkSession, data_dir: str,
     store.write_notes(spark.read.schema(store.NOTES).parquet(staging), table,
                       state_dir(spark, data_dir, "warehouse", root))
     return store.read_notes(spark, table)
+
+
+def entry_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry any fetched page ever showed, traced to its first and last fetch."""
+    pages = _pages(spark, data_dir)
+    return snapshots.entry_archive(extract.entries(extract.annotate_blocks(extract.entry_nodes(pages))), pages)
+
+
+def timeline_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored note's link still leads to an anchor on the newest copy of its page."""
+    return links.link_status(read_table(spark, data_dir, "release_notes"),
+                             read_table(spark, data_dir, "page_manifest"), _pages(spark, data_dir))
+
+
+def import_saved_pages(spark: SparkSession, archive: str, manifest: DataFrame, report_dir: str) -> DataFrame:
+    """Page snapshots from an archive of HTML files, with product and url of the page list.
+
+    Files of pages that the list lacks are stored in ``unlisted`` below
+    ``report_dir``, and listed pages that have no file in ``without_file``.
+    """
+    saved = read_archive(spark, archive)
+    pages = manifest.select("page_id", "product", "url")
+    saved.join(pages, "page_id", "left_anti").write.mode("overwrite").parquet(f"{report_dir}/unlisted")
+    pages.join(saved.select("page_id"), "page_id", "left_anti").write.mode("overwrite").parquet(
+        f"{report_dir}/without_file")
+    return saved.join(pages, "page_id", "inner").select(
+        "snapshot_id", "page_id", "product", "url", "html", "fetched_at")

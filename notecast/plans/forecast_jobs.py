@@ -174,3 +174,18 @@ SELECT product, target, 'Next release expected ' || date_pretty_target AS headli
        'Hardly after ' || date_pretty_targetU AS upper_line
 FROM ({fs.FORECAST_CHART_POINTS_SQL}) p
 """
+
+
+def forecast_interval_calibration(spark: SparkSession, data_dir: str, level: float = 0.8) -> DataFrame:
+    """Share of later observed gaps inside the stored prediction intervals, per horizon step."""
+    gaps = cadence.release_gaps(read_table(spark, data_dir, "release_notes"))
+    return fs.interval_calibration(_forecasts(spark, data_dir), gaps, level)
+
+
+FORECAST_INTERVAL_CALIBRATION_SQL = fs.FORECAST_INTERVAL_CALIBRATION_SQL_TEMPLATE.format(
+    gaps=cadence.RELEASE_GAPS_SQL)
+
+
+def expected_release_calendar(spark: SparkSession, data_dir: str, as_of=None, days: int = 7) -> DataFrame:
+    """Products due on each coming day, and how many could release then."""
+    return fs.release_calendar(fs.select_next(_forecasts(spark, data_dir), as_of, days), as_of)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notecast.models import gap_models as gm
+from notecast.models import replay
 from notecast.operators import cadence, forecast_select as fs
 from notecast.plans.folders import namespace_for, state_dir
 from notecast.sources import store
@@ -197,3 +198,10 @@ def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_accuracy_backtest(spark: SparkSession, data_dir: str, holdout: int = 10) -> DataFrame:
     """Hold-out error and coverage of the automatic model against a naive forecast."""
     return gm.backtest(_grid(spark, data_dir), holdout)
+
+
+def next_release_backtest(spark: SparkSession, data_dir: str, days: int = 7, horizon: int = gm.FORECAST_HORIZON,
+                          level: float = gm.CONFIDENCE_LEVEL) -> DataFrame:
+    """How far past next-release predictions of the fixed-order models were from what happened."""
+    notes = read_table(spark, data_dir, "release_notes")
+    return replay.prediction_record(replay.past_predictions(notes, days, horizon, level))

@@ -155,3 +155,8 @@ def release_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_activity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Active, stale or single-release status of each product on ``as_of``."""
     return cadence.product_activity(_notes(spark, data_dir), as_of)
+
+
+def cadence_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day of each product's largest change of release rhythm, with its significance."""
+    return cadence.cadence_shifts(_notes(spark, data_dir))

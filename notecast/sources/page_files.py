@@ -6,6 +6,9 @@ below a folder) can feed extraction directly: every file becomes one
 in the path, the fetch time from the file's modification time, and the
 snapshot id is a hash of path and time, so re-reading the same files gives
 the same ids. Product and url come from the page list.
+
+An archive that names its files ``<page_id>/<fetch time>-<snapshot_id>.html``
+keeps ids and fetch times exactly; ``read_archive`` takes them from there.
 """
 
 from __future__ import annotations
@@ -31,3 +34,25 @@ def read_page_files(spark: SparkSession, folder: str, manifest: DataFrame,
         F.col("mtime").cast("timestamp_ntz").alias("fetched_at"))
     rows = with_keys.join(manifest.select("page_id", "product", "url"), "page_id", "inner")
     return rows.select(*NOTE_PAGES.fieldNames())
+
+
+ARCHIVE_NAME = r"/(\d+)/(\d+)-(-?\d+)\.html$"
+ARCHIVE_DDL = "path string, html string"
+
+
+def read_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file of an archive: snapshot_id, page_id, fetched_at and the whole text as html.
+
+    Files are named ``<page_id>/<fetch time>-<snapshot_id>.html``, the time in
+    microseconds since 1970. DataFrame sources skip empty files, which are
+    fetches too, so the files are read as an RDD of whole texts.
+    """
+    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = spark.createDataFrame(spark.sparkContext.wholeTextFiles(f"{folder}/*", 2 * slots), ARCHIVE_DDL)
+
+    def part(group: int):
+        return F.regexp_extract("path", ARCHIVE_NAME, group).cast("long")
+
+    return files.where(F.col("path").rlike(ARCHIVE_NAME)).select(
+        part(3).alias("snapshot_id"), part(1).alias("page_id"), "html",
+        F.timestamp_add("MICROSECOND", part(2), F.lit("1970-01-01").cast("timestamp_ntz")).alias("fetched_at"))

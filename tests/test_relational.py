@@ -47,6 +47,9 @@ CASES = [
     (notes_jobs.release_streaks, cadence.RELEASE_STREAKS_SQL),
     (notes_jobs.product_activity, cadence.PRODUCT_ACTIVITY_SQL),
     (forecast_jobs.forecast_point_labels, forecast_jobs.FORECAST_POINT_LABELS_SQL),
+    (forecast_jobs.forecast_interval_calibration, forecast_jobs.FORECAST_INTERVAL_CALIBRATION_SQL),
+    (forecast_jobs.expected_release_calendar, forecast_select.EXPECTED_RELEASE_CALENDAR_SQL),
+    (notes_jobs.cadence_shifts, cadence.CADENCE_SHIFTS_SQL),
 ]
 
 
