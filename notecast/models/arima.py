@@ -1,19 +1,11 @@
 """Per-series ARIMA fitting with NumPy: the body of one product's model task.
 
-Spark groups the daily gap series by product and hands each group to
-``fit_series`` inside ``applyInPandas``; nothing here sees more than one
-product's series, which is bounded by the number of days it spans.
+Spark cleans each product's daily gap series, takes its seasons off and decides
+how often to difference it; what is left is fitted here, one product at a time
+and bounded by the days it spans.
 
 Method (published building blocks):
 
-* spikes: Hampel filter, rolling median and median absolute deviation
-  (Hampel, 1974);
-* seasonality: additive decomposition by period (a centred moving average
-  for the trend, phase means for the seasonal index); a period is kept when
-  its strength ``1 - var(remainder) / var(detrended)`` reaches a threshold
-  (Wang, Smith and Hyndman, 2006);
-* differencing: KPSS level-stationarity test, up to two differences
-  (Kwiatkowski, Phillips, Schmidt and Shin, 1992);
 * order: exhaustive search on the corrected AIC over p + q <= 5
   (Hyndman and Khandakar, 2008);
 * estimation: Hannan-Rissanen regression (1982) refined by conditional
@@ -30,98 +22,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-KPSS_CRITICAL_5PCT = 0.463
-MAD_SCALE = 1.4826
-
-
-# ---------------------------------------------------------------- cleaning
-def rolling_median_mad(y: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Median and MAD over a centred window of 2k+1 points, shorter at the ends."""
-    n = len(y)
-    padded = np.concatenate([np.full(k, np.nan), y, np.full(k, np.nan)])
-    win = np.lib.stride_tricks.sliding_window_view(padded, 2 * k + 1)[:n]
-    med = np.nanmedian(win, axis=1)
-    mad = np.nanmedian(np.abs(win - med[:, None]), axis=1)
-    return med, mad
-
-
-def hampel(y: np.ndarray, k: int = 3, t: float = 3.0) -> tuple[np.ndarray, np.ndarray]:
-    """(cleaned, spike mask): spikes deviate from the local median by more than t scaled MADs."""
-    if len(y) == 0:
-        return y.copy(), np.zeros(0, dtype=bool)
-    med, mad = rolling_median_mad(y, k)
-    spike = np.abs(y - med) > t * MAD_SCALE * mad
-    return np.where(spike, med, y), spike
-
-
-# ------------------------------------------------------------- seasonality
-def centred_moving_average(y: np.ndarray, period: int) -> np.ndarray:
-    n = len(y)
-    if period % 2 == 1:
-        weights = np.full(period, 1.0 / period)
-    else:
-        weights = np.concatenate([[0.5], np.ones(period - 1), [0.5]]) / period
-    half = len(weights) // 2
-    out = np.full(n, np.nan)
-    if n >= len(weights):
-        out[half:n - half] = np.convolve(y, weights, mode="valid")
-    return out
-
-
-def seasonal_component(y: np.ndarray, period: int, phase0: int = 0) -> tuple[np.ndarray, float]:
-    """(seasonal index per phase, strength) of an additive period."""
-    trend = centred_moving_average(y, period)
-    detr = y - trend
-    ok = ~np.isnan(detr)
-    phase = (np.arange(len(y)) + phase0) % period
-    sums = np.bincount(phase[ok], weights=detr[ok], minlength=period)
-    counts = np.bincount(phase[ok], minlength=period)
-    index = np.where(counts > 0, sums / np.maximum(counts, 1), 0.0)
-    index = index - index.mean()
-    remainder = detr[ok] - index[phase[ok]]
-    var_d = float(np.var(detr[ok])) if ok.sum() > 1 else 0.0
-    strength = 0.0 if var_d <= 0 else max(0.0, 1.0 - float(np.var(remainder)) / var_d)
-    return index, strength
-
-
-def seasonal_periods_for(n: int, periods=(7, 365)) -> list[int]:
-    """Periods worth testing: two full cycles of data at least."""
-    return [p for p in periods if n >= 2 * p + 1]
-
-
-# ------------------------------------------------------------ differencing
-def kpss_statistic(y: np.ndarray) -> float:
-    n = len(y)
-    e = y - y.mean()
-    s = np.cumsum(e)
-    # Long truncation lag: gap series are strongly autocorrelated, and a short
-    # lag makes the test reject stationary series too often.
-    lags = int(math.trunc(12 * (n / 100.0) ** 0.25))
-    lags = min(lags, n - 1)
-    lr = float(e @ e) / n
-    for lag in range(1, lags + 1):
-        w = 1.0 - lag / (lags + 1.0)
-        lr += 2.0 * w * float(e[lag:] @ e[:-lag]) / n
-    if lr <= 1e-12:
-        return 0.0
-    return float(s @ s) / (n * n * lr)
-
-
-def choose_d(y: np.ndarray, max_d: int = 2) -> tuple[int, list[float]]:
-    """Smallest d <= max_d whose differenced series passes KPSS at 5%."""
-    stats = []
-    x = y.astype(float)
-    for d in range(max_d + 1):
-        if len(x) < 4 or np.ptp(x) == 0:
-            stats.append(0.0)
-            return d, stats
-        stat = kpss_statistic(x)
-        stats.append(stat)
-        if stat < KPSS_CRITICAL_5PCT or d == max_d:
-            return d, stats
-        x = np.diff(x)
-    return max_d, stats
-
 
 # -------------------------------------------------------------- estimation
 def _ma_inverse_weights(theta: np.ndarray, length: int, tol: float = 1e-10) -> np.ndarray:

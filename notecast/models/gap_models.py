@@ -5,9 +5,9 @@ series (no Python): order (0,0,0) forecasts the series mean with its
 population standard deviation; order (0,1,0) without drift forecasts the
 last value with a standard error growing as the square root of the step.
 
-The automatic model fits one ARIMA per product with ``applyInPandas``: the
-daily series is shuffled by product (one group per product, bounded by the
-days it spans) and each group is fitted by ``notecast.models.arima``. A
+The automatic model prepares each product's daily series in Spark
+(``notecast.models.series_parts``) and fits one ARIMA to what is left of it
+with ``applyInPandas``, one product per call (``notecast.models.arima``). A
 model row stores the chosen orders, coefficients and the forecast mean and
 standard-error paths up to the trained horizon, so forecasting later is a
 JVM-side ``posexplode`` with no Python at all.
@@ -15,7 +15,6 @@ JVM-side ``posexplode`` with no Python at all.
 
 from __future__ import annotations
 
-import datetime as _dt
 import math
 from statistics import NormalDist
 
@@ -24,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from notecast.models import arima
+from notecast.models import arima, series_parts
 
 TRAINED_HORIZON = 20
 FORECAST_HORIZON = 10
@@ -164,101 +163,62 @@ def model_partitions(spark) -> int:
                int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _series_arrays(pdf: pd.DataFrame):
-    pdf = pdf.sort_values("date")
-    y = pdf["value"].to_numpy(dtype=float)
-    observed = pdf["observed"].to_numpy(dtype=bool)
-    days = np.array([(d - _dt.date(1970, 1, 1)).days for d in pdf["date"]], dtype=np.int64)
-    return pdf, y, observed, days
-
-
-def decompose(y: np.ndarray, first_day: int, clean: bool = True, seasonal: bool = True,
-              k: int = 3, t: float = 3.0, threshold: float = 0.64):
-    """Spike cleaning then seasonal periods; returns a dict of parts and diagnostics."""
-    cleaned, spike = arima.hampel(y, k, t) if clean else (y.copy(), np.zeros(len(y), bool))
-    adjusted = cleaned.copy()
-    season = np.zeros(len(y))
-    tested = []
-    kept = []
-    if seasonal:
-        for period in arima.seasonal_periods_for(len(y)):
-            index, strength = arima.seasonal_component(adjusted, period, first_day % period)
-            keep = strength >= threshold
-            tested.append((period, strength, keep, float(np.ptp(index)), index))
-            if keep:
-                phase = (np.arange(len(y)) + first_day) % period
-                season += index[phase]
-                adjusted = adjusted - index[phase]
-                kept.append((period, strength, index))
-    return {"cleaned": cleaned, "spike": spike, "adjusted": adjusted, "season": season,
-            "tested": tested, "kept": kept}
-
-
-def fit_one(y: np.ndarray, first_day: int, horizon: int, clean: bool = True,
-            seasonal: bool = True, max_order: int = 5, observed: np.ndarray | None = None):
-    """Fit the automatic model to one daily series; returns a dict for the model row.
-
-    With ``observed`` (true on real release days, false on interpolated
-    ones), the innovation variance behind the intervals is taken as the
-    larger of the fit's and the mean squared one-step error on observed
-    days only: interpolated days are smooth and would otherwise make the
-    intervals too narrow at the days that matter.
+def product_rows(grid: DataFrame, clean: bool = True, seasonal: bool = True) -> DataFrame:
+    """One row per product with its prepared series, spread over every task slot."""
+    return series_parts.product_series(series_parts.series_parts(by_product(grid), clean, seasonal))
+
+
+def fit_series(row, horizon: int, max_order: int = 5):
+    """(model row fields, fit or None) of one product's prepared series.
+
+    The innovation variance behind the intervals is the larger of the fit's
+    and the mean squared one-step error on observed days only: interpolated
+    days are smooth and would otherwise make the intervals too narrow at the
+    days that matter.
     """
+    y, adjusted, d = np.asarray(row.value, float), np.asarray(row.adjusted, float), int(row.d)
     n = len(y)
-    base = {"ar": [], "ma": [], "constant": None, "aicc": None, "seasonal_periods": [],
-            "seasonal_strengths": [], "p": 0, "q": 0}
-    if n < 3 or np.ptp(y) == 0:
-        mean = float(y.mean())
-        sigma = float(y.std())
-        return dict(base, status="constant" if n >= 3 else "too_short", d=0,
-                    sigma2=sigma * sigma, mean=[mean] * horizon, se=[sigma] * horizon,
-                    seasonal=[0.0] * horizon)
-    parts = decompose(y, first_day, clean, seasonal)
-    adjusted = parts["adjusted"]
-    d, _ = arima.choose_d(adjusted)
-    x = np.diff(adjusted, n=d) if d else adjusted
-    fit, _ = arima.order_search(x, constant=d <= 1, max_order=max_order)
+    steady = n < 3 or np.ptp(y) == 0
+    fit = None
+    if not steady:
+        fit, _ = arima.order_search(np.diff(adjusted, n=d), constant=d <= 1, max_order=max_order)
     if fit is None:
-        mean = float(y.mean())
         sigma = float(y.std())
-        return dict(base, status="fallback_mean", d=0, sigma2=sigma * sigma,
-                    mean=[mean] * horizon, se=[sigma] * horizon, seasonal=[0.0] * horizon)
+        status = "too_short" if n < 3 else "constant" if steady else "fallback_mean"
+        return dict(status=status, p=0, d=0, q=0, ar=[], ma=[], constant=None, sigma2=sigma * sigma, aicc=None,
+                    seasonal_periods=[], seasonal_strengths=[], mean=[float(y.mean())] * horizon,
+                    se=[sigma] * horizon, seasonal=[0.0] * horizon), None
     mean, se = arima.forecast_arima(adjusted, d, fit, horizon)
     sigma2 = fit.sigma2
-    if observed is not None and fit.sigma2 > 0:
-        r = fit.resid
-        at_obs = r[np.asarray(observed, dtype=bool)[n - len(r):]]
-        if len(at_obs) >= 3:
-            sigma2 = max(sigma2, float(at_obs @ at_obs) / len(at_obs))
-            se = se * np.sqrt(sigma2 / fit.sigma2)
-    last_day = first_day + n - 1
-    seasonal_path = np.zeros(horizon)
-    for period, _, index in parts["kept"]:
-        seasonal_path = seasonal_path + index[(last_day + 1 + np.arange(horizon)) % period]
-    mean = mean + seasonal_path
-    return dict(base, status="ok", p=fit.p, d=d, q=fit.q, ar=fit.phi.tolist(),
-                ma=fit.theta.tolist(), constant=fit.c, sigma2=sigma2, aicc=fit.aicc,
-                seasonal_periods=[int(p) for p, _, _ in parts["kept"]],
-                seasonal_strengths=[float(s) for _, s, _ in parts["kept"]],
-                mean=[float(v) for v in mean], se=[float(v) for v in se],
-                seasonal=[float(v) for v in seasonal_path])
-
-
-def _fit_group(horizon: int, clean: bool, seasonal: bool, max_order: int):
+    at_observed = fit.resid[np.asarray(row.observed, bool)[n - len(fit.resid):]]
+    if sigma2 > 0 and len(at_observed) >= 3:
+        sigma2 = max(sigma2, float(at_observed @ at_observed) / len(at_observed))
+        se = se * np.sqrt(sigma2 / fit.sigma2)
+    kept = [p for p in series_parts.PERIODS if np.any(getattr(row, f"season_{p}"))]
+    # A season goes on as it was one period before.
+    seasonal = sum((np.asarray(getattr(row, f"season_{p}"))[n - p + np.arange(horizon) % p] for p in kept),
+                   np.zeros(horizon))
+    return dict(status="ok", p=fit.p, d=d, q=fit.q, ar=fit.phi.tolist(), ma=fit.theta.tolist(), constant=fit.c,
+                sigma2=sigma2, aicc=fit.aicc, seasonal_periods=kept,
+                seasonal_strengths=[float(getattr(row, f"strength_{p}")) for p in kept],
+                mean=(mean + seasonal).tolist(), se=se.tolist(), seasonal=seasonal.tolist()), fit
+
+
+def fit_prepared(rows: DataFrame, max_order: int = 5) -> DataFrame:
+    """One model per row of ``product_rows``; the column ``horizon`` tells how many steps to train for."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y, observed, days = _series_arrays(pdf)
-        res = fit_one(y, int(days[0]), horizon, clean, seasonal, max_order, observed)
-        row = dict(product=pdf["product"].iloc[0], last_date=pdf["date"].iloc[-1], step_days=1,
-                   n_points=len(y), n_observed=int(observed.sum()), horizon=horizon, **res)
-        return pd.DataFrame([row])
-    return run
+        row = next(pdf.itertuples(index=False))
+        model, _ = fit_series(row, int(row.horizon), max_order)
+        return pd.DataFrame([dict(product=row.product, last_date=row.last_date, step_days=1, n_points=len(row.value),
+                                  n_observed=int(np.sum(row.observed)), horizon=row.horizon, **model)])
+
+    return rows.groupBy("product").applyInPandas(run, MODEL_DDL)
 
 
 def fit_models(grid: DataFrame, horizon: int = TRAINED_HORIZON, clean: bool = True,
                seasonal: bool = True, max_order: int = 5) -> DataFrame:
     """One automatically chosen ARIMA model row per product of the daily grid."""
-    return by_product(grid).groupBy("product").applyInPandas(
-        _fit_group(horizon, clean, seasonal, max_order), MODEL_DDL)
+    return fit_prepared(product_rows(grid, clean, seasonal).withColumn("horizon", F.lit(horizon)), max_order)
 
 
 EXPLAIN_DDL = ("product string, time_series_timestamp timestamp_ntz, time_series_type string, "
@@ -268,168 +228,88 @@ EXPLAIN_DDL = ("product string, time_series_timestamp timestamp_ntz, time_series
                "residual double")
 
 
-def _explain_group(clean: bool, seasonal: bool):
+def explain_forecast(grid: DataFrame, horizon: int = FORECAST_HORIZON, level: float = CONFIDENCE_LEVEL) -> DataFrame:
+    """History and forecast rows of one fit per product, each with the parts that sum to its value.
+
+    On history rows the trend is the model's one-step prediction (the series
+    itself before the first one). Forecast rows have no spike or residual.
+    """
+    z = z_value(level)
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y, _, days = _series_arrays(pdf)
+        row = next(pdf.itertuples(index=False))
+        model, fit = fit_series(row, horizon)
+        y, adjusted, cleaned = (np.asarray(a, float) for a in (row.value, row.adjusted, row.cleaned))
         n = len(y)
-        if n < 3 or np.ptp(y) == 0:
-            trend = np.full(n, float(y.mean()))
-            season = np.zeros(n)
-            spike = np.zeros(n)
+        if fit is None:
+            trend, season, spike = np.full(n, y.mean()), np.zeros(n), np.zeros(n)
         else:
-            parts = decompose(y, int(days[0]), clean, seasonal)
-            adjusted = parts["adjusted"]
-            d, _ = arima.choose_d(adjusted)
-            x = np.diff(adjusted, n=d) if d else adjusted
-            fit, _ = arima.order_search(x, constant=d <= 1)
-            fitted = arima.one_step_fitted(adjusted, d, fit) if fit else np.full(n, np.nan)
+            fitted = arima.one_step_fitted(adjusted, int(row.d), fit)
             trend = np.where(np.isnan(fitted), adjusted, fitted)
-            season = parts["season"]
-            spike = y - parts["cleaned"]
-        residual = y - trend - season - spike
-        ts = pd.to_datetime(pdf["date"].astype("datetime64[ns]"))
+            season, spike = cleaned - adjusted, y - cleaned
+        mean, se, ahead = (np.asarray(model[k], float) for k in ("mean", "se", "seasonal"))
+        unknown, none = np.full(n, np.nan), np.zeros(horizon)
         return pd.DataFrame({
-            "product": pdf["product"].to_numpy(), "time_series_timestamp": ts,
-            "time_series_type": "history", "time_series_data": y, "standard_error": np.nan,
-            "prediction_interval_lower_bound": np.nan, "prediction_interval_upper_bound": np.nan,
-            "confidence_level": np.nan, "trend": trend, "seasonal": season, "spike": spike,
-            "residual": residual})
-    return run
-
-
-def explain_history(grid: DataFrame, clean: bool = True, seasonal: bool = True) -> DataFrame:
-    """History rows with trend, seasonal, spike and residual parts summing to the value."""
-    return by_product(grid).groupBy("product").applyInPandas(
-        _explain_group(clean, seasonal), EXPLAIN_DDL)
-
-
-def explain_forecast(models: DataFrame, grid: DataFrame, horizon: int = FORECAST_HORIZON,
-                     level: float = CONFIDENCE_LEVEL) -> DataFrame:
-    """History rows with components plus forecast rows, one table tagged by row type.
-
-    On forecast rows the seasonal part is the stored seasonal path and the
-    trend is the rest of the predicted value; spike and residual are zero.
-    """
-    season = models.select("product", "last_date", F.posexplode(
-        F.slice("seasonal", 1, horizon)).alias("_i", "seasonal"))
-    season = season.select("product", F.timestamp_add(
-        "DAY", F.col("_i") + 1, F.col("last_date").cast("timestamp_ntz"))
-        .alias("time_series_timestamp"), "seasonal")
-    fc = (forecast_from_models(models, horizon, level)
-          .join(season, ["product", "time_series_timestamp"], "left")
-          .select(*FORECAST_COLUMNS,
-                  (F.col("time_series_data") - F.coalesce("seasonal", F.lit(0.0))).alias("trend"),
-                  F.coalesce("seasonal", F.lit(0.0)).alias("seasonal"),
-                  F.lit(0.0).alias("spike"), F.lit(0.0).alias("residual")))
-    return explain_history(grid).unionByName(fc)
-
-
-# -------------------------------------------------------------- diagnostics
-SEASONALITY_DDL = ("product string, period int, strength double, kept boolean, "
-                   "amplitude double, pattern array<double>, n_points long")
-
-
-def _season_group(threshold: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y, _, days = _series_arrays(pdf)
-        parts = decompose(y, int(days[0]), clean=True, seasonal=True, threshold=threshold)
-        # pattern[i] is the seasonal effect on days whose day number (days
-        # since 1970-01-01) modulo the period is i.
-        rows = [dict(product=pdf["product"].iloc[0], period=p, strength=s, kept=bool(k),
-                     amplitude=a, pattern=[float(v) for v in idx], n_points=len(y))
-                for p, s, k, a, idx in parts["tested"]]
-        return pd.DataFrame(rows, columns=["product", "period", "strength", "kept", "amplitude",
-                                           "pattern", "n_points"])
-    return run
-
-
-def seasonality(grid: DataFrame, threshold: float = 0.64) -> DataFrame:
-    """Per product and tested period (7 and 365 days): strength and whether it is kept."""
-    return (by_product(grid).groupBy("product")
-            .applyInPandas(_season_group(threshold), SEASONALITY_DDL))
+            "product": row.product,
+            "time_series_timestamp": pd.date_range(row.first_date, periods=n + horizon, unit="us"),
+            "time_series_type": ["history"] * n + ["forecast"] * horizon,
+            "time_series_data": np.concatenate((y, mean)), "standard_error": np.concatenate((unknown, se)),
+            "prediction_interval_lower_bound": np.concatenate((unknown, mean - z * se)),
+            "prediction_interval_upper_bound": np.concatenate((unknown, mean + z * se)),
+            "confidence_level": np.concatenate((unknown, np.full(horizon, level))),
+            "trend": np.concatenate((trend, mean - ahead)), "seasonal": np.concatenate((season, ahead)),
+            "spike": np.concatenate((spike, none)), "residual": np.concatenate((y - trend - season - spike, none))})
 
-
-DIFFERENCING_DDL = "product string, d int, kpss array<double>, n_points long"
-
-
-def _diff_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf, y, _, days = _series_arrays(pdf)
-    parts = decompose(y, int(days[0]))
-    d, stats = arima.choose_d(parts["adjusted"])
-    return pd.DataFrame([dict(product=pdf["product"].iloc[0], d=d, kpss=stats, n_points=len(y))])
-
-
-def differencing_order(grid: DataFrame) -> DataFrame:
-    """Per product: differences needed (0-2) by the KPSS test, with each statistic."""
-    return (by_product(grid).groupBy("product")
-            .applyInPandas(_diff_group, DIFFERENCING_DDL))
+    return product_rows(grid).groupBy("product").applyInPandas(run, EXPLAIN_DDL)
 
 
 ORDER_DDL = "product string, d int, p int, q int, aicc double, chosen boolean"
 
 
-def _order_group(max_order: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y, _, days = _series_arrays(pdf)
-        product = pdf["product"].iloc[0]
-        if len(y) < 3 or np.ptp(y) == 0:
-            return pd.DataFrame(columns=["product", "d", "p", "q", "aicc", "chosen"])
-        adjusted = decompose(y, int(days[0]))["adjusted"]
-        d, _ = arima.choose_d(adjusted)
-        x = np.diff(adjusted, n=d) if d else adjusted
-        best, log = arima.order_search(x, constant=d <= 1, max_order=max_order)
-        rows = [dict(product=product, d=d, p=p, q=q,
-                     aicc=(None if not math.isfinite(a) else a),
-                     chosen=bool(best is not None and (p, q) == (best.p, best.q)))
-                for p, q, a in log]
-        return pd.DataFrame(rows)
-    return run
-
-
 def order_search(grid: DataFrame, max_order: int = 5) -> DataFrame:
-    """Every (p, q) candidate the AICc search scored per product, best flagged."""
-    return (by_product(grid).groupBy("product")
-            .applyInPandas(_order_group(max_order), ORDER_DDL))
-
-
-BACKTEST_DDL = ("product string, train_end date, holdout long, mae_model double, "
-                "mae_naive double, coverage double, skill double, status string")
-
-
-def _backtest_group(holdout: int, level: float):
-    z = z_value(level)
-
+    """Every order (p, q) with p + q <= max_order and its AICc per product, the best flagged."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, y, observed, days = _series_arrays(pdf)
-        obs_idx = np.flatnonzero(observed)
-        product = pdf["product"].iloc[0]
-        if len(obs_idx) < holdout + 3:
-            return pd.DataFrame([dict(product=product, train_end=None, holdout=0,
-                                      mae_model=None, mae_naive=None, coverage=None,
-                                      skill=None, status="too_short")])
-        # The days between two releases are interpolated, so those that lead to
-        # the first held-out gap already lean towards it: end before them.
-        cut = obs_idx[-holdout - 1] + 1
-        train = y[:cut]
-        targets = obs_idx[-holdout:]
-        steps = targets - (cut - 1)
-        res = fit_one(train, int(days[0]), int(steps.max()), observed=observed[:cut])
-        mean = np.asarray(res["mean"])[steps - 1]
-        se = np.asarray(res["se"])[steps - 1]
-        actual = y[targets]
-        err = np.abs(mean - actual)
-        naive = np.abs(train[-1] - actual)
-        covered = (mean - z * se <= actual) & (actual <= mean + z * se)
-        mae_m, mae_n = float(err.mean()), float(naive.mean())
-        return pd.DataFrame([dict(product=product, train_end=pdf["date"].iloc[cut - 1],
-                                  holdout=holdout, mae_model=mae_m, mae_naive=mae_n,
-                                  coverage=float(covered.mean()),
-                                  skill=(1.0 - mae_m / mae_n) if mae_n > 0 else None,
-                                  status=res["status"])])
-    return run
+        row = next(pdf.itertuples(index=False))
+        scores = []
+        if len(row.value) >= 3 and np.ptp(row.value) > 0:
+            _, scores = arima.order_search(np.diff(row.adjusted, n=int(row.d)), constant=row.d <= 1,
+                                           max_order=max_order)
+        return pd.DataFrame([(row.product, row.d, p, q, aicc if math.isfinite(aicc) else None, False)
+                             for p, q, aicc in scores], columns=["product", "d", "p", "q", "aicc", "chosen"])
+
+    best = F.row_number().over(Window.partitionBy("product").orderBy(F.col("aicc").asc_nulls_last(), "p", "q")) == 1
+    return product_rows(grid).groupBy("product").applyInPandas(run, ORDER_DDL).withColumn(
+        "chosen", best & F.col("aicc").isNotNull())
 
 
 def backtest(grid: DataFrame, holdout: int = 10, level: float = CONFIDENCE_LEVEL) -> DataFrame:
-    """Hold out each product's last observed gaps, refit, score against a naive forecast."""
-    return (by_product(grid).groupBy("product")
-            .applyInPandas(_backtest_group(holdout, level), BACKTEST_DDL))
+    """Hold out each product's last observed gaps, refit, score against a naive forecast.
+
+    Days between two releases are interpolated, so those that lead to the
+    first held-out gap already lean towards it: training ends before them.
+    """
+    product = Window.partitionBy("product")
+    from_end = product.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = by_product(grid).withColumns({
+        "known": F.count_if("observed").over(product), "later": F.count_if("observed").over(from_end)})
+    marked = marked.withColumn("trained", F.col("later") > holdout)
+    marked = marked.withColumn("train_end", F.max(F.when(F.col("trained"), F.col("date"))).over(product)).withColumn(
+        "horizon", F.datediff(F.max("date").over(product), "train_end"))
+    usable = marked.where(F.col("known") >= holdout + 3)
+    train = usable.where("trained")
+    ahead = train.groupBy("product").agg(F.first("horizon").alias("horizon"), F.max_by("value", "date").alias("naive"))
+    models = fit_prepared(product_rows(train).join(ahead, "product"))
+    steps = models.select("product", "status", F.posexplode(F.arrays_zip("mean", "se")).alias("i", "m"), "last_date")
+    held = usable.where("observed AND NOT trained").select("product", "date", "value", "train_end")
+    scored = (steps.withColumn("date", F.date_add("last_date", F.col("i") + 1)).join(held, ["product", "date"])
+              .join(ahead.select("product", "naive"), "product"))
+    error = F.abs(F.col("m.mean") - F.col("value"))
+    scores = scored.groupBy("product").agg(
+        F.first("train_end").alias("train_end"), F.count("*").alias("holdout"), F.avg(error).alias("mae_model"),
+        F.avg(F.abs(F.col("naive") - F.col("value"))).alias("mae_naive"),
+        F.avg((error <= z_value(level) * F.col("m.se")).cast("double")).alias("coverage"),
+        F.first("status").alias("status"))
+    return grid.select("product").distinct().join(scores, "product", "left").select(
+        "product", "train_end", F.coalesce("holdout", F.lit(0)).alias("holdout"), "mae_model", "mae_naive", "coverage",
+        F.when(F.col("mae_naive") > 0, 1 - F.col("mae_model") / F.col("mae_naive")).alias("skill"),
+        F.coalesce("status", F.lit("too_short")).alias("status"))

@@ -8,7 +8,9 @@ stores, and the per-product window that follows never sees raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notecast.functions.columns import as_date, days_between
@@ -223,31 +225,32 @@ FROM release_notes GROUP BY date_trunc('month', date)
 """
 
 
-def _median_of(arr):
-    s = F.array_sort(arr)
-    n = F.size(s)
-    lo = F.element_at(s, (F.floor((n - 1) / 2) + 1).cast("int"))
-    hi = F.element_at(s, (F.floor(n / 2) + 1).cast("int"))
-    return (lo + hi) / 2
+def _middle(ordered: Column) -> Column:
+    """The median of an array that is in order."""
+    n = F.size(ordered)
+    return (F.element_at(ordered, F.floor((n + 1) / 2).cast("int"))
+            + F.element_at(ordered, F.floor(n / 2 + 1).cast("int"))) / 2
 
 
-def clean_spikes(grid: DataFrame, k: int = 3, t: float = 3.0) -> DataFrame:
+def clean_spikes(grid: DataFrame, k: int = 3, t: float = 3.0, carry: Sequence[str] = ()) -> DataFrame:
     """Hampel filter over each product's daily series, in the JVM.
 
     For each day the window holds the values from k days before to k days
     after (shorter at the series ends); med and mad are medians computed on
     that small array, and a spike is a value further than t * 1.4826 * mad
-    from med, replaced by med.
+    from med, replaced by med. Columns of ``carry`` are kept.
     """
     w = Window.partitionBy("product").orderBy("date").rowsBetween(-k, k)
-    with_med = grid.select("product", "date", "value",
-                           F.collect_list("value").over(w).alias("_win"))
-    with_med = with_med.withColumn("_med", _median_of(F.col("_win")))
-    mad = _median_of(F.transform("_win", lambda x: F.abs(x - F.col("_med"))))
-    spike = F.abs(F.col("value") - F.col("_med")) > F.lit(t * 1.4826) * mad
+    # Each step has its own column, so that Spark computes it once.
+    with_med = (grid.select("product", "date", "value", *carry, F.collect_list("value").over(w).alias("_near"))
+                .withColumn("_win", F.sort_array("_near"))
+                .withColumn("_med", _middle(F.col("_win")))
+                .withColumn("_off", F.sort_array(F.transform("_win", lambda x: F.abs(x - F.col("_med")))))
+                .withColumn("_mad", _middle(F.col("_off"))))
+    spike = F.abs(F.col("value") - F.col("_med")) > F.lit(t * 1.4826) * F.col("_mad")
     return with_med.select("product", "date", "value",
                            F.when(spike, F.col("_med")).otherwise(F.col("value")).alias("cleaned"),
-                           spike.alias("spike"))
+                           spike.alias("spike"), *carry)
 
 
 CLEAN_GAP_SPIKES_SQL = f"""

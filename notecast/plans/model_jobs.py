@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notecast.models import gap_models as gm
-from notecast.models import replay
+from notecast.models import replay, series_parts
 from notecast.operators import cadence, forecast_select as fs
 from notecast.plans.folders import namespace_for, state_dir
 from notecast.sources import store
@@ -176,18 +176,17 @@ def forecast_gap_series(spark: SparkSession, data_dir: str, horizon: int = gm.FO
 def explain_gap_forecast(spark: SparkSession, data_dir: str, horizon: int = gm.FORECAST_HORIZON,
                          level: float = gm.CONFIDENCE_LEVEL) -> DataFrame:
     """History rows with components and forecast rows per product."""
-    grid = _grid(spark, data_dir)
-    return gm.explain_forecast(gm.fit_models(grid), grid, horizon, level)
+    return gm.explain_forecast(_grid(spark, data_dir), horizon, level)
 
 
 def detect_gap_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and yearly seasonal strength per product and whether each is kept."""
-    return gm.seasonality(_grid(spark, data_dir))
+    return series_parts.seasonality(_grid(spark, data_dir, False))
 
 
 def choose_differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences (0-2) each product's gap series needs, by the KPSS test."""
-    return gm.differencing_order(_grid(spark, data_dir))
+    return series_parts.differencing_order(_grid(spark, data_dir, False))
 
 
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:

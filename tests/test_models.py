@@ -5,7 +5,7 @@ import math
 
 import numpy as np
 import pytest
-from notecast.models import arima
+from notecast.models import arima, series_parts
 from notecast.models import gap_models as gm
 from notecast.operators import cadence
 from notecast.operators import forecast_select as fs
@@ -85,11 +85,12 @@ def test_weekly_pattern_and_spike_are_separated(spark):
     pattern = np.array([0, 3, 1, -2, 4, -3, -3], dtype=float)
     y = 10 + pattern[np.arange(n) % 7] + rng.normal(scale=0.2, size=n)
     y[70] += 40
-    parts = gm.decompose(y, first_day=0)
-    assert [t[0] for t in parts["tested"] if t[2]] == [7]
-    assert parts["spike"][70] and parts["spike"].sum() <= 3
     grid = grid_df(spark, {"s": list(y)})
-    hist = gm.explain_history(grid).collect()
+    assert [r.period for r in series_parts.seasonality(grid).where("kept").collect()] == [7]
+    spikes = [r.spike for r in series_parts.series_parts(grid).orderBy("date").collect()]
+    assert spikes[70] and sum(spikes) <= 3
+    hist = gm.explain_forecast(grid).where("time_series_type = 'history'").collect()
+    assert len(hist) == n
     for r in hist:
         total = r.trend + r.seasonal + r.spike + r.residual
         assert total == pytest.approx(r.time_series_data)
@@ -144,7 +145,7 @@ def test_forecast_parts_add_up_with_seasonality(spark):
     grid = grid_df(spark, {"s": list(y)})
     models = gm.fit_models(grid)
     assert models.first().seasonal_periods == [7]
-    rows = gm.explain_forecast(models, grid).where("time_series_type = 'forecast'").collect()
+    rows = gm.explain_forecast(grid).where("time_series_type = 'forecast'").collect()
     assert len(rows) == 10
     assert any(abs(r.seasonal) > 0.5 for r in rows)
     for r in rows:
@@ -159,3 +160,34 @@ def test_chosen_order_has_the_lowest_score_of_all():
         fit, log = arima.order_search(x, constant=True)
         assert len(log) == 21
         assert (fit.p, fit.q) == min(log, key=lambda row: row[2])[:2]
+
+
+def test_differencing_against_the_test_written_out(spark):
+    rng = np.random.default_rng(8)
+    noise = rng.normal(size=300)
+    series = {"level": noise, "walk": np.cumsum(noise), "twice": np.cumsum(np.cumsum(noise)), "short": noise[:3]}
+    # Without spike cleaning or seasons, the statistic is that of the series itself.
+    parts = series_parts.series_parts(grid_df(spark, {p: list(x) for p, x in series.items()}), False, False)
+    got = {r.product: r for r in series_parts.product_series(parts).collect()}
+    for name, x in series.items():
+        for i in range(3):
+            e = np.diff(x, n=i) - np.diff(x, n=i).mean()
+            n = len(e)
+            if n < 4:
+                assert got[name].kpss[i] == 0
+                continue
+            lags = int(12 * (n / 100) ** 0.25)
+            variance = sum((1 if k == 0 else 2 * (1 - k / (lags + 1))) * (e[k:] @ e[:n - k]) / n for k in range(lags + 1))
+            assert got[name].kpss[i] == pytest.approx(np.sum(np.cumsum(e) ** 2) / n ** 2 / variance)
+    assert got["level"].d == 0 and got["walk"].d == 1 and got["short"].d == 0
+
+
+def test_held_out_gaps_do_not_reach_the_training_data(spark):
+    rng = np.random.default_rng(2)
+    first = list(rng.integers(3, 9, 40).astype(float))
+    changed = first[:30] + [v * 5 for v in first[30:]]
+    rows = {r.product: r for r in gm.backtest(grid_df(spark, {"a": first, "b": changed, "c": first[:12]})).collect()}
+    assert rows["a"].train_end == rows["b"].train_end == dt.date(2021, 1, 30)
+    assert rows["a"].holdout == 10 and rows["c"].status == "too_short" and rows["c"].holdout == 0
+    naive = np.mean([abs(v - first[29]) for v in first[30:]])
+    assert rows["a"].mae_naive == pytest.approx(naive)
