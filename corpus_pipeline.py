@@ -28,8 +28,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a language model of trusted text finds too surprising for their language."""
-    model = perplexity.fit_quality(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return on_rows(docs, lambda rows: perplexity.judge_quality(rows, model, rows.columns).where("kept"))
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return on_rows(docs, lambda rows: perplexity.judge_quality(rows, labels, rows.columns).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

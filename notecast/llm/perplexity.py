@@ -1,171 +1,185 @@
 """Text quality by the perplexity of a language model of trusted documents.
 
-The model predicts each character from the three before it, with interpolated
-modified Kneser-Ney smoothing. Characters are first mapped to a small alphabet
-that keeps what tells prose from debris: letters, capitals, digits, spaces,
-common marks and symbols. The alphabet bounds the model's size whatever the
-corpus holds.
+The model predicts each character from the four before it, with interpolated
+modified Kneser-Ney smoothing. Its n-grams are a table that grows with the
+corpus and is never sent whole to a task: documents are packed into chunks, each
+chunk asks once for every n-gram that it holds, and the answers return to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Iterable, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from notecast.llm.batches import small_batches, staged, with_results
+from notecast.llm.batches import small_batches, staged
 
-ORDER = 4
-# a-z are symbols 0 to 25.
-CAPITAL, OTHER_LETTERS, DIGIT, SPACE, LINE, STOP, COMMA, MARK, SYMBOL = 26, 27, 35, 36, 37, 38, 39, 40, 41
-ALPHABET = 42
-MARKS = "'\"-!?;:()’“”«»¿¡"
+ORDER = 5
+CHARACTERS = 0x110000
+# A chunk's memory is about 40 times this many bytes of text.
+CHUNK_BYTES = 6 << 20
+# Odd factors that give each n-gram of a chunk its own number.
+FACTORS = np.random.default_rng(7).integers(0, 1 << 63, ORDER, np.uint64) * np.uint64(2) + np.uint64(1)
 # A document fails beyond the median plus this many times the distance from the
 # median to the 95th percentile, in log perplexity of its language's trusted documents.
 SPREADS = 6.0
-FLUSH_CHARS = 1 << 20
-
-
-@lru_cache(maxsize=1)
-def _symbols() -> np.ndarray:
-    """The symbol of every code point; letters beyond a-z share eight symbols."""
-    def symbol(char: str) -> int:
-        if "a" <= char <= "z":
-            return ord(char) - ord("a")
-        if char.isalpha():
-            return CAPITAL if char.isupper() else OTHER_LETTERS + ord(char) % (DIGIT - OTHER_LETTERS)
-        if char.isdigit():
-            return DIGIT
-        if char == "\n":
-            return LINE
-        if char.isspace():
-            return SPACE
-        return {".": STOP, ",": COMMA}.get(char, MARK if char in MARKS else SYMBOL)
-
-    return np.fromiter((symbol(chr(i)) for i in range(0x110000)), np.int32, 0x110000)
-
-
-def gram_codes(text: str) -> np.ndarray:
-    """The number of each character's n-gram; texts begin after an empty line."""
-    codes = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-32-le", "surrogatepass"), "<u4")
-    symbols = _symbols()[codes]
-    grams = np.zeros(len(text), np.int32)
-    for i in range(ORDER):
-        grams = grams * ALPHABET + symbols[i:len(text) + i]
-    return grams
-
-
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``count`` over the whole texts of ``docs``; each task adds up its own first."""
-    def count(batches):
-        total = np.zeros(ALPHABET ** ORDER, np.int64)
-        waiting, size = [], 0
-        for batch in small_batches(batches, "text"):
-            for text in batch.column("text").to_pylist():
-                if text:
-                    waiting.append(gram_codes(text))
-                    size += len(text)
-                if size >= FLUSH_CHARS:
-                    np.add.at(total, np.concatenate(waiting), 1)
-                    waiting, size = [], 0
-        if waiting:
-            np.add.at(total, np.concatenate(waiting), 1)
-        found = np.flatnonzero(total)
-        for start in range(0, len(found), 100_000):
-            some = found[start:start + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(total[some])],
-                                             ["gram", "count"])
-
-    partial = docs.select("text").mapInArrow(count, "gram int, count long")
-    return partial.groupBy("gram").agg(F.sum("count").alias("count"))
-
-
-def interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """One order's smoothed probabilities from its counts and the next lower order's probabilities."""
-    counts = counts.reshape(-1, ALPHABET)
-    n1, n2, n3, n4 = ((counts == k).sum() for k in (1, 2, 3, 4))
-    share = n1 / (n1 + 2 * n2) if n1 else 0.0
-    pairs = ((1, n1, n2), (2, n2, n3), (3, n3, n4))
-    one, two, more = (min(k, max(0.0, k - (k + 1) * share * b / a)) if a else 0.5 for k, a, b in pairs)
-    discount = np.select([counts == 1, counts == 2, counts > 2], [one, two, more], 0.0)
-    total = counts.sum(1, keepdims=True)
-    seen = total > 0
-    own = np.divide(counts - discount, total, out=np.zeros(counts.shape), where=seen)
-    rest = np.divide(discount.sum(1, keepdims=True), total, out=np.ones(total.shape), where=seen)
-    return (own + rest * np.tile(lower.reshape(-1, ALPHABET), (len(counts) * ALPHABET // lower.size, 1))).ravel()
-
-
-def character_model(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Minus the log probability of each n-gram's last character after the others."""
-    orders = [np.zeros(ALPHABET ** ORDER)]
-    orders[0][grams] = counts
-    while len(orders) < ORDER:  # lower orders count in how many contexts a gram occurs
-        orders.append((orders[-1].reshape(ALPHABET, -1) > 0).sum(0).astype(float))
-    chance = np.full(ALPHABET, 1 / ALPHABET)
-    for order in reversed(orders):
-        chance = interpolate(order, chance)
-    return -np.log(np.maximum(chance, 1e-12)).astype(np.float32)
 
 
-def trusted_ids(labels: DataFrame) -> DataFrame:
-    """Documents labelled good and harmless in every row that names them."""
-    return labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")).where(
-        "doc_id IS NOT NULL AND quality = 1 AND toxic = 0").select("doc_id")
+def gram_places(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """For each character the place of its n-gram among the distinct ones, each text's length, and the distinct ones.
 
+    Texts begin after empty lines. Places go by first appearance.
+    """
+    before = "\n" * (ORDER - 1)
+    texts = [text or "" for text in texts]
+    lengths = np.array([len(text) for text in texts], np.int64)
+    codes = np.frombuffer("".join(before + text for text in texts).encode("utf-32-le"), "<u4")
+    starts = np.arange(lengths.sum()) + np.repeat(np.arange(len(texts)) * (ORDER - 1), lengths)
+    numbers = np.zeros(len(starts), np.uint64)
+    for i, factor in enumerate(FACTORS):
+        numbers += codes[starts + i] * factor
+    places, distinct = pd.factorize(numbers)
+    first = np.zeros(len(distinct), np.int64)
+    first[places[::-1]] = starts[::-1]
+    joined = codes[first[:, None] + np.arange(ORDER)].tobytes().decode("utf-32-le")
+    return places, lengths, [joined[i:i + ORDER] for i in range(0, len(joined), ORDER)]
+
+
+def pack_chunks(docs: DataFrame) -> DataFrame:
+    """Chunks of ``docs``: ``chunk``, its ``rows``, their distinct ``grams`` and how often trusted texts hold each.
+
+    ``docs`` has ``text`` and ``trusted``.
+    """
+    schema = pa.schema([("rows", pa.binary()), ("grams", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+
+    def chunk(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(pa.Table.from_batches(batches).combine_chunks())
+        places, lengths, grams = gram_places(t for b in batches for t in b.column("text").to_pylist())
+        trusted = np.repeat(np.array([t for b in batches for t in b.column("trusted").to_pylist()], bool), lengths)
+        counts = np.bincount(places[trusted], minlength=len(grams))
+        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+                                           pa.array([grams], schema.field("grams").type),
+                                           pa.array([counts], schema.field("counts").type)], schema=schema)
+
+    def pack(batches):
+        waiting, size = [], 0
+        for batch in small_batches(batches, "text", CHUNK_BYTES // 4):
+            waiting.append(batch)
+            size += batch.column("text").nbytes
+            if size >= CHUNK_BYTES:
+                yield chunk(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield chunk(waiting)
+
+    return docs.mapInArrow(pack, "rows binary, grams array<string>, counts array<long>").withColumn(
+        "chunk", F.monotonically_increasing_id())
 
-@dataclass
-class QualityModel:
-    costs: np.ndarray  # minus the log probability of each n-gram's last character
-    limits: dict[str | None, float]  # by language, in log perplexity
-    general: float  # for languages without trusted documents
 
+def gram_costs(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``cost``: minus the log probability of its last character after the others.
 
-def text_surprise(docs: DataFrame, costs: np.ndarray, carry: Sequence[str]) -> DataFrame:
-    """The ``carry`` columns and ``surprise``: log perplexity per character, null without text."""
-    shared = docs.sparkSession.sparkContext.broadcast(costs)
+    ``grams`` has each ``gram`` once, with its ``count`` in trusted text or 0.
+    """
+    levels = [grams.select("gram", "count")]
+    while len(levels) < ORDER:  # lower orders count after how many characters a gram occurs
+        levels.append(levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(
+            F.count_if(F.col("count") > 0).alias("count")))
+    levels.reverse()
+    tallies = [level.agg(F.lit(i).alias("level"), *(F.count_if(F.col("count") == k).alias(f"n{k}") for k in range(1, 5)))
+               for i, level in enumerate(levels)]
+    together = tallies[0]
+    for tally in tallies[1:]:
+        together = together.union(tally)
+    lower = None
+    for size, (_, *n) in enumerate(sorted(together.collect())):
+        share = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.0
+        discounts = [min(k, max(0.0, k - (k + 1) * share * n[k] / n[k - 1])) if n[k - 1] else 0.5 for k in (1, 2, 3)]
+        count = F.col("count")
+        discount = F.when(count == 0, 0.0).when(count == 1, discounts[0]).when(count == 2, discounts[1]).otherwise(
+            discounts[2])
+        level = levels[size].withColumn("context", F.substring("gram", 1, size))
+        contexts = level.where("count > 0").groupBy("context").agg(
+            F.sum("count").alias("total"),
+            (F.count_if(count == 1) * discounts[0] + F.count_if(count == 2) * discounts[1]
+             + F.count_if(count > 2) * discounts[2]).alias("spared"))
+        level = level.join(contexts, "context", "left")
+        if lower is None:
+            level = level.withColumn("lower", F.lit(1 / CHARACTERS))
+        else:
+            level = level.withColumn("ending", F.expr("substring(gram, 2)")).join(
+                lower.select(F.col("gram").alias("ending"), F.col("chance").alias("lower")), "ending")
+        lower = level.select("gram", F.coalesce(
+            (count - discount + F.col("spared") * F.col("lower")) / F.col("total"), "lower").alias("chance"))
+    return lower.select("gram", (-F.log("chance")).cast("float").alias("cost"))
 
-    def score(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array([float(shared.value[gram_codes(text)].mean(dtype=np.float64)) if text else None
-                          for text in batch.column("text").to_pylist()], pa.float64())]
 
-    return with_results(docs, score, "surprise double", carry)
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Documents labelled good and harmless in every row that names them."""
+    return labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")).where(
+        "doc_id IS NOT NULL AND quality = 1 AND toxic = 0").select("doc_id")
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, spreads: float = SPREADS) -> QualityModel:
-    """Count all text of trusted documents, and set each language's limit by their quantiles.
+def text_surprise(docs: DataFrame, labels: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """The ``carry`` columns, ``trusted`` and ``surprise``: log perplexity per character, null without text.
 
-    ``labels`` (``doc_id``, ``quality``, ``toxic``) names trusted documents,
-    ``docs`` has ``doc_id``, ``lang`` and ``text``. Without trusted documents
-    there is no limit.
+    ``labels`` (``doc_id``, ``quality``, ``toxic``) names the trusted documents
+    that the model learns from, ``docs`` has ``doc_id`` and ``text``.
     """
     # Labels grow with the documents, so they are never sent to every task.
-    trusted = trusted_ids(labels).hint("merge")
-    counts = gram_counts(docs.select("doc_id", "text").join(trusted, "doc_id", "left_semi")).toArrow()
-    costs = character_model(counts.column("gram").to_numpy(), counts.column("count").to_numpy())
-    known = staged(text_surprise(docs, costs, ["doc_id", "lang"]).join(trusted, "doc_id", "left_semi"))
+    known = trusted_ids(labels).withColumn("trusted", F.lit(True)).hint("merge")
+    flagged = docs.select(*dict.fromkeys([*carry, "doc_id", "text"])).join(known, "doc_id", "left").select(
+        *dict.fromkeys([*carry, "text"]), F.coalesce("trusted", F.lit(False)).alias("trusted"))
+    chunks = staged(pack_chunks(flagged))
+    grams = staged(chunks.select(F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("counts").alias("count"))))
+                   .toDF("gram", "count").groupBy("gram").agg(F.sum("count").alias("count")))
+    answers = chunks.select("chunk", F.posexplode("grams").alias("place", "gram")).join(
+        gram_costs(grams), "gram").select(F.col("chunk").alias("asking"), "place", "cost")
+    names = [*carry, "trusted"]
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = pa.ipc.open_stream(chunk.column("rows")[0].as_buffer()).read_all()
+        places, lengths, grams = gram_places(rows.column("text").to_pylist())
+        costs = np.zeros(len(grams))
+        costs[answers.column("place").to_numpy()] = answers.column("cost").to_numpy()
+        filled = lengths > 0
+        surprise = np.full(len(lengths), np.nan)
+        if filled.any():
+            starts = (np.cumsum(lengths) - lengths)[filled]
+            surprise[filled] = np.add.reduceat(costs[places], starts) / lengths[filled]
+        return pa.table([*map(rows.column, names), pa.array(surprise, mask=~filled)], [*names, "surprise"])
+
+    schema = StructType([*(flagged.schema[name] for name in names)]).add("surprise", "double")
+    return chunks.select("chunk", "rows").groupBy("chunk").cogroup(answers.groupBy("asking")).applyInArrow(
+        score, schema)
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = ("doc_id", "lang"),
+                  spreads: float = SPREADS) -> DataFrame:
+    """The ``carry`` columns, ``perplexity``, ``max_perplexity`` and ``kept`` for every row of ``docs``.
+
+    A document is kept if its perplexity stays within its language's limit, set
+    by the quantiles of trusted documents. Without trusted documents there is no
+    limit. Null and empty texts have no perplexity and are not kept. Repeated
+    rows are judged alike. ``carry`` must hold ``lang``.
+    """
+    scored = staged(text_surprise(docs, labels, carry))
+    known = scored.where("trusted")
     spread = F.percentile_approx("surprise", [0.5, 0.95], 10_000)
     limit = (spread[0] + spreads * (spread[1] - spread[0])).alias("limit")
     general = known.agg(limit).first().limit
     limits = {row.lang: row.limit for row in known.groupBy("lang").agg(limit).collect() if row.limit is not None}
-    return QualityModel(costs, limits, float("inf") if general is None else general)
-
-
-def judge_quality(docs: DataFrame, model: QualityModel, carry: Sequence[str] = ("doc_id", "lang")) -> DataFrame:
-    """The ``carry`` columns, ``perplexity``, ``max_perplexity`` and ``kept`` for every row of ``docs``.
-
-    A document is kept if its perplexity stays within its language's limit.
-    Null and empty texts have no perplexity and are not kept. Repeated rows are
-    judged alike. ``carry`` must hold ``lang``.
-    """
-    pairs = [F.lit(x) for lang, limit in model.limits.items() if lang is not None for x in (lang, limit)]
+    pairs = [F.lit(x) for lang, limit in limits.items() if lang is not None for x in (lang, limit)]
     named = F.create_map(*pairs)[F.col("lang")] if pairs else F.lit(None)
-    limit = F.when(F.col("lang").isNull(), F.lit(model.limits.get(None))).otherwise(named)
-    limit = F.coalesce(limit.cast("double"), F.lit(model.general))
-    return text_surprise(docs, model.costs, carry).select(
+    limit = F.when(F.col("lang").isNull(), F.lit(limits.get(None))).otherwise(named)
+    limit = F.coalesce(limit.cast("double"), F.lit(float("inf") if general is None else general))
+    return scored.select(
         *carry, F.exp("surprise").alias("perplexity"), F.exp(limit).alias("max_perplexity"),
         F.coalesce(F.col("surprise") <= limit, F.lit(False)).alias("kept"))

@@ -93,8 +93,7 @@ def token_matrices(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def judged_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether it is kept."""
-    docs = _read(spark, data_dir, "documents")
-    return perplexity.judge_quality(docs, perplexity.fit_quality(docs, _read(spark, data_dir, "labels")))
+    return perplexity.judge_quality(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import hashlib
 import os
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -259,11 +259,30 @@ def test_long_chains_form_one_component(spark):
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
-def test_model_probabilities_sum_to_one():
-    rng = np.random.default_rng(1)
-    grams = np.unique(rng.integers(0, perplexity.ALPHABET ** perplexity.ORDER, 5000))
-    chance = np.exp(-perplexity.character_model(grams, rng.integers(1, 9, len(grams))).astype(float))
-    assert np.allclose(chance.reshape(-1, perplexity.ALPHABET).sum(1), 1, atol=1e-4)
+def test_model_probabilities_sum_to_one(spark, monkeypatch):
+    letters = "abcde"
+    monkeypatch.setattr(perplexity, "CHARACTERS", len(letters))
+    rng = random.Random(1)
+    every = ["".join(gram) for gram in product(letters, repeat=perplexity.ORDER)]
+    grams = [(gram, rng.choice([0, 0, 1, 2, 3, 9])) for gram in every if gram[:-1] != "aaaa"]
+    grams += [("aaaa" + letter, 0) for letter in letters]  # a context that trusted text lacks
+    sums = Counter()
+    for row in perplexity.gram_costs(spark.createDataFrame(grams, "gram string, count long")).collect():
+        sums[row.gram[:-1]] += np.exp(-row.cost)
+    assert len(sums) == 5 ** 4 and np.allclose(list(sums.values()), 1, atol=1e-4)
+
+
+def test_model_tells_capitals_and_letters_apart(spark):
+    """Texts that differ from trusted ones only in which capitals or accented letters they use."""
+    def shifted(text):  # made-up junk: every capital and accented letter becomes another one
+        return text.translate({ord(a): b for a, b in zip("THEÀÉÖ", "XQZÈÍÞ")})
+
+    texts = [prose(i).replace("the", "THE").replace("a", "À").replace("e", "É").replace("o", "Ö") for i in range(20)]
+    made = spark.createDataFrame([*enumerate(texts), *((i + 20, shifted(t)) for i, t in enumerate(texts))],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(10)], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r.surprise for r in perplexity.text_surprise(made, labels, ["doc_id"]).collect()}
+    assert min(found[i] for i in range(20, 40)) > 2 * max(found[i] for i in range(20))
 
 
 def test_debris_is_surprising(spark, docs, no_docs):
@@ -272,11 +291,10 @@ def test_debris_is_surprising(spark, docs, no_docs):
     made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, 1, 0) for i in range(40)] + [(60, 1, 0), (60, 0, 0)],
                                    "doc_id long, quality int, toxic int")
-    model = perplexity.fit_quality(made, labels)
-    kept = {r.doc_id: r.kept for r in perplexity.judge_quality(made, model).collect()}
+    kept = {r.doc_id: r.kept for r in perplexity.judge_quality(made, labels).collect()}
     assert kept == {i: i not in (60, 61) for i in range(63)}
-    unlimited = perplexity.fit_quality(no_docs, labels.limit(0))
-    assert perplexity.judge_quality(docs, unlimited).where("kept").count() == docs.where("text != ''").count()
+    assert perplexity.judge_quality(no_docs, labels).count() == 0
+    assert perplexity.judge_quality(docs, labels.limit(0)).where("kept").count() == docs.where("text != ''").count()
 
 
 def test_role_repair_is_cheapest_and_legal(spark, monkeypatch):
