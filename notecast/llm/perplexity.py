@@ -4,6 +4,10 @@ The model predicts each character from the four before it, with interpolated
 modified Kneser-Ney smoothing. Its n-grams are a table that grows with the
 corpus and is never sent whole to a task: documents are packed into chunks, each
 chunk asks once for every n-gram that it holds, and the answers return to it.
+
+Trusted texts are dealt to two halves with a model each. Every document is
+scored by the model of the half that its text is not in, so trusted documents
+are as new to their model as all others, and their quantiles are fair limits.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from collections.abc import Iterable, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,9 +29,11 @@ CHARACTERS = 0x110000
 CHUNK_BYTES = 6 << 20
 # Odd factors that give each n-gram of a chunk its own number.
 FACTORS = np.random.default_rng(7).integers(0, 1 << 63, ORDER, np.uint64) * np.uint64(2) + np.uint64(1)
-# A document fails beyond the median plus this many times the distance from the
-# median to the 95th percentile, in log perplexity of its language's trusted documents.
-SPREADS = 6.0
+# Documents fail outside these quantiles of their language's trusted documents:
+# below are texts that are too predictable, above are debris.
+QUANTILES = [0.001, 0.999]
+# Short texts scatter more: distances from the median count by this power of the length.
+LENGTH_POWER = 0.25
 
 
 def gram_places(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -51,22 +57,25 @@ def gram_places(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, li
 
 
 def pack_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of ``docs``: ``chunk``, its ``rows``, their distinct ``grams`` and how often trusted texts hold each.
+    """Chunks of ``docs``: ``chunk``, its ``rows``, their distinct ``grams`` and how often trusted texts of each half hold them.
 
-    ``docs`` has ``text`` and ``trusted``.
+    ``docs`` has ``text``, ``trusted`` and ``text_key``, whose last bit names the half.
     """
-    schema = pa.schema([("rows", pa.binary()), ("grams", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+    schema = pa.schema([("rows", pa.binary()), ("grams", pa.list_(pa.string())),
+                        ("count_0", pa.list_(pa.int64())), ("count_1", pa.list_(pa.int64()))])
 
     def chunk(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
             out.write_table(pa.Table.from_batches(batches).combine_chunks())
         places, lengths, grams = gram_places(t for b in batches for t in b.column("text").to_pylist())
-        trusted = np.repeat(np.array([t for b in batches for t in b.column("trusted").to_pylist()], bool), lengths)
-        counts = np.bincount(places[trusted], minlength=len(grams))
+        halves = np.array([key & 1 if known else -1 for b in batches for known, key in zip(
+            b.column("trusted").to_pylist(), b.column("text_key").to_pylist())], np.int8)
+        halves = np.repeat(halves, lengths)
+        counts = [np.bincount(places[halves == half], minlength=len(grams)) for half in (0, 1)]
         return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary()),
                                            pa.array([grams], schema.field("grams").type),
-                                           pa.array([counts], schema.field("counts").type)], schema=schema)
+                                           *(pa.array([c], pa.list_(pa.int64())) for c in counts)], schema=schema)
 
     def pack(batches):
         waiting, size = [], 0
@@ -79,7 +88,7 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
         if waiting:
             yield chunk(waiting)
 
-    return docs.mapInArrow(pack, "rows binary, grams array<string>, counts array<long>").withColumn(
+    return docs.mapInArrow(pack, "rows binary, grams array<string>, count_0 array<long>, count_1 array<long>").withColumn(
         "chunk", F.monotonically_increasing_id())
 
 
@@ -128,7 +137,9 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def text_surprise(docs: DataFrame, labels: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """The ``carry`` columns, ``trusted`` and ``surprise``: log perplexity per character, null without text.
+    """The ``carry`` columns, ``trusted``, ``text_key``, ``length`` and ``surprise``.
+
+    ``surprise`` is the log perplexity per character, null without text.
 
     ``labels`` (``doc_id``, ``quality``, ``toxic``) names the trusted documents
     that the model learns from, ``docs`` has ``doc_id`` and ``text``.
@@ -136,50 +147,77 @@ def text_surprise(docs: DataFrame, labels: DataFrame, carry: Sequence[str]) -> D
     # Labels grow with the documents, so they are never sent to every task.
     known = trusted_ids(labels).withColumn("trusted", F.lit(True)).hint("merge")
     flagged = docs.select(*dict.fromkeys([*carry, "doc_id", "text"])).join(known, "doc_id", "left").select(
-        *dict.fromkeys([*carry, "text"]), F.coalesce("trusted", F.lit(False)).alias("trusted"))
+        *dict.fromkeys([*carry, "text"]), F.coalesce("trusted", F.lit(False)).alias("trusted"),
+        F.xxhash64("text").alias("text_key"))
     chunks = staged(pack_chunks(flagged))
-    grams = staged(chunks.select(F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("counts").alias("count"))))
-                   .toDF("gram", "count").groupBy("gram").agg(F.sum("count").alias("count")))
-    answers = chunks.select("chunk", F.posexplode("grams").alias("place", "gram")).join(
-        gram_costs(grams), "gram").select(F.col("chunk").alias("asking"), "place", "cost")
-    names = [*carry, "trusted"]
+    grams = staged(chunks.select(F.inline(F.arrays_zip("grams", "count_0", "count_1"))).groupBy(
+        F.col("grams").alias("gram")).agg(F.sum("count_0").alias("count_0"), F.sum("count_1").alias("count_1")))
+    # Documents of one half are scored by what the other half holds.
+    costs = [gram_costs(grams.select("gram", F.col(f"count_{1 - half}").alias("count"))).toDF("gram", f"cost_{half}")
+             for half in (0, 1)]
+    answers = chunks.select(F.col("chunk").alias("asking"), F.posexplode("grams").alias("place", "gram")).join(
+        costs[0].join(costs[1], "gram"), "gram").select("asking", "place", "cost_0", "cost_1")
+    names = [*carry, "trusted", "text_key"]
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         rows = pa.ipc.open_stream(chunk.column("rows")[0].as_buffer()).read_all()
         places, lengths, grams = gram_places(rows.column("text").to_pylist())
-        costs = np.zeros(len(grams))
-        costs[answers.column("place").to_numpy()] = answers.column("cost").to_numpy()
+        costs = np.zeros((2, len(grams)))
+        for half in (0, 1):
+            costs[half, answers.column("place").to_numpy()] = answers.column(f"cost_{half}").to_numpy()
+        halves = np.repeat(rows.column("text_key").to_numpy() & 1, lengths)
         filled = lengths > 0
         surprise = np.full(len(lengths), np.nan)
         if filled.any():
             starts = (np.cumsum(lengths) - lengths)[filled]
-            surprise[filled] = np.add.reduceat(costs[places], starts) / lengths[filled]
-        return pa.table([*map(rows.column, names), pa.array(surprise, mask=~filled)], [*names, "surprise"])
+            surprise[filled] = np.add.reduceat(costs[halves, places], starts) / lengths[filled]
+        return pa.table([*map(rows.column, names), pa.array(lengths), pa.array(surprise, mask=~filled)],
+                        [*names, "length", "surprise"])
 
-    schema = StructType([*(flagged.schema[name] for name in names)]).add("surprise", "double")
+    schema = StructType([*(flagged.schema[name] for name in names)]).add("length", "long").add("surprise", "double")
     return chunks.select("chunk", "rows").groupBy("chunk").cogroup(answers.groupBy("asking")).applyInArrow(
         score, schema)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = ("doc_id", "lang"),
-                  spreads: float = SPREADS) -> DataFrame:
-    """The ``carry`` columns, ``perplexity``, ``max_perplexity`` and ``kept`` for every row of ``docs``.
+def widened(row: Row) -> list[float]:
+    """The outer quantiles of ``distance`` that ``row.texts`` texts suggest; few seldom reach so far themselves."""
+    return [end * (1 + 3 / row.texts ** 0.5) for end in row.ends]
+
 
-    A document is kept if its perplexity stays within its language's limit, set
-    by the quantiles of trusted documents. Without trusted documents there is no
-    limit. Null and empty texts have no perplexity and are not kept. Repeated
-    rows are judged alike. ``carry`` must hold ``lang``.
+def language_limits(known: DataFrame) -> list[tuple]:
+    """(language, median, lowest and highest distance) of scored trusted documents; last the general limits.
+
+    Distances are from the median surprise, times a power of the text's length.
+    """
+    median = F.percentile_approx("surprise", 0.5, 10_000).alias("median")
+    general = known.agg(median).first().median
+    if general is None:
+        return [(None, 0.0, float("-inf"), float("inf"))]
+    medians = {row.lang: row.median for row in known.groupBy("lang").agg(median).collect()}
+    centers = known.sparkSession.createDataFrame(list(medians.items()), "of string, center double")
+    distances = known.join(F.broadcast(centers), F.col("lang").eqNullSafe(F.col("of"))).select(
+        "lang", ((F.col("surprise") - F.col("center")) * F.pow("length", F.lit(LENGTH_POWER))).alias("distance"))
+    ends = F.percentile_approx("distance", QUANTILES, 100_000).alias("ends"), F.count("*").alias("texts")
+    limits = [(row.lang, medians[row.lang], *widened(row)) for row in distances.groupBy("lang").agg(*ends).collect()]
+    return [*limits, (None, general, *widened(distances.agg(*ends).first()))]
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = ("doc_id", "lang")) -> DataFrame:
+    """The ``carry`` columns, ``perplexity``, its limits and ``kept`` for every row of ``docs``.
+
+    A document is kept if its perplexity lies from ``min_perplexity`` to
+    ``max_perplexity``, which follow from its length and from quantiles of its
+    language's trusted documents. Without trusted documents there are no limits.
+    Null and empty texts have no perplexity and are not kept. Repeated rows are
+    judged alike. ``carry`` must hold ``lang``.
     """
     scored = staged(text_surprise(docs, labels, carry))
-    known = scored.where("trusted")
-    spread = F.percentile_approx("surprise", [0.5, 0.95], 10_000)
-    limit = (spread[0] + spreads * (spread[1] - spread[0])).alias("limit")
-    general = known.agg(limit).first().limit
-    limits = {row.lang: row.limit for row in known.groupBy("lang").agg(limit).collect() if row.limit is not None}
-    pairs = [F.lit(x) for lang, limit in limits.items() if lang is not None for x in (lang, limit)]
-    named = F.create_map(*pairs)[F.col("lang")] if pairs else F.lit(None)
-    limit = F.when(F.col("lang").isNull(), F.lit(limits.get(None))).otherwise(named)
-    limit = F.coalesce(limit.cast("double"), F.lit(float("inf") if general is None else general))
-    return scored.select(
-        *carry, F.exp("surprise").alias("perplexity"), F.exp(limit).alias("max_perplexity"),
-        F.coalesce(F.col("surprise") <= limit, F.lit(False)).alias("kept"))
+    *limits, general = language_limits(scored.where("trusted AND length > 0"))
+    table = docs.sparkSession.createDataFrame(limits, "of string, center double, low double, high double")
+    judged = scored.join(F.broadcast(table), F.col("lang").eqNullSafe(F.col("of")), "left")
+    center, low, high = (F.coalesce(name, F.lit(value)) for name, value in zip(("center", "low", "high"), general[1:]))
+    reach = F.pow(F.greatest("length", F.lit(1)), F.lit(LENGTH_POWER))
+    low, high = center + low / reach, center + high / reach
+    return judged.select(
+        *carry, F.exp("surprise").alias("perplexity"), F.exp(low).alias("min_perplexity"),
+        F.exp(high).alias("max_perplexity"), F.coalesce(F.col("surprise").between(low, high), F.lit(False)).alias("kept"))

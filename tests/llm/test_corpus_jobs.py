@@ -297,6 +297,15 @@ def test_debris_is_surprising(spark, docs, no_docs):
     assert perplexity.judge_quality(docs, labels.limit(0)).where("kept").count() == docs.where("text != ''").count()
 
 
+def test_limits_are_quantiles_on_both_sides(spark):
+    # Made-up scores: trusted documents spread evenly from 1 to 2.
+    known = spark.range(10_001).select(F.lit("en").alias("lang"), F.col("id").alias("text_key"),
+                                       F.lit(100).alias("length"), (1 + F.col("id") / 10_000).alias("surprise"))
+    (lang, center, low, high), _ = perplexity.language_limits(known)
+    reach = 100 ** perplexity.LENGTH_POWER
+    assert lang == "en" and np.allclose([center + low / reach, center + high / reach], [1.001, 1.999], atol=0.02)
+
+
 def test_role_repair_is_cheapest_and_legal(spark, monkeypatch):
     monkeypatch.setattr(chat_format, "STRETCH", 3)  # several stretches per conversation
     rng = random.Random(4)
