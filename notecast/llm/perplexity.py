@@ -34,6 +34,9 @@ FACTORS = np.random.default_rng(7).integers(0, 1 << 63, ORDER, np.uint64) * np.u
 QUANTILES = [0.001, 0.999]
 # Short texts scatter more: distances from the median count by this power of the length.
 LENGTH_POWER = 0.25
+# All trusted documents count as so many texts of each language: few texts settle
+# a median, but outer quantiles take about a thousand.
+MEDIAN_TEXTS, SPREAD_TEXTS = 1, 1000
 
 
 def gram_places(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -188,18 +191,29 @@ def language_limits(known: DataFrame) -> list[tuple]:
     """(language, median, lowest and highest distance) of scored trusted documents; last the general limits.
 
     Distances are from the median surprise, times a power of the text's length.
+    Each language's figures are blended with those of all documents by its
+    number of distinct texts.
     """
+    known = known.dropDuplicates(["lang", "text_key"])
     median = F.percentile_approx("surprise", 0.5, 10_000).alias("median")
     general = known.agg(median).first().median
     if general is None:
         return [(None, 0.0, float("-inf"), float("inf"))]
-    medians = {row.lang: row.median for row in known.groupBy("lang").agg(median).collect()}
+    found = known.groupBy("lang").agg(median, F.count("*").alias("texts")).collect()
+    texts = {row.lang: row.texts for row in found}
+
+    def blend(lang: str | None, own: float, every: float, weight: int) -> float:
+        return (texts[lang] * own + weight * every) / (texts[lang] + weight)
+
+    medians = {row.lang: blend(row.lang, row.median, general, MEDIAN_TEXTS) for row in found}
     centers = known.sparkSession.createDataFrame(list(medians.items()), "of string, center double")
     distances = known.join(F.broadcast(centers), F.col("lang").eqNullSafe(F.col("of"))).select(
         "lang", ((F.col("surprise") - F.col("center")) * F.pow("length", F.lit(LENGTH_POWER))).alias("distance"))
     ends = F.percentile_approx("distance", QUANTILES, 100_000).alias("ends"), F.count("*").alias("texts")
-    limits = [(row.lang, medians[row.lang], *widened(row)) for row in distances.groupBy("lang").agg(*ends).collect()]
-    return [*limits, (None, general, *widened(distances.agg(*ends).first()))]
+    every = widened(distances.agg(*ends).first())
+    limits = [(row.lang, medians[row.lang], *(blend(row.lang, *pair, SPREAD_TEXTS) for pair in zip(widened(row), every)))
+              for row in distances.groupBy("lang").agg(*ends).collect()]
+    return [*limits, (None, general, *every)]
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = ("doc_id", "lang")) -> DataFrame:

@@ -306,6 +306,15 @@ def test_limits_are_quantiles_on_both_sides(spark):
     assert lang == "en" and np.allclose([center + low / reach, center + high / reach], [1.001, 1.999], atol=0.02)
 
 
+def test_limits_of_a_language_with_copies_of_one_text(spark):
+    # Made-up scores: many English texts, and one German text in many copies.
+    rows = [("en", i, 100, 1 + i / 1000) for i in range(1000)] + [("de", -1, 100, 1.5)] * 500
+    known = spark.createDataFrame(rows, "lang string, text_key long, length long, surprise double")
+    limits = {lang: (center + low / 100 ** 0.25, center + high / 100 ** 0.25)
+              for lang, center, low, high in perplexity.language_limits(known)[:-1]}
+    assert limits["de"][0] < 1.1 and limits["de"][1] > 1.9
+
+
 def test_role_repair_is_cheapest_and_legal(spark, monkeypatch):
     monkeypatch.setattr(chat_format, "STRETCH", 3)  # several stretches per conversation
     rng = random.Random(4)
