@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notecast.llm.batches import staged
@@ -94,6 +94,25 @@ def render(turns, before: int, after: int, last: bool) -> list[tuple]:
     return rows
 
 
+def numbered_turns(conversations: DataFrame) -> DataFrame:
+    """Distinct rows with their ``number`` in their conversation, from 0; no task holds a whole conversation.
+
+    Rows are dealt to partitions by order, counted in each, and moved on by the
+    counts of the partitions before.
+    """
+    order = ["turn", "role", "text"]
+    dealt = staged(conversations.select("conv_id", *order).distinct().repartitionByRange("conv_id", *order)
+                   .withColumn("part", F.spark_partition_id()))
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("conv_id", "part").count().select(
+        F.col("conv_id").alias("of"), F.col("part").alias("at"),
+        F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    within = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy(*order))
+    return dealt.withColumn("within", within).join(
+        offsets, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at"))).select(
+        "conv_id", *order, (F.col("offset") + F.col("within") - 1).alias("number"))
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Repaired and rendered turns: ``conv_id``, ``stretch``, ``place``, ``turn``, ``role``, ``way`` and ``text``.
 
@@ -105,9 +124,10 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     roles are named by their place; null texts are empty. Rows without a
     conv_id form one conversation.
     """
-    stretch = F.coalesce(F.floor(F.col("turn") / STRETCH), F.lit(-(1 << 62))).alias("stretch")
-    stretches = staged(conversations.select("conv_id", stretch, F.struct("turn", "role", "text").alias("turn"))
-                       .groupBy("conv_id", "stretch").agg(F.sort_array(F.collect_set("turn")).alias("turns")))
+    stretch = F.floor(F.col("number") / STRETCH).alias("stretch")
+    stretches = staged(numbered_turns(conversations)
+                       .select("conv_id", stretch, F.struct("turn", "role", "text").alias("turn"))
+                       .groupBy("conv_id", "stretch").agg(F.sort_array(F.collect_list("turn")).alias("turns")))
 
     def rows_of(batch: pa.RecordBatch):
         return zip(*batch.to_pydict().values())

@@ -347,6 +347,18 @@ def test_role_repair_is_cheapest_and_legal(spark, monkeypatch):
     assert chat_format.format_conversations(made.limit(0)).count() == 0
 
 
+def test_stretches_hold_few_rows_whatever_their_turns(spark):
+    # Made-up turns: many rows share one conversation and eight turn numbers, others have no number.
+    rows = [(c, i % 8 if c else None, ("user", "assistant")[i % 2], f"text {i:04}") for c in (None, 0, 1)
+            for i in range(1000)]
+    made = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    out = chat_format.format_conversations(made).where("way != 'insert'").orderBy("stretch", "place").collect()
+    assert max(Counter((r.conv_id, r.stretch) for r in out).values()) <= chat_format.STRETCH
+    for c in (None, 0, 1):
+        found = [next(part for part in r.text.split("\n") if part.startswith("text")) for r in out if r.conv_id == c]
+        assert found == [text for *_, text in sorted((r[1] or 0, r[2], r[3]) for r in rows if r[0] == c)]
+
+
 def test_nearest_vectors_find_most_of_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
