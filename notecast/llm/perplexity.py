@@ -102,8 +102,8 @@ def gram_costs(grams: DataFrame) -> DataFrame:
     """
     levels = [grams.select("gram", "count")]
     while len(levels) < ORDER:  # lower orders count after how many characters a gram occurs
-        levels.append(levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(
-            F.count_if(F.col("count") > 0).alias("count")))
+        levels.append(staged(levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(
+            F.count_if(F.col("count") > 0).alias("count"))))
     levels.reverse()
     tallies = [level.agg(F.lit(i).alias("level"), *(F.count_if(F.col("count") == k).alias(f"n{k}") for k in range(1, 5)))
                for i, level in enumerate(levels)]
@@ -128,8 +128,8 @@ def gram_costs(grams: DataFrame) -> DataFrame:
         else:
             level = level.withColumn("ending", F.expr("substring(gram, 2)")).join(
                 lower.select(F.col("gram").alias("ending"), F.col("chance").alias("lower")), "ending")
-        lower = level.select("gram", F.coalesce(
-            (count - discount + F.col("spared") * F.col("lower")) / F.col("total"), "lower").alias("chance"))
+        lower = staged(level.select("gram", F.coalesce(
+            (count - discount + F.col("spared") * F.col("lower")) / F.col("total"), "lower").alias("chance")))
     return lower.select("gram", (-F.log("chance")).cast("float").alias("cost"))
 
 
