@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notecast.llm import (binary_output, chat_format, language, perplexity, permutation_index, pieces, quality_rules,
-                          simhash, url_filter, window_packing)
+from notecast.llm import (binary_output, chat_format, language, merge_queue, perplexity, permutation_index, pieces,
+                          quality_rules, simhash, url_filter, window_packing)
 from notecast.sources.tables import table_path
 
 URL_RULES = """
@@ -99,3 +99,11 @@ def judged_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with legal roles, rendered turn by turn."""
     return chat_format.format_conversations(_read(spark, data_dir, "conversations"))
+
+
+def byte_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count and digests of each document's byte-level BPE ids and of the text they decode to."""
+    encoded = merge_queue.encode_bytes(
+        _read(spark, data_dir, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
