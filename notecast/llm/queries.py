@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notecast.llm import (binary_output, chat_format, language, merge_queue, perplexity, permutation_index, pieces,
-                          quality_rules, simhash, url_filter, window_packing)
+from notecast.llm import (binary_output, chat_format, collocations, language, merge_queue, perplexity,
+                          permutation_index, pieces, quality_rules, simhash, url_filter, window_packing)
 from notecast.sources.tables import table_path
 
 URL_RULES = """
@@ -107,3 +107,9 @@ def byte_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         _read(spark, data_dir, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together most."""
+    return collocations.best_phrases(collocations.mine_phrases(_read(spark, data_dir, "documents")), 2000).select(
+        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
