@@ -32,8 +32,8 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r", b"abcdefg
 END = b"\xff"
 
 # An automaton is built for this many words at a time, and a range holds the runs of about so many bytes of text.
-SHARD_WORDS = 3_000_000
-RANGE_BYTES = 12 << 20
+SHARD_WORDS = 1_500_000
+RANGE_BYTES = 6 << 20
 # Ranges are cut by the runs of about so many documents. That balances the ranges and changes no result.
 BORDER_DOCS, RUNS_PER_DOC = 2000, 64
 
