@@ -336,7 +336,7 @@ def mine_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
     spelled = kept.select("run", "total", "weakest", F.posexplode("run").alias("place", "symbol")).join(words, "symbol").groupBy(
         "run", "total", "weakest", "lang").agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("words"))
     sizes = counts.where("word = ''").select("lang", F.col("total").alias("n"))
-    return spelled.join(sizes, "lang").select(
+    return spelled.join(F.broadcast(sizes), "lang").select(  # one row for each language
         "lang", F.array_join("words.word", " ").alias("phrase"), F.col("total").alias("a"), "weakest.l", "weakest.r", "n",
         "weakest.score")
 
