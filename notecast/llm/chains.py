@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from notecast.llm.batches import staged
 
 FAN = 1024  # steps that are combined into one
+NEVER = 1 << 40  # the cost of what is not possible
 
-Step = list[int]
+
+def with_ties(rows: DataFrame) -> DataFrame:
+    """Rows of stored files with a column that tells equal ones apart."""
+    return rows.withColumn("tie", F.xxhash64(F.monotonically_increasing_id()))
 
 
 def numbered(rows: DataFrame, key: str, order: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -26,11 +30,12 @@ def numbered(rows: DataFrame, key: str, order: Sequence[str], weight: str | None
 
     With ``weight``, a column of positive numbers, ``number`` is the sum of the
     weights before the row. Rows are dealt to partitions by order, counted in
-    each, and moved on by the counts of the partitions before. Equal rows come in
-    any order; they may lie in several partitions.
+    each, and moved on by the counts of the partitions before. Equal rows are
+    parted by a column ``tie``, so they may lie in several partitions. Rows that
+    have been shuffled must bring one that does not change if a task is repeated.
     """
-    dealt = staged(rows.withColumn("tie", F.xxhash64(F.monotonically_increasing_id()))
-                   .repartitionByRange(key, *order, "tie").withColumn("part", F.spark_partition_id()))
+    names = [name for name in rows.columns if name != "tie"]
+    dealt = staged((rows if "tie" in rows.columns else with_ties(rows)).repartitionByRange(key, *order, "tie").withColumn("part", F.spark_partition_id()))
     amount = F.col(weight) if weight else F.lit(1)
     before = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy(key, "part").agg(F.sum(amount).alias("amount")).select(
@@ -39,7 +44,7 @@ def numbered(rows: DataFrame, key: str, order: Sequence[str], weight: str | None
         Window.unboundedPreceding, Window.currentRow)) - amount
     return dealt.withColumn("within", within).join(
         offsets, F.col(key).eqNullSafe(F.col("of")) & (F.col("part") == F.col("at"))).select(
-        *rows.columns, (F.col("offset") + F.col("within")).alias("number"))
+        *names, (F.col("offset") + F.col("within")).alias("number"))
 
 
 def carried(steps: DataFrame, start: Sequence[int], apply: Callable[[np.ndarray, np.ndarray], np.ndarray],
@@ -87,3 +92,14 @@ def carried(steps: DataFrame, start: Sequence[int], apply: Callable[[np.ndarray,
                       backwards).withColumnsRenamed({"chain": "of", "place": "at"})
     return groups.join(reached, F.col("chain").eqNullSafe(F.col("of")) & (F.col("group") == F.col("at"))).select(
         "chain", "steps", "state").mapInArrow(walk, "chain long, place long, state array<long>")
+
+
+def best_costs(costs: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """Least costs from each state before a step, given those after it and the step's costs by both states."""
+    return np.minimum((step.reshape(len(costs), -1) + costs).min(1), NEVER)
+
+
+def joined_costs(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """Costs of two neighbouring steps in one, the later one given first."""
+    size = round(len(later) ** 0.5)
+    return np.minimum((earlier.reshape(size, size, 1) + later.reshape(size, size)).min(1), NEVER).ravel()

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notecast.llm.batches import staged
+from notecast.llm.chains import NEVER, best_costs, carried, joined_costs, numbered, with_ties
 
 # States name the role of the latest turn; 0 is the start.
 START, SYSTEM, USER, ASSISTANT = range(4)
@@ -22,7 +23,6 @@ NAMES = {state: role for role, state in ROLES.items()}
 NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 
 MERGE, INSERT, RELABEL, NAME_UNKNOWN = 2, 3, 4, 1
-NEVER = 1 << 40
 
 # Turns repaired together. Longer conversations are repaired in stretches whose
 # costs are combined first, so none is ever gathered whole.
@@ -61,7 +61,7 @@ def stretch_costs(roles: list[int | None]) -> np.ndarray:
     return total
 
 
-def best_states(tables: list[np.ndarray], before: int, after: int | None = None) -> list[int]:
+def best_states(tables: list[np.ndarray], before: int, after: int) -> list[int]:
     """States before, between and after steps with these costs, cheapest in sum; ties to the first state."""
     cost = np.where(np.arange(4) == before, 0, NEVER)
     came = []
@@ -69,7 +69,7 @@ def best_states(tables: list[np.ndarray], before: int, after: int | None = None)
         total = cost[:, None] + table
         came.append(total.argmin(0))
         cost = total.min(0).clip(max=NEVER)
-    states = [int(cost.argmin()) if after is None else after]
+    states = [after]
     for back in reversed(came):
         states.append(int(back[states[-1]]))
     return states[::-1]
@@ -95,22 +95,11 @@ def render(turns, before: int, after: int, last: bool) -> list[tuple]:
 
 
 def numbered_turns(conversations: DataFrame) -> DataFrame:
-    """Distinct rows with their ``number`` in their conversation, from 0; no task holds a whole conversation.
-
-    Rows are dealt to partitions by order, counted in each, and moved on by the
-    counts of the partitions before.
-    """
+    """The turns with their ``number`` in their conversation, from 0; a repeated turn number with equal role and text counts once."""
     order = ["turn", "role", "text"]
-    dealt = staged(conversations.select("conv_id", *order).distinct().repartitionByRange("conv_id", *order)
-                   .withColumn("part", F.spark_partition_id()))
-    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = dealt.groupBy("conv_id", "part").count().select(
-        F.col("conv_id").alias("of"), F.col("part").alias("at"),
-        F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    within = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy(*order))
-    return dealt.withColumn("within", within).join(
-        offsets, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at"))).select(
-        "conv_id", *order, (F.col("offset") + F.col("within") - 1).alias("number"))
+    turns = with_ties(conversations.select("conv_id", *order)).groupBy(
+        "conv_id", *order, F.when(F.col("turn").isNull(), F.col("tie"))).agg(F.min("tie").alias("tie"))
+    return numbered(turns.select("conv_id", *order, "tie"), "conv_id", order)
 
 
 def format_conversations(conversations: DataFrame) -> DataFrame:
@@ -119,8 +108,9 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     Reads ``conv_id``, ``turn``, ``role`` and ``text``. The texts of a
     conversation, in order of ``stretch`` and ``place``, are the formatted chat.
     ``way`` says what happened to a turn: keep, merge, relabel or insert (an
-    empty turn, whose ``turn`` is null). Equal rows count once. Turns without a
-    number come first; equal numbers go by role and text. Unknown and null
+    empty turn, whose ``turn`` is null). Rows that repeat a numbered turn count
+    once; turns without a number come first, each of them counts, and they go by
+    role and text like those of equal number. Unknown and null
     roles are named by their place; null texts are empty. Rows without a
     conv_id form one conversation.
     """
@@ -136,26 +126,26 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
         columns = list(zip(*rows)) or [()] * len(schema)
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    cost_schema = pa.schema([("conv_id", pa.int64()), ("stretch", pa.int64()), ("costs", pa.list_(pa.int64()))])
-    route_schema = pa.schema([("conv_id", pa.int64()), ("stretch", pa.int64()), ("before", pa.int32()),
-                              ("after", pa.int32()), ("last", pa.bool_())])
+    step_schema = pa.schema([("chain", pa.int64()), ("place", pa.int64()), ("step", pa.list_(pa.int64()))])
     turn_schema = pa.schema([("conv_id", pa.int64()), ("stretch", pa.int64()), ("place", pa.int32()),
                              ("turn", pa.int64()), ("role", pa.string()), ("way", pa.string()), ("text", pa.string())])
 
     def cost(batches):
         for batch in batches:
             yield table([(conv_id, part, stretch_costs(role_codes(turns)).ravel().tolist())
-                         for conv_id, part, turns in rows_of(batch)], cost_schema)
+                         for conv_id, part, turns in rows_of(batch)], step_schema)
 
-    def route(batches):
+    def lead(batches):
+        """The state after each stretch by the state before it: the first of the cheapest."""
         for batch in batches:
-            found = []
-            for conv_id, parts in rows_of(batch):
-                states = best_states([np.array(p["costs"]).reshape(4, 4) for p in parts], START)
-                found += [(conv_id, p["stretch"], a, b, i == len(parts))
-                          for i, (p, a, b) in enumerate(zip(parts, states, states[1:]), 1)]
-            yield table(found, route_schema)
+            yield table([(conv_id, part, (np.array(step).reshape(4, 4) + np.array(after)).argmin(1).tolist())
+                         for conv_id, part, step, after in rows_of(batch)], step_schema)
+
+    def reached(states: DataFrame, name: str) -> DataFrame:
+        return states.select(F.col("chain").alias("of"), F.col("place").alias("at"), F.col("state").alias(name))
 
+    here = F.col("chain").eqNullSafe(F.col("of")) & (F.col("place") == F.col("at"))
+    kind = "chain long, place long, step array<long>"
     def repair(batches):
         for batch in batches:
             for some in (batch.slice(i, 64) for i in range(0, batch.num_rows, 64)):
@@ -163,12 +153,16 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
                              for conv_id, part, turns, before, after, last in rows_of(some)
                              for place, row in enumerate(render(turns, before, after, last))], turn_schema)
 
-    costs = stretches.select("conv_id", "stretch", F.transform("turns", lambda t: F.struct(t.role)).alias("turns")
-                             ).mapInArrow(cost, "conv_id long, stretch long, costs array<long>")
-    routes = costs.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("stretch", "costs"))).alias("parts")
-                                          ).mapInArrow(
-        route, "conv_id long, stretch long, before int, after int, last boolean").withColumnsRenamed(
-        {"conv_id": "of", "stretch": "part"})
+    costs = staged(stretches.select("conv_id", "stretch", F.transform("turns", lambda t: F.struct(t.role)).alias("turns")
+                                    ).mapInArrow(cost, kind))
+    later = carried(costs, [0] * 4, best_costs, joined_costs, backwards=True)
+    leads = staged(costs.join(reached(later, "later"), here).select("chain", "place", "step", "later").mapInArrow(lead, kind))
+    earlier = carried(leads, [START], lambda state, step: step[state], lambda first, then: then[first])
+    ends = costs.groupBy("chain").agg(F.max("place").alias("place"), F.lit(True).alias("state"))
+    before = F.col("before")[0].cast("int")
+    routes = leads.join(reached(earlier, "before"), here).drop("of", "at").join(reached(ends, "last"), here, "left").select(
+        F.col("chain").alias("of"), F.col("place").alias("part"), before.alias("before"),
+        F.get("step", before).cast("int").alias("after"), F.coalesce("last", F.lit(False)).alias("last"))
     return stretches.join(routes, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("part"))
                           ).select("conv_id", "stretch", "turns", "before", "after", "last").mapInArrow(
         repair, "conv_id long, stretch long, place int, turn long, role string, way string, text string")

@@ -17,13 +17,12 @@ from collections import Counter
 from collections.abc import Iterator
 from math import isqrt
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notecast.llm.batches import staged
-from notecast.llm.chains import carried, numbered
+from notecast.llm.chains import NEVER, best_costs, carried, joined_costs, numbered
 
 SPACE = " \t\n\v\f\r"
 SOUND, BLANK, DUPLICATE, TRUNCATED = "-BDT"
@@ -31,7 +30,6 @@ SOUND_PAIRS = {"su", "ua", "au"}
 
 KEEP, DELETE, INSERT, REROLE = "KDIR"
 DELETE_COST, INSERT_COST, REROLE_COST, TRUNCATED_COST = 4, 3, 3, 3
-NEVER = 1 << 40
 
 # States name the role of the latest turn that stays; 0 is the start.
 STATES = range(4)
@@ -188,12 +186,6 @@ def repair_stretches(turns: DataFrame) -> DataFrame:
                  pa.array([stretch_costs(list(zip(*both))) for both in zip(roles, faults)], pa.list_(pa.int64()))],
                 ["chain", "place", "step"])
 
-    def back(after: np.ndarray, step: np.ndarray) -> np.ndarray:
-        return np.minimum((step.reshape(4, 4) + after).min(1), NEVER)
-
-    def both_back(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        return np.minimum((earlier.reshape(4, 4, 1) + later.reshape(4, 4)).min(1), NEVER).ravel()
-
     def here(states: DataFrame, name: str) -> DataFrame:
         return states.select(F.col("chain").alias(f"{name}_of"), F.col("place").alias(f"{name}_at"),
                              F.col("state").alias(name))
@@ -203,7 +195,7 @@ def repair_stretches(turns: DataFrame) -> DataFrame:
 
     steps = staged(facts.mapInArrow(cost, "chain long, place long, step array<long>"))
     ends = steps.groupBy("chain").agg(F.max("place").alias("place"), F.lit(True).alias("state"))
-    after = carried(steps, END, back, both_back, backwards=True)
+    after = carried(steps, END, best_costs, joined_costs, backwards=True)
     known = staged(facts.join(here(after, "after"), at("after")).join(here(ends, "last"), at("last"), "left").select(
         "conv_id", "stretch", "roles", "faults", "after", F.coalesce("last", F.lit(False)).alias("last")))
 
