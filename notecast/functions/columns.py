@@ -83,10 +83,6 @@ def is_blank(c: Column) -> Column:
     return F.regexp_like(c, F.lit(f"^[{BLANK_CHARS}]*$"))
 
 
-def day_of(ts: Column) -> Column:
-    return F.to_date(ts)
-
-
 # English month names, in calendar order, as a heading date spells them.
 MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august",
                "september", "october", "november", "december"]

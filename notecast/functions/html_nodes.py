@@ -1,12 +1,11 @@
 """Element rows of one HTML page, as an HTML5 tree builder would nest them.
 
-The standard library's ``html.parser`` only tokenizes; it does not build a
-tree. Release pages are often sloppy (unclosed ``p``, nested ``div``,
-stray end tags, ``</p>`` inside a script), so the walker keeps a stack of
-open elements and applies the HTML5 tree-construction rules that matter for
-these tags: block start tags close an open paragraph, a stray ``</p>``
-creates an empty paragraph, end tags only close elements in scope, and
-closing a block also closes the paragraphs and list items inside it.
+Release pages are often sloppy (unclosed ``p``, nested ``div``, stray end tags,
+``</p>`` inside a script), so the walker keeps a stack of open elements and
+applies the HTML5 rules that matter for these tags: block start tags close an
+open paragraph, a stray ``</p>`` creates an empty paragraph, end tags only close
+elements in scope, closing a block also closes the paragraphs and list items
+inside it, and tags inside a ``textarea``, ``title`` or ``iframe`` are text.
 
 For each page it returns the elements extraction works on: ``h2``, ``div``,
 ``p`` and ``ul`` elements inside the first ``section`` whose class tokens
@@ -17,7 +16,8 @@ closes. Text is all descendant text with entities decoded, untrimmed.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from collections.abc import Callable
+from html import unescape
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "keygen", "link", "meta",
         "param", "source", "track", "wbr"}
@@ -41,6 +41,63 @@ SPECIAL = (CLOSES_P | SCOPE_BOUNDARY | VOID | IGNORED |
 SELECTED = {"h2", "div", "p", "ul"}
 ASCII_SPACE = re.compile(r"[ \t\n\f\r]+")
 
+# Elements that hold text only; the character references of the first two are decoded.
+TEXT_ONLY = ("title", "textarea", "script", "style", "xmp", "iframe", "noembed", "noframes")
+TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[ \t\n\f\r/>])", re.IGNORECASE) for tag in TEXT_ONLY}
+ATTRIBUTE = re.compile(r"""(?x) ([^ \t\n\f\r/>] [^ \t\n\f\r/>=]*)
+    (?: [ \t\n\f\r]* = [ \t\n\f\r]* (?: "([^"]*)" | '([^']*)' | ([^ \t\n\f\r>"'] [^ \t\n\f\r>]*) ) )?""")
+# A start tag with its attributes, an end tag, or a comment. A tag that the page's end cuts off has no ">".
+MARKUP = re.compile(r"""(?xs) < (?:
+    ([a-zA-Z] [^ \t\n\f\r/>]*+)
+    ((?> [ \t\n\f\r/]+ | [^ \t\n\f\r/>] [^ \t\n\f\r/>=]*+ (?: [ \t\n\f\r]*+ = [ \t\n\f\r]*+
+        (?> "[^"]*+(?:"|\Z) | '[^']*+(?:'|\Z) | [^ \t\n\f\r>"'] [^ \t\n\f\r>]*+ | (?=>) ) )?+ )*+)
+    (>|\Z)
+    | / ([a-zA-Z] [^ \t\n\f\r/>]*+) [^>]*+ (>|\Z)
+    | !-- (?: -?> | .*? (?: --!?> | \Z ) )
+    | [!?/] [^>]*+ (?: > | \Z ) )""")
+
+
+def read_markup(html: str, start: Callable[[str, str], None], end: Callable[[str], None],
+                text: Callable[[str], None]) -> None:
+    """Call ``start`` (tag, attributes as written), ``end`` (tag) and ``text`` (decoded) in order of the page."""
+    # Input preprocessing: CR and CRLF become LF; NUL characters in text are dropped by the tree builder.
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    place, size = 0, len(html)
+    while place < size:
+        found = MARKUP.search(html, place)
+        stop = found.start() if found else size
+        if stop > place:
+            text(unescape(html[place:stop]))
+        if not found:
+            return
+        place = found.end()
+        tag, attributes, complete, ended, end_complete = found.groups()
+        if ended and end_complete:
+            end(ended.lower())
+        elif tag and complete:
+            tag = tag.lower()
+            start(tag, attributes)
+            if tag in ("textarea", "pre", "listing") and html.startswith("\n", place):
+                place += 1
+            if tag in TEXT_ENDS or tag == "plaintext":
+                closed = TEXT_ENDS[tag].search(html, place) if tag in TEXT_ENDS else None
+                stop = closed.start() if closed else size
+                if stop > place:
+                    text(unescape(html[place:stop]) if tag in TEXT_ONLY[:2] else html[place:stop])
+                place = stop
+
+
+def attribute_values(written: str) -> dict[str, str]:
+    """Attributes by lower-case name, entities decoded; the first of a name counts, and one without value is empty."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(written):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def class_tokens(values: dict[str, str]) -> list[str] | None:
+    return [token for token in ASCII_SPACE.split(values["class"]) if token] if "class" in values else None
+
 
 class _Element:
     __slots__ = ("tag", "start", "end", "row")
@@ -52,10 +109,9 @@ class _Element:
         self.row = row
 
 
-class _Walker(HTMLParser):
+class _Walker:
     def __init__(self, container_tag: str, container_class: str | None,
                  selected: frozenset[str], after_tag: str):
-        super().__init__(convert_charrefs=True)
         self.after_tag = after_tag
         self.container_tag = container_tag
         self.container_class = container_class
@@ -99,34 +155,24 @@ class _Walker(HTMLParser):
     def _inside_section(self) -> bool:
         return self.section is not None and not self.section_closed
 
-    def _push(self, tag: str, attrs: list) -> None:
+    def _push(self, tag: str, written: str) -> None:
         row = None
-        if tag in self.selected:
-            if self._inside_section() or (self.section_closed and tag == self.after_tag):
-                first = {}
-                for k, v in attrs:
-                    first.setdefault(k, v or "")
-                cls = first.get("class")
-                classes = None if cls is None else [t for t in ASCII_SPACE.split(cls) if t]
-                row = [not self.section_closed, tag, first.get("id"), classes]
+        if tag in self.selected and (self._inside_section() or (self.section_closed and tag == self.after_tag)):
+            values = attribute_values(written)
+            row = [not self.section_closed, tag, values.get("id"), class_tokens(values)]
         el = _Element(tag, len(self.chunks), row)
         if row is not None:
             self.recorded.append(el)
-        if tag == self.container_tag and self.section is None and self._is_container(attrs):
+        if tag == self.container_tag and self.section is None and self._is_container(written):
             self.section = el
             self.section_seen = True
         self.stack.append(el)
 
-    def _is_container(self, attrs: list) -> bool:
-        if self.container_class is None:
-            return True
-        for k, v in attrs:
-            if k == "class":
-                return v is not None and self.container_class in ASCII_SPACE.split(v)
-        return False
+    def _is_container(self, written: str) -> bool:
+        return self.container_class is None or self.container_class in (class_tokens(attribute_values(written)) or ())
 
-    # -- tokenizer callbacks -------------------------------------------
-    def handle_starttag(self, tag, attrs):
+    # -- markup --------------------------------------------------------
+    def start(self, tag: str, written: str) -> None:
         if tag in IGNORED:
             return
         if tag in CLOSES_P and self._in_scope({"p"}, BUTTON_SCOPE):
@@ -143,18 +189,14 @@ class _Walker(HTMLParser):
                     break
         if tag in VOID:
             return
-        self._push(tag, attrs)
+        self._push(tag, written)
 
-    def handle_startendtag(self, tag, attrs):
-        # A self-closing flag on a non-void element is ignored in HTML.
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
+    def end(self, tag: str) -> None:
         if tag in IGNORED:
             return
         if tag == "p":
             if not self._in_scope({"p"}, BUTTON_SCOPE):
-                self._push("p", [])
+                self._push("p", "")
             self._close_p()
         elif tag == "li":
             if self._in_scope({"li"}, LIST_SCOPE):
@@ -198,11 +240,8 @@ class _Walker(HTMLParser):
             if el.tag in SPECIAL:
                 return
 
-    def handle_data(self, data):
-        self.chunks.append(data)
-
-    def finish(self) -> None:
-        self.close()
+    def walk(self, html: str) -> None:
+        read_markup(html, self.start, self.end, self.chunks.append)
         while self.stack:
             self._pop()
 
@@ -218,13 +257,8 @@ def page_nodes(html: str | None, container_tag: str = "section",
     """
     if not html:
         return False, []
-    if "\r" in html or "\x00" in html:
-        # HTML input preprocessing: CR and CRLF become LF; NUL characters in
-        # text are dropped by the tree builder.
-        html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", "")
     walker = _Walker(container_tag, container_class, frozenset(selected), after_tag)
-    walker.feed(html)
-    walker.finish()
+    walker.walk(html)
     chunks = walker.chunks
     rows = []
     for seq, el in enumerate(walker.recorded):
@@ -234,43 +268,24 @@ def page_nodes(html: str | None, container_tag: str = "section",
     return walker.section_seen, rows
 
 
-# Elements whose content is text only, besides script and style.
-TEXT_ONLY = {"title", "textarea", "xmp", "iframe", "noembed", "noframes", "plaintext"}
 TABLE_PARTS = {"caption", "col", "colgroup", "tbody", "td", "tfoot", "th", "thead", "tr"}
 
 
-class _IdCollector(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.ids: set[str] = set()
-        self.text_only: str | None = None
-        self.tables = 0
+def element_ids(html: str | None) -> list[str]:
+    """The distinct non-empty ids of all elements of a page, entities decoded."""
+    ids, tables = set(), 0
 
-    def handle_starttag(self, tag, attrs):
+    def start(tag: str, written: str) -> None:
+        nonlocal tables
         # A table's parts are dropped by the tree builder where no table is open.
-        if self.text_only or (tag in TABLE_PARTS and not self.tables):
+        if tag in TABLE_PARTS and not tables:
             return
-        if tag in TEXT_ONLY:
-            self.text_only = tag
-        self.tables += tag == "table"
-        value = next((v for name, v in attrs if name == "id"), None)
-        if value:
-            self.ids.add(value)
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag):
-        if self.text_only:
-            if tag == self.text_only != "plaintext":
-                self.text_only = None
-        elif tag == "table" and self.tables:
-            self.tables -= 1
+        tables += tag == "table"
+        ids.add(attribute_values(written).get("id"))
 
+    def end(tag: str) -> None:
+        nonlocal tables
+        tables -= tag == "table" and tables > 0
 
-def element_ids(html: str | None) -> list[str]:
-    """The distinct non-empty ids of all elements of a page, entities decoded."""
-    collector = _IdCollector()
-    collector.feed((html or "").replace("\r\n", "\n").replace("\r", "\n"))
-    collector.close()
-    return sorted(collector.ids)
+    read_markup(html or "", start, end, lambda text: None)
+    return sorted(ids - {None, ""})

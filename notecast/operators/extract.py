@@ -103,14 +103,10 @@ def _walk_batches(batches, rules: Rules, rows_per_batch: int):
 def parse_pages(pages: DataFrame, rules: Rules = DEFAULT_RULES,
                 rows_per_batch: int = 20000) -> DataFrame:
     """Element rows of every page row (copies included) plus one marker row per page."""
-    # Parsing takes far longer than moving a page, so pages are dealt evenly first.
-    slots = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    src = pages.select(*PAGE_COLUMNS).repartition(2 * slots, "snapshot_id")
-
     def walk(batches):
         return _walk_batches(batches, rules, rows_per_batch)
 
-    return src.mapInArrow(walk, NODE_DDL)
+    return pages.select(*PAGE_COLUMNS).mapInArrow(walk, NODE_DDL)
 
 
 def distinct_nodes(nodes: DataFrame) -> DataFrame:

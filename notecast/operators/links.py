@@ -8,21 +8,20 @@ from pyspark.sql import functions as F
 
 from notecast.functions.columns import strip_space
 from notecast.functions.html_nodes import element_ids
-from notecast.operators.snapshots import newest_snapshot_keys, newest_snapshot_pages
+from notecast.operators.snapshots import likely_among, newest_listed, newest_snapshot_keys
 
 
-def page_anchors(pages: DataFrame) -> DataFrame:
-    """Distinct (address, anchor) pairs of the given page rows, one for each element id."""
+def page_anchors(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Distinct (address, anchor) pairs of the chosen snapshots, one for each element id."""
     def walk(batches):
         for batch in batches:
             ids = [element_ids(html) for html in batch.column("html").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("url"), pa.array(ids, pa.list_(pa.string()))],
-                                             ["url", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("snapshot_id"), pa.array(ids, pa.list_(pa.string()))],
+                                             ["snapshot_id", "ids"])
 
-    slots = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (pages.repartition(2 * slots, "snapshot_id").select("url", "html")
-             .mapInArrow(walk, "url string, ids array<string>"))
-    return found.select(strip_space(F.col("url")).alias("address"), F.explode("ids").alias("anchor")).distinct()
+    found = likely_among(pages.select("snapshot_id", "html"), chosen).mapInArrow(walk, "snapshot_id long, ids array<string>")
+    return found.join(chosen.select("snapshot_id", "url"), "snapshot_id").select(
+        strip_space(F.col("url")).alias("address"), F.explode("ids").alias("anchor")).distinct()
 
 
 def link_status(notes: DataFrame, manifest: DataFrame, pages: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def link_status(notes: DataFrame, manifest: DataFrame, pages: DataFrame) -> Data
     listed = (manifest.select("page_id", strip_space(F.col("url")).alias("address"))
               .join(fetched, "page_id", "left")
               .groupBy("address").agg(F.bool_or(F.coalesce("fetched", F.lit(False))).alias("fetched")))
-    anchors = page_anchors(newest_snapshot_pages(manifest, pages)).withColumn("found", F.lit(True))
+    anchors = page_anchors(pages, newest_listed(manifest, pages)).withColumn("found", F.lit(True))
     status = (F.when(F.col("fetched").isNull(), F.lit("unlisted"))
               .when(~F.col("fetched"), F.lit("not_fetched"))
               .when((F.col("anchor") == "") | F.col("found"), F.lit("ok"))

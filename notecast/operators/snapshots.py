@@ -1,10 +1,9 @@
 """Choosing, comparing and merging page snapshots.
 
-Snapshot choice works on key columns only (page, snapshot, fetch time), so
-the HTML column is never shuffled to find the newest fetch; the HTML rows
-of the winners are then picked with a join on ``snapshot_id`` whose small
-side is the set of winners (broadcast by adaptive execution when its
-measured size allows, shuffled otherwise).
+The newest snapshot of each page is chosen on key columns only. To read its
+HTML, a bitmap of the chosen ids, whose size is fixed, goes to every task and
+drops nearly all other rows where they lie. Pages are then parsed in place, and
+the exact choice is applied to the small element rows, so no HTML is shuffled.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from notecast.operators import extract
+from notecast.operators.quality import union_notes
 from notecast.schemas import NOTES
 
 
@@ -25,23 +25,39 @@ def newest_snapshot_keys(pages: DataFrame) -> DataFrame:
                        F.col("k.fetched_at").alias("fetched_at"))
 
 
-def newest_snapshot_pages(manifest: DataFrame, pages: DataFrame) -> DataFrame:
-    """Page rows (copies included) of each listed page's newest snapshot.
+# The bitmap has this many words of 64 bits, 16 MB with its keys at most. Up to some
+# six million chosen ids, fewer than a tenth of the other rows pass it.
+BITMAP_WORDS = 1 << 20
 
-    Product and url come from the page list; pages never fetched are absent.
-    """
-    winners = (newest_snapshot_keys(pages)
-               .join(manifest.select("page_id", "product", "url"), "page_id", "inner")
-               .select("snapshot_id", "product", "url"))
-    return (pages.select("snapshot_id", "page_id", "html", "fetched_at")
-            .join(winners, "snapshot_id", "inner")
-            .select(*extract.PAGE_COLUMNS))
+
+def likely_among(rows: DataFrame, chosen: DataFrame, column: str = "snapshot_id") -> DataFrame:
+    """Rows whose ``column`` is in ``chosen``, and a few others, without a shuffle of ``rows``."""
+    place = F.pmod(F.xxhash64(column), F.lit(64 * BITMAP_WORDS))
+    bit = (place % 64).cast("int")
+    words = chosen.select(F.floor(place / 64).alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit")
+                          ).groupBy("_word").agg(F.bit_or("bit").alias("_bits"))
+    return (rows.withColumn("_word", F.floor(place / 64)).join(F.broadcast(words), "_word")
+            .where(F.getbit("_bits", bit) == 1).select(*rows.columns))
+
+
+def newest_listed(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each listed page's newest snapshot with product and url of the page list; pages never fetched are absent."""
+    return newest_snapshot_keys(pages).join(manifest.select("page_id", "product", "url"), "page_id", "inner")
+
+
+def chosen_nodes(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Element rows of the chosen snapshots, with the product and url that ``chosen`` gives them."""
+    nodes = extract.entry_nodes(likely_among(pages, chosen))
+    return nodes.drop("product", "url").join(chosen.select("snapshot_id", "product", "url"), "snapshot_id").select(
+        *nodes.columns)
 
 
 def scan_latest(manifest: DataFrame, pages: DataFrame) -> DataFrame:
     """One row per listed page with its newest snapshot's id, time and HTML."""
-    chosen = newest_snapshot_pages(manifest, pages).dropDuplicates(["snapshot_id"])
-    return chosen.select("page_id", "product", "url", "snapshot_id", "fetched_at", "html")
+    chosen = newest_listed(manifest, pages)
+    html = likely_among(pages.select("snapshot_id", "html"), chosen)
+    return chosen.join(html, "snapshot_id").dropDuplicates(["snapshot_id"]).select(
+        "page_id", "product", "url", "snapshot_id", "fetched_at", "html")
 
 
 def snapshot_successors(pages: DataFrame) -> DataFrame:
@@ -97,7 +113,7 @@ def merge_notes(stored: DataFrame, fresh_notes: DataFrame, replaced_pages: DataF
     Rows with a null page_id never match a replaced page and are kept.
     """
     kept = stored.join(replaced_pages.select("page_id").distinct(), "page_id", "left_anti")
-    return kept.select(*NOTES.fieldNames()).unionByName(fresh_notes.select(*NOTES.fieldNames()))
+    return union_notes(kept.select(*NOTES.fieldNames()), fresh_notes.select(*NOTES.fieldNames()))
 
 
 def entry_archive(found: DataFrame, pages: DataFrame) -> DataFrame:

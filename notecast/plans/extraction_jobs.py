@@ -86,9 +86,8 @@ def new_entries_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_page_entries(manifest: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(notes rows, annotated elements) extracted from each listed page's newest snapshot."""
-    newest = snapshots.newest_snapshot_pages(manifest, pages)
-    annotated = extract.blocks_and_markers(
-        extract.annotate_blocks(extract.entry_nodes(newest)))
+    nodes = snapshots.chosen_nodes(pages, snapshots.newest_listed(manifest, pages))
+    annotated = extract.blocks_and_markers(extract.annotate_blocks(nodes))
     return snapshots.entries_as_notes(extract.entries(annotated)), annotated
 
 
@@ -103,8 +102,8 @@ def merge_snapshot_notes(spark: SparkSession, data_dir: str,
     """
     manifest = read_table(spark, data_dir, "page_manifest")
     pages = _pages(spark, data_dir)
-    newest = snapshots.newest_snapshot_pages(manifest, pages)
-    blocks = staged_blocks(extract.annotate_blocks(extract.entry_nodes(newest)), state_dir(spark, data_dir, "merge_blocks", root))
+    nodes = snapshots.chosen_nodes(pages, snapshots.newest_listed(manifest, pages))
+    blocks = staged_blocks(extract.annotate_blocks(nodes), state_dir(spark, data_dir, "merge_blocks", root))
     extract.quarantine(blocks).write.mode("overwrite").parquet(
         state_dir(spark, data_dir, "merge_quarantine", root))
     fresh = snapshots.entries_as_notes(extract.entries(blocks))

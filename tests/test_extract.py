@@ -3,12 +3,15 @@
 import datetime as dt
 import html as html_lib
 
+import pytest
 from pyspark.sql import functions as F
 
 from notecast.functions.columns import RELEASE_TYPE_LABELS
 from notecast.functions.html_nodes import page_nodes
 from notecast.operators import extract, snapshots
+from notecast.operators.quality import union_notes
 from notecast.schemas import NOTE_PAGES
+from notecast.sources.tables import read_table
 
 EDGE_PAGE = """<h2 id="out">January 1, 2020</h2>
 <section class="wide releases">
@@ -224,3 +227,45 @@ def test_heading_date_allows_nothing_around_it(spark):
     texts = ["March 10, 2021", "March 10, 2021\n", "\nMarch 10, 2021", "March 10, 2021\r\n"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(parse_heading_date(F.col("text"))).collect()
     assert [row[0] for row in rows] == [dt.date(2021, 3, 10), None, None, None]
+
+
+TEXT_PAGES = [  # made-up pages: (markup of the release section, expected (tag, classes, text) rows)
+    ('<h2 id=a>May 1, 2024</h2><textarea>\n<div class="Fix">&lt;</div></textarea><div class="Fix"></div><p>x',
+     [("h2", None, "May 1, 2024"), ("div", ["Fix"], ""), ("p", None, "x")]),
+    ('<title><p>no</p>&amp;</title><p>yes', [("p", None, "yes")]),
+    ('<div class="a"><iframe><div>&amp;</div></iframe></div>', [("div", ["a"], "<div>&amp;</div>")]),
+    ('<div class="a"><textarea/><p>&amp;</textarea>b</div>', [("div", ["a"], "<p>&b")]),
+    ('<p>one<xmp><p></xmp><plaintext></p><div>', [("p", None, "one")]),
+    ('<div title="a>b" class=\'c d\' CLASS=e>1 < 2<!-- > --!><!-->3</div >', [("div", ["c", "d"], "1 < 23")]),
+    ('<p>cut<div class="open', [("p", None, "cut")]),
+]
+
+
+@pytest.mark.parametrize("markup, rows", TEXT_PAGES)
+def test_text_only_elements_hold_no_elements(markup, rows):
+    found = page_nodes(f'<section class="releases">{markup}')[1]
+    assert [(tag, classes, text) for _, _, tag, _, classes, text in found] == rows
+
+
+def test_blocks_inside_a_textarea_are_neither_entries_nor_rejected(spark):
+    # A made-up page with one entry, one faulty block, and both once more as text.
+    blocks = '<div class="Fix"></div><p>one</p><div></div><p>two</p>'
+    html = f'<section class="releases"><h2 id="a">May 1, 2024</h2>{blocks}<textarea>{blocks}</textarea></section>'
+    pages = spark.createDataFrame([(1, 1, "p", "u", html, None)], NOTE_PAGES)
+    annotated = extract.annotate_blocks(extract.entry_nodes(pages))
+    assert [r.description for r in extract.entries(annotated).collect()] == ["one"]
+    assert [r.reason for r in extract.quarantine(annotated).collect()] == ["no_class"]
+
+
+def test_union_keeps_repeated_rows(spark, odd):
+    notes = read_table(spark, odd, "release_notes")
+    both = union_notes(notes, notes.withColumn("extra", F.lit(1)))
+    assert both.count() == 2 * notes.count() and both.columns == notes.columns
+
+
+def test_chosen_snapshots_pass_the_bitmap(spark):
+    rows = spark.range(20000).withColumnRenamed("id", "snapshot_id")
+    chosen = rows.where("snapshot_id % 7 = 0")
+    found = snapshots.likely_among(rows, chosen)
+    assert found.columns == ["snapshot_id"] and chosen.join(found, "snapshot_id", "left_anti").count() == 0
+    assert found.count() < 1.01 * chosen.count()
