@@ -46,47 +46,33 @@ def _sort_key_names(names: list[str]) -> list[str]:
     return [c for n in names for c in (f"{n}__n", f"{n}__v")]
 
 
-def level_offsets(rows: DataFrame, levels: list, weight: str) -> DataFrame:
-    """Offset of every distinct key: total weight of all rows ordered before it.
-
-    ``rows`` carries the order columns and a ``weight`` column (rows need
-    not be distinct). ``levels`` lists the order columns from the most
-    significant, grouped into levels: each entry is a (column, descending)
-    pair or a list of them. Nulls sort last. Each level aggregates the rows
-    to its prefix (partially, before its shuffle, so only one row per prefix
-    and task moves), receives the offset of its parent level through an
-    equi-join on the parent prefix, and adds a running sum over its siblings
-    in a window partitioned by that same prefix (so the window reuses the
-    join's partitioning). Returns the sort-key columns of ``with_sort_keys``
-    for every order column, plus ``offset``.
+def level_offsets(rows: DataFrame, levels: list) -> DataFrame:
+    """Offset of every distinct key: the number of all rows ordered before it.
+
+    ``levels`` lists the order columns from the most significant, grouped into
+    levels: each entry is a (column, descending) pair or a list of them. Nulls
+    sort last. Rows are counted once by the whole key; each level above sums the
+    counts of the one below it, so ``rows`` is read once and the shuffle of
+    its counts is used again. Downwards, a level receives its parent's offset
+    through an equi-join on the parent's key and adds a running sum over its
+    siblings. Returns the sort-key columns of ``with_sort_keys`` for every
+    order column, plus ``offset``.
     """
-    groups = [lvl if isinstance(lvl, list) else [lvl] for lvl in levels]
-    all_names = [n for g in groups for n, _ in g]
-    sk = with_sort_keys(rows, all_names).select(*_sort_key_names(all_names),
-                                                F.col(weight).alias("_w"))
-    acc = None
-    prefix: list[str] = []
+    groups = [level if isinstance(level, list) else [level] for level in levels]
+    names = [[name for name, _ in group] for group in groups]
+    prefixes = [_sort_key_names(sum(names[:i + 1], [])) for i in range(len(groups))]
+    counts = [with_sort_keys(rows, sum(names, [])).groupBy(*prefixes[-1]).agg(F.count(F.lit(1)).alias("_w"))]
+    for prefix in reversed(prefixes[:-1]):
+        counts.insert(0, counts[0].groupBy(*prefix).agg(F.sum("_w").alias("_w")))
+    offsets = None
     for i, group in enumerate(groups):
-        here = prefix + _sort_key_names([n for n, _ in group])
-        lvl = sk.groupBy(*here).agg(F.sum("_w").alias("_w"))
-        lvl = lvl.join(acc, prefix, "inner") if acc is not None else lvl.withColumn(
-            "_base", F.lit(0).cast("long"))
-        order = []
-        for n, desc in group:
-            order.append(F.col(f"{n}__n").asc())
-            order.append(F.col(f"{n}__v").desc() if desc else F.col(f"{n}__v").asc())
-        w = (Window.partitionBy(*prefix) if prefix else Window.partitionBy()).orderBy(*order)
-        before = F.sum("_w").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        acc = lvl.select(*here, (F.col("_base") + F.coalesce(before, F.lit(0))).cast("long")
-                         .alias("_base"))
-        prefix = here
-    return acc.withColumnRenamed("_base", "offset")
-
-
-def restore(df: DataFrame, names: list[str]) -> DataFrame:
-    """Rebuild the original columns from their sort keys and drop the keys."""
-    return df.withColumns({n: F.when(~F.col(f"{n}__n"), F.col(f"{n}__v")) for n in names}) \
-        .drop(*_sort_key_names(names))
+        parent = prefixes[i - 1] if i else []
+        level = counts[i].join(offsets, parent, "inner") if i else counts[i].withColumn("offset", F.lit(0).cast("long"))
+        order = [key for name, descending in group for key in (
+            F.col(f"{name}__n").asc(), F.col(f"{name}__v").desc() if descending else F.col(f"{name}__v").asc())]
+        before = F.sum("_w").over(Window.partitionBy(*parent).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+        offsets = level.select(*prefixes[i], (F.col("offset") + F.coalesce(before, F.lit(0))).cast("long").alias("offset"))
+    return offsets
 
 
 # Newest-first order in three levels: the day (bounded by the calendar), the
@@ -103,7 +89,7 @@ def newest_first(notes: DataFrame) -> DataFrame:
     last. Rows equal in all four share a rank (1, 1, 3).
     """
     names = NEWEST_FIRST_COLUMNS
-    offsets = level_offsets(notes.select(*names, F.lit(1).alias("_n")), NEWEST_FIRST, "_n")
+    offsets = level_offsets(notes.select(*names), NEWEST_FIRST)
     ranked = with_sort_keys(notes, names).join(offsets, _sort_key_names(names), "inner")
     return (ranked.withColumn("rank", F.col("offset") + 1)
             .select(*notes.columns, "rank"))
@@ -116,29 +102,26 @@ FROM release_notes
 """
 
 
-def first_appearance_order(notes: DataFrame, column: str) -> DataFrame:
-    """Distinct values of ``column`` by their earliest row in newest-first order.
+def first_appearances(notes: DataFrame, column: str) -> DataFrame:
+    """Distinct values of ``column`` with ``first``, which sorts like their earliest row in newest-first order."""
+    return notes.groupBy(column).agg(F.min(F.struct(
+        F.coalesce(-F.unix_date("date"), F.lit(2 ** 31 - 2)).alias("day"), F.col("product").alias("by"), F.col("page_id").isNull().alias("no_page"),
+        "page_id", F.col("pos").isNull().alias("no_pos"), "pos")).alias("first"))
+
+
+def numbered_in_order(appearances: DataFrame, column: str) -> DataFrame:
+    """Values with their ``position`` from 1; ties go by the value.
 
-    Each value's earliest row is found with a partial ``min`` over a sortable
-    struct (day negated so ascending means newest first, null flags so that
-    nulls sort last); values are then numbered 1, 2, 3, ... with the level
-    offsets above, ties broken by the value itself.
+    The window has no partition: it sees one row for each value, which is as
+    many as a chart's axis or legend lists.
     """
-    neg_day = -F.unix_date("date")
-    first = notes.groupBy(column).agg(
-        F.min(F.struct(neg_day.alias("nd"), F.col("product").alias("p"),
-                       F.col("page_id").isNull().alias("gn"), F.col("page_id").alias("g"),
-                       F.col("pos").isNull().alias("sn"), F.col("pos").alias("s"))).alias("k"))
-    flat = first.select(column, F.col("k.nd").alias("_nd"), F.col("k.p").alias("_p"),
-                        F.col("k.g").alias("_g"), F.col("k.s").alias("_s"),
-                        F.lit(1).alias("_one"))
-    levels = [("_nd", False), ("_p", False), [("_g", False), ("_s", False), (column, False)]]
-    if column == "product":
-        # A product's own code is the second order column, so the day and the
-        # code alone decide between products.
-        levels = [("_nd", False), (column, False)]
-    off = restore(level_offsets(flat, levels, "_one"), [column])
-    return off.select(column, (F.col("offset") + 1).alias("position"))
+    position = F.row_number().over(Window.orderBy("first", column)).cast("long")
+    return appearances.select(column, position.alias("position"))
+
+
+def first_appearance_order(notes: DataFrame, column: str) -> DataFrame:
+    """Distinct values of ``column`` numbered by their earliest row in newest-first order."""
+    return numbered_in_order(first_appearances(notes, column), column)
 
 
 RELEASE_TYPE_ORDER_SQL = """
