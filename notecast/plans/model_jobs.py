@@ -85,10 +85,18 @@ def refresh_forecast(notes: DataFrame, catalog: DataFrame, model_dir: str, expor
     Replaces the stored model set and the per-product forecast export; returns
     the selected next-release rows (read from the stored models).
     """
-    forecasts = run_forecast(notes.sparkSession, notes, model_dir, fit, trained_horizon,
-                             horizon, level)
-    selected = fs.select_next(forecasts, as_of, days)
-    store.export_by_product(fs.forecast_points(selected, catalog, help_link), export_dir)
+    run_forecast(notes.sparkSession, notes, model_dir, fit, trained_horizon, horizon, level)
+    return stored_forecast(notes.sparkSession, catalog, model_dir, export_dir, as_of, days, horizon, level, help_link)
+
+
+def stored_forecast(spark: SparkSession, catalog: DataFrame, model_dir: str, export_dir: str | None, as_of=None,
+                    days: int = 7, horizon: int = gm.FORECAST_HORIZON, level: float = gm.CONFIDENCE_LEVEL,
+                    help_link: str = fs.DEFAULT_HELP_LINK) -> DataFrame:
+    """Next-release rows selected from the stored models, exported for the chart if ``export_dir`` is given."""
+    models = store.load_models(spark, model_dir, gm.MODEL_DDL)
+    selected = fs.select_next(gm.forecast_from_models(models, horizon, level), as_of, days)
+    if export_dir is not None:
+        store.export_by_product(fs.forecast_points(selected, catalog, help_link), export_dir)
     return selected
 
 

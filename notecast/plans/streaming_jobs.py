@@ -10,15 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notecast.models import gap_models
 from notecast.plans.folders import forecast_requests, state_dir
-from notecast.plans.model_jobs import refresh_forecast
+from notecast.plans.model_jobs import refresh_forecast, stored_forecast
 from notecast.sources.tables import read_table, table_path
-from notecast.streaming import gap_stream, snapshot_streams, state
-
-SELECTED_DDL = ("product string, match_date date, time_series_timestamp timestamp_ntz, time_series_data double, "
-                "prediction_interval_lower_bound double, prediction_interval_upper_bound double, "
-                "target timestamp_ntz, targetL timestamp_ntz, targetU timestamp_ntz, release_type string, "
-                "description string")
+from notecast.streaming import gap_stream, snapshot_streams
 
 
 def streaming_gap_update(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -48,22 +44,26 @@ def page_arrival_refresh(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def refresh_on_arrival(spark: SparkSession, data_dir: str, root: str | None = None,
-                       files_per_trigger: int | None = None, as_of=None) -> DataFrame:
+                       files_per_trigger: int | None = None, as_of=None, days: int = 7,
+                       horizon: int = gap_models.FORECAST_HORIZON,
+                       level: float = gap_models.CONFIDENCE_LEVEL) -> DataFrame:
     """Arriving snapshots -> notes table -> forecast refresh, batch after batch.
 
     After each micro-batch has committed its notes, the models are refitted on
-    the stored table and the chart points exported. Returns the next-release
-    rows of the last refresh, which may be that of an earlier run.
+    the stored table and the chart points exported. The result is selected from
+    the stored models by this call's parameters, whether or not pages arrived.
     """
     work_dir = state_dir(spark, data_dir, "arrival_forecast", root)
     catalog = read_table(spark, data_dir, "product_catalog")
+    models, points = f"{work_dir}/models", f"{work_dir}/forecast_points"
+    written = []
 
     def on_written(batch_id: int) -> None:
         notes = snapshot_streams.stored_notes(spark, f"{work_dir}/pages")
-        selected = refresh_forecast(notes, catalog, f"{work_dir}/models", f"{work_dir}/forecast_points", as_of=as_of)
-        selected.write.mode("overwrite").parquet(f"{work_dir}/selected")
+        refresh_forecast(notes, catalog, models, points, as_of=as_of, days=days, horizon=horizon, level=level)
+        written.append(batch_id)
 
     snapshot_streams.run_page_refresh(
         spark, table_path(data_dir, "note_pages"), read_table(spark, data_dir, "page_manifest"),
         f"{work_dir}/pages", files_per_trigger, on_written)
-    return state.read_folder(spark, f"{work_dir}/selected", SELECTED_DDL)
+    return stored_forecast(spark, catalog, models, None if written else points, as_of, days, horizon, level)

@@ -9,6 +9,9 @@ the finished table.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -111,12 +114,21 @@ def create_gap_view(spark: SparkSession, table: str, view: str) -> bool:
 
 
 def save_models(models: DataFrame, path: str) -> None:
-    """Replace the stored model set at ``path``."""
-    models.write.mode("overwrite").parquet(path)
+    """Store a model set at ``path`` and make it the current one once it is complete.
+
+    Each set has its own folder, so results that still read an earlier set stay
+    as they are. Sets are never deleted here.
+    """
+    name = uuid.uuid4().hex
+    models.write.parquet(f"{path}/sets/{name}")
+    models.sparkSession.range(1).select(F.lit(name).alias("name"), F.lit(time.time_ns()).alias("stored")).write.mode(
+        "append").parquet(f"{path}/current")
 
 
 def load_models(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    return spark.read.schema(ddl).parquet(path)
+    """The current model set at ``path``; sets stored later do not change what it holds."""
+    latest = spark.read.schema("name string, stored long").parquet(f"{path}/current").agg(F.max_by("name", "stored"))
+    return spark.read.schema(ddl).parquet(f"{path}/sets/{latest.first()[0]}")
 
 
 # Times are written with microseconds (the JSON default keeps milliseconds).

@@ -1,19 +1,16 @@
 """Streams over arriving page snapshots: new-entry alerts and the notes table.
 
 Both sinks extract only the snapshots of the current micro-batch (the HTML
-walker runs once per arriving page) and keep what later batches need as
-committed per-batch folders:
+walker runs once per arriving page) and keep what later batches need in tables
+bucketed by page, of which a batch reads and rewrites only the buckets it
+touches:
 
-* ``new_entries`` stores every snapshot's key and extracted entries, then
+* ``new_entries`` keeps every snapshot's key and extracted entries, and
   recomputes the new-entry rows of the pages the batch touched -- a late
-  snapshot can change which snapshot precedes another. It appends those
-  pages' rows and a "page rewritten in batch N" mark; a page's current rows
-  are those of the latest batch that marked it.
-* ``page_refresh`` keeps, per page, the newest snapshot seen so far. Pages
-  whose newest snapshot changed are re-extracted and only their partitions
-  of the notes table (partitioned by page) are overwritten; readers keep the
-  rows of each page's current snapshot, so a page whose newest snapshot has
-  no entries drops out.
+  snapshot can change which snapshot precedes another.
+* ``page_refresh`` keeps each page's newest snapshot seen so far and its notes.
+  Pages whose newest snapshot is in the batch are extracted anew, and their rows
+  replaced.
 """
 
 from __future__ import annotations
@@ -35,34 +32,31 @@ NEW_ENTRY_DDL = ("snapshot_id long, page_id long, product string, fetched_at tim
                  "date date, release_type string, description string, hyperlink string")
 NEW_ENTRY_COLUMNS = ["snapshot_id", "page_id", "product", "fetched_at", "date", "release_type",
                      "description", "hyperlink"]
-MARK_DDL = "page_id long"
 
 
 # ------------------------------------------------------------- new entries
 def new_entries_sink(root: str):
-    snaps_root, entries_root, out_root = (f"{root}/snapshots", f"{root}/entries",
-                                          f"{root}/new_entries")
-    marks_root = f"{root}/rewritten_pages"
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        snaps = state.BucketTable(spark, f"{root}/snapshots", SNAPSHOT_DDL)
+        shown = state.BucketTable(spark, f"{root}/entries", ENTRY_DDL)
         batch = batch.persist()
-        state.write_batch(batch.select("snapshot_id", "page_id", "fetched_at"), snaps_root,
-                          batch_id)
+        pages = batch.select("page_id").distinct().persist()
+        touched = snaps.touched(pages)
+
+        def with_earlier(table: state.BucketTable, arrived: DataFrame, key: list[str]) -> DataFrame:
+            earlier = table.read(batch_id, touched).join(pages, "page_id", "left_semi").select(*arrived.columns)
+            return earlier.union(arrived).dropDuplicates(key)
+
         found = extract.entries(extract.annotate_blocks(extract.entry_nodes(batch)))
-        # Entries of this batch are parsed once, written, and read back from
-        # the committed folder below with all earlier batches.
-        state.write_batch(found.select(*ENTRY_COLUMNS), entries_root, batch_id)
-        touched = batch.select("page_id").distinct()
-        all_snaps = state.read_batches(spark, snaps_root, SNAPSHOT_DDL, batch_id).drop(state.BATCH)
-        all_entries = (state.read_batches(spark, entries_root, ENTRY_DDL, batch_id)
-                       .drop(state.BATCH).dropDuplicates(["snapshot_id", "seq"]))
-        page_snaps = all_snaps.join(touched, "page_id", "left_semi")
-        page_entries = all_entries.join(touched, "page_id", "left_semi")
+        page_snaps = with_earlier(snaps, batch.select("snapshot_id", "page_id", "fetched_at"), ["snapshot_id"]).persist()
+        page_entries = with_earlier(shown, found.select(*ENTRY_COLUMNS), ["snapshot_id", "seq"]).persist()
         fresh = snapshots.new_entries(page_entries, snapshots.snapshot_successors(page_snaps))
-        state.write_batch(fresh.select(*NEW_ENTRY_COLUMNS), out_root, batch_id)
-        state.write_batch(touched, marks_root, batch_id)
-        batch.unpersist()
+        state.BucketTable(spark, f"{root}/new_entries", NEW_ENTRY_DDL).replace(pages, fresh, batch_id)
+        shown.replace(pages, page_entries, batch_id)
+        snaps.replace(pages, page_snaps, batch_id)
+        for cached in (page_entries, page_snaps, pages, batch):
+            cached.unpersist()
     return sink
 
 
@@ -77,49 +71,33 @@ def run_new_entries(spark: SparkSession, source: str, work_dir: str,
 
 
 def current_new_entries(spark: SparkSession, root: str) -> DataFrame:
-    """New-entry rows of every page as of the latest batch that rewrote the page."""
-    marks = state.read_batches(spark, f"{root}/rewritten_pages", MARK_DDL)
-    latest = marks.groupBy("page_id").agg(F.max(state.BATCH).alias(state.BATCH))
-    rows = state.read_batches(spark, f"{root}/new_entries", NEW_ENTRY_DDL)
-    current = rows.join(latest, ["page_id", state.BATCH], "left_semi")
-    return current.select(*NEW_ENTRY_COLUMNS)
+    """New-entry rows of every page as of the latest batch that touched it."""
+    return state.BucketTable(spark, f"{root}/new_entries", NEW_ENTRY_DDL).read().select(*NEW_ENTRY_COLUMNS)
 
 
 # ------------------------------------------------------------ page refresh
-STORED_NOTES_DDL = ("date date, release_type string, description string, hyperlink string, "
-                    "product string, pos int, snapshot_id long, page_id long")
+STORED_NOTES_DDL = ("date date, release_type string, description string, hyperlink string, product string, "
+                    "page_id long, pos int")
 
 
 def page_refresh_sink(root: str, manifest: DataFrame, on_written=None):
-    newest_root, notes_root = f"{root}/newest", f"{root}/notes"
-    quarantine_root = f"{root}/quarantine"
-
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        newest = state.BucketTable(spark, f"{root}/newest", SNAPSHOT_DDL)
         batch = batch.persist()
-        seen = state.read_batches(spark, newest_root, SNAPSHOT_DDL, batch_id - 1).drop(state.BATCH)
-        before = snapshots.newest_snapshot_keys(seen)
-        in_batch = snapshots.newest_snapshot_keys(batch)
-        newer = (in_batch.join(before.select("page_id", F.struct("fetched_at", "snapshot_id")
-                                             .alias("_old")), "page_id", "left")
-                 .where(F.col("_old").isNull() |
-                        (F.struct("fetched_at", "snapshot_id") > F.col("_old")))
-                 .select("page_id", "snapshot_id", "fetched_at"))
-        state.write_batch(newer, newest_root, batch_id)
-        winners = newer.join(manifest.select("page_id", "product", "url"), "page_id", "inner")
-        pages = (batch.select("snapshot_id", "html")
-                 .join(winners.select("snapshot_id", "page_id", "fetched_at", "product", "url"),
-                       "snapshot_id", "inner").select(*extract.PAGE_COLUMNS))
-        annotated = extract.blocks_and_markers(
-            extract.annotate_blocks(extract.entry_nodes(pages))).persist()
-        state.write_batch(extract.quarantine(annotated), quarantine_root, batch_id)
-        found = extract.entries(annotated)
-        rows = found.select("date", "release_type", "description", "hyperlink", "product",
-                            F.col("seq").cast("int").alias("pos"), "snapshot_id", "page_id")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("page_id").parquet(notes_root))
-        annotated.unpersist()
-        batch.unpersist()
+        arrived = snapshots.newest_snapshot_keys(batch).persist()
+        before = newest.read(batch_id, newest.touched(arrived)).select(
+            "page_id", F.struct("fetched_at", "snapshot_id").alias("old"))
+        newer = arrived.join(before, "page_id", "left").where(
+            F.col("old").isNull() | (F.struct("fetched_at", "snapshot_id") > F.col("old"))).drop("old").persist()
+        listed = newer.join(manifest.select("page_id", "product", "url"), "page_id", "inner")
+        blocks = extract.blocks_and_markers(extract.annotate_blocks(snapshots.chosen_nodes(batch, listed))).persist()
+        state.write_batch(extract.quarantine(blocks), f"{root}/quarantine", batch_id)
+        notes = snapshots.entries_as_notes(extract.entries(blocks))
+        state.BucketTable(spark, f"{root}/notes", STORED_NOTES_DDL).replace(newer, notes, batch_id)
+        newest.replace(newer, newer, batch_id)
+        for cached in (blocks, newer, arrived, batch):
+            cached.unpersist()
         if on_written is not None:
             on_written(batch_id)
     return sink
@@ -127,12 +105,7 @@ def page_refresh_sink(root: str, manifest: DataFrame, on_written=None):
 
 def stored_notes(spark: SparkSession, root: str) -> DataFrame:
     """The notes table: each page's rows from its newest snapshot seen so far."""
-    newest = snapshots.newest_snapshot_keys(
-        state.read_batches(spark, f"{root}/newest", SNAPSHOT_DDL).drop(state.BATCH))
-    files = state.read_folder(spark, f"{root}/notes", STORED_NOTES_DDL)
-    current = files.join(newest.select("page_id", "snapshot_id"), ["page_id", "snapshot_id"],
-                         "left_semi")
-    return store.conform(current, NOTES)
+    return store.conform(state.BucketTable(spark, f"{root}/notes", STORED_NOTES_DDL).read(), NOTES)
 
 
 def run_page_refresh(spark: SparkSession, source: str, manifest: DataFrame, work_dir: str,

@@ -74,3 +74,11 @@ def test_export_keeps_odd_product_codes(spark, scratch_dir):
     store.export_by_product(df, f"{scratch_dir}/out")
     back = store.read_export(spark, f"{scratch_dir}/out", df.schema)
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_a_later_model_set_leaves_earlier_results_readable(spark, scratch_dir):
+    numbers = spark.range(5)
+    store.save_models(numbers, f"{scratch_dir}/models")
+    first = store.load_models(spark, f"{scratch_dir}/models", "id long")
+    store.save_models(numbers.where("id > 2"), f"{scratch_dir}/models")
+    assert first.count() == 5 and store.load_models(spark, f"{scratch_dir}/models", "id long").count() == 2

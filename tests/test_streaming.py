@@ -2,15 +2,19 @@
 
 import os
 import time
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from notecast.operators import cadence
+from notecast.models import gap_models
+from notecast.operators import cadence, forecast_select
 from notecast.plans import extraction_jobs, notes_jobs, storage_jobs, streaming_jobs
+from notecast.plans.folders import state_dir
 from notecast.schemas import NOTES
-from notecast.streaming import gap_stream, snapshot_streams
+from notecast.sources import store
+from notecast.streaming import gap_stream, snapshot_streams, state
 
 
 def write_chunks(src_file: str, out_dir: str, parts: int, start: int = 0, stop: int | None = None):
@@ -71,6 +75,15 @@ def test_refresh_on_arrival_chains_forecast(spark, sf001, scratch_dir):
     assert first
     again = streaming_jobs.refresh_on_arrival(spark, tables, root, as_of="2026-12-01")
     assert sorted(again.collect()) == sorted(first)
+    # Without new pages the stored models still answer by the parameters of each call.
+    earlier = max(r.match_date for r in first) - timedelta(days=10)
+    for other in (dict(as_of=str(earlier)), dict(as_of="2026-12-01", days=2, horizon=3, level=0.5)):
+        found = streaming_jobs.refresh_on_arrival(spark, tables, root, **other)
+        models = store.load_models(spark, f"{state_dir(spark, tables, 'arrival_forecast', root)}/models", gap_models.MODEL_DDL)
+        points = gap_models.forecast_from_models(models, other.get("horizon", 10), other.get("level", 0.8))
+        expected = forecast_select.select_next(points, other["as_of"], other.get("days", 7)).collect()
+        assert sorted(found.collect()) == sorted(expected) != sorted(first)
+        assert all(r.match_date < date.fromisoformat(other["as_of"]) + timedelta(days=other.get("days", 7)) for r in expected)
 
 
 STREAMS = {
@@ -125,3 +138,20 @@ def test_page_refresh_replays_a_failed_batch(spark, sf001, scratch_dir):
     batch = storage_jobs.release_timeline_refresh(spark, sf001, root=f"{scratch_dir}/batch")
     cols = ["date", "release_type", "description", "hyperlink", "product", "page_id"]
     assert bag(notes, cols) == bag(batch, cols)
+
+
+def test_a_batch_reads_only_the_buckets_it_touches(spark, scratch_dir):
+    table = state.BucketTable(spark, f"{scratch_dir}/table", "page_id long, value string", buckets=8)
+    pages = spark.range(400).withColumnRenamed("id", "page_id")
+    table.replace(pages, pages.withColumn("value", F.lit("first")), 0)
+    one = pages.where("page_id = 7")
+    for batch_id in range(1, 5):
+        rows, _ = table.slots(batch_id, table.touched(one))
+        assert 0 < rows.count() <= 2 * 100  # two slots of one bucket, however many batches came before
+        table.replace(one, one.withColumn("value", F.lit(f"batch {batch_id}")), batch_id)
+    table.replace(one, one.withColumn("value", F.lit("again")), 4)  # a replay replaces what it wrote
+    found = {r.page_id: r.value for r in table.read().collect()}
+    assert found == {**dict.fromkeys(range(400), "first"), 7: "again"}
+    assert {r.value for r in table.read(4).where("page_id = 7").collect()} == {"batch 3"}
+    table.replace(pages, pages.withColumn("value", F.lit("")).limit(0), 5)
+    assert table.read().count() == 0
