@@ -1,16 +1,16 @@
-"""Per-series ARIMA fitting with NumPy: the body of one product's model task.
+"""ARIMA models of daily series with NumPy, for the tasks that hold the series.
 
-Spark cleans each product's daily gap series, takes its seasons off and decides
-how often to difference it; what is left is fitted here, one product at a time
-and bounded by the days it spans.
+Each series is already clean, without its seasons, and comes with the number of
+times to difference it.
 
 Method (published building blocks):
 
 * order: exhaustive search on the corrected AIC over p + q <= 5
-  (Hyndman and Khandakar, 2008);
-* estimation: Hannan-Rissanen regression (1982) refined by conditional
-  least squares with Gauss-Newton steps; non-stationary or non-invertible
-  fits are rejected;
+  (Hyndman and Khandakar, 2008), with the regressions of Hannan and Rissanen
+  (1982) for all orders and series of a batch solved together;
+* estimation: the chosen order's regression refined by conditional least
+  squares with Gauss-Newton steps; non-stationary or non-invertible fits are
+  rejected;
 * forecast: recursive means, standard errors from the psi weights
   (Box and Jenkins, 1970).
 """
@@ -101,13 +101,13 @@ def long_ar_residuals(x: np.ndarray, constant: bool) -> tuple[np.ndarray, int]:
     return e, long_p
 
 
-def hannan_rissanen(x: np.ndarray, p: int, q: int, constant: bool, long_ar=None):
+def hannan_rissanen(x: np.ndarray, p: int, q: int, constant: bool):
     """Initial (phi, theta, c) from a long autoregression and one regression."""
     n = len(x)
     start = max(p, q)
     e = None
     if q:
-        e, long_p = long_ar if long_ar is not None else long_ar_residuals(x, constant)
+        e, long_p = long_ar_residuals(x, constant)
         start = max(start, long_p + q)
     if n - start < p + q + 3:
         return None
@@ -172,16 +172,11 @@ class ArmaFit:
     resid: np.ndarray = field(repr=False)
 
 
-def fit_arma(x: np.ndarray, p: int, q: int, constant: bool,
-             n_eval: int | None = None, refine: bool = True, long_ar=None) -> ArmaFit | None:
-    """Fit one ARMA(p, q) to an already differenced series; None when it fails.
-
-    The likelihood is evaluated on the last ``n_eval`` residuals, so that
-    candidates of different orders are scored on the same observations.
-    """
+def fit_arma(x: np.ndarray, p: int, q: int, constant: bool) -> ArmaFit | None:
+    """Fit one ARMA(p, q) to an already differenced series; None when it fails."""
     if len(x) < p + q + 4:
         return None
-    init = hannan_rissanen(x, p, q, constant, long_ar)
+    init = hannan_rissanen(x, p, q, constant)
     if init is None:
         return None
     phi, theta, c = init
@@ -190,44 +185,87 @@ def fit_arma(x: np.ndarray, p: int, q: int, constant: bool,
         phi, theta = phi * 0.5, theta * 0.5
         if not (_stationary(phi) and _invertible(theta)):
             return None
-    if refine:
-        phi, theta, c, r = conditional_least_squares(x, phi, theta, c, constant)
-    else:
-        r = residuals(x.copy(), phi, theta, c)
-    scored = r if n_eval is None else r[-n_eval:]
-    m = len(scored)
+    phi, theta, c, r = conditional_least_squares(x, phi, theta, c, constant)
+    m = len(r)
     if m <= 0:
         return None
-    sigma2 = float(scored @ scored) / m
+    sigma2 = float(r @ r) / m
     k = p + q + (1 if constant else 0) + 1
-    if sigma2 <= 1e-300:
-        loglik = 1e12
-    else:
-        loglik = -0.5 * m * (math.log(2 * math.pi * sigma2) + 1.0)
+    loglik = -0.5 * m * (math.log(2 * math.pi * sigma2) + 1.0) if sigma2 > 1e-300 else 1e12
     aicc = -2 * loglik + 2 * k + (2 * k * (k + 1) / (m - k - 1) if m - k - 1 > 0 else math.inf)
-    return ArmaFit(p, q, np.asarray(phi, float), np.asarray(theta, float), float(c), sigma2,
-                   float(aicc), r)
+    return ArmaFit(p, q, np.asarray(phi, float), np.asarray(theta, float), float(c), sigma2, float(aicc), r)
+
+
+def orders(max_order: int) -> list[tuple[int, int]]:
+    """All (p, q) with p + q <= max_order."""
+    return [(p, q) for p in range(max_order + 1) for q in range(max_order + 1 - p)]
 
 
-def order_search(x: np.ndarray, constant: bool, max_order: int = 5):
-    """The order (p, q) with the lowest AICc of all with p + q <= max_order.
+def moments(x: np.ndarray, constant: bool, max_order: int) -> tuple[int, np.ndarray]:
+    """Number of days, and sums of products of the columns that all orders regress on.
 
-    Candidates are scored with their Hannan-Rissanen estimates (two least
-    squares regressions each); only the chosen order is then refined by
-    conditional least squares. Returns (best fit or None, list of
-    (p, q, aicc) of every candidate).
+    The columns are a constant, ``max_order`` lags of the series, as many lags of
+    the residuals of a long autoregression (Hannan and Rissanen's second step),
+    and last the series itself.
     """
-    # Score every candidate on the same trailing observations; the first
-    # residuals of a conditional fit depend on zero start values.
-    n_eval = max(len(x) - (2 * max_order + 10), min(len(x), 3))
-    long_ar = long_ar_residuals(x, constant) if len(x) > 8 else None
-    fits = {(p, q): fit_arma(x, p, q, constant, n_eval, refine=False, long_ar=long_ar)
-            for p in range(max_order + 1) for q in range(max_order + 1 - p)}
-    log = [(p, q, math.inf if fit is None else fit.aicc) for (p, q), fit in fits.items()]
-    p, q, aicc = min(log, key=lambda row: row[2])
-    if math.isinf(aicc):
-        return fits[p, q], log
-    return fit_arma(x, p, q, constant, n_eval, refine=True, long_ar=long_ar) or fits[p, q], log
+    size = 2 * max_order + 2
+    if len(x) <= 8:
+        return 0, np.zeros((size, size))
+    e, long_p = long_ar_residuals(x, constant)
+    start = long_p + max_order
+    if start >= len(x):
+        return 0, np.zeros((size, size))
+    columns = np.column_stack([np.ones(len(x) - start), _lagged(x, max_order, start), _lagged(e, max_order, start), x[start:]])
+    return len(columns), columns.T @ columns
+
+
+def order_scores(days: np.ndarray, products: np.ndarray, p: np.ndarray, q: np.ndarray, constant: np.ndarray,
+                 max_order: int) -> np.ndarray:
+    """Corrected AIC of orders ``p`` and ``q``, one for each row of ``moments``, solved all at once."""
+    lag = np.arange(max_order)
+    used = np.column_stack([constant, lag < p[:, None], lag < q[:, None]])
+    scale = np.sqrt(np.maximum(np.einsum("ijj->ij", products), 1e-300))
+    scaled = products / scale[:, :, None] / scale[:, None, :]
+    # Columns that an order does not use are cut off and solve to zero.
+    system = np.where(used[:, :, None] & used[:, None, :], scaled[:, :-1, :-1], 0.0)
+    at = np.arange(system.shape[1])
+    system[:, at, at] = np.where(used, system[:, at, at] + 1e-10, 1.0)
+    target = np.where(used, scaled[:, :-1, -1], 0.0)
+    found = np.linalg.solve(system, target[:, :, None])[:, :, 0]
+    rest = np.maximum(1 - (found * target).sum(1), 1e-15) * products[:, -1, -1]
+    k = p + q + constant + 1
+    free = days - k - 1
+    enough = free > 1
+    with np.errstate(divide="ignore", invalid="ignore"):
+        score = days * (np.log(2 * np.pi * rest / days) + 1) + 2 * k + 2 * k * (k + 1) / free
+    return np.where(enough & np.isfinite(score), score, np.inf)
+
+
+def searches(series: list[np.ndarray], constant: list[bool], max_order: int = 5) -> np.ndarray:
+    """The scores of all orders (columns) for each series (rows)."""
+    every = orders(max_order)
+    if not series:
+        return np.zeros((0, len(every)))
+    days, products = zip(*(moments(x, c, max_order) for x, c in zip(series, constant)))
+    p, q = np.tile(np.array(every).T, len(series))
+    return order_scores(*(np.repeat(np.array(part), len(every), axis=0) for part in (days, products)), p, q,
+                        np.repeat(constant, len(every)), max_order).reshape(len(series), -1)
+
+
+def best_fits(series: list[np.ndarray], constant: list[bool], max_order: int = 5) -> list[ArmaFit | None]:
+    """For each series the model of the best order that yields a stationary and invertible one, refined."""
+    every = orders(max_order)
+    found = []
+    for x, c, scores in zip(series, constant, searches(series, constant, max_order)):
+        ranked = (every[i] for i in np.argsort(scores, kind="stable") if np.isfinite(scores[i]))
+        found.append(next(filter(None, (fit_arma(x, p, q, c) for p, q in ranked)), None))
+    return found
+
+
+def order_search(x: np.ndarray, constant: bool, max_order: int = 5) -> tuple[ArmaFit | None, list[tuple[int, int, float]]]:
+    """One series' best model, and (p, q, score) of every order."""
+    log = [(*order, float(score)) for order, score in zip(orders(max_order), searches([x], [constant], max_order)[0])]
+    return best_fits([x], [constant], max_order)[0], log
 
 
 # ----------------------------------------------------------------- forecast

@@ -5,21 +5,23 @@ series (no Python): order (0,0,0) forecasts the series mean with its
 population standard deviation; order (0,1,0) without drift forecasts the
 last value with a standard error growing as the square root of the step.
 
-The automatic model prepares each product's daily series in Spark
-(``notecast.models.series_parts``) and fits one ARIMA to what is left of it
-with ``applyInPandas``, one product per call (``notecast.models.arima``). A
-model row stores the chosen orders, coefficients and the forecast mean and
-standard-error paths up to the trained horizon, so forecasting later is a
-JVM-side ``posexplode`` with no Python at all.
+The automatic model gathers each product's daily series into one row
+(``notecast.models.series_parts``), and tasks fit one ARIMA to each, many
+products at a time (``notecast.models.arima``). A model row stores the chosen
+orders, coefficients and the forecast mean and standard-error paths up to the
+trained horizon, so forecasting later is a JVM-side ``posexplode`` with no
+Python at all.
 """
 
 from __future__ import annotations
 
-import math
+import datetime as dt
+from collections.abc import Iterable
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,82 +145,73 @@ FROM ({stats}) s, range(1, {horizon} + 1) t(h)
 
 
 # ------------------------------------------------------------ automatic fit
-def by_product(grid: DataFrame) -> DataFrame:
-    """The daily grid hash-partitioned by product across every task slot.
-
-    Model fitting is Python-bound, so the per-product groups are spread over
-    four partitions per task slot (uneven series lengths balance out); a fixed
-    partition count
-    also stops adaptive execution from coalescing the small (in bytes) but
-    compute-heavy groups into a single task. The following ``groupBy`` reuses
-    this partitioning without another exchange.
-    """
-    return grid.select("product", "date", "value", "observed").repartition(
-        model_partitions(grid.sparkSession), "product")
+def model_partitions(spark) -> int:
+    return series_parts.partitions_for(spark)
 
 
-def model_partitions(spark) -> int:
-    """Partitions for Python-bound per-product stages: four per task slot."""
-    return max(4 * spark.sparkContext.defaultParallelism,
-               int(spark.conf.get("spark.sql.shuffle.partitions")))
+def stationary(series: series_parts.Series) -> np.ndarray:
+    return np.diff(series.adjusted, n=series.d)
+
+
+def steady(series: series_parts.Series) -> bool:
+    return len(series.value) < 3 or np.ptp(series.value) == 0
 
 
-def product_rows(grid: DataFrame, clean: bool = True, seasonal: bool = True) -> DataFrame:
-    """One row per product with its prepared series, spread over every task slot."""
-    return series_parts.product_series(series_parts.series_parts(by_product(grid), clean, seasonal))
+def fit_all(some: list[series_parts.Series], max_order: int = 5) -> list[arima.ArmaFit | None]:
+    """The best model of each series; the orders of all are scored together."""
+    moving = [series for series in some if not steady(series)]
+    fits = arima.best_fits([stationary(s) for s in moving], [s.d <= 1 for s in moving], max_order)
+    found = dict(zip(map(id, moving), fits))
+    return [found.get(id(series)) for series in some]
 
 
-def fit_series(row, horizon: int, max_order: int = 5):
-    """(model row fields, fit or None) of one product's prepared series.
+def model_row(series: series_parts.Series, fit: arima.ArmaFit | None, horizon: int) -> dict:
+    """A product's model with its forecast paths.
 
     The innovation variance behind the intervals is the larger of the fit's
     and the mean squared one-step error on observed days only: interpolated
     days are smooth and would otherwise make the intervals too narrow at the
     days that matter.
     """
-    y, adjusted, d = np.asarray(row.value, float), np.asarray(row.adjusted, float), int(row.d)
-    n = len(y)
-    steady = n < 3 or np.ptp(y) == 0
-    fit = None
-    if not steady:
-        fit, _ = arima.order_search(np.diff(adjusted, n=d), constant=d <= 1, max_order=max_order)
+    y, n = series.value, len(series.value)
+    row = dict(product=series.product, last_date=day(series.first_day + n - 1), step_days=1, n_points=n,
+               n_observed=int(series.observed.sum()), horizon=horizon)
     if fit is None:
         sigma = float(y.std())
-        status = "too_short" if n < 3 else "constant" if steady else "fallback_mean"
-        return dict(status=status, p=0, d=0, q=0, ar=[], ma=[], constant=None, sigma2=sigma * sigma, aicc=None,
-                    seasonal_periods=[], seasonal_strengths=[], mean=[float(y.mean())] * horizon,
-                    se=[sigma] * horizon, seasonal=[0.0] * horizon), None
-    mean, se = arima.forecast_arima(adjusted, d, fit, horizon)
+        status = "too_short" if n < 3 else "constant" if steady(series) else "fallback_mean"
+        return row | dict(status=status, p=0, d=0, q=0, ar=[], ma=[], constant=None, sigma2=sigma * sigma, aicc=None,
+                          seasonal_periods=[], seasonal_strengths=[], mean=[float(y.mean())] * horizon,
+                          se=[sigma] * horizon, seasonal=[0.0] * horizon)
+    mean, se = arima.forecast_arima(series.adjusted, series.d, fit, horizon)
     sigma2 = fit.sigma2
-    at_observed = fit.resid[np.asarray(row.observed, bool)[n - len(fit.resid):]]
+    at_observed = fit.resid[series.observed[n - len(fit.resid):]]
     if sigma2 > 0 and len(at_observed) >= 3:
         sigma2 = max(sigma2, float(at_observed @ at_observed) / len(at_observed))
         se = se * np.sqrt(sigma2 / fit.sigma2)
-    kept = [p for p in series_parts.PERIODS if np.any(getattr(row, f"season_{p}"))]
-    # A season goes on as it was one period before.
-    seasonal = sum((np.asarray(getattr(row, f"season_{p}"))[n - p + np.arange(horizon) % p] for p in kept),
-                   np.zeros(horizon))
-    return dict(status="ok", p=fit.p, d=d, q=fit.q, ar=fit.phi.tolist(), ma=fit.theta.tolist(), constant=fit.c,
-                sigma2=sigma2, aicc=fit.aicc, seasonal_periods=kept,
-                seasonal_strengths=[float(getattr(row, f"strength_{p}")) for p in kept],
-                mean=(mean + seasonal).tolist(), se=se.tolist(), seasonal=seasonal.tolist()), fit
+    kept = [season for season in series.seasons if season.kept]
+    ahead = series.first_day + n + np.arange(horizon)
+    seasonal = sum((season.effects[ahead % season.period] for season in kept), np.zeros(horizon))
+    return row | dict(status="ok", p=fit.p, d=series.d, q=fit.q, ar=fit.phi.tolist(), ma=fit.theta.tolist(),
+                      constant=fit.c, sigma2=sigma2, aicc=fit.aicc, seasonal_periods=[s.period for s in kept],
+                      seasonal_strengths=[s.strength for s in kept], mean=(mean + seasonal).tolist(), se=se.tolist(),
+                      seasonal=seasonal.tolist())
 
 
-def fit_prepared(rows: DataFrame, max_order: int = 5) -> DataFrame:
-    """One model per row of ``product_rows``; the column ``horizon`` tells how many steps to train for."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = next(pdf.itertuples(index=False))
-        model, _ = fit_series(row, int(row.horizon), max_order)
-        return pd.DataFrame([dict(product=row.product, last_date=row.last_date, step_days=1, n_points=len(row.value),
-                                  n_observed=int(np.sum(row.observed)), horizon=row.horizon, **model)])
+def day(number: int) -> dt.date:
+    return dt.date(1970, 1, 1) + dt.timedelta(days=number)
 
-    return rows.groupBy("product").applyInPandas(run, MODEL_DDL)
 
+def fit_models(grid: DataFrame, horizon: int = TRAINED_HORIZON, clean: bool = True, seasonal: bool = True,
+               max_order: int = 5, horizons: DataFrame | None = None) -> DataFrame:
+    """One automatically chosen ARIMA model row per product of the daily grid.
 
-def fit_models(grid: DataFrame, horizon: int = TRAINED_HORIZON, clean: bool = True,
-               seasonal: bool = True, max_order: int = 5) -> DataFrame:
-    """One automatically chosen ARIMA model row per product of the daily grid."""
-    return fit_prepared(product_rows(grid, clean, seasonal).withColumn("horizon", F.lit(horizon)), max_order)
+    ``horizons`` (``product``, ``horizon``) may train each product for as many
+    steps as it needs, and leaves out those it does not name.
+    """
+    def fit(some: list[series_parts.Series]) -> Iterable[dict]:
+        return (model_row(series, found, series.horizon or horizon) for series, found in zip(some, fit_all(some, max_order)))
+
+    return series_parts.by_series(grid, fit, MODEL_DDL, clean, seasonal, horizons)
 
 
 EXPLAIN_DDL = ("product string, time_series_timestamp timestamp_ntz, time_series_type string, "
@@ -236,49 +229,60 @@ def explain_forecast(grid: DataFrame, horizon: int = FORECAST_HORIZON, level: fl
     """
     z = z_value(level)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = next(pdf.itertuples(index=False))
-        model, fit = fit_series(row, horizon)
-        y, adjusted, cleaned = (np.asarray(a, float) for a in (row.value, row.adjusted, row.cleaned))
-        n = len(y)
-        if fit is None:
-            trend, season, spike = np.full(n, y.mean()), np.zeros(n), np.zeros(n)
-        else:
-            fitted = arima.one_step_fitted(adjusted, int(row.d), fit)
-            trend = np.where(np.isnan(fitted), adjusted, fitted)
-            season, spike = cleaned - adjusted, y - cleaned
-        mean, se, ahead = (np.asarray(model[k], float) for k in ("mean", "se", "seasonal"))
-        unknown, none = np.full(n, np.nan), np.zeros(horizon)
-        return pd.DataFrame({
-            "product": row.product,
-            "time_series_timestamp": pd.date_range(row.first_date, periods=n + horizon, unit="us"),
-            "time_series_type": ["history"] * n + ["forecast"] * horizon,
-            "time_series_data": np.concatenate((y, mean)), "standard_error": np.concatenate((unknown, se)),
-            "prediction_interval_lower_bound": np.concatenate((unknown, mean - z * se)),
-            "prediction_interval_upper_bound": np.concatenate((unknown, mean + z * se)),
-            "confidence_level": np.concatenate((unknown, np.full(horizon, level))),
-            "trend": np.concatenate((trend, mean - ahead)), "seasonal": np.concatenate((season, ahead)),
-            "spike": np.concatenate((spike, none)), "residual": np.concatenate((y - trend - season - spike, none))})
-
-    return product_rows(grid).groupBy("product").applyInPandas(run, EXPLAIN_DDL)
-
-
-ORDER_DDL = "product string, d int, p int, q int, aicc double, chosen boolean"
+    def explain(some: list[series_parts.Series]) -> Iterable[dict]:
+        for series, fit in zip(some, fit_all(some)):
+            y, n = series.value, len(series.value)
+            if fit is None:
+                trend, season, spike = np.full(n, y.mean()), np.zeros(n), np.zeros(n)
+            else:
+                fitted = arima.one_step_fitted(series.adjusted, series.d, fit)
+                trend = np.where(np.isnan(fitted), series.adjusted, fitted)
+                season, spike = series.cleaned - series.adjusted, y - series.cleaned
+            start = dt.datetime.combine(day(series.first_day), dt.time())
+            for i, parts in enumerate(zip(y.tolist(), trend.tolist(), season.tolist(), spike.tolist())):
+                value, *rest = parts
+                yield dict(zip(("trend", "seasonal", "spike"), rest), product=series.product, residual=value - sum(rest),
+                           time_series_timestamp=start + dt.timedelta(days=i), time_series_type="history",
+                           time_series_data=value)
+            model = model_row(series, fit, horizon)
+            for i, (mean, se, season) in enumerate(zip(model["mean"], model["se"], model["seasonal"])):
+                yield dict(product=series.product, time_series_timestamp=start + dt.timedelta(days=n + i),
+                           time_series_type="forecast", time_series_data=mean, standard_error=se,
+                           prediction_interval_lower_bound=mean - z * se, prediction_interval_upper_bound=mean + z * se,
+                           confidence_level=level, trend=mean - season, seasonal=season, spike=0.0, residual=0.0)
+
+    return series_parts.by_series(grid, explain, EXPLAIN_DDL)
 
 
 def order_search(grid: DataFrame, max_order: int = 5) -> DataFrame:
-    """Every order (p, q) with p + q <= max_order and its AICc per product, the best flagged."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        row = next(pdf.itertuples(index=False))
-        scores = []
-        if len(row.value) >= 3 and np.ptp(row.value) > 0:
-            _, scores = arima.order_search(np.diff(row.adjusted, n=int(row.d)), constant=row.d <= 1,
-                                           max_order=max_order)
-        return pd.DataFrame([(row.product, row.d, p, q, aicc if math.isfinite(aicc) else None, False)
-                             for p, q, aicc in scores], columns=["product", "d", "p", "q", "aicc", "chosen"])
+    """Every order (p, q) with p + q <= max_order and its AICc per product, the best flagged.
+
+    All orders of a product are regressions on parts of the same columns, so its
+    series is reduced to their products once. Each order is then a row of its own
+    with the part that it needs, and rows of any products are solved together.
+    """
+    def reduced(some: list[series_parts.Series]) -> Iterable[dict]:
+        for series in some:
+            if not steady(series):
+                days, products = arima.moments(stationary(series), series.d <= 1, max_order)
+                yield dict(product=series.product, d=series.d, days=days, products=products.ravel().tolist())
+
+    moments = series_parts.by_series(grid, reduced, "product string, d int, days long, products array<double>")
+    orders = F.array(*(F.struct(F.lit(p).alias("p"), F.lit(q).alias("q")) for p, q in arima.orders(max_order)))
+    candidates = moments.withColumn("order", F.explode(orders)).select("product", "d", "order.*", "days", "products")
+
+    def score(batches):
+        for batch in batches:
+            if batch.num_rows:
+                p, q, days, constant = (np.asarray(c) for c in (batch.column("p"), batch.column("q"), batch.column("days"),
+                                                                pc.less_equal(batch.column("d"), 1)))
+                products = batch.column("products").flatten().to_numpy().reshape(len(p), 2 * max_order + 2, -1)
+                aicc = arima.order_scores(days, products, p, q, constant, max_order)
+                yield pa.RecordBatch.from_arrays([*map(batch.column, ("product", "d", "p", "q")),
+                                                  pa.array(aicc, mask=~np.isfinite(aicc))], ["product", "d", "p", "q", "aicc"])
 
     best = F.row_number().over(Window.partitionBy("product").orderBy(F.col("aicc").asc_nulls_last(), "p", "q")) == 1
-    return product_rows(grid).groupBy("product").applyInPandas(run, ORDER_DDL).withColumn(
+    return candidates.mapInArrow(score, "product string, d int, p int, q int, aicc double").withColumn(
         "chosen", best & F.col("aicc").isNotNull())
 
 
@@ -290,7 +294,7 @@ def backtest(grid: DataFrame, holdout: int = 10, level: float = CONFIDENCE_LEVEL
     """
     product = Window.partitionBy("product")
     from_end = product.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = by_product(grid).withColumns({
+    marked = grid.repartition(model_partitions(grid.sparkSession), "product").withColumns({
         "known": F.count_if("observed").over(product), "later": F.count_if("observed").over(from_end)})
     marked = marked.withColumn("trained", F.col("later") > holdout)
     marked = marked.withColumn("train_end", F.max(F.when(F.col("trained"), F.col("date"))).over(product)).withColumn(
@@ -298,7 +302,7 @@ def backtest(grid: DataFrame, holdout: int = 10, level: float = CONFIDENCE_LEVEL
     usable = marked.where(F.col("known") >= holdout + 3)
     train = usable.where("trained")
     ahead = train.groupBy("product").agg(F.first("horizon").alias("horizon"), F.max_by("value", "date").alias("naive"))
-    models = fit_prepared(product_rows(train).join(ahead, "product"))
+    models = fit_models(train.select(*grid.columns), horizons=ahead)
     steps = models.select("product", "status", F.posexplode(F.arrays_zip("mean", "se")).alias("i", "m"), "last_date")
     held = usable.where("observed AND NOT trained").select("product", "date", "value", "train_end")
     scored = (steps.withColumn("date", F.date_add("last_date", F.col("i") + 1)).join(held, ["product", "date"])

@@ -1,17 +1,22 @@
-"""Preparing each product's daily gap series for its model, in Spark.
+"""Preparing each product's daily gap series for its model.
 
-Spikes are replaced first, then weekly and yearly patterns are taken off if
-they are strong, and a stationarity test decides how often the rest has to be
-differenced. All steps are windows by product over one row per day; only the
-last gathers a product's days into arrays, bounded by the days it spans.
+Spark gathers a product's days once, bounded by the days it spans, and deals
+products over all tasks. There, spikes are replaced, weekly and yearly patterns
+are taken off if they are strong, and a stationarity test decides how often the
+rest has to be differenced. Each step is a few operations on whole arrays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
-from notecast.operators.cadence import clean_spikes
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Days of a season; odd, so that a centred average weighs all its days alike.
 PERIODS = (7, 365)
@@ -21,117 +26,147 @@ KEPT_STRENGTH = 0.64
 KPSS_CRITICAL = 0.463
 
 
-def _windows():
-    """A product's days: all of them, in time order, and up to each day."""
-    product = Window.partitionBy("product")
-    in_time = product.orderBy("date")
-    return product, in_time, in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+@dataclass
+class Season:
+    period: int
+    strength: float
+    effects: np.ndarray  # by day number since 1970 modulo the period
+    kept: bool
+
+
+@dataclass
+class Series:
+    """One product's days and what was found in them."""
+
+    product: str
+    first_day: int  # since 1970
+    value: np.ndarray
+    observed: np.ndarray
+    cleaned: np.ndarray
+    adjusted: np.ndarray  # cleaned, without the seasons that are kept
+    seasons: list[Season]
+    kpss: list[float]
+    horizon: int | None = None
+
+    @property
+    def d(self) -> int:
+        """How often to difference: the first order that passes the test, at most 2."""
+        return next((i for i in (0, 1) if self.kpss[i] < KPSS_CRITICAL), 2)
+
+
+def without_spikes(value: np.ndarray, k: int = 3, t: float = 3.0) -> np.ndarray:
+    """Values further than ``t`` deviations from the median of the days around them, replaced by it."""
+    near = np.lib.stride_tricks.sliding_window_view(np.pad(value, k, constant_values=np.nan), 2 * k + 1)
+    days = np.minimum(np.minimum(np.arange(len(value)), np.arange(len(value))[::-1]) + k + 1, min(len(value), 2 * k + 1))
+    if len(value) <= 2 * k:
+        days = np.count_nonzero(~np.isnan(near), axis=1)
+
+    def middle(rows: np.ndarray) -> np.ndarray:  # missing days sort last
+        ordered, at = np.sort(rows, axis=1), np.arange(len(rows))
+        return (ordered[at, (days - 1) // 2] + ordered[at, days // 2]) / 2
+
+    median = middle(near)
+    spread = middle(np.abs(near - median[:, None]))
+    return np.where(np.abs(value - median) > t * 1.4826 * spread, median, value)
+
+
+def find_season(series: np.ndarray, first_day: int, period: int, threshold: float) -> Season | None:
+    """The mean distance from the trend by place in the season; None for series shorter than two seasons."""
+    n, half = len(series), period // 2
+    if n <= 2 * period:
+        return None
+    total = np.append(0.0, np.cumsum(series))
+    off = series[half:n - half] - (total[period:] - total[:n - period + 1]) / period
+    place = (first_day + half + np.arange(len(off))) % period
+    usual = np.bincount(place, off, period) / np.bincount(place, minlength=period)
+    effects = usual - usual.mean()
+    moved = off.var()
+    strength = max(0.0, 1 - (off - effects[place]).var() / moved) if moved > 1e-9 else 0.0
+    return Season(period, strength, effects, strength >= threshold)
+
+
+def kpss_statistic(series: np.ndarray) -> float:
+    """The level-stationarity statistic, with a triangle of weights in the long-run variance."""
+    n = len(series)
+    if n < 4:
+        return 0.0
+    off = series - series.mean()
+    sums = np.cumsum(off)
+    m = min(int(12 * (n / 100) ** 0.25), n - 1) + 1
+    # Weighing covariances by a triangle equals the mean square of all sums over m neighbouring days.
+    ends = np.pad(sums, (0, m)) - np.pad(sums, (m, 0))
+    variance = ends @ ends / (n * m)
+    return float(sums @ sums / (variance * n * n)) if variance > 1e-12 else 0.0
+
+
+def prepare(product: str, first_day: int, value: np.ndarray, observed: np.ndarray, clean: bool = True,
+            threshold: float = KEPT_STRENGTH, horizon: int | None = None) -> Series:
+    cleaned = without_spikes(value)
+    adjusted, seasons = cleaned if clean else value, []
+    days = first_day + np.arange(len(value))
+    for period in PERIODS:
+        season = find_season(adjusted, first_day, period, threshold)
+        if season:
+            seasons.append(season)
+            if season.kept:
+                adjusted = adjusted - season.effects[days % period]
+    tests = [kpss_statistic(np.diff(adjusted, n=i)) for i in range(3)]
+    return Series(product, first_day, value, observed, cleaned, adjusted, seasons, tests, horizon)
 
 
-def without_season(series: DataFrame, period: int, threshold: float = KEPT_STRENGTH) -> DataFrame:
-    """Take a season of ``period`` days off ``adjusted`` if it is strong enough.
+def partitions_for(spark) -> int:
+    """Partitions for Python-bound work by product: four per task slot, so that uneven lengths balance out."""
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    Adds ``effect_<period>``, the mean distance from the trend of all days in
-    the same place of the season, ``strength_<period>`` (null for series
-    shorter than two seasons) and ``season_<period>``, the part taken off. The
-    trend is a centred average over one season, from running sums.
-    """
-    product, in_time, so_far = _windows()
-    place = Window.partitionBy("product", F.pmod(F.unix_date("date"), F.lit(period)))
-    half = period // 2
-    trend = (F.lead("total", half).over(in_time) - F.lag("total", half + 1, 0.0).over(in_time)) / period
-    off = series.withColumn("total", F.sum("adjusted").over(so_far)).withColumn(
-        "off", F.when(F.row_number().over(in_time) > half, F.col("adjusted") - trend))
-    placed = off.withColumns({"usual": F.avg("off").over(place), "times": F.count("off").over(place)})
-    level = F.sum(F.when(F.col("off").isNotNull(), F.col("usual") / F.col("times"))).over(product) / period
-    effects = placed.withColumn("effect", F.col("usual") - level)
-    moved = F.var_pop("off").over(product)
-    left = F.var_pop(F.col("off") - F.col("effect")).over(product)
-    strength = F.when(moved > 1e-9, F.greatest(F.lit(0.0), 1 - left / moved)).otherwise(F.lit(0.0))
-    long_enough = F.count(F.lit(1)).over(product) > 2 * period
-    return effects.withColumn(f"strength_{period}", F.when(long_enough, strength)).withColumn(
-        f"season_{period}", F.when(F.col(f"strength_{period}") >= threshold, F.col("effect")).otherwise(F.lit(0.0))
-    ).withColumn("adjusted", F.col("adjusted") - F.col(f"season_{period}")).withColumnRenamed(
-        "effect", f"effect_{period}").drop("total", "off", "usual", "times")
-
-
-def series_parts(grid: DataFrame, clean: bool = True, seasonal: bool = True,
-                 threshold: float = KEPT_STRENGTH) -> DataFrame:
-    """The daily series with spikes replaced (``cleaned``) and seasons taken off (``adjusted``)."""
-    parts = clean_spikes(grid, carry=[c for c in grid.columns if c not in ("product", "date", "value")])
-    parts = parts.withColumn("adjusted", F.col("cleaned" if clean else "value").cast("double"))
-    for period in PERIODS:
-        parts = without_season(parts, period, threshold if seasonal else float("inf"))
-    return parts
 
+def by_series(grid: DataFrame, compute: Callable[[list[Series]], Iterable[dict]], ddl: str, clean: bool = True,
+              seasonal: bool = True, horizons: DataFrame | None = None) -> DataFrame:
+    """Rows (as dictionaries) that ``compute`` finds from some products' prepared series at a time.
 
-def seasonality(grid: DataFrame, threshold: float = KEPT_STRENGTH) -> DataFrame:
+    ``grid`` has ``product``, ``date``, ``value`` and ``observed`` for every
+    day. ``horizons`` may give each product its own ``horizon``.
+    """
+    schema = StructType.fromDDL(ddl)
+    arrow = to_arrow_schema(schema)
+    days = F.sort_array(F.collect_list(F.struct("date", "value", "observed")))
+    # A fixed number of partitions: by their bytes, all series would go to one task.
+    rows = grid.select("product", "date", F.col("value").cast("double").alias("value"), "observed").repartition(
+        partitions_for(grid.sparkSession), "product").groupBy("product").agg(days.alias("days"))
+    rows = rows.join(horizons.select("product", "horizon"), "product") if horizons else rows.withColumn(
+        "horizon", F.lit(None).cast("int"))
+    rows = rows.select("product", F.unix_date(F.col("days")[0]["date"]).alias("first_day"), "days.value", "days.observed",
+                       "horizon")
+
+    def run(batches):
+        for batch in batches:
+            for part in (batch.slice(i, 64) for i in range(0, batch.num_rows, 64)):
+                series = [prepare(product, first_day, value.values.to_numpy(), observed.values.to_numpy(zero_copy_only=False),
+                                  clean, KEPT_STRENGTH if seasonal else np.inf, horizon)
+                          for product, first_day, value, observed, horizon in zip(
+                              part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2), part.column(3),
+                              part.column(4).to_pylist())]
+                yield from pa.Table.from_pylist(list(compute(series)), arrow).combine_chunks().to_batches()
+
+    return rows.mapInArrow(run, schema)
+
+
+def seasonality(grid: DataFrame) -> DataFrame:
     """Per product and season long enough to test: its strength, whether it is kept, and its pattern.
 
     ``pattern[i]`` is the effect on days whose number since 1970 modulo the period is i.
     """
-    tests = F.array(*(F.struct(F.lit(p).alias("period"), F.col(f"strength_{p}").alias("strength"),
-                               F.col(f"effect_{p}").alias("effect")) for p in PERIODS))
-    days = series_parts(grid, threshold=threshold).select("product", "date", F.explode(tests).alias("s"))
-    places = (days.select("product", "date", "s.*").where(F.col("strength").isNotNull())
-              .groupBy("product", "period", F.pmod(F.unix_date("date"), F.col("period")).alias("place"))
-              .agg(F.first("effect").alias("effect"), F.first("strength").alias("strength"), F.count("*").alias("n")))
-    return places.groupBy("product", "period").agg(
-        F.first("strength").alias("strength"), (F.first("strength") >= threshold).alias("kept"),
-        (F.max("effect") - F.min("effect")).alias("amplitude"),
-        F.sort_array(F.collect_list(F.struct("place", "effect"))).getField("effect").alias("pattern"),
-        F.sum("n").alias("n_points"))
-
+    def found(some: list[Series]) -> Iterable[dict]:
+        for series in some:
+            for season in series.seasons:
+                yield dict(product=series.product, period=season.period, strength=season.strength, kept=season.kept,
+                           amplitude=float(np.ptp(season.effects)), pattern=season.effects.tolist(),
+                           n_points=len(series.value))
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
+    return by_series(grid, found, "product string, period int, strength double, kept boolean, amplitude double, "
+                                  "pattern array<double>, n_points long")
 
 
-def long_run_variance(sums: Column) -> Column:
-    """A series' long-run variance from the running sums of its distances from its mean.
-
-    Covariances are weighed by a triangle over ``m`` days. That equals the mean
-    square of all sums over ``m`` neighbouring days, which are differences of
-    running sums.
-    """
-    n = F.size(sums)
-    m = F.least(F.floor(12 * F.pow(n / 100, F.lit(0.25))).cast("int"), n - 1) + 1
-    nothing = F.array_repeat(F.lit(0.0), m)
-    return _total(F.zip_with(F.concat(sums, nothing), F.concat(nothing, sums), lambda a, b: (a - b) * (a - b))) / F.greatest(n * m, F.lit(1))
-
-
-def product_series(parts: DataFrame) -> DataFrame:
-    """One row per product: its series and parts as arrays in time order, and how often to difference it.
-
-    ``kpss`` holds the test's statistic of the adjusted series and of its first
-    and second differences; ``d`` is the first that passes, at most 2.
-    """
-    product, in_time, so_far = _windows()
-    x = parts.withColumn("x0", F.col("adjusted"))
-    for i in (1, 2):
-        x = x.withColumn(f"x{i}", F.col(f"x{i - 1}") - F.lag(f"x{i - 1}").over(in_time))
-    x = x.withColumns({f"x{i}": F.col(f"x{i}") - F.avg(f"x{i}").over(product) for i in range(3)})
-    x = x.withColumns({f"sum{i}": F.when(F.col(f"x{i}").isNotNull(), F.sum(f"x{i}").over(so_far)) for i in range(3)})
-    seasons = [f"season_{p}" for p in PERIODS]
-    arrays = ["value", "observed", "cleaned", "adjusted", *seasons]
-    days = F.sort_array(F.collect_list(F.struct("date", *arrays, "sum0", "sum1", "sum2")))
-    rows = x.groupBy("product").agg(
-        days.alias("days"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        *(F.first(f"strength_{p}").alias(f"strength_{p}") for p in PERIODS))
-    # Each step has its own column, so that Spark walks each array once.
-    rows = rows.withColumns({f"sums{i}": F.filter(F.col(f"days.sum{i}"), lambda s: s.isNotNull()) for i in range(3)})
-    rows = rows.withColumns({f"variance{i}": long_run_variance(F.col(f"sums{i}")) for i in range(3)})
-    rows = rows.withColumn("kpss", F.array(*(
-        F.when((F.size(f"sums{i}") >= 4) & (F.col(f"variance{i}") > 1e-12),
-               F.aggregate(f"sums{i}", F.lit(0.0), lambda total, s: total + s * s)
-               / (F.col(f"variance{i}") * F.size(f"sums{i}") * F.size(f"sums{i}"))).otherwise(F.lit(0.0))
-        for i in range(3))))
-    d = F.when(F.col("kpss")[0] < KPSS_CRITICAL, 0).when(F.col("kpss")[1] < KPSS_CRITICAL, 1).otherwise(2)
-    return rows.select("product", "first_date", "last_date", *(f"strength_{p}" for p in PERIODS),
-                       *(F.col(f"days.{a}").alias(a) for a in arrays), "kpss", d.alias("d"))
-
-
-def differencing_order(grid: DataFrame) -> DataFrame:
+def differencing_order(grid: DataFrame, clean: bool = True, seasonal: bool = True) -> DataFrame:
     """Per product: how often its series must be differenced (0 to 2), with the test's statistics."""
-    return product_series(series_parts(grid)).select(
-        "product", "d", "kpss", F.size("value").cast("long").alias("n_points"))
+    return by_series(grid, lambda some: (dict(product=s.product, d=s.d, kpss=s.kpss, n_points=len(s.value)) for s in some),
+                     "product string, d int, kpss array<double>, n_points long", clean, seasonal)

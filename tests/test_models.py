@@ -87,7 +87,8 @@ def test_weekly_pattern_and_spike_are_separated(spark):
     y[70] += 40
     grid = grid_df(spark, {"s": list(y)})
     assert [r.period for r in series_parts.seasonality(grid).where("kept").collect()] == [7]
-    spikes = [r.spike for r in series_parts.series_parts(grid).orderBy("date").collect()]
+    spikes = (series_parts.without_spikes(y) != y).tolist()
+    assert spikes == [r.spike for r in cadence.clean_spikes(grid).orderBy("date").collect()]
     assert spikes[70] and sum(spikes) <= 3
     hist = gm.explain_forecast(grid).where("time_series_type = 'history'").collect()
     assert len(hist) == n
@@ -167,8 +168,8 @@ def test_differencing_against_the_test_written_out(spark):
     noise = rng.normal(size=300)
     series = {"level": noise, "walk": np.cumsum(noise), "twice": np.cumsum(np.cumsum(noise)), "short": noise[:3]}
     # Without spike cleaning or seasons, the statistic is that of the series itself.
-    parts = series_parts.series_parts(grid_df(spark, {p: list(x) for p, x in series.items()}), False, False)
-    got = {r.product: r for r in series_parts.product_series(parts).collect()}
+    grid = grid_df(spark, {p: list(x) for p, x in series.items()})
+    got = {r.product: r for r in series_parts.differencing_order(grid, False, False).collect()}
     for name, x in series.items():
         for i in range(3):
             e = np.diff(x, n=i) - np.diff(x, n=i).mean()
@@ -191,3 +192,32 @@ def test_held_out_gaps_do_not_reach_the_training_data(spark):
     assert rows["a"].holdout == 10 and rows["c"].status == "too_short" and rows["c"].holdout == 0
     naive = np.mean([abs(v - first[29]) for v in first[30:]])
     assert rows["a"].mae_naive == pytest.approx(naive)
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 6, 7, 40])
+def test_spikes_of_short_series_equal_the_table_job(spark, size):
+    values = np.random.default_rng(size).choice([3.0, 4.0, 5.0, 30.0], size)
+    found = [r.cleaned for r in cadence.clean_spikes(grid_df(spark, {"p": list(values)})).orderBy("date").collect()]
+    assert series_parts.without_spikes(values).tolist() == found
+
+
+def test_orders_solved_together_equal_single_regressions(spark):
+    rng = np.random.default_rng(6)
+    series = {f"s{i}": np.cumsum(rng.normal(size=120 + 40 * i)) if i % 2 else rng.normal(size=120 + 40 * i) for i in range(4)}
+    rows = gm.order_search(grid_df(spark, {name: list(x) for name, x in series.items()})).collect()
+    assert len(rows) == 4 * 21 and sum(r.chosen for r in rows) == 4
+    for row in rows:
+        x = np.diff(series_parts.prepare("", 18628, series[row.product], np.ones(len(series[row.product]), bool)).adjusted, n=row.d)
+        e, long_p = arima.long_ar_residuals(x, row.d <= 1)
+        at = np.arange(long_p + 5, len(x))
+        columns = [x[at - i] for i in range(1, row.p + 1)] + [e[at - i] for i in range(1, row.q + 1)]
+        columns += [np.ones(len(at))] if row.d <= 1 else []
+        left = x[at]
+        if columns:
+            left = left - np.column_stack(columns) @ np.linalg.lstsq(np.column_stack(columns), left, rcond=None)[0]
+        k, n = len(columns) + 1, len(at)
+        assert row.aicc == pytest.approx(n * (math.log(2 * math.pi * (left @ left) / n) + 1) + 2 * k + 2 * k * (k + 1) / (n - k - 1),
+                                         rel=1e-4, abs=0.01)
+    for name in series:
+        own = [r for r in rows if r.product == name]
+        assert min(own, key=lambda r: r.aicc).chosen
