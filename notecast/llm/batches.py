@@ -94,3 +94,13 @@ def staged(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/staged/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def staged_by(df: DataFrame, key: str) -> DataFrame:
+    """Like ``staged``, in buckets of ``key``: a join on it then moves only the other side."""
+    spark = df.sparkSession
+    name = f"staged_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).format("parquet").option(
+        "path", f"{checkpoint_root(spark)}/staged/{name}").saveAsTable(name)
+    return spark.table(name)

@@ -1,9 +1,10 @@
 """Text quality by the perplexity of a language model of trusted documents.
 
 The model predicts each character from the four before it, with interpolated
-modified Kneser-Ney smoothing. Its n-grams are a table that grows with the
-corpus and is never sent whole to a task: documents are packed into chunks, each
-chunk asks once for every n-gram that it holds, and the answers return to it.
+modified Kneser-Ney smoothing. Its n-grams are counted in shards that grow with
+the corpus, and none is ever sent whole to a task: documents are packed into
+chunks, each chunk asks every shard once for the n-grams that it holds, and only
+their costs return to it. The text itself is stored once and not moved again.
 
 Trusted texts are dealt to two halves with a model each. Every document is
 scored by the model of the half that its text is not in, so trusted documents
@@ -12,7 +13,7 @@ are as new to their model as all others, and their quantiles are fair limits.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -21,14 +22,19 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from notecast.llm.batches import small_batches, staged
+from notecast.llm.batches import small_batches, staged, staged_by
 
 ORDER = 5
 CHARACTERS = 0x110000
-# A chunk's memory is about 40 times this many bytes of text.
-CHUNK_BYTES = 6 << 20
-# Odd factors that give each n-gram of a chunk its own number.
-FACTORS = np.random.default_rng(7).integers(0, 1 << 63, ORDER, np.uint64) * np.uint64(2) + np.uint64(1)
+# An n-gram is one number with this many bits for each character. Characters beyond the
+# first 3,840, which is where Indic scripts end, share the other 256 codes.
+BITS = 12
+PLAIN = (1 << BITS) - 256
+# A chunk holds about this much text, a shard the n-grams of about so much.
+CHUNK_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
+# Costs return in steps of this part of a unit, as 16-bit numbers.
+COST_STEPS = 2048
 # Documents fail outside these quantiles of their language's trusted documents:
 # below are texts that are too predictable, above are debris.
 QUANTILES = [0.001, 0.999]
@@ -39,98 +45,218 @@ LENGTH_POWER = 0.25
 MEDIAN_TEXTS, SPREAD_TEXTS = 1, 1000
 
 
-def gram_places(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """For each character the place of its n-gram among the distinct ones, each text's length, and the distinct ones.
+def gram_numbers(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """For each character of all texts the number of the n-gram that it ends, and each text's length.
 
-    Texts begin after empty lines. Places go by first appearance.
+    Texts begin after empty lines.
     """
     before = "\n" * (ORDER - 1)
-    texts = [text or "" for text in texts]
-    lengths = np.array([len(text) for text in texts], np.int64)
-    codes = np.frombuffer("".join(before + text for text in texts).encode("utf-32-le"), "<u4")
-    starts = np.arange(lengths.sum()) + np.repeat(np.arange(len(texts)) * (ORDER - 1), lengths)
-    numbers = np.zeros(len(starts), np.uint64)
-    for i, factor in enumerate(FACTORS):
-        numbers += codes[starts + i] * factor
-    places, distinct = pd.factorize(numbers)
-    first = np.zeros(len(distinct), np.int64)
-    first[places[::-1]] = starts[::-1]
-    joined = codes[first[:, None] + np.arange(ORDER)].tobytes().decode("utf-32-le")
-    return places, lengths, [joined[i:i + ORDER] for i in range(0, len(joined), ORDER)]
+    lengths = np.array([len(text or "") for text in texts], np.int64)
+    codes = np.frombuffer("".join(before + (text or "") for text in texts).encode("utf-32-le", "surrogatepass"), "<u4")
+    codes = np.where(codes < PLAIN, codes, PLAIN + codes % 256).astype(np.int64)
+    numbers = codes[:len(codes) - ORDER + 1]
+    for i in range(1, ORDER):
+        numbers = numbers << BITS | codes[i:len(codes) - ORDER + 1 + i]
+    inside = np.ones(len(numbers), bool)  # without those that reach from one text into the next
+    ends = np.cumsum(lengths + ORDER - 1)[:-1]
+    inside[(ends[:, None] - np.arange(1, ORDER)).ravel()] = False
+    return numbers[inside] if len(codes) else codes, lengths
 
 
-def pack_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks of ``docs``: ``chunk``, its ``rows``, their distinct ``grams`` and how often trusted texts of each half hold them.
+def shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
+    """N-grams with the same third and fourth character share a shard, and with them all their longer contexts."""
+    middle = grams >> BITS & (1 << 2 * BITS) - 1
+    return (middle * 2654435761 >> 7) % shards
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Sorted or small whole numbers in little space: their differences by bytes of equal weight, compressed."""
+    planes = np.diff(values.astype(np.int64), prepend=0).view(np.uint8).reshape(-1, 8).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, size)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
+
+
+def counted(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and how often each occurs or the sum of its weights."""
+    if weights is None:
+        return np.unique(values, return_counts=True)
+    order = np.argsort(values, kind="stable")
+    values = values[order]
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+    return values[starts], np.add.reduceat(weights[order], starts) if len(starts) else weights[:0]
 
-    ``docs`` has ``text``, ``trusted`` and ``text_key``, whose last bit names the half.
-    """
-    schema = pa.schema([("rows", pa.binary()), ("grams", pa.list_(pa.string())),
-                        ("count_0", pa.list_(pa.int64())), ("count_1", pa.list_(pa.int64()))])
 
-    def chunk(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+def found_at(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in a sorted table, and whether it does."""
+    at = np.minimum(np.searchsorted(table, values), max(len(table) - 1, 0))
+    return at, table[at] == values if len(table) else np.zeros(len(values), bool)
+
+
+def pack_chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` in chunks: ``chunk``, its ``rows`` as compressed Arrow data, and ``bytes`` of text."""
+    def chunk(batches: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write_table(pa.Table.from_batches(batches).combine_chunks())
-        places, lengths, grams = gram_places(t for b in batches for t in b.column("text").to_pylist())
-        halves = np.array([key & 1 if known else -1 for b in batches for known, key in zip(
-            b.column("trusted").to_pylist(), b.column("text_key").to_pylist())], np.int8)
-        halves = np.repeat(halves, lengths)
-        counts = [np.bincount(places[halves == half], minlength=len(grams)) for half in (0, 1)]
-        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                                           pa.array([grams], schema.field("grams").type),
-                                           *(pa.array([c], pa.list_(pa.int64())) for c in counts)], schema=schema)
-
-    def pack(batches):
+        options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
+        with pa.ipc.new_stream(sink, batches[0].schema, options=options) as out:
+            for batch in batches:
+                out.write_batch(batch)
+        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([size])],
+                                          ["rows", "bytes"])
+
+    def pack_rows(batches):
         waiting, size = [], 0
-        for batch in small_batches(batches, "text", CHUNK_BYTES // 4):
+        for batch in small_batches(batches, "text"):
             waiting.append(batch)
             size += batch.column("text").nbytes
             if size >= CHUNK_BYTES:
-                yield chunk(waiting)
+                yield chunk(waiting, size)
                 waiting, size = [], 0
         if waiting:
-            yield chunk(waiting)
+            yield chunk(waiting, size)
+
+    return docs.mapInArrow(pack_rows, "rows binary, bytes long").withColumn("chunk", F.monotonically_increasing_id())
 
-    return docs.mapInArrow(pack, "rows binary, grams array<string>, count_0 array<long>, count_1 array<long>").withColumn(
-        "chunk", F.monotonically_increasing_id())
 
+def chunk_rows(rows: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    return iter(pa.ipc.open_stream(rows.as_buffer()))
 
-def gram_costs(grams: DataFrame) -> DataFrame:
-    """``gram`` and ``cost``: minus the log probability of its last character after the others.
 
-    ``grams`` has each ``gram`` once, with its ``count`` in trusted text or 0.
+def chunk_grams(rows: pa.Scalar) -> np.ndarray:
+    """The distinct n-grams of a chunk, in order."""
+    found = [pd.unique(gram_numbers(batch.column("text").to_pylist())[0]) for batch in chunk_rows(rows)]
+    return np.unique(np.concatenate(found))
+
+
+def trusted_grams(rows: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of a chunk's trusted texts, and how often each half holds them (in two columns)."""
+    grams, counts = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+    for batch in chunk_rows(rows):
+        trusted = batch.filter(batch.column("trusted"))
+        halves = trusted.column("text_key").to_numpy() & 1
+        texts = np.array(trusted.column("text").to_pylist(), object)
+        for half in (0, 1):
+            found, times = counted(gram_numbers(texts[halves == half].tolist())[0])
+            grams.append(found)
+            counts.append(np.stack([times, 0 * times][::1 - 2 * half], 1))
+    return counted(np.concatenate(grams), np.concatenate(counts))
+
+
+def discounts(n: Sequence[int]) -> list[float]:
+    """What is taken from counts of 0, 1, 2 and more, given how many n-grams occur one to four times."""
+    share = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.0
+    return [0.0, *(min(k, max(0.0, k - (k + 1) * share * n[k] / n[k - 1])) if n[k - 1] else 0.5 for k in (1, 2, 3))]
+
+
+class Level:
+    """N-grams of one length with their counts, and what their contexts spare for shorter ones."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, taken: list[float]) -> None:
+        self.grams, self.counts, self.taken = grams, counts, np.array(taken)
+        self.contexts, sums = counted(grams >> BITS, np.stack([counts, self.taken[np.minimum(counts, 3)]], 1))
+        self.totals, self.spared = sums.T
+
+    def chances(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The chance of each n-gram's last character, given that under the next shorter context."""
+        at, known = found_at(self.contexts, grams >> BITS)
+        if not known.any():
+            return lower
+        place, seen = found_at(self.grams, grams)
+        count = np.where(seen, self.counts[place], 0)
+        chance = (count - self.taken[np.minimum(count, 3)] + self.spared[at] * lower) / self.totals[at]
+        return np.where(known, chance, lower)
+
+
+def shorter(grams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams without their first character, now of ``length``, and after how many characters each occurs."""
+    return counted(grams & (1 << length * BITS) - 1)
+
+
+def levels_above(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(n-grams, counts) of the lengths 5, 4 and 3, which a shard holds whole."""
+    found = [(grams[counts > 0], counts[counts > 0])]
+    for length in (ORDER - 1, ORDER - 2):
+        found.append(shorter(found[-1][0], length))
+    return found
+
+
+def times(counts: np.ndarray) -> list[int]:
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
+
+
+def count_model(chunks: DataFrame, shards: int) -> tuple[DataFrame, list[tuple[list[Level], list[list[float]]]]]:
+    """The counts of trusted n-grams by shard, and for each half its short levels and the discounts of the others.
+
+    The levels of one and two characters are small: they have at most one entry
+    for each pair of characters.
     """
-    levels = [grams.select("gram", "count")]
-    while len(levels) < ORDER:  # lower orders count after how many characters a gram occurs
-        levels.append(staged(levels[-1].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(
-            F.count_if(F.col("count") > 0).alias("count"))))
-    levels.reverse()
-    tallies = [level.agg(F.lit(i).alias("level"), *(F.count_if(F.col("count") == k).alias(f"n{k}") for k in range(1, 5)))
-               for i, level in enumerate(levels)]
-    together = tallies[0]
-    for tally in tallies[1:]:
-        together = together.union(tally)
-    lower = None
-    for size, (_, *n) in enumerate(sorted(together.collect())):
-        share = n[0] / (n[0] + 2 * n[1]) if n[0] else 0.0
-        discounts = [min(k, max(0.0, k - (k + 1) * share * n[k] / n[k - 1])) if n[k - 1] else 0.5 for k in (1, 2, 3)]
-        count = F.col("count")
-        discount = F.when(count == 0, 0.0).when(count == 1, discounts[0]).when(count == 2, discounts[1]).otherwise(
-            discounts[2])
-        level = levels[size].withColumn("context", F.substring("gram", 1, size))
-        contexts = level.where("count > 0").groupBy("context").agg(
-            F.sum("count").alias("total"),
-            (F.count_if(count == 1) * discounts[0] + F.count_if(count == 2) * discounts[1]
-             + F.count_if(count > 2) * discounts[2]).alias("spared"))
-        level = level.join(contexts, "context", "left")
-        if lower is None:
-            level = level.withColumn("lower", F.lit(1 / CHARACTERS))
-        else:
-            level = level.withColumn("ending", F.expr("substring(gram, 2)")).join(
-                lower.select(F.col("gram").alias("ending"), F.col("chance").alias("lower")), "ending")
-        lower = staged(level.select("gram", F.coalesce(
-            (count - discount + F.col("spared") * F.col("lower")) / F.col("total"), "lower").alias("chance")))
-    return lower.select("gram", (-F.log("chance")).cast("float").alias("cost"))
+    def count(batches):
+        for batch in batches:
+            for rows in batch.column("rows"):
+                grams, counts = trusted_grams(rows)
+                shard = shard_of(grams, shards)
+                for own in np.unique(shard).tolist():
+                    some = shard == own
+                    yield shard_row(own, grams[some], counts[some])
+
+    def shard_row(shard: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([shard], pa.int32()), *(pa.array([pack(x)], pa.binary()) for x in (grams, *counts.T))],
+            ["shard", "grams", "count_0", "count_1"])
+
+    def add(batches):
+        parts = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                parts.setdefault(row["shard"], []).append(row)
+        for shard, rows in parts.items():
+            yield shard_row(shard, *counted(
+                np.concatenate([unpack(row["grams"]) for row in rows]),
+                np.concatenate([np.stack([unpack(row[f"count_{half}"]) for half in (0, 1)], 1) for row in rows])))
+
+    kind = "shard int, grams binary, count_0 binary, count_1 binary"
+    model = staged(chunks.select("rows").mapInArrow(count, kind).repartitionById(shards, "shard").mapInArrow(add, kind))
+
+    def tally(batches):
+        """How many n-grams occur one to four times by length, and after how many characters each pair occurs."""
+        for batch in batches:
+            for row in batch.to_pylist():
+                for half in (0, 1):
+                    levels = levels_above(unpack(row["grams"]), unpack(row[f"count_{half}"]))
+                    pairs, after = shorter(levels[-1][0], 2)
+                    keys = np.concatenate([-1 - np.arange(12), pairs])
+                    values = np.concatenate([np.ravel([times(counts) for _, counts in levels]), after])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), half, np.int32)), pa.array(keys),
+                                                      pa.array(values.astype(np.int64))], ["half", "key", "value"])
+
+    sums = model.mapInArrow(tally, "half int, key long, value long").groupBy("half", "key").agg(F.sum("value")).toArrow()
+    half, key, value = (column.to_numpy() for column in sums.columns)
+    found = []
+    for own in (0, 1):
+        keys, values = key[half == own], value[half == own]
+        order = np.argsort(keys)
+        keys, values = keys[order], values[order]
+        counts = np.zeros(12, np.int64)
+        counts[-1 - keys[keys < 0]] = values[keys < 0]
+        pairs, after = keys[keys >= 0], values[keys >= 0]
+        single = shorter(pairs, 1)
+        low = [Level(grams, n, discounts(times(n))) for grams, n in (single, (pairs, after))]
+        found.append((low, [discounts(part) for part in counts.reshape(3, 4).tolist()]))
+    return model, found
+
+
+def gram_costs(grams: np.ndarray, known: np.ndarray, counts: np.ndarray, low: list[Level],
+               taken: list[list[float]]) -> np.ndarray:
+    """Minus the log of the chance of each n-gram's last character, from the counts of its shard."""
+    high = [Level(*level, own) for level, own in zip(levels_above(known, counts), taken)]
+    chance = np.full(len(grams), 1 / CHARACTERS)
+    for length, level in enumerate([*low, *reversed(high)], 1):
+        chance = level.chances(grams & (1 << length * BITS) - 1, chance)
+    return -np.log(chance)
 
 
 def trusted_ids(labels: DataFrame) -> DataFrame:
@@ -152,34 +278,61 @@ def text_surprise(docs: DataFrame, labels: DataFrame, carry: Sequence[str]) -> D
     flagged = docs.select(*dict.fromkeys([*carry, "doc_id", "text"])).join(known, "doc_id", "left").select(
         *dict.fromkeys([*carry, "text"]), F.coalesce("trusted", F.lit(False)).alias("trusted"),
         F.xxhash64("text").alias("text_key"))
-    chunks = staged(pack_chunks(flagged))
-    grams = staged(chunks.select(F.inline(F.arrays_zip("grams", "count_0", "count_1"))).groupBy(
-        F.col("grams").alias("gram")).agg(F.sum("count_0").alias("count_0"), F.sum("count_1").alias("count_1")))
-    # Documents of one half are scored by what the other half holds.
-    costs = [gram_costs(grams.select("gram", F.col(f"count_{1 - half}").alias("count"))).toDF("gram", f"cost_{half}")
-             for half in (0, 1)]
-    answers = chunks.select(F.col("chunk").alias("asking"), F.posexplode("grams").alias("place", "gram")).join(
-        costs[0].join(costs[1], "gram"), "gram").select("asking", "place", "cost_0", "cost_1")
+    chunks = staged_by(pack_chunks(flagged), "chunk")
+    shards = int(chunks.agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES + 1
+    model, parts = count_model(chunks, shards)
+
+    def ask(batches):
+        for batch in batches:
+            for chunk, rows in zip(batch.column("chunk"), batch.column("rows")):
+                grams = chunk_grams(rows)
+                shard = shard_of(grams, shards)
+                for own in np.unique(shard).tolist():
+                    yield pa.RecordBatch.from_arrays([pa.array([chunk.as_py()]), pa.array([own], pa.int32()),
+                                                      pa.array([pack(grams[shard == own])], pa.binary())],
+                                                     ["chunk", "shard", "asked"])
+
+    def answer(model: pa.Table, asked: pa.Table) -> pa.Table:
+        nothing = np.zeros(0, np.int64)
+        own = [unpack(model.column(i)[0].as_py()) if len(model) else nothing for i in (1, 2, 3)]
+        wanted = [unpack(data) for data in asked.column("asked").to_pylist()]
+        grams = np.unique(np.concatenate([nothing, *wanted]))
+        costs = np.stack([gram_costs(grams, own[0], own[1 + half], *parts[half]) for half in (0, 1)])
+        steps = np.minimum(np.round(costs * COST_STEPS), 65535).astype("<u2")
+        return pa.table([asked.column("chunk"), asked.column("shard"), pa.array(
+            [steps[:, np.searchsorted(grams, some)].tobytes() for some in wanted], pa.binary())], ["chunk", "shard", "costs"])
+
+    answers = model.groupBy("shard").cogroup(chunks.select("chunk", "rows").mapInArrow(
+        ask, "chunk long, shard int, asked binary").groupBy("shard")).applyInArrow(
+        answer, "chunk long, shard int, costs binary").groupBy("chunk").agg(
+        F.collect_list(F.struct("shard", "costs")).alias("answers"))
     names = [*carry, "trusted", "text_key"]
 
-    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = pa.ipc.open_stream(chunk.column("rows")[0].as_buffer()).read_all()
-        places, lengths, grams = gram_places(rows.column("text").to_pylist())
-        costs = np.zeros((2, len(grams)))
-        for half in (0, 1):
-            costs[half, answers.column("place").to_numpy()] = answers.column(f"cost_{half}").to_numpy()
-        halves = np.repeat(rows.column("text_key").to_numpy() & 1, lengths)
+    def score(batches):
+        for batch in batches:
+            for rows, answers in zip(batch.column("rows"), batch.column("answers").to_pylist()):
+                grams = chunk_grams(rows)
+                shard, costs = shard_of(grams, shards), np.zeros((2, len(grams)))
+                for found in answers or ():
+                    costs[:, shard == found["shard"]] = np.frombuffer(found["costs"], "<u2").reshape(2, -1) / COST_STEPS
+                for part in chunk_rows(rows):
+                    yield surprises(part, grams, costs)
+
+    def surprises(part: pa.RecordBatch, grams: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
+        numbers, lengths = gram_numbers(part.column("text").to_pylist())
+        places, distinct = pd.factorize(numbers)
+        # Documents of one half are scored by what the other half holds.
+        halves = np.repeat(1 - (part.column("text_key").to_numpy() & 1), lengths)
+        spent = costs[:, np.searchsorted(grams, distinct)][halves, places]
         filled = lengths > 0
         surprise = np.full(len(lengths), np.nan)
         if filled.any():
-            starts = (np.cumsum(lengths) - lengths)[filled]
-            surprise[filled] = np.add.reduceat(costs[halves, places], starts) / lengths[filled]
-        return pa.table([*map(rows.column, names), pa.array(lengths), pa.array(surprise, mask=~filled)],
-                        [*names, "length", "surprise"])
+            surprise[filled] = np.add.reduceat(spent, (np.cumsum(lengths) - lengths)[filled]) / lengths[filled]
+        return pa.RecordBatch.from_arrays([*map(part.column, names), pa.array(lengths), pa.array(surprise, mask=~filled)],
+                                          [*names, "length", "surprise"])
 
     schema = StructType([*(flagged.schema[name] for name in names)]).add("length", "long").add("surprise", "double")
-    return chunks.select("chunk", "rows").groupBy("chunk").cogroup(answers.groupBy("asking")).applyInArrow(
-        score, schema)
+    return chunks.select("chunk", "rows").join(answers.hint("merge"), "chunk", "left").select("rows", "answers").mapInArrow(score, schema)
 
 
 def widened(row: Row) -> list[float]:

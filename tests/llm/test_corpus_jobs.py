@@ -8,7 +8,7 @@ import hashlib
 import os
 import random
 from collections import Counter
-from itertools import combinations, product
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -259,17 +259,51 @@ def test_long_chains_form_one_component(spark):
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
-def test_model_probabilities_sum_to_one(spark, monkeypatch):
-    letters = "abcde"
-    monkeypatch.setattr(perplexity, "CHARACTERS", len(letters))
-    rng = random.Random(1)
-    every = ["".join(gram) for gram in product(letters, repeat=perplexity.ORDER)]
-    grams = [(gram, rng.choice([0, 0, 1, 2, 3, 9])) for gram in every if gram[:-1] != "aaaa"]
-    grams += [("aaaa" + letter, 0) for letter in letters]  # a context that trusted text lacks
-    sums = Counter()
-    for row in perplexity.gram_costs(spark.createDataFrame(grams, "gram string, count long")).collect():
-        sums[row.gram[:-1]] += np.exp(-row.cost)
-    assert len(sums) == 5 ** 4 and np.allclose(list(sums.values()), 1, atol=1e-4)
+def plain_chance(gram, counts):
+    """Interpolated modified Kneser-Ney by its definition; ``counts`` has a table for each length from 1 on."""
+    if not gram:
+        return 1 / perplexity.CHARACTERS
+    lower = plain_chance(gram[1:], counts)
+    table = counts[len(gram)]
+    n = [sum(c == k for c in table.values()) for k in range(1, 5)]
+    share = n[0] / (n[0] + 2 * n[1]) if n[0] else 0
+    taken = [0] + [min(k, max(0, k - (k + 1) * share * n[k] / n[k - 1])) if n[k - 1] else 0.5 for k in (1, 2, 3)]
+    after = [c for other, c in table.items() if other[:-1] == gram[:-1]]
+    if not after:
+        return lower
+    count = table.get(gram, 0)
+    return (count - taken[min(count, 3)] + sum(taken[min(c, 3)] for c in after) * lower) / sum(after)
+
+
+def test_surprise_equals_the_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "CHUNK_BYTES", 300)  # several chunks and shards
+    monkeypatch.setattr(perplexity, "SHARD_BYTES", 400)
+    rng = random.Random(8)
+    # Made-up texts of few letters; some hold characters that share a code.
+    texts = ["".join(rng.choices("aab cé\n中", k=rng.randrange(1, 60))) for _ in range(60)] + ["", None, "x"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    rows = {r.doc_id: r for r in perplexity.text_surprise(made, labels, ["doc_id"]).collect()}
+    assert len(rows) == len(texts) and rows[60].surprise is None and rows[61].length == 0
+    tables = []
+    for half in (0, 1):
+        counts = {5: Counter(("\n" * 4 + texts[i])[at:at + 5] for i in range(40) if rows[i].text_key & 1 == half
+                             for at in range(len(texts[i])))}
+        for length in (4, 3, 2, 1):
+            counts[length] = Counter(gram[1:] for gram in counts[length + 1])
+        tables.append(counts)
+    for i, text in enumerate(texts):
+        if text:
+            costs = [-np.log(plain_chance(("\n" * 4 + text)[at:at + 5], tables[1 - (rows[i].text_key & 1)]))
+                     for at in range(len(text))]
+            assert abs(rows[i].surprise - np.mean(costs)) < 1e-3
+
+
+def test_packed_numbers_come_back():
+    rng = np.random.default_rng(1)
+    for size in (0, 1, 1000):
+        for values in (np.sort(rng.integers(0, 1 << 60, size)), rng.integers(0, 50, size)):
+            assert np.array_equal(perplexity.unpack(perplexity.pack(values)), values)
 
 
 def test_model_tells_capitals_and_letters_apart(spark):
