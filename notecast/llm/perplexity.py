@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from notecast.llm.batches import small_batches, staged, staged_by
 
@@ -31,7 +31,7 @@ CHARACTERS = 0x110000
 BITS = 12
 PLAIN = (1 << BITS) - 256
 # A chunk holds about this much text, a shard the n-grams of about so much.
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 16 << 20
 SHARD_BYTES = 16 << 20
 # Costs return in steps of this part of a unit, as 16-bit numbers.
 COST_STEPS = 2048
@@ -98,15 +98,17 @@ def found_at(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def pack_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` in chunks: ``chunk``, its ``rows`` as compressed Arrow data, and ``bytes`` of text."""
+    """``docs`` in chunks: ``chunk``, its ``rows`` as compressed Arrow data, their ``ids`` and ``bytes`` of text."""
     def chunk(batches: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
         sink = pa.BufferOutputStream()
         options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
         with pa.ipc.new_stream(sink, batches[0].schema, options=options) as out:
             for batch in batches:
                 out.write_batch(batch)
-        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([size])],
-                                          ["rows", "bytes"])
+        ids = pa.concat_arrays([batch.column("doc_id") for batch in batches])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.ListArray.from_arrays([0, len(ids)], ids),
+             pa.array([size])], ["rows", "ids", "bytes"])
 
     def pack_rows(batches):
         waiting, size = [], 0
@@ -119,7 +121,17 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
         if waiting:
             yield chunk(waiting, size)
 
-    return docs.mapInArrow(pack_rows, "rows binary, bytes long").withColumn("chunk", F.monotonically_increasing_id())
+    kind = StructType().add("rows", "binary").add("ids", ArrayType(docs.schema["doc_id"].dataType)).add("bytes", "long")
+    return docs.mapInArrow(pack_rows, kind).withColumn("chunk", F.monotonically_increasing_id())
+
+
+def with_trusted(chunks: DataFrame, labels: DataFrame) -> DataFrame:
+    """Chunks with the places of their ``trusted`` rows. Only ids and places are moved, no text."""
+    places = chunks.select("chunk", F.posexplode("ids").alias("place", "doc_id"))
+    # Labels grow with the documents, so they are never sent to every task.
+    found = staged(places.join(trusted_ids(labels).hint("merge"), "doc_id").groupBy("chunk").agg(
+        F.collect_list("place").alias("trusted")))
+    return chunks.join(found.hint("merge"), "chunk", "left").select(*chunks.columns, "trusted")
 
 
 def chunk_rows(rows: pa.Scalar) -> Iterator[pa.RecordBatch]:
@@ -132,11 +144,19 @@ def chunk_grams(rows: pa.Scalar) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def trusted_grams(rows: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+def marks(places: Sequence[int] | None, size: int) -> np.ndarray:
+    found = np.zeros(size, bool)
+    found[places or []] = True
+    return found
+
+
+def trusted_grams(rows: pa.Scalar, places: Sequence[int] | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a chunk's trusted texts, and how often each half holds them (in two columns)."""
     grams, counts = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
+    known, start = marks(places, sum(batch.num_rows for batch in chunk_rows(rows))), 0
     for batch in chunk_rows(rows):
-        trusted = batch.filter(batch.column("trusted"))
+        trusted = batch.filter(pa.array(known[start:start + batch.num_rows]))
+        start += batch.num_rows
         halves = trusted.column("text_key").to_numpy() & 1
         texts = np.array(trusted.column("text").to_pylist(), object)
         for half in (0, 1):
@@ -196,8 +216,8 @@ def count_model(chunks: DataFrame, shards: int) -> tuple[DataFrame, list[tuple[l
     """
     def count(batches):
         for batch in batches:
-            for rows in batch.column("rows"):
-                grams, counts = trusted_grams(rows)
+            for rows, places in zip(batch.column("rows"), batch.column("trusted").to_pylist()):
+                grams, counts = trusted_grams(rows, places)
                 shard = shard_of(grams, shards)
                 for own in np.unique(shard).tolist():
                     some = shard == own
@@ -219,7 +239,7 @@ def count_model(chunks: DataFrame, shards: int) -> tuple[DataFrame, list[tuple[l
                 np.concatenate([np.stack([unpack(row[f"count_{half}"]) for half in (0, 1)], 1) for row in rows])))
 
     kind = "shard int, grams binary, count_0 binary, count_1 binary"
-    model = staged(chunks.select("rows").mapInArrow(count, kind).repartitionById(shards, "shard").mapInArrow(add, kind))
+    model = staged(chunks.where("trusted IS NOT NULL").select("rows", "trusted").mapInArrow(count, kind).repartitionById(shards, "shard").mapInArrow(add, kind))
 
     def tally(batches):
         """How many n-grams occur one to four times by length, and after how many characters each pair occurs."""
@@ -273,12 +293,8 @@ def text_surprise(docs: DataFrame, labels: DataFrame, carry: Sequence[str]) -> D
     ``labels`` (``doc_id``, ``quality``, ``toxic``) names the trusted documents
     that the model learns from, ``docs`` has ``doc_id`` and ``text``.
     """
-    # Labels grow with the documents, so they are never sent to every task.
-    known = trusted_ids(labels).withColumn("trusted", F.lit(True)).hint("merge")
-    flagged = docs.select(*dict.fromkeys([*carry, "doc_id", "text"])).join(known, "doc_id", "left").select(
-        *dict.fromkeys([*carry, "text"]), F.coalesce("trusted", F.lit(False)).alias("trusted"),
-        F.xxhash64("text").alias("text_key"))
-    chunks = staged_by(pack_chunks(flagged), "chunk")
+    keyed = docs.select(*dict.fromkeys([*carry, "doc_id", "text"]), F.xxhash64("text").alias("text_key"))
+    chunks = with_trusted(staged_by(pack_chunks(keyed), "chunk"), labels)
     shards = int(chunks.agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES + 1
     model, parts = count_model(chunks, shards)
 
@@ -310,15 +326,17 @@ def text_surprise(docs: DataFrame, labels: DataFrame, carry: Sequence[str]) -> D
 
     def score(batches):
         for batch in batches:
-            for rows, answers in zip(batch.column("rows"), batch.column("answers").to_pylist()):
+            for rows, places, answers in zip(batch.column("rows"), *(batch.column(i).to_pylist() for i in (1, 2))):
                 grams = chunk_grams(rows)
                 shard, costs = shard_of(grams, shards), np.zeros((2, len(grams)))
                 for found in answers or ():
                     costs[:, shard == found["shard"]] = np.frombuffer(found["costs"], "<u2").reshape(2, -1) / COST_STEPS
+                known, start = marks(places, sum(part.num_rows for part in chunk_rows(rows))), 0
                 for part in chunk_rows(rows):
-                    yield surprises(part, grams, costs)
+                    yield surprises(part, known[start:start + part.num_rows], grams, costs)
+                    start += part.num_rows
 
-    def surprises(part: pa.RecordBatch, grams: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
+    def surprises(part: pa.RecordBatch, known: np.ndarray, grams: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
         numbers, lengths = gram_numbers(part.column("text").to_pylist())
         places, distinct = pd.factorize(numbers)
         # Documents of one half are scored by what the other half holds.
@@ -328,11 +346,12 @@ def text_surprise(docs: DataFrame, labels: DataFrame, carry: Sequence[str]) -> D
         surprise = np.full(len(lengths), np.nan)
         if filled.any():
             surprise[filled] = np.add.reduceat(spent, (np.cumsum(lengths) - lengths)[filled]) / lengths[filled]
-        return pa.RecordBatch.from_arrays([*map(part.column, names), pa.array(lengths), pa.array(surprise, mask=~filled)],
-                                          [*names, "length", "surprise"])
+        return pa.RecordBatch.from_arrays([*map(part.column, carry), pa.array(known), part.column("text_key"),
+                                           pa.array(lengths), pa.array(surprise, mask=~filled)], [*names, "length", "surprise"])
 
-    schema = StructType([*(flagged.schema[name] for name in names)]).add("length", "long").add("surprise", "double")
-    return chunks.select("chunk", "rows").join(answers.hint("merge"), "chunk", "left").select("rows", "answers").mapInArrow(score, schema)
+    schema = StructType([keyed.schema[name] for name in carry]).add("trusted", "boolean").add("text_key", "long").add(
+        "length", "long").add("surprise", "double")
+    return chunks.join(answers.hint("merge"), "chunk", "left").select("rows", "trusted", "answers").mapInArrow(score, schema)
 
 
 def widened(row: Row) -> list[float]:
