@@ -30,8 +30,9 @@ CHARACTERS = 0x110000
 # first 3,840, which is where Indic scripts end, share the other 256 codes.
 BITS = 12
 PLAIN = (1 << BITS) - 256
-# A chunk holds about this much text, a shard the n-grams of about so much.
+# A chunk holds about this much text, read in parts of so much, and a shard the n-grams of about so much.
 CHUNK_BYTES = 16 << 20
+PART_BYTES = 1 << 20
 SHARD_BYTES = 16 << 20
 # Costs return in steps of this part of a unit, as 16-bit numbers.
 COST_STEPS = 2048
@@ -112,7 +113,7 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
 
     def pack_rows(batches):
         waiting, size = [], 0
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", PART_BYTES):
             waiting.append(batch)
             size += batch.column("text").nbytes
             if size >= CHUNK_BYTES:
