@@ -102,14 +102,14 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     ``vectors`` has ``vec_id`` and ``embedding``. The result has ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller vec_id.
     Vectors that are null, zero or hold null or non-finite components take no
-    part, nor do those whose size is not the most frequent one. A vec_id counts
+    part, nor do those without a vec_id or of another size than the most frequent one. A vec_id counts
     once, with its least vector. Other columns are not read.
 
     Vectors and queries are dealt into blocks of bounded size. Every block of
     queries meets every block of vectors, whose inverted files are built where
     they are searched.
     """
-    usable_rows = vectors.where(usable("embedding")).select("vec_id", "embedding", is_query.alias("is_query"))
+    usable_rows = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select("vec_id", "embedding", is_query.alias("is_query"))
     sizes = usable_rows.groupBy(F.size("embedding").alias("size")).agg(
         F.count("*").alias("n"), F.sum(F.col("is_query").cast("int")).alias("queries"),
         F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)).alias("largest"))

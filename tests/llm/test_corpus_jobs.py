@@ -8,7 +8,7 @@ import hashlib
 import os
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -438,3 +438,51 @@ def test_queries_on_tables(spark, sf001):
     digests = queries.piece_digests(spark, sf001).first()
     text = spark.read.parquet(f"{sf001}/documents.parquet").where(F.col("doc_id") == digests.doc_id).first().text
     assert digests.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_vectors_without_an_id_take_no_part(spark):
+    rows = [(i, [float(i), 1.0], "x") for i in range(30)] + [(None, [99.0, 1.0], "x")]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score string")
+    found = permutation_index.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, 3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(0, 1), (0, 2), (0, 3), (20, 29), (20, 28), (20, 27)]
+
+
+def test_unnumbered_turns_are_all_kept(spark):
+    # Made-up turns: the same answer twice without a number, and a numbered turn delivered twice.
+    rows = [(1, None, "user", "ok"), (1, None, "user", "ok"), (1, 3, "assistant", "fine"), (1, 3, "assistant", "fine")]
+    made = spark.createDataFrame([(*row, 1) for row in rows], "conv_id long, turn long, role string, text string, place int")
+    found = [r for r in chat_format.format_conversations(made).orderBy("stretch", "place").collect() if r.way != "insert"]
+    assert [r.way for r in found] == ["keep", "merge", "keep"]
+    assert "".join(r.text for r in found).count("ok") == 2
+
+
+def test_role_repair_equals_trying_all_roles(spark):
+    def price(given, roles):
+        """The cost of giving turns these roles, from the rules alone; None if they cannot follow each other."""
+        total, latest = 0, None
+        for old, new in zip(given, roles):
+            total += 0 if old == new else 4 if old in ("system", "user", "assistant") else 1
+            legal = {None: ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
+            if new not in legal[latest]:
+                if new == latest:
+                    total += 2
+                elif any(new in legal[between] for between in legal[latest]):
+                    total += 3
+                else:
+                    return None
+            latest = new
+        return total
+
+    rng = random.Random(9)
+    talks = [[rng.choice(["user", "assistant", "system", "tool"]) for _ in range(rng.randint(1, 5))] for _ in range(40)]
+    made = spark.createDataFrame([(c, t, role, "x") for c, talk in enumerate(talks) for t, role in enumerate(talk)],
+                                 "conv_id long, turn long, role string, text string")
+    spent = Counter()
+    for r in chat_format.format_conversations(made).collect():
+        old = talks[r.conv_id][r.turn] if r.turn is not None else None
+        spent[r.conv_id] += {"insert": 3, "merge": 2}.get(r.way, 0)
+        if old and old != r.role:
+            spent[r.conv_id] += 1 if old == "tool" else 4
+    for c, talk in enumerate(talks):
+        assert spent[c] == min(filter(lambda x: x is not None, (
+            price(talk, roles) for roles in product(["system", "user", "assistant"], repeat=len(talk)))))
