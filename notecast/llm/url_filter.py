@@ -42,7 +42,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     one. Only ``page_id`` and ``url`` are read.
     """
     rules = keyed(rules.select("host", "path", "verdict").where("host != ''")).select(
-        "short", "digest", "verdict", F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"))
+        "short", F.col("digest").alias("rule_digest"), "verdict", F.concat("host", "path").alias("rule"),
+        F.length("host").alias("host_length"))
     # Path starts are cut only at lengths that some rule has: at most one per character of the longest rule.
     lengths = [row[0] for row in rules.select(F.length("rule") - F.col("host_length")).distinct().collect()]
     labels = F.split("host", r"\.")
@@ -58,8 +59,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .select("*", F.explode(suffixes).alias("suffix"))
         .select("page_id", "row", F.col("host").alias("url_host"), F.col("suffix").alias("host"), "url_path",
                 F.explode_outer(starts).alias("path"))).drop("host", "path")
-    best = F.max(F.struct(F.length("rule"), "host_length", F.col("verdict") == "block", "rule", "verdict"))
-    return (expressions.join(rules, ["short", "digest"], "left")
+    # Rules that share only the short hash are candidates until their digest is compared.
+    best = F.max(F.when(F.col("digest") == F.col("rule_digest"), F.struct(
+        F.length("rule"), "host_length", F.col("verdict") == "block", "rule", "verdict")))
+    return (expressions.join(rules, "short", "left")
             .groupBy("row", "page_id", F.col("url_host").alias("host"), F.col("url_path").alias("path"))
             .agg(best.alias("best"))
             .select("page_id", "host", "path", F.col("best.rule").alias("rule"),

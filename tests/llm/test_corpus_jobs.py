@@ -7,6 +7,7 @@ import binascii
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from itertools import combinations, product
 
@@ -119,6 +120,21 @@ def test_line_rules(docs, no_docs):
     assert quality_rules.clean_documents(no_docs).count() == 0
 
 
+def test_notices_and_fragments_of_each_language():
+    gone = ["Tous droits réservés.", "POLÍTICA DE COOKIES.", "Alle Rechte vorbehalten.", "Read more.", "Contact us",
+            "The council met again on Monday..."]
+    stay = ["The blog in question was fine.", "He left.", "\u00abYes!\u00bb", "Notes from a long day at sea",
+            "Die Rechte der Arbeiter wurden in jenem Jahr zum ersten Mal in einem Gesetz des Landes genannt."]
+    assert quality_rules.judge_text("\n".join(gone + stay))[-1] == "\n".join(stay)
+
+
+def test_a_text_of_millions_of_characters():
+    text = "\n".join(f"Word{i} follows word{i + 1} here." for i in range(60_000))
+    words, chars, _, again, repeated, failed, kept, clean = quality_rules.judge_text(text)
+    assert (words, again, repeated, failed, kept) == (240_000, 0, 0, False, True) and clean == text
+    assert quality_rules.judge_text(text + "\n" + text)[3:6] == (60_000, 480_000, True)
+
+
 def test_window_cuts_are_cheapest():
     rng = random.Random(7)
     for _ in range(200):
@@ -209,6 +225,29 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages, spark.sql(queries.URL_RULES).limit(0)).where("rule IS NOT NULL").count() == 0
 
 
+def test_urls_against_trying_every_rule(spark, monkeypatch):
+    """Short hashes of one digit make most rules candidates that only the full digest rejects."""
+    monkeypatch.setattr(url_filter, "SHORT_HASH", 1)
+    rng = random.Random(5)
+    hosts = ["org", "a.org", "b.a.org", "ba.org", "com", "a.com", "", "a..org"]
+    paths = ["", "/", "/x", "/x/", "/x/y", "/é/", "/X"]
+    rules = [(h, p, rng.choice(["allow", "block"])) for h in hosts if h for p in paths[1:] if rng.random() < 0.6]
+    urls = [f"http://{h}{p}{end}" for h in hosts for p in paths for end in ("", "z", "?q=/x/", "#/x")]
+
+    def plain(url):
+        rest = url.split("://", 1)[1]
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host):])[0]
+        fits = [(len(h + p), len(h), v == "block", h + p, v) for h, p, v in rules
+                if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return (host, path, *(max(fits)[3:] if fits else (None, "allow")))
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_filter.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    assert {r.page_id: tuple(r)[1:] for r in got} == dict(enumerate(map(plain, urls)))
+    assert len(got) == len(urls)
+
+
 def plain_fingerprint(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else " " if c in "\t\n\v\f\r" else c for c in text).split(" ")
     words = [w for w in words if w]
