@@ -61,6 +61,43 @@ FROM release_notes n JOIN product_catalog c ON n.product = c.product
 """
 
 
+# Periods that one marker of the timeline can stand for, from the closest view to the widest.
+ZOOM_LEVELS = ["day", "week", "month", "year"]
+
+
+def zoom_markers(notes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One marker per zoom level, period and release type, with its busiest product.
+
+    Notes are counted per day and product first, so the wide levels add up
+    small counts. Of equally busy products the first by name counts. Products
+    that the catalog lacks are left out.
+    """
+    daily = notes.groupBy("date", "release_type", "product").agg(F.count(F.lit(1)).alias("n"))
+    known = daily.join(catalog.select("product"), "product", "left_semi")
+    periods = F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), (F.col("date") if level == "day" else F.trunc("date", level)).alias("period"))
+        for level in ZOOM_LEVELS]))
+    marker = ["level", "period", "release_type"]
+    markers = (known.select(periods.alias("at"), "release_type", "product", "n")
+               .groupBy("at.level", "at.period", "release_type", "product").agg(F.sum("n").alias("n"))
+               .groupBy(*marker).agg(F.sum("n").alias("notes"), F.count(F.lit(1)).alias("products"),
+                                     F.min_by("product", F.struct(-F.col("n"), "product")).alias("product")))
+    return in_catalog(markers, catalog).select(*marker, "notes", "products", "product", "productname", "colors")
+
+
+ZOOM_MARKERS_SQL = """
+WITH counted AS (
+    SELECT level, CASE level WHEN 'day' THEN date ELSE date_trunc(level, date)::DATE END AS period,
+           release_type, product, productname, colors, count(*) AS n
+    FROM release_notes JOIN product_catalog USING (product), unnest(['day', 'week', 'month', 'year']) AS levels(level)
+    GROUP BY ALL)
+SELECT level, period, release_type, sum(n)::BIGINT AS notes, count(*)::BIGINT AS products,
+       first(product ORDER BY n DESC, product) AS product, first(productname ORDER BY n DESC, product) AS productname,
+       first(colors ORDER BY n DESC, product) AS colors
+FROM counted GROUP BY level, period, release_type
+"""
+
+
 def unknown_products(notes: DataFrame, forecasts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Products used by notes or forecasts that the catalog lacks, with row counts."""
     def per_source(df: DataFrame, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notecast.operators import extract, links, snapshots
+from notecast.operators import extract, fetching, history, links, snapshots
 from notecast.plans.folders import namespace_for, state_dir
 from notecast.sources import store
 from notecast.sources.page_files import read_archive
@@ -130,6 +130,25 @@ def timeline_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_table(spark, data_dir, "page_manifest"), _pages(spark, data_dir))
 
 
+def history_holes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose entries may have come and gone between two fetches of a page."""
+    found = extract.entries(_annotated(spark, data_dir))
+    return history.history_holes(found, read_table(spark, data_dir, "page_manifest"),
+                                 read_table(spark, data_dir, "release_notes"))
+
+
+def refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a timeline refresh would lose and add per product; stores nothing."""
+    rebuilt, _ = latest_page_entries(read_table(spark, data_dir, "page_manifest"), _pages(spark, data_dir))
+    return history.refresh_impact(read_table(spark, data_dir, "release_notes"), rebuilt)
+
+
+def fetch_schedule(spark: SparkSession, data_dir: str, as_of="2026-12-01", budget: float | None = None) -> DataFrame:
+    """How often to fetch each listed page, and when next, within a number of fetches a day."""
+    return fetching.fetch_schedule(*(read_table(spark, data_dir, name) for name in (
+        "page_manifest", "note_pages", "release_notes")), as_of, budget)
+
+
 def import_saved_pages(spark: SparkSession, archive: str, manifest: DataFrame, report_dir: str) -> DataFrame:
     """Page snapshots from an archive of HTML files, with product and url of the page list.
 

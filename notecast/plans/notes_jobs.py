@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from notecast.operators import cadence, ordering, quality, timeline
+from notecast.operators import cadence, lifecycle, ordering, quality, timeline
 from notecast.plans.folders import quarantine_unknown_products, state_dir
 from notecast.sources.tables import read_table
 
@@ -160,3 +160,8 @@ def product_activity(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 def cadence_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day of each product's largest change of release rhythm, with its significance."""
     return cadence.cadence_shifts(_notes(spark, data_dir))
+
+
+def feature_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's way from preview to removal, as the notes tell it."""
+    return lifecycle.feature_lifecycle(_notes(spark, data_dir))

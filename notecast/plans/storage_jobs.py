@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notecast.operators import extract, timeline
 from notecast.plans.extraction_jobs import latest_page_entries
-from notecast.plans.folders import forecast_requests, namespace_for, state_dir
+from notecast.plans.folders import forecast_requests, namespace_for, quarantine_unknown_products, state_dir
 from notecast.schemas import NOTES
 from notecast.sources import store
 from notecast.sources.tables import read_table, table_path
@@ -57,6 +57,19 @@ def export_timeline_points(spark: SparkSession, data_dir: str,
     return store.read_export(spark, out, _points_schema(spark))
 
 
+def chart_zoom_levels(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Timeline markers for each zoom level, exported per level and returned as read back.
+
+    Notes of products that the catalog lacks go to a quarantine folder.
+    """
+    notes, catalog = (read_table(spark, data_dir, name) for name in ("release_notes", "product_catalog"))
+    quarantine_unknown_products(notes, catalog, state_dir(spark, data_dir, "zoom_levels_quarantine", root))
+    markers = timeline.zoom_markers(notes, catalog)
+    out = state_dir(spark, data_dir, "zoom_levels", root)
+    store.export_by(markers, "level", out)
+    return store.read_export(spark, out, markers.schema)
+
+
 def _points_schema(spark: SparkSession):
     return spark.createDataFrame([], TIMELINE_POINTS_DDL).schema
 

@@ -136,18 +136,23 @@ TIME_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                 "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def export_by_product(points: DataFrame, path: str, parts: int = 4) -> None:
-    """Write JSON lines, one sub-folder per product, replacing any earlier export.
+def export_by(points: DataFrame, column: str, path: str, parts: int = 4) -> None:
+    """Write JSON lines, one sub-folder per value of ``column``, replacing any earlier export.
 
-    A product's rows are dealt over at most ``parts`` tasks, which bounds its
-    files and shares out a large product.
+    The rows of a value are dealt over at most ``parts`` tasks, which bounds its
+    files and shares out a frequent one.
     """
     slots = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.pmod(F.xxhash64(*points.columns), F.lit(parts))
-    points.repartition(slots, "product", part).write.mode("overwrite").options(**TIME_FORMATS).partitionBy("product").json(path)
+    points.repartition(slots, column, part).write.mode("overwrite").options(**TIME_FORMATS).partitionBy(column).json(path)
+
+
+def export_by_product(points: DataFrame, path: str) -> None:
+    """Write one sub-folder of JSON lines per product."""
+    export_by(points, "product", path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back; product is restored from the folder names."""
+    """Read an export back; the column that it is split by is restored from the folder names."""
     return (spark.read.schema(schema).options(**TIME_FORMATS).json(path)
             .select(*schema.fieldNames()))

@@ -85,7 +85,8 @@ def test_plan_shape(spark, job):
 HTML_JOBS = [
     extraction_jobs.select_page_nodes, extraction_jobs.extract_release_notes, extraction_jobs.extraction_quarantine,
     extraction_jobs.page_fault_report, extraction_jobs.heading_date_parse, extraction_jobs.new_entries_per_snapshot,
-    extraction_jobs.entry_archive, extraction_jobs.timeline_link_check, latest_entries,
+    extraction_jobs.entry_archive, extraction_jobs.timeline_link_check, extraction_jobs.history_holes,
+    extraction_jobs.refresh_impact, latest_entries,
 ]
 
 

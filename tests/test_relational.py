@@ -4,8 +4,8 @@ import pytest
 from conftest import assert_same_rows, duck
 
 from notecast.models.gap_models import forecast_sql
-from notecast.operators import cadence, forecast_select, ordering, quality, timeline
-from notecast.plans import forecast_jobs, model_jobs, notes_jobs
+from notecast.operators import cadence, fetching, forecast_select, ordering, quality, timeline
+from notecast.plans import extraction_jobs, forecast_jobs, model_jobs, notes_jobs, storage_jobs
 
 CASES = [
     (notes_jobs.daily_release_counts, cadence.DAILY_RELEASE_COUNTS_SQL),
@@ -50,6 +50,8 @@ CASES = [
     (forecast_jobs.forecast_interval_calibration, forecast_jobs.FORECAST_INTERVAL_CALIBRATION_SQL),
     (forecast_jobs.expected_release_calendar, forecast_select.EXPECTED_RELEASE_CALENDAR_SQL),
     (notes_jobs.cadence_shifts, cadence.CADENCE_SHIFTS_SQL),
+    (storage_jobs.chart_zoom_levels, timeline.ZOOM_MARKERS_SQL),
+    (extraction_jobs.fetch_schedule, fetching.FETCH_SCHEDULE_SQL),
 ]
 
 
