@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from notecast.models import gap_models as gm
-from notecast.models import replay, series_parts
+from notecast.models import replay, series_parts, shared_gaps
 from notecast.operators import cadence, forecast_select as fs
 from notecast.plans.folders import namespace_for, state_dir
 from notecast.sources import store
@@ -212,3 +212,8 @@ def next_release_backtest(spark: SparkSession, data_dir: str, days: int = 7, hor
     """How far past next-release predictions of the fixed-order models were from what happened."""
     notes = read_table(spark, data_dir, "release_notes")
     return replay.prediction_record(replay.past_predictions(notes, days, horizon, level))
+
+
+def shared_release_model(spark: SparkSession, data_dir: str, as_of="2026-12-01") -> DataFrame:
+    """Every product's next release day, predicted by one model of all products' histories."""
+    return shared_gaps.shared_release_model(read_table(spark, data_dir, "release_notes"), as_of)
