@@ -92,7 +92,9 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     crowds = keyed.groupBy("choice", "bits").agg(F.count("*").alias("size")).where("size > 1")
     # A crowd larger than a cell meets as all pairs of its cells, so none is ever gathered whole.
     cells = F.ceil(F.col("size") / CELL).cast("int")
-    met = (keyed.join(crowds, ["choice", "bits"])
+    # The keys are many times what is stored of the fingerprints, by which a join would be
+    # judged small enough to gather on the driver; merging keeps them on the executors.
+    met = (keyed.join(crowds.hint("merge"), ["choice", "bits"])
            .withColumn("cell", F.pmod(F.xxhash64("fingerprint"), cells).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), cells - 1)))
            .groupBy("choice", "bits", F.least("cell", "other"), F.greatest("cell", "other"))

@@ -19,7 +19,7 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
-from notecast.llm import (binary_output, chat_format, components, language, perplexity, permutation_index, pieces,
+from notecast.llm import (batches, binary_output, chat_format, components, language, perplexity, permutation_index, pieces,
                           quality_rules, queries, simhash, url_filter, window_packing)
 from notecast.llm.token_tables import ByteTable, Model, PieceTable, WordTable
 
@@ -292,6 +292,16 @@ def test_near_duplicates_equal_all_pairs(spark, docs, monkeypatch):
     assert simhash.drop_near_duplicates(docs).columns == docs.columns
 
 
+def executed(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_meeting_fingerprints_are_not_gathered_on_the_driver(spark):
+    distinct = batches.staged(spark.range(100).withColumnRenamed("id", "fingerprint"))
+    plan = executed(simhash.fingerprint_links(distinct))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_chains_form_one_component(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.root for r in components.component_roots(spark.createDataFrame(chain, "a long, b long")).collect()}
