@@ -302,6 +302,11 @@ def test_meeting_fingerprints_are_not_gathered_on_the_driver(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_marked_documents_are_not_gathered_on_the_driver(spark):
+    made = spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string")
+    assert re.search(r"SortMergeJoin \[fingerprint#\d+L\], \[fingerprint#", executed(simhash.near_duplicates(made)))
+
+
 def test_long_chains_form_one_component(spark):
     chain = [(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)]
     found = {r.node: r.root for r in components.component_roots(spark.createDataFrame(chain, "a long, b long")).collect()}
