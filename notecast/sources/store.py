@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -136,20 +136,35 @@ TIME_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                 "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+def _write_by(points: DataFrame, column: str, part: Column, path: str) -> None:
+    """Replace the export at ``path``; rows of equal ``column`` and ``part`` make one file."""
+    slots = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points.repartition(slots, column, part).drop("_files").write.mode("overwrite").options(
+        **TIME_FORMATS).partitionBy(column).json(path)
+
+
 def export_by(points: DataFrame, column: str, path: str, parts: int = 4) -> None:
     """Write JSON lines, one sub-folder per value of ``column``, replacing any earlier export.
 
     The rows of a value are dealt over at most ``parts`` tasks, which bounds its
     files and shares out a frequent one.
     """
-    slots = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64(*points.columns), F.lit(parts))
-    points.repartition(slots, column, part).write.mode("overwrite").options(**TIME_FORMATS).partitionBy(column).json(path)
+    _write_by(points, column, F.pmod(F.xxhash64(*points.columns), F.lit(parts)), path)
 
 
-def export_by_product(points: DataFrame, path: str) -> None:
-    """Write one sub-folder of JSON lines per product."""
-    export_by(points, "product", path)
+# Rows in a file of an export by product, about 100 MB of notes.
+FILE_ROWS = 250_000
+
+
+def export_by_product(points: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Write one sub-folder of JSON lines per product, replacing any earlier export.
+
+    There are many products, and a file costs more time than its rows: each has
+    one file, and only those of more than ``file_rows`` rows are dealt over several.
+    """
+    frequent = points.groupBy("product").agg(F.ceil(F.count("*") / file_rows).alias("_files")).where("_files > 1")
+    part = F.pmod(F.xxhash64(*points.columns), F.coalesce("_files", F.lit(1)))
+    _write_by(points.join(F.broadcast(frequent), "product", "left"), "product", part, path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

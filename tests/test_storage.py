@@ -1,5 +1,7 @@
 """Stored tables, views, model sets and exports: write, reread, replace, refuse."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +78,16 @@ def test_export_keeps_odd_product_codes(spark, scratch_dir):
     assert sorted(map(tuple, back.collect())) == sorted(rows)
 
 
+def test_only_frequent_products_have_several_files(spark, scratch_dir):
+    rows = [(i, code) for code, n in (("rare", 40), ("frequent", 400)) for i in range(n)]
+    df = spark.createDataFrame(rows, "n long, product string").repartition(7)
+    store.export_by_product(df, f"{scratch_dir}/out", file_rows=100)
+    files = {code: [f for f in os.listdir(f"{scratch_dir}/out/product={code}") if f.startswith("part-")]
+             for code in ("rare", "frequent")}
+    assert len(files["rare"]) == 1 and 1 < len(files["frequent"]) <= 4
+    assert sorted(map(tuple, store.read_export(spark, f"{scratch_dir}/out", df.schema).collect())) == sorted(rows)
+
+
 def test_a_later_model_set_leaves_earlier_results_readable(spark, scratch_dir):
     numbers = spark.range(5)
     store.save_models(numbers, f"{scratch_dir}/models")
