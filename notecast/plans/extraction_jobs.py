@@ -155,10 +155,10 @@ def import_saved_pages(spark: SparkSession, archive: str, manifest: DataFrame, r
     Files of pages that the list lacks are stored in ``unlisted`` below
     ``report_dir``, and listed pages that have no file in ``without_file``.
     """
-    saved = read_archive(spark, archive)
+    saved, listed = read_archive(spark, archive)
     pages = manifest.select("page_id", "product", "url")
     saved.join(pages, "page_id", "left_anti").write.mode("overwrite").parquet(f"{report_dir}/unlisted")
-    pages.join(saved.select("page_id"), "page_id", "left_anti").write.mode("overwrite").parquet(
+    pages.join(listed, "page_id", "left_anti").write.mode("overwrite").parquet(
         f"{report_dir}/without_file")
     return saved.join(pages, "page_id", "inner").select(
         "snapshot_id", "page_id", "product", "url", "html", "fetched_at")

@@ -13,6 +13,7 @@ keeps ids and fetch times exactly; ``read_archive`` takes them from there.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,22 +38,32 @@ def read_page_files(spark: SparkSession, folder: str, manifest: DataFrame,
 
 
 ARCHIVE_NAME = r"/(\d+)/(\d+)-(-?\d+)\.html$"
-ARCHIVE_DDL = "path string, html string"
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of an archive: snapshot_id, page_id, fetched_at and the whole text as html.
-
-    Files are named ``<page_id>/<fetch time>-<snapshot_id>.html``, the time in
-    microseconds since 1970. DataFrame sources skip empty files, which are
-    fetches too, so the files are read as an RDD of whole texts.
-    """
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = spark.createDataFrame(spark.sparkContext.wholeTextFiles(f"{folder}/*", 2 * slots), ARCHIVE_DDL)
-
+def _named(files: DataFrame) -> DataFrame:
+    """``path`` of archive files taken apart: snapshot_id, page_id, fetched_at and the other columns."""
     def part(group: int):
         return F.regexp_extract("path", ARCHIVE_NAME, group).cast("long")
 
     return files.where(F.col("path").rlike(ARCHIVE_NAME)).select(
-        part(3).alias("snapshot_id"), part(1).alias("page_id"), "html",
+        part(3).alias("snapshot_id"), part(1).alias("page_id"), *(name for name in files.columns if name != "path"),
         F.timestamp_add("MICROSECOND", part(2), F.lit("1970-01-01").cast("timestamp_ntz")).alias("fetched_at"))
+
+
+def read_archive(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The files of an archive with their whole texts, and the same files without them.
+
+    Both have one row per file with snapshot_id, page_id and fetched_at, the
+    first also ``html``. Files are named
+    ``<page_id>/<fetch time>-<snapshot_id>.html``, the time in microseconds
+    since 1970. Executors list the folders and read the files. Spark's sources
+    skip empty files, which are fetches too: they are those of the listing that
+    the source does not return.
+    """
+    path = F.col("_metadata.file_path").alias("path")
+    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    whole = _named(texts.select(path, F.col("value").alias("html")))
+    listed = _named(spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())})))
+    filled = _named(spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).select(path, "length"))
+    empty = listed.join(filled, listed.columns, "left_anti").withColumn("html", F.lit(""))
+    return whole.unionByName(empty), listed

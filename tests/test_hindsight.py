@@ -115,6 +115,15 @@ def test_link_status(spark):
     assert got == {link: (2 if link == "a#old" else 1, status) for link, status in expected.items()}
 
 
+def test_saved_pages_are_read_by_a_file_source(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/in/10")
+    with open(f"{scratch_dir}/in/10/0-7.html", "w", encoding="utf-8") as out:
+        out.write("x")
+    manifest = spark.createDataFrame([(10, "a", "u")], "page_id long, product string, url string")
+    got = extraction_jobs.import_saved_pages(spark, f"{scratch_dir}/in", manifest, f"{scratch_dir}/reports")
+    assert "FileScan text" in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_saved_pages_keep_their_text(spark, scratch_dir):
     odd_text = "\ufeff<p>a\r\nb\rc\n\u00a0\u200b\U0001f600\n"
     texts = {"10/1700000000000001-5": odd_text, "10/1700000000000001-6": odd_text, "10/0-7": "", "99/0-8": "x"}
