@@ -13,30 +13,17 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from notecast.functions.arrow_batches import small_batches
 from notecast.session import checkpoint_root
 
-SLICE_BYTES = 4 << 20
 BLOCK_CHARS = 1 << 20
 # The border between a word and the space after it.
 WORD_END = re.compile(r"(?<=[^ ])(?= )")
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str,
-                  limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in batches of about ``limit`` bytes of ``column``."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // limit
-        cuts = (np.flatnonzero(np.diff(part)) + 1).tolist()
-        for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
-            if stop > start:
-                yield batch.slice(start, stop - start)
-
-
 def word_blocks(text: str, limit: int = BLOCK_CHARS) -> Iterator[str]:
     """Consecutive pieces of ``text`` of about ``limit`` characters, cut after whole words."""
     start = 0

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from notecast.functions.arrow_batches import small_batches
 from notecast.functions.columns import anchor_link, parse_heading_date, recode_type
 from notecast.functions.html_nodes import page_nodes
 
@@ -84,7 +85,8 @@ def _walk_batches(batches, rules: Rules, rows_per_batch: int):
         arrays = [pa.array(list(col), type=t) for col, t in zip(columns, types)]
         return pa.RecordBatch.from_arrays(arrays, schema=NODE_ARROW_SCHEMA)
 
-    for batch in batches:
+    # A batch holds up to thousands of pages; only a few at a time become Python strings.
+    for batch in small_batches(batches, "html"):
         cols = batch.to_pydict()
         for i in range(batch.num_rows):
             meta = (cols["snapshot_id"][i], cols["page_id"][i], cols["product"][i],

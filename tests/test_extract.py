@@ -2,7 +2,9 @@
 
 import datetime as dt
 import html as html_lib
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,3 +271,17 @@ def test_chosen_snapshots_pass_the_bitmap(spark):
     found = snapshots.likely_among(rows, chosen)
     assert found.columns == ["snapshot_id"] and chosen.join(found, "snapshot_id", "left_anti").count() == 0
     assert found.count() < 1.01 * chosen.count()
+
+
+def test_few_pages_of_a_batch_are_held_as_strings():
+    pages = 40
+    row = {"snapshot_id": 1, "page_id": 1, "product": "a", "url": "u", "fetched_at": dt.datetime(2024, 1, 1),
+           "html": f"<!--{'x' * 1_000_000}-->"}
+    batch = pa.RecordBatch.from_pylist([row] * pages)
+    tracemalloc.start()
+    try:
+        found = sum(b.num_rows for b in extract._walk_batches([batch], extract.DEFAULT_RULES, 20000))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == pages and peak < 20_000_000
