@@ -1,5 +1,6 @@
 """Stored tables, views, model sets and exports: write, reread, replace, refuse."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -68,7 +69,6 @@ def test_timeline_refresh_is_idempotent(spark, sf001, scratch_dir):
 
 
 def test_export_keeps_odd_product_codes(spark, scratch_dir):
-    import datetime as dt
     # Product codes made up for the test: spaces, a slash, non-Latin text.
     codes = ["plain", " padded ", "a/b", "Ωmega", "x=y%z"]
     rows = [(dt.datetime(2021, 1, 1, 0, 0, 0, 123456), c) for c in codes]
@@ -88,6 +88,20 @@ def test_only_frequent_products_have_several_files(spark, scratch_dir):
     assert sorted(map(tuple, store.read_export(spark, f"{scratch_dir}/out", df.schema).collect())) == sorted(rows)
 
 
+def part_files(folder):
+    return [f for f in os.listdir(folder) if f.startswith("part-")]
+
+
+CATALOG = [("a", "Product A", "#123456")], "product string, productname string, colors string"
+
+
+def test_timeline_export_has_one_file_for_a_product(spark, scratch_dir):
+    notes = spark.createDataFrame([(dt.date(2024, 1, 1), "Feature", f"note {i}", "u", "a", 1, i) for i in range(40)], NOTES)
+    storage_jobs.export_timeline(notes, spark.createDataFrame(*CATALOG), f"{scratch_dir}/out", f"{scratch_dir}/unknown")
+    assert len(part_files(f"{scratch_dir}/out/product=a")) == 1
+    assert spark.read.json(f"{scratch_dir}/out").count() == 40
+
+
 def test_a_later_model_set_leaves_earlier_results_readable(spark, scratch_dir):
     numbers = spark.range(5)
     store.save_models(numbers, f"{scratch_dir}/models")
