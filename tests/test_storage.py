@@ -102,6 +102,18 @@ def test_timeline_export_has_one_file_for_a_product(spark, scratch_dir):
     assert spark.read.json(f"{scratch_dir}/out").count() == 40
 
 
+def test_timeline_refresh_exports_one_file_for_a_product(spark, scratch_dir):
+    entries = "".join(f'<div class="release-feature"><p>note {i}</p></div>' for i in range(40))
+    html = f'<section class="releases"><h2 id="d">March 1, 2021</h2>{entries}</section>'
+    pages = spark.createDataFrame([(5, 1, "a", "u", html, dt.datetime(2024, 1, 1))],
+                                  "snapshot_id long, page_id long, product string, url string, html string, fetched_at timestamp_ntz")
+    manifest = spark.createDataFrame([(1, "a", "u")], "page_id long, product string, url string")
+    storage_jobs.refresh_timeline(manifest, pages, spark.createDataFrame(*CATALOG), "one_file.notes", f"{scratch_dir}/tables",
+                                  f"{scratch_dir}/out", f"{scratch_dir}/rejected")
+    assert len(part_files(f"{scratch_dir}/out/product=a")) == 1
+    assert spark.read.json(f"{scratch_dir}/out").count() == 40
+
+
 def test_a_later_model_set_leaves_earlier_results_readable(spark, scratch_dir):
     numbers = spark.range(5)
     store.save_models(numbers, f"{scratch_dir}/models")
