@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from notecast.schemas import NOTES
+from notecast.session import session_settings
 
 
 class SchemaMismatch(ValueError):
@@ -168,6 +169,12 @@ def export_by_product(points: DataFrame, path: str, file_rows: int = FILE_ROWS)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back; the column that it is split by is restored from the folder names."""
-    return (spark.read.schema(schema).options(**TIME_FORMATS).json(path)
-            .select(*schema.fieldNames()))
+    """Read an export back; the column that it is split by is restored from the folder names.
+
+    Spark lists up to 10,000 folders in a task each, which takes far longer than
+    the listing itself, so the folders are dealt over the tasks of a shuffle.
+    """
+    slots = spark.conf.get("spark.sql.shuffle.partitions")
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": slots}):
+        export = spark.read.schema(schema).options(**TIME_FORMATS).json(path)
+    return export.select(*schema.fieldNames())

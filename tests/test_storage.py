@@ -88,6 +88,20 @@ def test_only_frequent_products_have_several_files(spark, scratch_dir):
     assert sorted(map(tuple, store.read_export(spark, f"{scratch_dir}/out", df.schema).collect())) == sorted(rows)
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, scratch_dir):
+    df = spark.range(60).select(F.concat(F.lit("p"), "id").alias("product"), "id")
+    store.export_by_product(df, f"{scratch_dir}/out")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setJobGroup("listing", "list the export")
+    try:
+        back = store.read_export(spark, f"{scratch_dir}/out", df.schema)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert back.count() == 60
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 8
+
+
 def part_files(folder):
     return [f for f in os.listdir(folder) if f.startswith("part-")]
 
