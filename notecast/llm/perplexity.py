@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from notecast.llm.batches import small_batches, staged, staged_by
+from notecast.session import session_settings
 
 ORDER = 5
 CHARACTERS = 0x110000
@@ -34,6 +35,8 @@ PLAIN = (1 << BITS) - 256
 CHUNK_BYTES = 16 << 20
 PART_BYTES = 1 << 20
 SHARD_BYTES = 16 << 20
+# A batch of rows for Python is full with this much, so that a task holds a chunk or two at once, not dozens.
+BATCH_BYTES = 4 << 20
 # Costs return in steps of this part of a unit, as 16-bit numbers.
 COST_STEPS = 2048
 # Documents fail outside these quantiles of their language's trusted documents:
@@ -398,7 +401,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = ("d
     Null and empty texts have no perplexity and are not kept. Repeated rows are
     judged alike. ``carry`` must hold ``lang``.
     """
-    scored = staged(text_surprise(docs, labels, carry))
+    with session_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        scored = staged(text_surprise(docs, labels, carry))
     *limits, general = language_limits(scored.where("trusted AND length > 0"))
     table = docs.sparkSession.createDataFrame(limits, "of string, center double, low double, high double")
     judged = scored.join(F.broadcast(table), F.col("lang").eqNullSafe(F.col("of")), "left")

@@ -385,6 +385,20 @@ def test_debris_is_surprising(spark, docs, no_docs):
     assert perplexity.judge_quality(docs, labels.limit(0)).where("kept").count() == docs.where("text != ''").count()
 
 
+def test_few_chunks_of_text_reach_python_at_once(spark, docs, monkeypatch):
+    setting, sizes = "spark.sql.execution.arrow.maxBytesPerBatch", []
+
+    def watched(df):
+        sizes.append(int(spark.conf.get(setting)))
+        return batches.staged(df)
+
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(perplexity, "staged", watched)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert perplexity.judge_quality(docs, labels).count() == docs.count()
+    assert sizes and max(sizes) < perplexity.CHUNK_BYTES and spark.conf.get(setting) == before
+
+
 def test_limits_are_quantiles_on_both_sides(spark):
     # Made-up scores: trusted documents spread evenly from 1 to 2.
     known = spark.range(10_001).select(F.lit("en").alias("lang"), F.col("id").alias("text_key"),
