@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from notecast.llm.batches import small_batches, staged, staged_by
+from notecast.llm.token_tables import forget_tables
 from notecast.session import session_settings
 
 ORDER = 5
@@ -115,6 +116,7 @@ def pack_chunks(docs: DataFrame) -> DataFrame:
              pa.array([size])], ["rows", "ids", "bytes"])
 
     def pack_rows(batches):
+        forget_tables()
         waiting, size = [], 0
         for batch in small_batches(batches, "text", PART_BYTES):
             waiting.append(batch)
@@ -219,6 +221,7 @@ def count_model(chunks: DataFrame, shards: int) -> tuple[DataFrame, list[tuple[l
     for each pair of characters.
     """
     def count(batches):
+        forget_tables()
         for batch in batches:
             for rows, places in zip(batch.column("rows"), batch.column("trusted").to_pylist()):
                 grams, counts = trusted_grams(rows, places)
@@ -303,6 +306,7 @@ def text_surprise(docs: DataFrame, labels: DataFrame, carry: Sequence[str]) -> D
     model, parts = count_model(chunks, shards)
 
     def ask(batches):
+        forget_tables()
         for batch in batches:
             for chunk, rows in zip(batch.column("chunk"), batch.column("rows")):
                 grams = chunk_grams(rows)
@@ -329,12 +333,13 @@ def text_surprise(docs: DataFrame, labels: DataFrame, carry: Sequence[str]) -> D
     names = [*carry, "trusted", "text_key"]
 
     def score(batches):
+        forget_tables()
         for batch in batches:
             for rows, places, answers in zip(batch.column("rows"), *(batch.column(i).to_pylist() for i in (1, 2))):
                 grams = chunk_grams(rows)
-                shard, costs = shard_of(grams, shards), np.zeros((2, len(grams)))
+                shard, costs = shard_of(grams, shards), np.zeros((2, len(grams)), np.uint16)
                 for found in answers or ():
-                    costs[:, shard == found["shard"]] = np.frombuffer(found["costs"], "<u2").reshape(2, -1) / COST_STEPS
+                    costs[:, shard == found["shard"]] = np.frombuffer(found["costs"], "<u2").reshape(2, -1)
                 known, start = marks(places, sum(part.num_rows for part in chunk_rows(rows))), 0
                 for part in chunk_rows(rows):
                     yield surprises(part, known[start:start + part.num_rows], grams, costs)
@@ -345,7 +350,7 @@ def text_surprise(docs: DataFrame, labels: DataFrame, carry: Sequence[str]) -> D
         places, distinct = pd.factorize(numbers)
         # Documents of one half are scored by what the other half holds.
         halves = np.repeat(1 - (part.column("text_key").to_numpy() & 1), lengths)
-        spent = costs[:, np.searchsorted(grams, distinct)][halves, places]
+        spent = costs[:, np.searchsorted(grams, distinct)][halves, places] / COST_STEPS
         filled = lengths > 0
         surprise = np.full(len(lengths), np.nan)
         if filled.any():

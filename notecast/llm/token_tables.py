@@ -169,6 +169,11 @@ def _table(kind: type[ChunkTable], digest: bytes, model: "Model") -> ChunkTable:
     return kind(model.content)
 
 
+def forget_tables() -> None:
+    """Drop the tables that earlier jobs left in this process, for work that needs the memory itself."""
+    _table.cache_clear()
+
+
 class Model:
     """A tokenizer file's content; workers build its table once and keep it between tasks."""
 

@@ -12,6 +12,7 @@ from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -399,6 +400,24 @@ def test_few_chunks_of_text_reach_python_at_once(spark, docs, monkeypatch):
     assert sizes and max(sizes) < perplexity.CHUNK_BYTES and spark.conf.get(setting) == before
 
 
+def test_quality_work_frees_tokenizer_tables(spark, docs):
+    """Whatever packing leaves in worker processes is gone once texts are judged there."""
+    def held(rows):
+        from notecast.llm import token_tables
+
+        for _ in rows:
+            pass
+        yield pa.RecordBatch.from_arrays([pa.array([token_tables._table.cache_info().currsize])], ["tables"])
+
+    dealt = docs.select("doc_id", "text", "lang").repartition(64)
+    assert window_packing.pack_documents(dealt, tokenizer("word_bpe_49k.json")).count() > 0
+    workers = spark.range(0, 64, 1, 64)
+    assert workers.mapInArrow(held, "tables long").where("tables > 0").count() > 0
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert perplexity.judge_quality(dealt, labels).count() == docs.count()
+    assert workers.mapInArrow(held, "tables long").where("tables > 0").count() == 0
+
+
 def test_limits_are_quantiles_on_both_sides(spark):
     # Made-up scores: trusted documents spread evenly from 1 to 2.
     known = spark.range(10_001).select(F.lit("en").alias("lang"), F.col("id").alias("text_key"),
