@@ -137,11 +137,16 @@ TIME_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
                 "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+# A local folder gets no checksum file beside each of its many files: creating and
+# marking those takes longer than writing the rows. Other file systems ignore this.
+PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 def _write_by(points: DataFrame, column: str, part: Column, path: str) -> None:
     """Replace the export at ``path``; rows of equal ``column`` and ``part`` make one file."""
     slots = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points.repartition(slots, column, part).drop("_files").write.mode("overwrite").options(
-        **TIME_FORMATS).partitionBy(column).json(path)
+        **TIME_FORMATS, **PLAIN_FILES).partitionBy(column).json(path)
 
 
 def export_by(points: DataFrame, column: str, path: str, parts: int = 4) -> None:

@@ -128,6 +128,15 @@ def test_timeline_refresh_exports_one_file_for_a_product(spark, scratch_dir):
     assert spark.read.json(f"{scratch_dir}/out").count() == 40
 
 
+def test_exports_hold_nothing_beside_their_rows(spark, scratch_dir):
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "product string, n int")
+    for _ in range(2):  # the second replaces the first
+        store.export_by_product(df, f"{scratch_dir}/out")
+        for code in "ab":
+            names = os.listdir(f"{scratch_dir}/out/product={code}")
+            assert len(names) == 1 and names == part_files(f"{scratch_dir}/out/product={code}")
+
+
 def test_a_later_model_set_leaves_earlier_results_readable(spark, scratch_dir):
     numbers = spark.range(5)
     store.save_models(numbers, f"{scratch_dir}/models")
