@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecast.llm import language, perplexity, simhash, window_packing
-from notecast.llm.batches import on_rows, staged
+from notecast.llm.batches import few_texts_at_once, on_rows, staged
 from notecast.llm.queries import digest_pieces
 from notecast.sources.tables import table_path
 
@@ -39,8 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the remaining documents into training sequences of 4096 tokens."""
-    return digest_pieces(window_packing.pack_documents(
-        docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    packed = window_packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    with few_texts_at_once(spark):  # what is stored has no texts and no ids, so it is small
+        return staged(digest_pieces(packed))
 
 
 STAGES = [
@@ -55,5 +56,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed sequences of the folder's documents."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, data_dir))
+        kept = stage(spark, docs, data_dir)
+        with few_texts_at_once(spark):
+            docs = staged(kept)
     return docs

@@ -7,23 +7,40 @@ block size and the longest single text, never the partition.
 
 from __future__ import annotations
 
+import ctypes
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from notecast.functions.arrow_batches import small_batches
-from notecast.session import checkpoint_root
+from notecast.session import checkpoint_root, session_settings
 
 BLOCK_CHARS = 1 << 20
+# A batch of rows for Python is full with this much, so that a task holds few texts at once, not thousands.
+BATCH_BYTES = 4 << 20
 # The border between a word and the space after it.
 WORD_END = re.compile(r"(?<=[^ ])(?= )")
 
 
+def return_free_memory() -> None:
+    """Give back to the system what earlier tasks have freed in this worker process.
+
+    Workers serve one task after another, and Arrow and the C library keep freed
+    memory for themselves. Of the C libraries, glibc can be asked for it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.pythonapi, "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def word_blocks(text: str, limit: int = BLOCK_CHARS) -> Iterator[str]:
     """Consecutive pieces of ``text`` of about ``limit`` characters, cut after whole words."""
     start = 0
@@ -54,6 +71,7 @@ def with_results(docs: DataFrame, compute: Callable[[pa.RecordBatch], Sequence[p
     names = [*carry, *added.names]
 
     def run(batches):
+        return_free_memory()
         for batch in small_batches(batches, "text"):
             yield pa.RecordBatch.from_arrays([*map(batch.column, carry), *compute(batch)], names)
 
@@ -71,6 +89,25 @@ def on_rows(docs: DataFrame, change: Callable[[DataFrame], DataFrame],
     return change(docs.toDF(*names)).select(*names).toDF(*docs.columns)
 
 
+def few_texts_at_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """While this lasts, jobs that run hand rows to Python in batches of about ``BATCH_BYTES``.
+
+    Spark holds each task's batch outside its heap, beside the worker's copy.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows of the driver's as a table of ``columns`` (names and types).
+
+    Spark turns a list of rows into a table in Python workers, which then stay on
+    every executor beside those of other jobs; Arrow data needs none.
+    """
+    schema = StructType.fromDDL(columns)
+    arrays = [pa.array([row[i] for row in rows], to_arrow_type(field.dataType)) for i, field in enumerate(schema)]
+    return spark.createDataFrame(pa.table(arrays, schema.names), schema)
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's shared checkpoint folder and read it back.
 

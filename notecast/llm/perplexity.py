@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from notecast.llm.batches import small_batches, staged, staged_by
+from notecast.llm.batches import few_texts_at_once, small_batches, small_table, staged, staged_by
 from notecast.llm.token_tables import forget_tables
-from notecast.session import session_settings
 
 ORDER = 5
 CHARACTERS = 0x110000
@@ -36,8 +35,6 @@ PLAIN = (1 << BITS) - 256
 CHUNK_BYTES = 16 << 20
 PART_BYTES = 1 << 20
 SHARD_BYTES = 16 << 20
-# A batch of rows for Python is full with this much, so that a task holds a chunk or two at once, not dozens.
-BATCH_BYTES = 4 << 20
 # Costs return in steps of this part of a unit, as 16-bit numbers.
 COST_STEPS = 2048
 # Documents fail outside these quantiles of their language's trusted documents:
@@ -387,7 +384,7 @@ def language_limits(known: DataFrame) -> list[tuple]:
         return (texts[lang] * own + weight * every) / (texts[lang] + weight)
 
     medians = {row.lang: blend(row.lang, row.median, general, MEDIAN_TEXTS) for row in found}
-    centers = known.sparkSession.createDataFrame(list(medians.items()), "of string, center double")
+    centers = small_table(known.sparkSession, list(medians.items()), "of string, center double")
     distances = known.join(F.broadcast(centers), F.col("lang").eqNullSafe(F.col("of"))).select(
         "lang", ((F.col("surprise") - F.col("center")) * F.pow("length", F.lit(LENGTH_POWER))).alias("distance"))
     ends = F.percentile_approx("distance", QUANTILES, 100_000).alias("ends"), F.count("*").alias("texts")
@@ -406,10 +403,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, carry: Sequence[str] = ("d
     Null and empty texts have no perplexity and are not kept. Repeated rows are
     judged alike. ``carry`` must hold ``lang``.
     """
-    with session_settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+    with few_texts_at_once(docs.sparkSession):
         scored = staged(text_surprise(docs, labels, carry))
     *limits, general = language_limits(scored.where("trusted AND length > 0"))
-    table = docs.sparkSession.createDataFrame(limits, "of string, center double, low double, high double")
+    table = small_table(docs.sparkSession, limits, "of string, center double, low double, high double")
     judged = scored.join(F.broadcast(table), F.col("lang").eqNullSafe(F.col("of")), "left")
     center, low, high = (F.coalesce(name, F.lit(value)) for name, value in zip(("center", "low", "high"), general[1:]))
     reach = F.pow(F.greatest("length", F.lit(1)), F.lit(LENGTH_POWER))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from notecast.llm.batches import on_rows, staged, with_results
+from notecast.llm.batches import few_texts_at_once, on_rows, staged, with_results
 from notecast.llm.components import component_roots
 
 SHINGLE_WORDS = 4
@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     Copies share a fingerprint and count once; everything after the first pass
     over the texts moves only fingerprints.
     """
-    marked = staged(fingerprints(docs, shingle_words))
+    with few_texts_at_once(docs.sparkSession):
+        marked = staged(fingerprints(docs, shingle_words))
     groups = fingerprint_groups(marked, max_bits, F.min("doc_id"))
     smallest = groups.groupBy("root").agg(F.min("first").alias("component_id"))
     named = groups.join(smallest, "root").select("fingerprint", "component_id")
@@ -141,8 +142,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each component one row with its smallest doc_id stays."""
     def firsts(rows: DataFrame) -> DataFrame:
-        marked = staged(fingerprints(rows, shingle_words, rows.columns)
-                        .withColumn("row_number", F.monotonically_increasing_id()))
+        with few_texts_at_once(rows.sparkSession):
+            marked = staged(fingerprints(rows, shingle_words, rows.columns)
+                            .withColumn("row_number", F.monotonically_increasing_id()))
         first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number"))
         kept = fingerprint_groups(marked, max_bits, first).groupBy("root").agg(
             F.min("first").alias("first")).select("first.row_number")

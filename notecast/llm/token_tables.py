@@ -18,7 +18,7 @@ from itertools import islice
 
 import numpy as np
 
-from notecast.llm.batches import word_blocks
+from notecast.llm.batches import return_free_memory, word_blocks
 
 MAX_CHUNKS = 600_000
 KEPT_CHUNKS = 400_000
@@ -42,8 +42,10 @@ class ChunkTable(dict):
         for block in word_blocks(text):
             chunks = self.chunks(block)
             if len(self) > MAX_CHUNKS:
-                for chunk in list(islice(self, KEPT_CHUNKS, None)):
-                    del self[chunk]
+                # Chunks deleted one by one would leave their places taken, and the table would double.
+                kept = dict(islice(self.items(), KEPT_CHUNKS))
+                self.clear()
+                self.update(kept)
             found = list(map(self.get, chunks))
             if None in found:
                 missing = [i for i, ids in enumerate(found) if ids is None]
@@ -172,6 +174,7 @@ def _table(kind: type[ChunkTable], digest: bytes, model: "Model") -> ChunkTable:
 def forget_tables() -> None:
     """Drop the tables that earlier jobs left in this process, for work that needs the memory itself."""
     _table.cache_clear()
+    return_free_memory()
 
 
 class Model:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from notecast.llm.batches import small_batches
+from notecast.llm.batches import return_free_memory, small_batches
 from notecast.llm.token_tables import Model, WordTable
 
 # What a cut costs, in tokens of padding that it must save.
@@ -135,6 +135,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length
 
     def pack(batches):
         table = model.table()
+        return_free_memory()  # a growing table leaves its smaller copies behind
         sentence_ids = np.concatenate([table.ids(mark) for mark in SENTENCE_ENDS])
         stream = Stream(length, sentence_ids)
         first = TaskContext.get().partitionId() << 33

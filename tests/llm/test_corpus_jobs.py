@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import sys
 from collections import Counter
 from itertools import combinations, product
 
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from notecast.llm import (batches, binary_output, chat_format, components, language, perplexity, permutation_index, pieces,
-                          quality_rules, queries, simhash, url_filter, window_packing)
+                          quality_rules, queries, simhash, token_tables, url_filter, window_packing)
 from notecast.llm.token_tables import ByteTable, Model, PieceTable, WordTable
 
 DOCS = "doc_id long, text string, lang string, ids string, fingerprint string, kept string, lang_pred string"
@@ -69,6 +70,17 @@ def test_tables_equal_their_tokenizer(kind, name):
         assert table.ids(text).tolist() == whole(text), text
 
 
+def test_a_table_that_forgets_keeps_its_size(monkeypatch):
+    monkeypatch.setattr(token_tables, "MAX_CHUNKS", 600)
+    monkeypatch.setattr(token_tables, "KEPT_CHUNKS", 400)
+    table = WordTable(Model(WordTable, tokenizer("word_bpe_49k.json")).content)
+    most = 1.5 * sys.getsizeof(dict.fromkeys(map(str, range(650))))
+    for start in range(0, 4000, 20):
+        text = " ".join(f"w{i}" for i in range(start, start + 20))
+        assert table.ids(text).tolist() == table.encode(text)
+        assert sys.getsizeof(table) < most
+
+
 def test_pieces_round_trip(docs, no_docs):
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
     rows = pieces.encode_pieces(docs, tokenizer("piece_bpe_32k.model")).collect()
@@ -400,6 +412,32 @@ def test_few_chunks_of_text_reach_python_at_once(spark, docs, monkeypatch):
     assert sizes and max(sizes) < perplexity.CHUNK_BYTES and spark.conf.get(setting) == before
 
 
+def test_packing_gets_few_texts_at_once(spark, monkeypatch):
+    """However many texts a partition has, the JVM and a worker hold a few megabytes of them."""
+    import corpus_pipeline
+
+    def sizes(docs, tokenizer_path):
+        def pack(parts):
+            for part in parts:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x]) for x in (part.num_rows, 0)] + [pa.array([b""])]
+                    + [pa.array([x]) for x in (part.column("text").nbytes, 0, 0)],
+                    ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
+
+        return docs.mapInArrow(pack, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
+
+    monkeypatch.setattr(window_packing, "pack_documents", sizes)
+    made = spark.range(0, 6000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+    found = corpus_pipeline.pack_sequences(spark, made, "").agg(F.sum("doc_id"), F.max("doc_tokens")).first()
+    assert found[0] == 6000 and found[1] < 2 * batches.BATCH_BYTES
+
+
+def test_limits_of_quality_need_no_further_workers(spark, docs):
+    """Rows that Python hands to Spark as a list are converted by a second set of worker processes."""
+    labels = spark.createDataFrame([(15, 1, 0), (16, 1, 0)], "doc_id long, quality int, toxic int")
+    assert "ExistingRDD" not in executed(perplexity.judge_quality(docs, labels))
+
+
 def test_quality_work_frees_tokenizer_tables(spark, docs):
     """Whatever packing leaves in worker processes is gone once texts are judged there."""
     def held(rows):
